@@ -8,18 +8,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import or_zero
+from campaign_lift.functions.arithmetic import indicator, or_zero
 from campaign_lift.functions.columns import named
 from campaign_lift.functions.segments import ARMS, in_arm
 from campaign_lift.functions.statistics import mean
 from campaign_lift.models.features import log_scale
-from campaign_lift.models.fitting import LinearModel, fit_logistic
-from campaign_lift.operators.arms import arm_sizes, arm_totals, contrast
+from campaign_lift.models.fitting import LinearModel
+from campaign_lift.operators.arms import arm_totals, contrast
 from campaign_lift.operators.running import draw_lots
 from campaign_lift.sources.workspace import materialize
 
 HISTORY = ("pre_orders", "lookback_orders", "older_orders", "pre_gmv")
 
+_MAX_NEWTON_STEPS = 50
+_CONVERGED_STEP = 1e-6
 _SINGULAR = 1e-13
 
 
@@ -29,11 +31,9 @@ def propensity_scores(panel: DataFrame) -> DataFrame:
     It is null if an arm is missing. In a properly randomised test it is nearly constant.
     """
     panel = materialize(panel)
-    if arm_sizes(panel).count() < len(ARMS):
-        return panel.withColumn("propensity", F.lit(None).cast("double"))
     features = [log_scale(F.col(name)) for name in HISTORY]
-    model = fit_logistic(panel, features, in_arm("test"), tolerance=1e-14)
-    return panel.withColumn("propensity", model.probability(features))
+    model = _fit_assignment_model(panel, features)
+    return panel.withColumn("propensity", model.probability(features) if model else F.lit(None).cast("double"))
 
 
 def propensity_matching(scored: DataFrame, width: float = 0.001, seed: int = 42) -> DataFrame:
@@ -48,23 +48,14 @@ def propensity_matching(scored: DataFrame, width: float = 0.001, seed: int = 42)
         raise ValueError(f"the cell width must lie between 0.00001 and 1: {width}")
     cell = or_zero(F.floor(F.col("propensity") / width))
     customers = scored.select("customer_id", "arm", "propensity", cell.alias("cell"))
-    rank = F.col("lot_rank")
-    beyond_own = rank - F.col("paired_within")
-    beyond_sibling = beyond_own - F.col("paired_with_sibling")
-
-    def seat(meeting: int, place: Column, number: Column) -> Column:
-        return F.struct(*named(meeting=F.lit(meeting), place=place, number=number))
-
-    seated = (
-        draw_lots(customers, ["cell", "arm"], seed)
-        .join(F.broadcast(_cell_quotas(customers)), "cell")
-        .withColumn(
-            "seat",
-            F.when(beyond_own <= 0, seat(0, F.col("cell"), rank))
-            .when(beyond_sibling <= 0, seat(1, F.shiftright("cell", 1), beyond_own))
-            .otherwise(seat(2, F.shiftright(F.col("cell") + 1, 1), beyond_sibling)),
-        )
-    )
+    # Two customers pair by taking the same seat. Whoever is left at the end sits alone.
+    seats, number = [], F.col("lot_rank")
+    for meeting, place in enumerate([*_meeting_places(), F.col("cell")]):
+        has_partner = number <= F.coalesce(F.get("quotas", meeting), number)
+        seats.append(F.when(has_partner, F.struct(*named(meeting=F.lit(meeting), place=place, number=number))))
+        number -= F.get("quotas", meeting)
+    ranked = draw_lots(customers, ["cell", "arm"], seed)
+    seated = ranked.join(F.broadcast(_cell_quotas(customers)), "cell").withColumn("seat", F.coalesce(*seats))
     members = [
         F.max(F.when(in_arm(arm), F.col(source))).alias(f"{arm}_{name}")
         for arm in ARMS
@@ -105,13 +96,56 @@ def doubly_robust_effect(
     return wide.unpivot([], list(outcomes), "metric", "figures").select("metric", "figures.*")
 
 
+def _fit_assignment_model(panel: DataFrame, features: Sequence[Column]) -> LinearModel | None:
+    """Maximize the log-likelihood less half the squared slopes by Newton's method.
+
+    Scores decide who is paired with whom, so they must come out the same on every run. A handful of
+    aggregations reach the optimum to twelve digits, where MLlib's L-BFGS stops near seven.
+    """
+    design = [F.lit(1.0), *features]
+    penalty, coefficients = np.diag([0.0, *[1.0] * len(features)]), np.zeros(len(design))
+    for _ in range(_MAX_NEWTON_STEPS):
+        scored = panel.withColumn("chance", _as_model(coefficients).probability(features))
+        chance = F.col("chance")
+        columns = [*[chance * (1 - chance) * column for column in design], indicator(in_arm("test")) - chance]
+        per_arm = _cross_products(scored, design, columns)
+        if len(per_arm) < len(ARMS):
+            return None
+        sums = sum(per_arm.values())
+        step = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1] - penalty @ coefficients)
+        coefficients += step
+        if np.abs(step).max() < _CONVERGED_STEP:
+            return _as_model(coefficients)
+    raise ArithmeticError(f"the propensity model did not converge in {_MAX_NEWTON_STEPS} steps")
+
+
+def _meeting_places() -> list[Column]:
+    """Where a customer looks for a partner: in their cell, then with either neighbouring cell."""
+    return [F.col("cell"), F.shiftright("cell", 1), F.shiftright(F.col("cell") + 1, 1)]
+
+
 def _cell_quotas(customers: DataFrame) -> DataFrame:
-    """Per cell, of which there are ``1 / width`` at most: its pairs within, and with its sibling."""
-    siblings = Window.partitionBy(F.shiftright("cell", 1))
-    within = F.least("test_size", "control_size")
-    with_sibling = F.least(*[F.sum(F.col(f"{arm}_size") - within).over(siblings) for arm in ARMS])
-    sizes = arm_totals(customers, ["cell"], size=F.lit(1))
-    return sizes.select("cell", *named(paired_within=within, paired_with_sibling=with_sibling))
+    """Per cell, of which there are ``1 / width`` at most: the pairs formed at each meeting place."""
+    cells, quotas = arm_totals(customers, ["cell"], free=F.lit(1)), []
+    for meeting, place in enumerate(_meeting_places()):
+        quotas.append(f"quota_{meeting}")
+        pairs = F.least(*[F.sum(f"{arm}_free").over(Window.partitionBy(place)) for arm in ARMS])
+        still_free = {f"{arm}_free": F.greatest(F.col(f"{arm}_free") - F.col(quotas[-1]), F.lit(0)) for arm in ARMS}
+        cells = cells.withColumn(quotas[-1], pairs).withColumns(still_free)
+    return cells.select("cell", F.array(*quotas).alias("quotas"))
+
+
+def _cross_products(panel: DataFrame, left: Sequence[Column], right: Sequence[Column]) -> dict[str, np.ndarray]:
+    """Per arm, the matrix of summed products of every left column with every right one."""
+    lefts, rights = ({f"{side}_{index}": column for index, column in enumerate(columns)} for side, columns in (("l", left), ("r", right)))
+    sums = [F.expr(f"sum({first} * {second})") for first in lefts for second in rights]
+    rows = panel.select("arm", *named(**lefts, **rights)).groupBy("arm").agg(*sums).collect()
+    return {arm: np.reshape(values, (len(left), len(right))) for arm, *values in rows}
+
+
+def _as_model(coefficients: np.ndarray) -> LinearModel:
+    intercept, *slopes = coefficients.tolist()
+    return LinearModel(intercept, tuple(slopes))
 
 
 def _least_squares_per_arm(
@@ -120,12 +154,10 @@ def _least_squares_per_arm(
     """Regress every outcome in both arms from a single pass that sums cross products."""
     design = [F.lit(1.0), *regressors]
     columns = [*design, *[F.col(name).cast("double") for name in outcomes]]
-    products = F.array(*[F.array(*[F.sum(left * right) for right in columns]) for left in design])
     models = {}
-    for arm, sums in panel.groupBy("arm").agg(products).collect():
-        gram, moments = np.hsplit(np.array(sums), [len(design)])
-        solutions = _shortest_solution(gram, moments).T.tolist()
-        models[arm] = {name: LinearModel(row[0], tuple(row[1:])) for name, row in zip(outcomes, solutions, strict=True)}
+    for arm, sums in _cross_products(panel, design, columns).items():
+        solutions = _shortest_solution(*np.hsplit(sums, [len(design)]))
+        models[arm] = dict(zip(outcomes, map(_as_model, solutions.T), strict=True))
     return models
 
 

@@ -24,6 +24,7 @@ BatchId = int | str
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)-([\w.-]+)")
 _CLEARED = "_cleared"
+_CLEARED_FIELD = StructField(_CLEARED, BooleanType())
 
 
 class _Write(NamedTuple):
@@ -70,7 +71,7 @@ class StoredTable:
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([next(write for write in self._writes() if write.batch == str(batch))])
+        return self._scan([self._write_of(batch)])
 
     def folder(self) -> str:
         """Where the latest write lies, for tools that read plain Parquet."""
@@ -85,6 +86,9 @@ class StoredTable:
     def _writes(self) -> list[_Write]:
         return self._folders(f"*/{_MARKER}")
 
+    def _write_of(self, batch: BatchId) -> _Write:
+        return min(write for write in self._writes() if write.batch == str(batch))
+
     def _current_writes(self) -> list[_Write]:
         """The latest full write and all that came after it."""
         writes = self._writes()
@@ -140,15 +144,18 @@ class KeyedTable(StoredTable):
         if len(self._current_writes()) > self.compact_after:
             self.replace(self.read(), batch)
 
+    def read_batch(self, batch: BatchId) -> DataFrame:
+        written = self._scan([self._write_of(batch)], _CLEARED_FIELD)
+        return written.where(~F.col(_CLEARED).eqNullSafe(True)).drop(_CLEARED)
+
     def read(self) -> DataFrame:
         full, *upserts = self._current_writes()
         base = self._scan([full])
         if not upserts:
             return base
-        flag = StructField(_CLEARED, BooleanType())
         changes = reduce(
             DataFrame.union,
-            [self._scan([write], flag).withColumn("_write", F.lit(write.number)) for write in upserts],
+            [self._scan([write], _CLEARED_FIELD).withColumn("_write", F.lit(write.number)) for write in upserts],
         )
         latest = (
             changes.withColumn("_latest", F.max("_write").over(Window.partitionBy(*self.key)))
