@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import day_of
+from campaign_lift.operators.cleaning import sorted_by_day
+from campaign_lift.periods import ORDER_DAY
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 from campaign_lift.sources.store import BatchId, StoredTable
 
-_DAY = "order_day"
-
 
 class OrderLedger:
     """The table itself is the memory of what has been seen, so nothing has to expire.
@@ -35,19 +35,18 @@ class OrderLedger:
         if not self._table.has(batch):
             if self._table.exists():
                 orders = orders.join(self.around(orders), list(ORDER_COLUMNS), "left_anti")
-            stored = enrich(orders) if enrich else orders
-            self._table.append(stored.withColumn(_DAY, day_of()).sortWithinPartitions(_DAY), batch)
-        return self._table.read_batch(batch).drop(_DAY)
+            self._table.append(sorted_by_day(enrich(orders) if enrich else orders), batch)
+        return self._table.read_batch(batch).drop(ORDER_DAY)
 
     def batches(self) -> list[str]:
         return self._table.batches()
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(_DAY)
+        return self._table.read().drop(ORDER_DAY)
 
     def around(self, rows: DataFrame, time: str = "order_ts", margin_days: int = 0) -> DataFrame:
         """The stored orders from the first to the last day of ``rows``, give or take a margin."""
         first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).first()
         first, last = (F.lit(day).cast("date") for day in (first, last))
-        in_range = F.col(_DAY).between(F.date_sub(first, margin_days), F.date_add(last, margin_days))
-        return self._table.read().where(in_range).drop(_DAY)
+        in_range = F.col(ORDER_DAY).between(F.date_sub(first, margin_days), F.date_add(last, margin_days))
+        return self._table.read().where(in_range).drop(ORDER_DAY)

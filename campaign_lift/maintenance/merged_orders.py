@@ -22,7 +22,8 @@ class MergedOrders:
     def start_from(self, orders: DataFrame) -> None:
         """Store the orders as the table to merge into, unless it exists already."""
         if not self._table.exists():
-            unchanged = {"deleted": F.lit(False), "changed_ts": F.lit(None).cast(TIME), "change_id": F.lit(None).cast(ID)}
+            never = F.lit(None)
+            unchanged = {"deleted": F.lit(False), "changed_ts": never.cast(TIME), "change_id": never.cast(ID)}
             self._table.replace(orders.select(*ORDER_COLUMNS).withColumns(unchanged), "start")
 
     def merge(self, changes: DataFrame, batch: BatchId) -> None:

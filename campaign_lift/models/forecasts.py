@@ -1,12 +1,12 @@
 """Forecasts made at a moment from earlier orders only, shown beside what then happened.
 
 The customer models learn from the same season one year earlier, so that they inherit its level of
-demand. If the history is too short for that, they learn from the latest complete horizon.
+demand. If the history is too short for that, they assume that customers keep their usual pace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import indicator, or_zero, total
 from campaign_lift.functions.clock import day_of
 from campaign_lift.functions.columns import named
-from campaign_lift.models.features import daily_order_rate, history_features, orders_overdue, purchase_history
-from campaign_lift.models.fitting import LinearModel, fit_linear, fit_logistic
-from campaign_lift.operators.panel import with_totals
-from campaign_lift.periods import Span, add_months
+from campaign_lift.models.features import daily_order_rate, history_features, orders_overdue, purchase_histories
+from campaign_lift.models.fitting import fit_linear, fit_logistic
+from campaign_lift.periods import Span, add_months, placed_in
 from campaign_lift.sources.workspace import materialize
 
 NAIVE_DAYS = 28
@@ -26,20 +25,15 @@ NAIVE_DAYS = 28
 
 def churn_risk(orders: DataFrame, as_of: datetime, active_months: int = 6, horizon_months: int = 3) -> DataFrame:
     """For each buyer of the last ``active_months``, the ``risk`` of no order within the horizon."""
-
-    def snapshot(moment: datetime) -> DataFrame:
-        active_days = (moment - add_months(moment, -active_months)).days
-        active = purchase_history(orders, moment).where(F.col("recency_days") <= active_days)
-        followed = with_totals(active, orders, next=Span.months_from(moment, horizon_months))
-        return followed.withColumn("churned", F.col("next_orders") == 0)
-
+    active_days = (as_of - add_months(as_of, -active_months)).days
+    histories = purchase_histories(orders, _horizons(as_of, horizon_months))
+    active = histories.where(F.col("recency_days") <= active_days).withColumn("churned", F.col("next_orders") == 0)
+    earlier, current = _split(active)
     features = history_features()
-    model = _learn_from_past(
-        lambda moment: fit_logistic(materialize(snapshot(moment)), features, F.col("churned")), as_of, horizon_months
-    )
+    model = fit_logistic(earlier, features, F.col("churned"))
     no_order_at_usual_rate = F.exp(-daily_order_rate() * 30 * horizon_months)
     risk = model.probability(features) if model else no_order_at_usual_rate
-    return snapshot(as_of).select("customer_id", *named(days_since_order="recency_days", churned="churned", risk=risk))
+    return current.select("customer_id", *named(days_since_order="recency_days", churned="churned", risk=risk))
 
 
 def ltv_forecast(orders: DataFrame, as_of: datetime, horizon_months: int = 6) -> DataFrame:
@@ -48,24 +42,17 @@ def ltv_forecast(orders: DataFrame, as_of: datetime, horizon_months: int = 6) ->
     The model is linear in the customer's pace of ordering, so it scales to accounts of any size,
     and it discounts that pace for customers who are overdue.
     """
-
-    def snapshot(moment: datetime) -> DataFrame:
-        past, actual = Span.months_before(moment, horizon_months), Span.months_from(moment, horizon_months)
-        return with_totals(purchase_history(orders, moment), orders, past=past, actual=actual)
-
+    past = Span.months_before(as_of, horizon_months)
+    earlier, current = _split(purchase_histories(orders, _horizons(as_of, horizon_months), past=past))
     at_usual_rate = daily_order_rate() * 30 * horizon_months
     paces = [at_usual_rate, at_usual_rate * F.exp(-orders_overdue() / 4), F.col("orders_3m")]
     ticket = F.col("usual_ticket")
     features = [*paces, *[pace * ticket for pace in paces]]
     # Errors grow with the expected spend, so heavy buyers are weighted down.
     weight = 1 / ((1 + at_usual_rate) * (1 + ticket))
-    model = _learn_from_past(
-        lambda moment: fit_linear(materialize(snapshot(moment)), features, "actual_gmv", weight=weight),
-        as_of,
-        horizon_months,
-    )
+    model = fit_linear(earlier, features, "next_gmv", weight=weight)
     predicted = F.greatest(model.predict(features) if model else at_usual_rate * ticket, F.lit(0.0))
-    return snapshot(as_of).select("customer_id", "past_gmv", "actual_gmv", predicted.alias("predicted_gmv"))
+    return current.select("customer_id", "past_gmv", *named(actual_gmv="next_gmv", predicted_gmv=predicted))
 
 
 def daily_order_forecast(orders: DataFrame, horizon: Span, history_months: int = 36) -> DataFrame:
@@ -74,7 +61,7 @@ def daily_order_forecast(orders: DataFrame, horizon: Span, history_months: int =
     The forecast multiplies a steady trend by a factor for the weekday and one for the month.
     """
     span = Span(add_months(horizon.start, -history_months), horizon.end)
-    counts = orders.where(span.contains()).groupBy(day_of().alias("day")).agg(F.count("*").alias("actual"))
+    counts = placed_in(orders, span).groupBy(day_of().alias("day")).agg(F.count("*").alias("actual"))
     calendar = orders.sparkSession.range(1, numPartitions=1).select(span.each_day().alias("day"))
     days = materialize(calendar.join(counts, "day", "left").withColumn("actual", or_zero("actual")))
 
@@ -96,8 +83,12 @@ def daily_order_forecast(orders: DataFrame, horizon: Span, history_months: int =
     )
 
 
-def _learn_from_past(
-    fit: Callable[[datetime], LinearModel | None], as_of: datetime, horizon_months: int
-) -> LinearModel | None:
-    whole_years = 12 * -(-horizon_months // 12)
-    return fit(add_months(as_of, -whole_years)) or fit(add_months(as_of, -horizon_months))
+def _horizons(as_of: datetime, months: int) -> dict[str, Span]:
+    """The horizon to forecast, and the latest one in the same season that was over by ``as_of``."""
+    same_season = add_months(as_of, -12 * math.ceil(months / 12))
+    return {"earlier": Span.months_from(same_season, months), "current": Span.months_from(as_of, months)}
+
+
+def _split(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    histories = materialize(histories.where(F.col("recency_days").isNotNull()))
+    return histories.where(F.col("horizon") == "earlier"), histories.where(F.col("horizon") == "current")

@@ -81,8 +81,8 @@ def doubly_robust_effect(
         treated, untreated = (
             models[arm][outcome].predict(regressors) if arm in models else F.lit(None).cast("double") for arm in ARMS
         )
-        correction = F.when(in_arm("test"), (observed - treated) / chance).otherwise((untreated - observed) / (1 - chance))
-        score = treated - untreated + correction
+        if_test, if_control = (observed - treated) / chance, (untreated - observed) / (1 - chance)
+        score = treated - untreated + F.when(in_arm("test"), if_test).otherwise(if_control)
         return F.struct(
             *named(
                 customers=F.count("*"),
@@ -105,7 +105,7 @@ def _fit_assignment_model(panel: DataFrame, features: Sequence[Column]) -> Linea
     design = [F.lit(1.0), *features]
     penalty, coefficients = np.diag([0.0, *[1.0] * len(features)]), np.zeros(len(design))
     for _ in range(_MAX_NEWTON_STEPS):
-        scored = panel.withColumn("chance", _as_model(coefficients).probability(features))
+        scored = panel.withColumn("chance", LinearModel.of(coefficients).probability(features))
         chance = F.col("chance")
         columns = [*[chance * (1 - chance) * column for column in design], indicator(in_arm("test")) - chance]
         per_arm = _cross_products(scored, design, columns)
@@ -115,7 +115,7 @@ def _fit_assignment_model(panel: DataFrame, features: Sequence[Column]) -> Linea
         step = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1] - penalty @ coefficients)
         coefficients += step
         if np.abs(step).max() < _CONVERGED_STEP:
-            return _as_model(coefficients)
+            return LinearModel.of(coefficients)
     raise ArithmeticError(f"the propensity model did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
@@ -137,17 +137,13 @@ def _cell_quotas(customers: DataFrame) -> DataFrame:
 
 def _cross_products(panel: DataFrame, left: Sequence[Column], right: Sequence[Column]) -> dict[str, np.ndarray]:
     """Per arm, the matrix of summed products of every left column with every right one."""
-    lefts, rights = ({f"{side}_{index}": column for index, column in enumerate(columns)} for side, columns in (("l", left), ("r", right)))
+    lefts = {f"left_{index}": column for index, column in enumerate(left)}
+    rights = {f"right_{index}": column for index, column in enumerate(right)}
     sums = [F.expr(f"sum({first} * {second})") for first in lefts for second in rights]
     rows = panel.select("arm", *named(**lefts, **rights)).groupBy("arm").agg(*sums).collect()
     return {arm: np.reshape(values, (len(left), len(right))) for arm, *values in rows}
 
 
-def _as_model(coefficients: np.ndarray) -> LinearModel:
-    intercept, *slopes = coefficients.tolist()
-    return LinearModel(intercept, tuple(slopes))
-
-
 def _least_squares_per_arm(
     panel: DataFrame, regressors: Sequence[Column], outcomes: Sequence[str]
 ) -> dict[str, dict[str, LinearModel]]:
@@ -157,14 +153,14 @@ def _least_squares_per_arm(
     models = {}
     for arm, sums in _cross_products(panel, design, columns).items():
         solutions = _shortest_solution(*np.hsplit(sums, [len(design)]))
-        models[arm] = dict(zip(outcomes, map(_as_model, solutions.T), strict=True))
+        models[arm] = dict(zip(outcomes, map(LinearModel.of, solutions.T), strict=True))
     return models
 
 
 def _shortest_solution(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
     """Solve the normal equations, taking the coefficients of least norm if they are not unique.
 
-    The rank is judged after scaling, or a column in large units would hide the others.
+    The rank is found after scaling, or a column in large units would hide the others.
     """
     lengths = np.sqrt(np.diag(gram))
     scale = 1 / np.where(lengths > 0, lengths, 1)[:, None]

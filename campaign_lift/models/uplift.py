@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import indicator
+from campaign_lift.functions.arithmetic import indicator, or_zero
+from campaign_lift.functions.columns import named
 from campaign_lift.functions.segments import ARMS, in_arm
-from campaign_lift.models.features import category_indicators, history_features, purchase_history
-from campaign_lift.models.fitting import fit_logistic
-from campaign_lift.operators.arms import arm_sizes
-from campaign_lift.operators.panel import with_totals
+from campaign_lift.models.features import category_indicators, history_features, purchase_histories
+from campaign_lift.models.fitting import fit_logistic, interacted
+from campaign_lift.operators.arms import arm_sizes, contrast
+from campaign_lift.operators.quantiles import cut_points, value_counts
 from campaign_lift.periods import Periods
 from campaign_lift.sources.workspace import materialize
 
-_INTERACTION_SCALE = 0.5
-"""Smaller inputs need larger slopes, so the ridge holds the noisy effect terms back more."""
+_ARM_CODES = {"test": 0.25, "control": -0.25}
+"""Small codes need large slopes, so the ridge holds the noisy effect terms back more than the rest."""
 
 
 def uplift_scores(
@@ -28,24 +29,39 @@ def uplift_scores(
     checked against the same campaign. Predictions are null if an arm is missing.
     """
     customers = materialize(
-        with_totals(assignments.select("customer_id", "arm", "segment"), orders, post=periods.post)
-        .join(purchase_history(orders, periods.post_start), "customer_id", "left")
-        .withColumn("bought", F.col("post_orders") > 0)
+        assignments.select("customer_id", "arm", "segment")
+        .join(purchase_histories(orders, {"campaign": periods.post}), "customer_id", "left")
+        .withColumn("bought", or_zero("next_orders") > 0)
         .withColumn("fold", F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(folds)))
     )
     traits = [*history_features(), *category_indicators(customers, "segment")]
-
-    def features(treated: Column) -> list[Column]:
-        side = treated - 0.5
-        return [side, *traits, *[_INTERACTION_SCALE * side * trait for trait in traits]]
-
+    code = F.when(in_arm("test"), _ARM_CODES["test"]).otherwise(_ARM_CODES["control"])
+    features = interacted(traits, [code])
     chances = dict.fromkeys(ARMS, F.lit(None).cast("double"))
     if arm_sizes(customers).count() == len(ARMS):
         for fold in range(folds):
             held_out = F.col("fold") == fold
-            model = fit_logistic(customers.where(~held_out), features(indicator(in_arm("test"))), F.col("bought"))
+            model = fit_logistic(customers.where(~held_out), features, F.col("bought"))
             for arm in ARMS:
-                chance = model.probability(features(F.lit(int(arm == "test")))) if model else F.lit(0.5)
+                chance = model.given([_ARM_CODES[arm]]).probability(traits) if model else F.lit(0.5)
                 chances[arm] = F.when(held_out, chance).otherwise(chances[arm])
     scored = customers.select("customer_id", "arm", "bought", *[chances[arm].alias(f"p_{arm}") for arm in ARMS])
     return scored.withColumn("uplift", F.col("p_test") - F.col("p_control"))
+
+
+def uplift_gains(scores: DataFrame, groups: int = 10) -> DataFrame:
+    """Check ``uplift_scores`` against the campaign, from the most to the least promising customers.
+
+    Customers fall into about equal groups by exact quantiles; equal scores share a group. For each
+    ``position``, ``buyers_gained`` is what targeting it and all better groups would have added.
+    """
+    scores = scores.where(F.col("uplift").isNotNull())
+    levels = {f"cut_{step}": round(step / groups, 6) for step in range(1, groups)}
+    cuts = cut_points(value_counts(scores, "uplift", []), [], levels).drop("n").first() or ()
+    position = sum([indicator(F.col("uplift") <= cut) for cut in cuts], F.lit(1))
+    observed = contrast(lambda arm: F.avg(F.when(in_arm(arm), indicator(F.col("bought")))))
+    table = scores.groupBy(position.alias("position")).agg(
+        *named(customers=F.count("*"), predicted_uplift=F.avg("uplift"), observed_uplift=observed["diff"])
+    )
+    gained = F.sum(F.col("customers") * F.col("observed_uplift")).over(Window.orderBy("position"))
+    return table.withColumn("buyers_gained", gained)

@@ -94,6 +94,12 @@ def std_error() -> Column:
     return F.sqrt(ratio("test_variance", "test_customers") + ratio("control_variance", "control_customers"))
 
 
+def share_std_error(shares: Mapping[str, Column]) -> Column:
+    """The standard error of the gap between two shares of ``test_customers`` and ``control_customers``."""
+    test, control = (ratio(shares[arm] * (1 - shares[arm]), f"{arm}_customers") for arm in ARMS)
+    return F.sqrt(test + control)
+
+
 def rel_diff() -> Column:
     return ratio("diff", "control").alias("rel_diff")
 

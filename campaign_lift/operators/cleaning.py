@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaign_lift.functions.clock import day_of
 from campaign_lift.functions.segments import ARMS
 from campaign_lift.operators.skew import lookup
-from campaign_lift.periods import Periods, Span
-from campaign_lift.sources.schemas import ARRIVING_PURCHASES, ASSIGNMENTS, ORDER_COLUMNS, PURCHASES
+from campaign_lift.periods import ORDER_DAY, Periods, Span, placed_in
+from campaign_lift.sources.schemas import (
+    ARRIVING_PURCHASES,
+    ASSIGNMENTS,
+    ORDER_COLUMNS,
+    PURCHASES,
+    PURCHASES_BY_CHANNEL,
+)
 from campaign_lift.sources.tables import ColumnMapping, conform
 
 
@@ -27,17 +34,36 @@ def load_purchases(raw: DataFrame, columns: ColumnMapping | None = None) -> Data
     return conform(raw, PURCHASES, columns).where(is_complete_order()).distinct()
 
 
+def sorted_by_day(orders: DataFrame) -> DataFrame:
+    """Lay clean orders out for storage, so that a reader can skip the days it does not need."""
+    return orders.withColumn(ORDER_DAY, day_of()).sortWithinPartitions(ORDER_DAY)
+
+
 def order_arrivals(raw: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
-    """Like ``load_purchases``, with each order's earliest ``received_ts`` and its ``copies``."""
+    """Like ``load_purchases``, with each order's earliest ``received_ts``."""
     return (
         conform(raw, ARRIVING_PURCHASES, columns)
         .where(is_complete_order())
         .groupBy(*ORDER_COLUMNS)
-        .agg(F.min("received_ts").alias("received_ts"), F.count("*").alias("copies"))
+        .agg(F.min("received_ts").alias("received_ts"))
+    )
+
+
+def order_channels(raw: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
+    """Like ``load_purchases``, with each order's ``channel`` trimmed and in lower case.
+
+    It is null if no copy of the order names a channel, or if the copies disagree.
+    """
+    channel = F.nullif(F.lower(F.trim("channel")), F.lit(""))
+    return (
+        conform(raw, PURCHASES_BY_CHANNEL, columns)
+        .where(is_complete_order())
+        .groupBy(*ORDER_COLUMNS)
+        .agg(F.when(F.min(channel) == F.max(channel), F.min(channel)).alias("channel"))
     )
 
 
-def judge_assignments(raw: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
+def classify_assignments(raw: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
     """Per listed id: its number of ``rows``, one of them as ``listing``, and an ``outcome``.
 
     The outcome is null_id, conflict, unknown_arm or kept. An id's rows all agree exactly when the
@@ -62,15 +88,15 @@ def load_assignments(raw: DataFrame, columns: ColumnMapping | None = None) -> Da
     Only the customer id and the arm are required. A customer whose rows differ in any column is
     left out altogether, since nobody can tell what they were really offered.
     """
-    kept = judge_assignments(raw, columns).where(F.col("outcome") == "kept")
+    kept = classify_assignments(raw, columns).where(F.col("outcome") == "kept")
     return kept.select("customer_id", "listing.*")
 
 
 def tag_periods(orders: DataFrame, periods: Periods) -> DataFrame:
     """The orders placed before the campaign ended, each with its ``period``."""
-    return orders.where(Span(end=periods.post_end).contains()).withColumn("period", periods.label())
+    return placed_in(orders, Span(end=periods.post_end)).drop(ORDER_DAY).withColumn("period", periods.label())
 
 
 def attach_arms(orders: DataFrame, assignments: DataFrame, keep_unassigned: bool = False) -> DataFrame:
     """Each order with the assignment columns of its customer."""
-    return lookup(orders, assignments, ["customer_id"], "left" if keep_unassigned else "inner")
+    return lookup(orders.drop(ORDER_DAY), assignments, ["customer_id"], "left" if keep_unassigned else "inner")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import money, ratio, total
 from campaign_lift.functions.columns import named, stacked
+from campaign_lift.operators.headline import order_growth
 from campaign_lift.operators.panel import by_period
+from campaign_lift.periods import Periods, placed_in
 
 
 def purchase_frequency(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,6 +88,13 @@ def gmv_bridge(panel: DataFrame) -> DataFrame:
     return sums.select("arm", stacked("component", rows))
 
 
+def channel_growth(orders: DataFrame, assignments: DataFrame, periods: Periods) -> DataFrame:
+    """``order_growth`` per sales ``channel``: did the coupons add orders, or only move them?"""
+    placed = named(pre_orders=F.count_if(periods.pre.contains()), post_orders=F.count_if(periods.post.contains()))
+    buyers = placed_in(orders, periods.compared).groupBy("customer_id", "channel").agg(*placed)
+    return order_growth(buyers.join(assignments.select("customer_id", "arm"), "customer_id"), ["channel"])
+
+
 def _period_totals(panel: DataFrame, by: Sequence[str]) -> DataFrame:
     figures = named(
         customers=F.count("*"),

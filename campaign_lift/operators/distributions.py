@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import MONEY_TOTAL, ratio, ticket_in_cents, total
 from campaign_lift.functions.clock import bucket_start, day_of
 from campaign_lift.functions.columns import ColumnOrName, named, stacked
+from campaign_lift.functions.segments import in_arm
 from campaign_lift.functions.statistics import variance
+from campaign_lift.operators.arms import contrast
 from campaign_lift.operators.cleaning import attach_arms
-from campaign_lift.operators.panel import activity, buyers_by_period
+from campaign_lift.operators.panel import activity, buyers_by_period, by_period
 from campaign_lift.operators.quantiles import quantiles, value_counts
 from campaign_lift.operators.running import draw_lots
-from campaign_lift.periods import Periods
+from campaign_lift.operators.skew import lookup
+from campaign_lift.periods import Periods, placed_in
 from campaign_lift.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -85,6 +88,23 @@ def ticket_distribution(
     return moments.join(spread, group).select(*group, "n", "mean", "stddev", *levels)
 
 
+def quantile_effects(panel: DataFrame, percentiles: Sequence[int] = (50, 60, 70, 80, 90, 95, 99)) -> DataFrame:
+    """Compare the arms' exact percentiles of GMV per assigned customer, in both periods.
+
+    This shows where in the distribution an effect sits. The baseline rows show how much of a gap
+    was there already.
+    """
+    levels = {f"p{percentile}": percentile / 100 for percentile in percentiles}
+    counts = value_counts(by_period(panel, ["arm"]), F.col("gmv").cast("double"), ["arm", "period"])
+    rows = stacked("percentile", {percentile: {"gmv": f"p{percentile}"} for percentile in percentiles})
+    return (
+        quantiles(counts, ["arm", "period"], levels)
+        .select("arm", "period", rows)
+        .groupBy("period", "percentile")
+        .agg(*named(**contrast(lambda arm: F.max(F.when(in_arm(arm), F.col("gmv"))))))
+    )
+
+
 def monthly_ticket_quantiles(
     orders: DataFrame,
     assignments: DataFrame,
@@ -117,7 +137,7 @@ def chart_sample(panel: DataFrame, size: int = 200, seed: int = 42) -> DataFrame
 
 
 def _order_amounts(orders: DataFrame, panel: DataFrame, periods: Periods) -> DataFrame:
-    labelled = attach_arms(orders.where(periods.compared.contains()), panel.select("customer_id", "arm"))
+    labelled = attach_arms(placed_in(orders, periods.compared), panel.select("customer_id", "arm"))
     return labelled.select("arm", *named(period=periods.label(), value="amount"))
 
 
@@ -133,8 +153,7 @@ def _with_whiskers(
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     group = F.struct(*by).alias("_group")
     return (
-        counts.select(group, "value", "rows")
-        .join(boxes.select(group, "*"), "_group")
+        lookup(counts.select(group, "value", "rows"), boxes.select(group, "*"), ["_group"])
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),

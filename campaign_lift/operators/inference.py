@@ -18,7 +18,16 @@ from campaign_lift.functions.arithmetic import (
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.functions.segments import ARMS, in_arm
 from campaign_lift.functions.statistics import Z_95, mean, residual_variance, two_sided_p_value, variance
-from campaign_lift.operators.arms import Metrics, arm_totals, side_by_side, std_error, summary, with_empty_groups
+from campaign_lift.operators.arms import (
+    Metrics,
+    arm_totals,
+    contrast,
+    share_std_error,
+    side_by_side,
+    std_error,
+    summary,
+    with_empty_groups,
+)
 from campaign_lift.operators.panel import COMPARED_PERIODS, buyers_by_period, outcome_metrics
 from campaign_lift.operators.quantiles import cut_points, value_counts
 from campaign_lift.operators.running import accumulate
@@ -150,17 +159,9 @@ def subgroup_effects(
         F.when(used == "", "all").otherwise(used).alias("grouped_by"),
         *[F.sum(name).alias(name) for name in cells.columns if name not in dimensions],
     )
-    share = {arm: ratio(f"{arm}_up", f"{arm}_customers") for arm in ARMS}
-    test_error, control_error = (ratio(share[arm] * (1 - share[arm]), f"{arm}_customers") for arm in ARMS)
-    diff = share["test"] - share["control"]
-    effects = groups.select(
-        "grouped_by",
-        *dimensions,
-        "test_customers",
-        "control_customers",
-        *named(diff=diff, z=ratio(diff, F.sqrt(test_error + control_error))),
-    )
-    effects = materialize(effects)
+    shares = contrast(lambda arm: ratio(f"{arm}_up", f"{arm}_customers"))
+    gap = named(diff=shares["diff"], z=ratio(shares["diff"], share_std_error(shares)))
+    effects = materialize(groups.select("grouped_by", *dimensions, "test_customers", "control_customers", *gap))
     tested = F.col("z").isNotNull() & (F.least("test_customers", "control_customers") >= min_arm_size)
     weakest = _weakest_discovery(effects.where(tested), false_discovery_rate)
     return effects.withColumn("discovery", F.when(tested, indicator(F.abs("z") >= weakest.scalar()) == 1))

@@ -13,7 +13,7 @@ from campaign_lift.functions.columns import each_of, named, stacked
 from campaign_lift.functions.segments import lifecycle
 from campaign_lift.operators.panel import activity
 from campaign_lift.operators.quantiles import cut_points, value_counts
-from campaign_lift.periods import Span, months_apart, require_month_start
+from campaign_lift.periods import Span, months_apart, placed_in, require_month_start
 from campaign_lift.sources.workspace import materialize
 
 _MONTHS_PER_MASK = 63
@@ -28,10 +28,11 @@ def lifecycle_runs(orders: DataFrame, end: datetime) -> DataFrame:
     after that, and the lapse until the next streak. Idle months are never generated.
     """
     require_month_start(end)
+    # Months are counted from ``end``, so they are negative and zero stands for "still open".
     by_month = Window.partitionBy("customer_id").orderBy("month")
     by_streak = Window.partitionBy("customer_id").orderBy("opened")
     streaks = (
-        activity(orders.where(Span(end=end).contains()), month=month_offset("order_ts", end))
+        activity(placed_in(orders, Span(end=end)), month=month_offset("order_ts", end))
         .withColumn("streak", F.col("month") - F.row_number().over(by_month))
         .groupBy("customer_id", "streak")
         .agg(
@@ -42,7 +43,8 @@ def lifecycle_runs(orders: DataFrame, end: datetime) -> DataFrame:
                 orders=F.sum("orders"),
             )
         )
-        .withColumns({"is_first": F.row_number().over(by_streak) == 1, "resumed": F.lead("opened", 1, 0).over(by_streak)})
+        .withColumn("is_first", F.row_number().over(by_streak) == 1)
+        .withColumn("resumed", F.lead("opened", default=0).over(by_streak))
     )
     opened, closed = F.col("opened"), F.col("closed")
     opening = F.when(F.col("is_first"), "new").otherwise("reactivated")
@@ -63,7 +65,7 @@ def lifecycle_runs(orders: DataFrame, end: datetime) -> DataFrame:
 def runs_changed_by_month(runs: DataFrame, orders: DataFrame, month: datetime) -> DataFrame:
     """The rows of ``lifecycle_runs`` that one more month extends, closes or opens."""
     require_month_start(month)
-    placed = orders.where(Span.months_from(month, 1).contains()).groupBy("customer_id").agg(F.count("*").alias("placed"))
+    placed = placed_in(orders, Span.months_from(month, 1)).groupBy("customer_id").agg(F.count("*").alias("placed"))
     current, known = F.col("lifecycle"), F.col("lifecycle").isNotNull()
     bought = F.col("placed").isNotNull()
     following = lifecycle(bought, known & (current != "lapsed"), known)
@@ -101,7 +103,7 @@ def lifecycle_transitions(orders: DataFrame, assignments: DataFrame, span: Span)
         return F.bit_or(F.when(position.between(first, first + _MONTHS_PER_MASK - 1), bit))
 
     masks = F.array(*map(mask, range(0, lead_in + months, _MONTHS_PER_MASK)))
-    history = orders.where(Span(end=span.end).contains()).groupBy("customer_id")
+    history = placed_in(orders, Span(end=span.end)).groupBy("customer_id")
     history = history.agg(*named(first_position=F.min(position), masks=masks))
 
     def bought(at: Column) -> Column:
@@ -118,15 +120,16 @@ def lifecycle_transitions(orders: DataFrame, assignments: DataFrame, span: Span)
         .agg(F.count("*").alias("customers"))
     )
     share = ratio("customers", F.sum("customers").over(Window.partitionBy("arm", "at", "from_state")))
-    month = month_at(span.start, F.col("at") - lead_in)
-    return moves.select("arm", month.alias("month"), "from_state", "to_state", "customers", share.alias("transition_share"))
+    month = month_at(span.start, F.col("at") - lead_in).alias("month")
+    return moves.select("arm", month, "from_state", "to_state", "customers", share.alias("transition_share"))
 
 
 def cohort_retention(orders: DataFrame, end: datetime) -> DataFrame:
     """The triangle of buyers and cumulative value by month of first order, up to ``end``."""
     require_month_start(end)
+    # Months are counted from ``end``, so the last one is -1.
     observed = (
-        activity(orders.where(Span(end=end).contains()), month=month_offset("order_ts", end))
+        activity(placed_in(orders, Span(end=end)), month=month_offset("order_ts", end))
         .withColumn("joined", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("joined", "month")
         .agg(*named(buyers=F.count("*"), gmv=F.sum("gmv")))
@@ -136,7 +139,7 @@ def cohort_retention(orders: DataFrame, end: datetime) -> DataFrame:
         {
             "cohort_size": F.first("buyers").over(cohort),
             "gmv_so_far": F.sum("gmv").over(cohort),
-            "next_month": F.lead("month", 1, 0).over(cohort),
+            "next_month": F.lead("month", default=0).over(cohort),
         }
     )
     # Each observed month also yields the empty months that follow it.
@@ -166,7 +169,7 @@ def time_to_repeat_order(orders: DataFrame, assignments: DataFrame, entry: Span,
     by_day = Window.partitionBy("customer_id").orderBy("day")
     days = F.datediff(F.coalesce("next_day", F.lit(observed.last_day)), "day")
     endings = (
-        orders.where(observed.contains())
+        placed_in(orders, observed)
         .groupBy("customer_id", day_of().alias("day"))
         .agg(F.min("order_ts").alias("order_ts"))
         .join(assignments.select("customer_id", "arm"), "customer_id")
@@ -187,7 +190,7 @@ def recency_frequency_spend(orders: DataFrame, span: Span) -> DataFrame:
     """Per buyer in ``span``: ``recency_days`` up to its end, ``orders`` and ``gmv``."""
     recency = F.datediff(F.lit(span.end.date()), day_of(F.max("order_ts")))
     figures = named(recency_days=recency, orders=F.count("*"), gmv=money(F.sum("amount")))
-    return orders.where(span.contains()).groupBy("customer_id").agg(*figures)
+    return placed_in(orders, span).groupBy("customer_id").agg(*figures)
 
 
 def rfm_segments(orders: DataFrame, span: Span) -> DataFrame:

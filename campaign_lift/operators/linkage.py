@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.columns import named
 from campaign_lift.functions.segments import in_arm
 from campaign_lift.functions.shipping import ship_with_tasks
+from campaign_lift.operators.arms import arm_means
+from campaign_lift.operators.panel import outcome_metrics
 from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.workspace import materialize
 
@@ -48,6 +50,16 @@ def linked_accounts(
     return lookup(accounts, groups, ["component"]).select("customer_id", "group_id", "accounts", "arm", "mixed_arms")
 
 
+def leakage_effect(panel: DataFrame, groups: DataFrame) -> DataFrame:
+    """Compare the arms apart for customers whose ``linked_accounts`` group holds both arms, and the rest.
+
+    If coupons leak into control through shared devices, the gap is smaller where ``mixed_arms`` is
+    true, and the other rows are the better estimate of the effect.
+    """
+    exposed = panel.join(groups.select("customer_id", "mixed_arms"), "customer_id", "left")
+    return arm_means(exposed.fillna({"mixed_arms": False}), outcome_metrics(), ["mixed_arms"])
+
+
 def connected_components(links: DataFrame, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
     """A ``component`` label for every ``node`` that a (``low``, ``high``) link joins to another.
 

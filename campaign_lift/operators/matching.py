@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import indicator, ratio, total
-from campaign_lift.functions.columns import as_column, named, stacked
+from campaign_lift.functions.columns import as_column, stacked
 from campaign_lift.functions.segments import ARMS, in_arm
 from campaign_lift.operators.arms import Metrics, arm_totals, contrast, rel_diff
 from campaign_lift.operators.panel import lifecycle_segments, outcome_metrics

@@ -5,6 +5,7 @@ Ordinary customers are windowed whole. The history of a hot one is cut into hour
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -27,7 +28,7 @@ def order_gaps(orders: DataFrame, recent_days: int = 30) -> DataFrame:
     """
     recent = f"orders_prior_{recent_days}d"
     placed = accumulate(
-        _with_recent_count(_sliced(orders), recent, hours=24 * recent_days),
+        _with_recent_count(_sliced(orders, ["customer_id"]), recent, hours=24 * recent_days),
         ["customer_id"],
         ["order_ts", "order_id", "amount"],
         ["hour"],
@@ -50,11 +51,13 @@ def double_submitted_orders(orders: DataFrame, within: timedelta = timedelta(sec
 
     Repeats can chain. ``first_order_id`` is the order that started the chain.
     """
-    sequence = (["customer_id", "amount"], ["order_ts", "order_id"], ["hour"])
+    same_amount = ["customer_id", "amount"]
+    sequence = (same_amount, ["order_ts", "order_id"], ["hour"])
     this_order = F.struct("order_ts", "order_id")
     gap = F.col("order_ts") - F.col("previous.order_ts")
     suspect = F.coalesce(gap <= F.lit(within), F.lit(False))
-    linked = accumulate(_sliced(orders), *sequence, maxima={"previous": this_order})
+    candidates = _without_loners(_sliced(orders, same_amount), same_amount, within)
+    linked = accumulate(candidates, *sequence, maxima={"previous": this_order})
     chained = accumulate(linked, *sequence, maxima={"first": F.when(~suspect, this_order)})
     return chained.where(suspect).select(
         *ORDER_COLUMNS,
@@ -66,8 +69,19 @@ def double_submitted_orders(orders: DataFrame, within: timedelta = timedelta(sec
     )
 
 
-def _sliced(orders: DataFrame) -> DataFrame:
-    return slice_hot_keys(orders.select(*ORDER_COLUMNS), ["customer_id"], hour=epoch_hour("order_ts"))
+def _sliced(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return slice_hot_keys(orders.select(*ORDER_COLUMNS), keys, hour=epoch_hour("order_ts"))
+
+
+def _without_loners(sliced: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """Leave out the many orders that have no close neighbour and so cannot be part of a chain."""
+    window = Window.partitionBy(*keys, "hour").orderBy("order_ts", "order_id")
+    may_continue = F.col("hour").isNotNull()
+    earlier, later = (
+        F.coalesce(F.abs(neighbour.over(window) - F.col("order_ts")) <= F.lit(within), may_continue)
+        for neighbour in (F.lag("order_ts"), F.lead("order_ts"))
+    )
+    return sliced.withColumn("has_neighbour", earlier | later).where("has_neighbour").drop("has_neighbour")
 
 
 def _with_recent_count(sliced: DataFrame, name: str, hours: int) -> DataFrame:

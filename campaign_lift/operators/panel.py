@@ -6,9 +6,7 @@ orders is therefore one row by the time of the join, and non-buyers stay in ever
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +14,24 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import indicator, money, or_zero
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.functions.segments import lifecycle
-from campaign_lift.periods import Periods, Span
+from campaign_lift.periods import Periods, Span, placed_in
 
 COMPARED_PERIODS = ("pre", "post")
 PANEL_FIGURES = ("older_orders", "lookback_orders", "pre_orders", "post_orders", "pre_gmv", "post_gmv")
 
 
+def span_figures(name: str, span: Span) -> dict[str, Column]:
+    """The aggregates ``<name>_orders`` and ``<name>_gmv`` of the orders in a span."""
+    inside = span.contains()
+    return {f"{name}_orders": F.count_if(inside), f"{name}_gmv": money(F.sum(F.when(inside, F.col("amount"))))}
+
+
 def span_totals(orders: DataFrame, **spans: Span) -> DataFrame:
-    """Per customer who ordered in any span: ``<name>_orders`` and ``<name>_gmv`` for each span."""
-    inside = {name: span.contains() for name, span in spans.items()}
+    """Per customer who ordered in any of the named spans: the ``span_figures`` of each."""
     figures = {}
-    for name, condition in inside.items():
-        figures[f"{name}_orders"] = F.count_if(condition)
-        figures[f"{name}_gmv"] = money(F.sum(F.when(condition, F.col("amount"))))
-    return orders.where(reduce(operator.or_, inside.values())).groupBy("customer_id").agg(*named(**figures))
+    for name, span in spans.items():
+        figures |= span_figures(name, span)
+    return placed_in(orders, *spans.values()).groupBy("customer_id").agg(*named(**figures))
 
 
 def with_zero_filled(customers: DataFrame, figures: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def customer_panel(orders: DataFrame, assignments: DataFrame, periods: Periods)
     """
     in_lookback = periods.lookback.contains()
     history = (
-        orders.where(Span(end=periods.pre_start).contains())
+        placed_in(orders, Span(end=periods.pre_start))
         .groupBy("customer_id")
         .agg(
             F.count_if(~in_lookback).alias("older_orders"),

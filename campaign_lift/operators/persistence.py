@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import or_zero, ratio
 from campaign_lift.functions.clock import moment, month_offset, seconds_between
-from campaign_lift.functions.columns import each_of, named, stacked
+from campaign_lift.functions.columns import each_of, named
 from campaign_lift.functions.segments import ARMS
 from campaign_lift.operators.arms import (
     arm_means,
@@ -23,7 +23,7 @@ from campaign_lift.operators.arms import (
     with_empty_groups,
 )
 from campaign_lift.operators.panel import activity, with_totals, with_zero_filled
-from campaign_lift.periods import Periods, Span, months_apart, require_month_start
+from campaign_lift.periods import Periods, Span, months_apart, placed_in, require_month_start
 
 _WEEK = timedelta(weeks=1)
 _BASELINE = -1
@@ -65,7 +65,7 @@ def retention_curve(
     followed = Span(periods.pre_start, Span.months_from(periods.post_start, months).end)
     offset = F.greatest(month_offset("order_ts", periods.post_start), F.lit(_BASELINE))
     returning = (
-        activity(orders.where(followed.contains()), month_offset=offset)
+        activity(placed_in(orders, followed), month_offset=offset)
         .join(assignments.select("customer_id", "arm"), "customer_id")
         .withColumn("first_offset", F.min("month_offset").over(Window.partitionBy("customer_id")))
         .where(F.col("first_offset") == _BASELINE)
@@ -101,7 +101,7 @@ def weekly_event_study(
     own_baseline = or_zero(F.max(F.when(is_baseline, F.col("orders"))).over(Window.partitionBy("customer_id")))
     exact_orders = F.col("orders").cast("decimal(18,0)")
     weekly = (
-        activity(orders.where(span.contains()), week=week)
+        activity(placed_in(orders, span), week=week)
         .join(assignments.select("customer_id", "arm"), "customer_id")
         .withColumn("cross_term", exact_orders * (exact_orders - 2 * own_baseline))
         .groupBy("arm", "week")
@@ -115,11 +115,12 @@ def weekly_event_study(
 
     customers, change, squares = F.col("customers"), beyond_baseline("orders"), beyond_baseline("cross_term")
     spread = ratio(F.greatest(squares - change * change / customers, F.lit(0.0)), customers - 1)
+    figures = named(mean=or_zero("orders") / customers, change=change / customers, error=spread / customers)
     per_arm = (
         arm_sizes(assignments)
         .withColumn("week", each_of(F.lit(weeks[0]), F.lit(weeks[-1])))
         .join(weekly, ["arm", "week"], "left")
-        .select("arm", "week", *named(mean=or_zero("orders") / customers, change=change / customers, error=spread / customers))
+        .select("arm", "week", *figures)
     )
     paired = (
         with_empty_groups(per_arm, "week", weeks)
@@ -153,7 +154,7 @@ def customer_ltv(
     require_month_start(start)
     value = F.col("amount") * margin / F.pow(1 + monthly_rate, month_offset("order_ts", start))
     realized = (
-        orders.where(Span.months_from(start, months).contains())
+        placed_in(orders, Span.months_from(start, months))
         .groupBy("customer_id")
         .agg(*named(orders=F.count("*"), ltv=F.sum(value)))
     )

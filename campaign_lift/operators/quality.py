@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import total
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.functions.segments import ARMS, in_arm
-from campaign_lift.operators.cleaning import is_complete_order, judge_assignments
+from campaign_lift.operators.cleaning import is_complete_order, classify_assignments
 from campaign_lift.sources.schemas import ARRIVING_PURCHASES, ASSIGNMENTS, ORDER_COLUMNS, PURCHASES
 from campaign_lift.sources.tables import ColumnMapping, conform
 
@@ -58,7 +58,7 @@ def assignment_drop_report(raw: DataFrame, columns: ColumnMapping | None = None)
         return total(F.when(F.col("outcome") == outcome, F.col("rows")))
 
     kept = F.count_if(F.col("outcome") == "kept")
-    counts = judge_assignments(raw, columns).agg(
+    counts = classify_assignments(raw, columns).agg(
         *named(kept=kept, copy=rows_with("kept") - kept),
         *[rows_with(outcome).alias(outcome) for outcome in ("null_id", "conflict", "unknown_arm")],
     )

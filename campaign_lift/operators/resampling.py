@@ -27,7 +27,10 @@ from campaign_lift.operators.running import draw_lots
 ship_with_tasks(__name__)
 
 BLOCK_CUSTOMERS = 512
-"""Customers resampled at once. With the number of replicates it bounds a task's memory."""
+"""Customers relabelled at once. With the number of replicates it bounds a task's memory."""
+
+_WEIGHTED_AT_ONCE = 64
+"""Customers whose bootstrap weights are drawn together; few enough to stay in the CPU's cache."""
 
 _OBSERVED = 0
 """The replicate that holds the data as it is."""
@@ -52,13 +55,14 @@ def bootstrap_intervals(
     names = list(values)
 
     def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), replicates + 1))
+        sums, poisson = np.zeros((len(names), replicates + 1)), _poisson_table()
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_CUSTOMERS):
-                block = batch.slice(start, BLOCK_CUSTOMERS)
-                weights = _poisson_weights(block["seed"].to_numpy(), replicates + 1)
+            seeds, figures = batch["seed"].to_numpy(), np.stack([batch[name].to_numpy() for name in names])
+            for start in range(0, batch.num_rows, _WEIGHTED_AT_ONCE):
+                some = slice(start, start + _WEIGHTED_AT_ONCE)
+                weights = poisson.take(_random_bits(seeds[some], replicates + 1))
                 weights[:, _OBSERVED] = 1
-                sums += np.stack([block[name].to_numpy() for name in names]) @ weights
+                sums += figures[:, some] @ weights
         yield pa.record_batch([np.arange(replicates + 1), *sums], ["replicate", *names])
 
     totals = (
@@ -111,7 +115,7 @@ def permutation_test(
         labels = _random_labels(group_seed % 2**64, size, tests, number, replicates + 1)
         labels[:, _OBSERVED] = block["is_test"].to_numpy()
         values = np.stack([np.ones(block.num_rows), *[block[name].to_numpy() for name in metrics]])
-        in_test = values @ labels
+        in_test = np.einsum("fc,cr->fr", values, labels)
         in_control = values.sum(axis=1, keepdims=True) - in_test
         keys = [pa.repeat(block[name][0], replicates + 1) for name in by]
         return pa.table([*keys, np.arange(replicates + 1), *in_test, *in_control], [*by, "replicate", *names])
@@ -151,21 +155,24 @@ def _in_hundredths(value: Column) -> Column:
 
 
 def _parallelism(df: DataFrame) -> int:
-    """A fixed number of tasks. Adaptive execution would judge this work by its few bytes."""
+    """A fixed number of tasks. Adaptive execution would size this work by its few bytes."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _poisson_weights(seeds: np.ndarray, count: int) -> np.ndarray:
-    """``count`` Poisson(1) draws for each seed, 16 random bits per draw."""
+def _poisson_table() -> np.ndarray:
+    """The Poisson(1) draw that each 16-bit number stands for."""
+    cumulative = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)]))
+    return np.repeat(np.arange(10, dtype=np.uint8), np.diff(np.rint(cumulative * 2**16).astype(int), prepend=0))
+
+
+def _random_bits(seeds: np.ndarray, count: int) -> np.ndarray:
+    """``count`` random 16-bit numbers for each seed, which depend on that seed alone."""
     # The increment and the two multipliers of the SplitMix64 generator.
     increment, first_mixer, second_mixer = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
     bits = seeds.view(np.uint64)[:, None] + np.arange(1, count // 4 + 2, dtype=np.uint64) * np.uint64(increment)
     bits = (bits ^ (bits >> 30)) * np.uint64(first_mixer)
     bits = (bits ^ (bits >> 27)) * np.uint64(second_mixer)
-    bits ^= bits >> 31
-    cumulative = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)]))
-    inverse = np.repeat(np.arange(10.0), np.diff(np.rint(cumulative * 2**16).astype(int), prepend=0))
-    return inverse.take(bits.view(np.uint16)[:, :count])
+    return (bits ^ (bits >> 31)).view(np.uint16)[:, :count]
 
 
 def _random_labels(seed: int, size: int, tests: int, block: int, count: int) -> np.ndarray:
@@ -182,10 +189,10 @@ def _random_labels(seed: int, size: int, tests: int, block: int, count: int) ->
         on_left = _hypergeometric(np.random.default_rng([start, stop, seed]), left, right, quota)
         start, stop, quota = (start, middle, on_left) if block < middle else (middle, stop, quota - on_left)
     rows = min(BLOCK_CUSTOMERS, size - block * BLOCK_CUSTOMERS)
-    labels = np.random.default_rng([start, stop, seed]).random((rows, count))
+    generator, labels = np.random.default_rng([start, stop, seed]), np.empty((rows, count), dtype=bool)
     for row in range(rows):
-        labels[row] = labels[row] * (rows - row) < quota
-        quota = quota - labels[row]
+        labels[row] = generator.random(count) * (rows - row) < quota
+        quota -= labels[row]
     return labels
 
 

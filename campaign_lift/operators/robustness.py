@@ -16,7 +16,7 @@ from campaign_lift.operators.arms import arm_totals
 from campaign_lift.operators.corrections import restate_orders
 from campaign_lift.operators.headline import GROWTH_RATES, headline_counts, headline_gaps, headline_rate
 from campaign_lift.operators.panel import activity, with_totals, with_zero_filled
-from campaign_lift.periods import Periods
+from campaign_lift.periods import Periods, placed_in
 
 _BOUNDS = ("lookback_start", "pre_start", "post_start", "post_end")
 
@@ -25,7 +25,7 @@ def restated_scorecard(
     orders: DataFrame, changes: DataFrame, assignments: DataFrame, periods: Periods
 ) -> DataFrame:
     """Each arm's growth rates before and after the changes are applied, and the ``revision``."""
-    compared = orders.where(periods.compared.contains())
+    compared = placed_in(orders, periods.compared)
     customers = assignments.select("customer_id", "arm")
 
     def rates(version: DataFrame, name: str) -> DataFrame:
@@ -96,7 +96,8 @@ def window_backtest(orders: DataFrame, assignments: DataFrame, windows: DataFram
     )
     test_active, control_active = (100 * ratio(f"{arm}_active", f"{arm}_customers") for arm in ARMS)
     gaps = headline_gaps() | {"active_gap_pp": test_active - control_active}
-    return complete.select("window_id", "valid", *[F.when(F.col("valid"), gap).alias(name) for name, gap in gaps.items()])
+    figures = [F.when(F.col("valid"), gap).alias(name) for name, gap in gaps.items()]
+    return complete.select("window_id", "valid", *figures)
 
 
 def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame) -> DataFrame:
@@ -104,6 +105,7 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
 
     Time is cut into pieces at every month start and every bound. A piece lies wholly inside or
     outside any period, so orders are summed per piece before they are repeated for each window.
+    The repeats are made and summed inside a customer's partition and are never shuffled.
     """
     cuts = (
         windows.select(F.explode(F.array(*_BOUNDS)).alias("cut"))
@@ -123,6 +125,7 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
     periods = dict(zip(("lookback", "pre", "post"), map(between, _BOUNDS, _BOUNDS[1:]), strict=True))
     return (
         activity(placed, month=F.col("month"), piece=piece)
+        .repartition("customer_id")
         .join(assignments.select("customer_id", "arm"), "customer_id")
         .join(window_months, "month")
         .where(between("lookback_start", "post_end"))

@@ -14,7 +14,7 @@ from campaign_lift.functions.columns import each_of, named, stacked
 from campaign_lift.functions.segments import in_arm
 from campaign_lift.functions.statistics import Z_95, Z_POWER_80
 from campaign_lift.operators.panel import activity, with_totals
-from campaign_lift.periods import Periods, Span
+from campaign_lift.periods import Periods, Span, placed_in
 
 
 def seasonal_index(orders: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -24,7 +24,7 @@ def seasonal_index(orders: DataFrame, first_year: int, last_year: int) -> DataFr
     """
     start, months = datetime(first_year, 1, 1), 12 * (last_year - first_year + 1)
     counts = (
-        orders.where(Span.months_from(start, months).contains())
+        placed_in(orders, Span.months_from(start, months))
         .groupBy(bucket_start(day_of(), "month").alias("first_day"))
         .agg(F.count("*").alias("orders"))
     )
@@ -67,7 +67,7 @@ def seasonally_adjusted_growth(orders: DataFrame, assignments: DataFrame, period
     people.
     """
     prior = periods.shifted(-12)
-    established = orders.where(Span(end=prior.pre_start).contains()).select("customer_id").distinct()
+    established = placed_in(orders, Span(end=prior.pre_start)).select("customer_id").distinct()
     spans = {"pre": periods.pre, "post": periods.post, "prior_pre": prior.pre, "prior_post": prior.post}
     customers = with_totals(assignments.select("customer_id", "arm").join(established, "customer_id"), orders, **spans)
     metrics = ("orders", "gmv")
@@ -100,7 +100,7 @@ def sample_sizes(
     controls = assignments.where(in_arm("control")).select("customer_id")
     outcomes = {"bought": F.lit(1), "orders": F.col("orders"), "gmv": F.col("gmv")}
     among_buyers = (
-        activity(orders.where(Span.months_from(datetime(year, 1, 1), 12).contains()), month=F.month("order_ts"))
+        activity(placed_in(orders, Span.months_from(datetime(year, 1, 1), 12)), month=F.month("order_ts"))
         .join(controls, "customer_id")
         .groupBy("month")
         .agg(

@@ -13,7 +13,7 @@ from campaign_lift.functions.clock import GRAINS, bucket_start, day_of
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.operators.arms import arm_sizes
 from campaign_lift.operators.panel import activity
-from campaign_lift.periods import Span
+from campaign_lift.periods import Span, placed_in
 
 SKETCH_BITS = 14
 """A buyer sketch has 2^14 registers: at most 16 KB, with a standard error of about 0.8%."""
@@ -28,9 +28,11 @@ def comparison_series(
     """
     key = ["arm", "grain", "bucket"]
     buckets = _buckets(grains)
-    # After the join the rows lie by customer, so counting each buyer once needs no shuffle.
+    # With the rows partitioned by customer, neither the join nor counting each buyer once shuffles them.
     sold = (
-        _daily_activity(orders.where(span.contains()), assignments)
+        activity(placed_in(orders, span), day=day_of())
+        .repartition("customer_id")
+        .join(assignments.select("customer_id", "arm"), "customer_id")
         .select("*", buckets)
         .groupBy("customer_id", *key)
         .agg(*named(orders=F.sum("orders"), gmv=F.sum("gmv")))
@@ -67,7 +69,7 @@ def rolling_active_buyers(
     ends = {length: {"day": F.least(F.date_add("day", length), "next_day")} for length in lengths}
     starts = F.count_if(F.col("ends") == 0)
     moves = (
-        _daily_activity(orders.where(reach.contains()), assignments)
+        _daily_activity(placed_in(orders, reach), assignments)
         .withColumn("next_day", next_day)
         .select("arm", stacked("ends", {0: {"day": "day"}, **ends}))
         .groupBy("arm", "day")

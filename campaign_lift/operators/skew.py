@@ -36,7 +36,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     most_ways = _WAYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     stride = max(1, hot_rows // _PROBES_PER_HOT_KEY)
-    probes = df.where(F.pmod(F.hash(*df.columns), F.lit(stride)) == 0)
+    probes = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(stride)) == 0)
     ways = F.least(F.ceil(_WAYS_PER_PARTITION * F.col("_rows") / hot_rows), F.lit(most_ways))
     return (
         probes.groupBy(*keys)
@@ -60,6 +60,7 @@ def lookup(
     Neither side has to fit in memory. The rows of a hot key are scattered by their hash and its
     one dimension row is repeated to meet them; rows with a null key are scattered too. ``hot``
     lets several lookups share one result of ``hot_keys``, on all or some of the join columns.
+    ``facts`` is evaluated more than once, so it must not contain random values.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated dimension rows")

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import calendar
+import operator
 from dataclasses import astuple, dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import moment
 from campaign_lift.functions.columns import ColumnOrName, as_column, each_of
 
+ORDER_DAY = "order_day"
+"""The date of ``order_ts``, which the library's stored order tables carry and are sorted by."""
+
 
 def add_months(start: datetime, months: int) -> datetime:
     """Move by whole calendar months, stopping at the last day of a shorter month."""
@@ -56,6 +61,15 @@ class Span:
             inside &= as_column(time) < moment(self.end)
         return inside
 
+    def touches(self, day: ColumnOrName) -> Column:
+        """Whether any part of a date lies in the range."""
+        touched = F.lit(True)
+        if self.start is not None:
+            touched &= as_column(day) >= self.start.date()
+        if self.end is not None:
+            touched &= as_column(day) <= self.last_day
+        return touched
+
     @property
     def last_day(self) -> date:
         return (self.end - timedelta.resolution).date()
@@ -65,6 +79,18 @@ class Span:
         return each_of(F.lit(self.start.date()), F.lit(self.last_day))
 
 
+def placed_in(orders: DataFrame, *spans: Span) -> DataFrame:
+    """The orders placed in any of the spans.
+
+    Spark's Parquet reader skips pages by date but not by ``timestamp_ntz``, so the filter is
+    repeated on ``ORDER_DAY`` where the table has it.
+    """
+    orders = orders.where(reduce(operator.or_, [span.contains() for span in spans]))
+    if ORDER_DAY in orders.columns:
+        orders = orders.where(reduce(operator.or_, [span.touches(ORDER_DAY) for span in spans]))
+    return orders
+
+
 @dataclass(frozen=True)
 class Periods:
     """The bounds of a study, on the shop's own clock.

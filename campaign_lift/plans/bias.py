@@ -13,6 +13,10 @@ from campaign_lift.plans.dataset import CAMPAIGN, Dataset
 from campaign_lift.sources.schemas import DEVICE_LOGINS
 from campaign_lift.sources.workspace import materialize
 
+_MIX = ("lifecycle", "segment", "market")
+_LONG_HISTORY = ("older_orders", "lookback_orders")
+"""The panel's costliest columns, which a job drops before writing the panel unless it needs them."""
+
 
 def baseline_balance(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """Whether the arms already differed in orders, spend or lifecycle before the campaign."""
@@ -37,7 +41,7 @@ def matched_effect(
     spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN, gmv_band: float = 50.0, seed: int = 42
 ) -> DataFrame:
     """The effect among history-matched pairs, and how much of the test arm they cover."""
-    panel = materialize(Dataset(spark, data_dir).panel(periods))
+    panel = materialize(Dataset(spark, data_dir).panel(periods).drop(*_LONG_HISTORY))
     return matching.matched_effect(panel, matching.match_on_history(panel, gmv_band, seed))
 
 
@@ -78,7 +82,14 @@ def caliper_matching(
 def raking_weights(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN, sweeps: int = 20) -> DataFrame:
     """Weights that give the control arm the test arm's mix of lifecycle, segment and market."""
     data = Dataset(spark, data_dir)
-    return raking.raking_weights(data.with_accounts(data.panel(periods)), ["lifecycle", "segment", "market"], sweeps)
+    return raking.raking_weights(data.with_accounts(data.panel(periods)), _MIX, sweeps)
+
+
+def raked_effect(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN, sweeps: int = 20) -> DataFrame:
+    """The effect against a control arm that is reweighted to the test arm's mix."""
+    data = Dataset(spark, data_dir)
+    panel = materialize(data.with_accounts(data.panel(periods)).drop(*_LONG_HISTORY))
+    return raking.raked_effect(panel, raking.raking_weights(panel, _MIX, sweeps))
 
 
 def propensity_scores(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
@@ -102,5 +113,10 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.linked_accounts(data.table(DEVICE_LOGINS), data.assignments)
 
 
+def leakage_effect(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
+    """The effect among customers who share devices with the other arm, and among those who do not."""
+    return linkage.leakage_effect(Dataset(spark, data_dir).panel(periods), linked_accounts(spark, data_dir))
+
+
 def _scored_panel(spark: SparkSession, data_dir: str, periods: Periods) -> DataFrame:
     return propensity.propensity_scores(Dataset(spark, data_dir).panel(periods))

@@ -26,6 +26,11 @@ def ticket_distribution(spark: SparkSession, data_dir: str, periods: Periods = C
     return distributions.ticket_distribution(data.orders, data.panel(periods), periods)
 
 
+def quantile_effects(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
+    """The gap between the arms at several percentiles of GMV per customer, in both periods."""
+    return distributions.quantile_effects(Dataset(spark, data_dir).panel(periods))
+
+
 def comparison_series(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """Daily, weekly and monthly orders, buyers and GMV per arm across baseline and campaign."""
     data = Dataset(spark, data_dir)

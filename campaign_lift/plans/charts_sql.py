@@ -38,6 +38,19 @@ SELECT grain, arm, period, count(*) AS n, avg(ticket) AS mean, stddev_samp(ticke
 FROM tickets GROUP BY grain, arm, period
 """
 
+QUANTILE_EFFECTS = f"""
+WITH {PANEL},
+spends AS (SELECT arm, unnest(['pre', 'post']) AS period, unnest([pre_gmv, post_gmv])::DOUBLE AS gmv FROM panel),
+cuts AS (
+    SELECT arm, period, unnest([50, 60, 70, 80, 90, 95, 99]) AS percentile,
+           unnest(quantile_cont(gmv, [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99])) AS cut
+    FROM spends GROUP BY arm, period
+)
+SELECT period, percentile, max(cut) FILTER (arm = 'test') AS test, max(cut) FILTER (arm = 'control') AS control,
+       test - control AS diff
+FROM cuts GROUP BY period, percentile
+"""
+
 COMPARISON_SERIES = f"""
 WITH {PANEL},
 days AS (

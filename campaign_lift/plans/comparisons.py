@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lift.operators import arms, consumption, headline, panel
+from campaign_lift.operators.cleaning import order_channels
 from campaign_lift.periods import Periods
 from campaign_lift.plans.dataset import CAMPAIGN, Dataset
+from campaign_lift.sources.schemas import PURCHASES_BY_CHANNEL
 
 _PER_SEGMENT = ("scope", "segment")
 
@@ -39,6 +41,12 @@ def order_growth(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN
     return headline.order_growth(_overall_and_per_segment(spark, data_dir, periods), _PER_SEGMENT)
 
 
+def channel_growth(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
+    """The growth of each arm's orders per sales channel."""
+    data = Dataset(spark, data_dir)
+    return consumption.channel_growth(order_channels(data.table(PURCHASES_BY_CHANNEL)), data.assignments, periods)
+
+
 def gmv_growth(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """The growth of each arm's GMV and what the coupons added, overall and per marketing segment."""
     return headline.gmv_growth(_overall_and_per_segment(spark, data_dir, periods), _PER_SEGMENT)

@@ -64,6 +64,22 @@ SELECT {_SCOPE},
 FROM panel GROUP BY ROLLUP (segment)
 """
 
+CHANNEL_GROWTH = f"""
+WITH {PANEL},
+named_channels AS (
+    SELECT arm, period, list_distinct(list(nullif(lower(trim(channel)), ''))) AS names
+    FROM arm_orders JOIN purchases USING (order_id, customer_id, order_ts, amount)
+    WHERE period IN ('pre', 'post')
+    GROUP BY order_id, customer_id, order_ts, amount, arm, period
+)
+SELECT CASE WHEN len(names) = 1 THEN names[1] END AS channel,
+       count(*) FILTER (arm = 'test' AND period = 'pre') AS test_pre,
+       count(*) FILTER (arm = 'test' AND period = 'post') AS test_post,
+       count(*) FILTER (arm = 'control' AND period = 'pre') AS control_pre,
+       count(*) FILTER (arm = 'control' AND period = 'post') AS control_post, {_GROWTH}
+FROM named_channels GROUP BY channel
+"""
+
 GMV_GROWTH = f"""
 WITH {PANEL}
 SELECT {_SCOPE},

@@ -12,6 +12,7 @@ from campaign_lift.operators.cleaning import load_assignments, load_purchases
 from campaign_lift.operators.panel import customer_panel, lifecycle_segments
 from campaign_lift.periods import Periods
 from campaign_lift.sources.schemas import ASSIGNMENTS, PURCHASES, SHOPPERS, InputTable
+from campaign_lift.sources.store import StoredTable
 from campaign_lift.sources.tables import read_table
 from campaign_lift.sources.workspace import new_folder
 
@@ -19,10 +20,17 @@ CAMPAIGN = Periods.for_month(2024, 1)
 DATA_START = datetime(2022, 1, 1)
 DATA_END = datetime(2025, 1, 1)
 
+CLEAN_ORDERS = "clean_orders"
+CLEAN_ASSIGNMENTS = "clean_assignments"
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """Lazy views of a folder that holds ``<table>.parquet`` for each input table."""
+    """Lazy views of a folder that holds ``<table>.parquet`` for each input table.
+
+    If the load jobs have stored their clean tables in the same folder, those are read in place of
+    the raw ones. That saves every job the shuffle that removes copies, and lets it skip by day.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -32,11 +40,11 @@ class Dataset:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return load_purchases(self.table(PURCHASES))
+        return self._stored(CLEAN_ORDERS) or load_purchases(self.table(PURCHASES))
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return load_assignments(self.table(ASSIGNMENTS))
+        return self._stored(CLEAN_ASSIGNMENTS) or load_assignments(self.table(ASSIGNMENTS))
 
     def panel(self, periods: Periods) -> DataFrame:
         """The customer panel with lifecycles. Columns that a job does not use cost nothing."""
@@ -46,6 +54,10 @@ class Dataset:
         """Add the account register's columns, which are null for a deleted account."""
         return customers.join(self.table(SHOPPERS), "customer_id", "left")
 
+    def _stored(self, name: str) -> DataFrame | None:
+        table = StoredTable(self.spark, f"{self.data_dir}/{name}")
+        return table.read() if table.exists() else None
+
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder that a job keeps its tables in."""

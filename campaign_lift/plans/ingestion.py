@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from campaign_lift.maintenance.feed_import import FeedImport
 from campaign_lift.operators import cleaning, order_history, quality
 from campaign_lift.periods import Periods
-from campaign_lift.plans.dataset import CAMPAIGN, Dataset, output_folder
-from campaign_lift.sources.schemas import ARRIVING_PURCHASES, ASSIGNMENTS, ORDER_FEED, PURCHASES
+from campaign_lift.plans.dataset import CAMPAIGN, CLEAN_ASSIGNMENTS, CLEAN_ORDERS, Dataset, output_folder
+from campaign_lift.sources.schemas import ARRIVING_PURCHASES, ASSIGNMENTS, ORDER_COLUMNS, ORDER_FEED, PURCHASES
 from campaign_lift.sources.store import StoredTable
 from campaign_lift.sources.tables import ColumnMapping, read_table
 
@@ -16,10 +16,11 @@ from campaign_lift.sources.tables import ColumnMapping, read_table
 def load_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: ColumnMapping | None = None
 ) -> DataFrame:
-    """Store the clean table ``orders``, and in ``order_report`` how many rows were dropped and why."""
+    """Store ``clean_orders``, and in ``order_report`` how many rows were dropped and why."""
     raw = read_table(spark, data_dir, PURCHASES, columns)
     folder = output_folder(spark, output_dir, "load_purchases")
-    orders = StoredTable(spark, f"{folder}/orders").replace(cleaning.load_purchases(raw))
+    clean = cleaning.sorted_by_day(cleaning.load_purchases(raw))
+    orders = StoredTable(spark, f"{folder}/{CLEAN_ORDERS}").replace(clean).select(*ORDER_COLUMNS)
     StoredTable(spark, f"{folder}/order_report").replace(quality.order_drop_report(raw, orders))
     return orders
 
@@ -27,10 +28,10 @@ def load_purchases(
 def load_assignments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: ColumnMapping | None = None
 ) -> DataFrame:
-    """Store the clean table ``assignments``, and in ``assignment_report`` what was dropped and why."""
+    """Store ``clean_assignments``, and in ``assignment_report`` what was dropped and why."""
     raw = read_table(spark, data_dir, ASSIGNMENTS, columns)
     folder = output_folder(spark, output_dir, "load_assignments")
-    assignments = StoredTable(spark, f"{folder}/assignments").replace(cleaning.load_assignments(raw))
+    assignments = StoredTable(spark, f"{folder}/{CLEAN_ASSIGNMENTS}").replace(cleaning.load_assignments(raw))
     StoredTable(spark, f"{folder}/assignment_report").replace(quality.assignment_drop_report(raw))
     return assignments
 

@@ -84,7 +84,9 @@ SELECT *, product(1 - repeated / at_risk) OVER (PARTITION BY arm ORDER BY days)
 
 COHORT_RETENTION = f"""
 WITH {ORDERS},
-members AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM dated_orders WHERE month < '2025-01-01'),
+members AS (
+    SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM dated_orders WHERE month < '2025-01-01'
+),
 calendar AS (
     SELECT cohort, count(DISTINCT customer_id) AS cohort_size,
            unnest(generate_series(cohort, DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month

@@ -69,5 +69,6 @@ def stream_redemption_orders(
 ) -> DataFrame:
     """Confirm redemptions against the order stream, marking those with no order close in time."""
     folder = output_folder(spark, output_dir, "stream_redemption_orders")
-    events, purchases = (replay(spark, data_dir, table, folder, batches) for table in (COUPON_EVENTS, ARRIVING_PURCHASES))
+    events = replay(spark, data_dir, COUPON_EVENTS, folder, batches)
+    purchases = replay(spark, data_dir, ARRIVING_PURCHASES, folder, batches)
     return catch_up(interleave(events, purchases), RedemptionOrders(spark, folder), folder)

@@ -74,8 +74,10 @@ FROM moments
 PAIRED_ASSIGNMENT = f"""
 WITH {ORDERS},
 history AS (
-    SELECT customer_id, count(*) FILTER (month = '2024-12-01') AS pre, count(*) FILTER (month = '2024-11-01') AS lookback,
-           count(*) FILTER (month < '2024-12-01') AS earlier, coalesce(sum(amount) FILTER (month = '2024-12-01'), 0) AS gmv
+    SELECT customer_id, count(*) FILTER (month = '2024-12-01') AS pre,
+           count(*) FILTER (month = '2024-11-01') AS lookback,
+           count(*) FILTER (month < '2024-12-01') AS earlier,
+           coalesce(sum(amount) FILTER (month = '2024-12-01'), 0) AS gmv
     FROM shoppers LEFT JOIN dated_orders USING (customer_id) GROUP BY customer_id
 ),
 numbered AS (

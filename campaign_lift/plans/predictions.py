@@ -5,14 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import total
 from campaign_lift.models import clusters, forecasts, targeting, uplift
+from campaign_lift.models.features import purchase_histories
 from campaign_lift.operators.offers import discounts_by_owner
-from campaign_lift.operators.panel import with_totals, with_zero_filled
+from campaign_lift.operators.panel import with_zero_filled
 from campaign_lift.periods import Periods, Span, add_months
 from campaign_lift.plans.dataset import CAMPAIGN, DATA_END, Dataset
 from campaign_lift.sources.schemas import COUPON_EVENTS, COUPONS, SHOPPERS
+from campaign_lift.sources.workspace import materialize
 
 LAST_QUARTER = add_months(DATA_END, -3)
 LAST_HALF_YEAR = add_months(DATA_END, -6)
@@ -24,6 +27,11 @@ def uplift_scores(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIG
     return uplift.uplift_scores(data.orders, data.assignments, periods)
 
 
+def uplift_gains(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
+    """Predicted against observed uplift per decile, and the buyers gained by targeting the best ones."""
+    return uplift.uplift_gains(materialize(uplift_scores(spark, data_dir, periods)))
+
+
 def churn_risk(spark: SparkSession, data_dir: str, as_of: datetime = LAST_QUARTER) -> DataFrame:
     """Each recent buyer's risk of not ordering in the next quarter, beside what happened."""
     return forecasts.churn_risk(Dataset(spark, data_dir).orders, as_of)
@@ -63,8 +71,13 @@ def coupon_targeting_policy(
     data = Dataset(spark, data_dir)
     shoppers = data.table(SHOPPERS)
     discounts = discounts_by_owner(data.table(COUPONS), data.table(COUPON_EVENTS))
-    then = targeting.customer_profiles(shoppers, data.assignments, data.orders, periods.post_start)
-    model = targeting.learn_responses(with_zero_filled(with_totals(then, data.orders, post=periods.post), discounts))
+    horizons = {"past": periods.post, "next": Span(as_of, as_of)}
+    histories = materialize(purchase_histories(data.orders, horizons))
+    then, now = (
+        targeting.customer_profiles(shoppers, data.assignments, histories.where(F.col("horizon") == name))
+        for name in horizons
+    )
+    model = targeting.learn_responses(with_zero_filled(then, discounts))
+    accounts = now.where("registered").select("customer_id", "segment", model.options().alias("options"))
     budget = budget_share * float(discounts.agg(total("discount_cost")).first()[0])
-    accounts = targeting.customer_profiles(shoppers, data.assignments, data.orders, as_of).where("registered")
-    return targeting.allocate_budget(accounts.select("customer_id", "segment", model.options().alias("options")), budget)
+    return targeting.allocate_budget(accounts, budget)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_lift.operators import inference, resampling, robustness
+from campaign_lift.operators import inference, monitoring, resampling, robustness
 from campaign_lift.operators.cleaning import order_arrivals
 from campaign_lift.operators.panel import with_totals
 from campaign_lift.periods import Periods
@@ -17,6 +17,12 @@ def effect_significance(spark: SparkSession, data_dir: str, periods: Periods = C
     return inference.effect_significance(Dataset(spark, data_dir).panel(periods))
 
 
+def daily_conversion_monitor(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
+    """The gap in customers who have ordered so far, day by day, with intervals that allow stopping early."""
+    data = Dataset(spark, data_dir)
+    return monitoring.daily_conversion_monitor(data.orders, data.assignments, periods.post)
+
+
 def variance_reduced_effect(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """The gaps in orders and GMV after removing what each customer's previous year explains."""
     data = Dataset(spark, data_dir)

@@ -22,6 +22,26 @@ SELECT metric, diff, std_error, diff - 1.959964 * std_error AS ci_low, diff + 1.
 FROM gaps
 """
 
+DAILY_CONVERSION_MONITOR = f"""
+WITH {PANEL},
+first_orders AS (
+    SELECT arm, min(day) FILTER (period = 'post') AS since
+    FROM assigned LEFT JOIN dated_orders USING (customer_id) GROUP BY customer_id, arm
+),
+shares AS (
+    SELECT day::DATE AS day, avg(coalesce(since <= day, false)::INT) FILTER (arm = 'test') AS test,
+           avg(coalesce(since <= day, false)::INT) FILTER (arm = 'control') AS control,
+           -- The normal quantile that leaves 5% / 31 days in its two tails.
+           3.1535631591215103 * sqrt(test * (1 - test) / count(*) FILTER (arm = 'test')
+               + control * (1 - control) / count(*) FILTER (arm = 'control')) AS margin
+    FROM range(DATE '2024-01-01', DATE '2024-02-01', INTERVAL 1 DAY) AS days(day) LEFT JOIN first_orders ON true
+    GROUP BY days.day
+)
+SELECT day, test, control, test - control AS diff, diff - margin AS ci_low, diff + margin AS ci_high,
+       abs(diff) > margin AS decided
+FROM shares
+"""
+
 VARIANCE_REDUCED_EFFECT = f"""
 WITH {PANEL},
 observed AS (

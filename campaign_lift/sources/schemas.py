@@ -38,6 +38,7 @@ ORDER_COLUMNS = tuple(_ORDER)
 
 PURCHASES = InputTable("purchases", _schema(**_ORDER))
 ARRIVING_PURCHASES = InputTable("purchases", _schema(**_ORDER, received_ts=TIME))
+PURCHASES_BY_CHANNEL = InputTable("purchases", _schema(**_ORDER, channel=TEXT))
 ASSIGNMENTS = InputTable(
     "assignments",
     _schema(customer_id=ID, arm=TEXT, segment=TEXT, coupon_type=TEXT, coupon_value=MONEY),

@@ -39,7 +39,7 @@ class LabelledOrders:
 class DailyArmTotals:
     """Keeps orders, buyers and GMV per arm and day, and sets rows that come too late aside.
 
-    Lateness is judged from a row's own two times, so it does not depend on batching. Distinct
+    Lateness follows from a row's own two times, so it does not depend on batching. Distinct
     buyers cannot be added up, so the days that a batch spans are recounted from the ledger.
     """
 

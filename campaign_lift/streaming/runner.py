@@ -11,12 +11,15 @@ import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campaign_lift.sources.schemas import InputTable
 from campaign_lift.sources.store import StoredTable
 from campaign_lift.sources.tables import conform, table_path
 
+_ROWS_PER_FILE = 250_000
+
 
 class StreamJob(Protocol):
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -43,7 +46,7 @@ def replay(spark: SparkSession, data_dir: str, table: InputTable, work_dir: str,
     if len(files) < max(batches, 2):
         landed = StoredTable(spark, f"{work_dir}/landed_{table.name}")
         if not landed.exists():
-            landed.replace(rows.repartitionByRange(batches, "received_ts"))
+            landed.replace(_in_arrival_order(rows, batches))
         files = landed.read().inputFiles()
         folder = landed.folder()
     return read_stream(spark, folder, table, math.ceil(len(files) / batches))
@@ -52,10 +55,18 @@ def replay(spark: SparkSession, data_dir: str, table: InputTable, work_dir: str,
 def start(stream: DataFrame, job: StreamJob, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Run a job on a stream, every ``interval`` such as '1 minute', or else until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
 
 
 def catch_up(stream: DataFrame, job: StreamJob, folder: str) -> DataFrame:
     """Process all that has arrived since the checkpoint in ``folder`` and return the job's table."""
     start(stream, job, f"{folder}/checkpoint").awaitTermination()
     return job.result()
+
+
+def _in_arrival_order(rows: DataFrame, batches: int) -> DataFrame:
+    """Partitions of equal size, a whole number per batch, even if many rows arrived at one instant."""
+    files = batches * max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(files, "received_ts", "_row").drop("_row")

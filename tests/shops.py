@@ -15,7 +15,14 @@ import pyarrow.parquet as pq
 ID, TEXT, TIME, MONEY = pa.int64(), pa.string(), pa.timestamp("us"), pa.decimal128(18, 2)
 
 TABLES = {
-    "purchases": {"order_id": ID, "customer_id": ID, "order_ts": TIME, "amount": MONEY, "received_ts": TIME},
+    "purchases": {
+        "order_id": ID,
+        "customer_id": ID,
+        "order_ts": TIME,
+        "amount": MONEY,
+        "received_ts": TIME,
+        "channel": TEXT,
+    },
     "assignments": {"customer_id": ID, "arm": TEXT, "segment": TEXT, "coupon_type": TEXT, "coupon_value": MONEY},
     "shoppers": {"customer_id": ID, "signup_ts": TIME, "market": TEXT, "acquisition": TEXT},
     "coupons": {
@@ -189,13 +196,18 @@ def _awkward_amount(chance: random.Random) -> Decimal:
 
 
 def _awkward_purchases(chance: random.Random, customers: list[int]) -> list[tuple]:
-    buyers = [BUSY_CUSTOMER] * 700 + chance.choices(customers, [1 + index % 9 * (index % 4) for index in range(len(customers))], k=1400)
+    appetites = [1 + index % 9 * (index % 4) for index in range(len(customers))]
+    buyers = [BUSY_CUSTOMER] * 700 + chance.choices(customers, appetites, k=1400)
     orders = [(chance.randrange(6000), buyer, _awkward_time(chance), _awkward_amount(chance)) for buyer in buyers]
     orders += [(7, buyer, datetime(2024, 1, 2, 12), _awkward_amount(chance)) for buyer in chance.choices(buyers, k=40)]
-    orders += [(7000, 3, datetime(2024, 1, 9), Decimal("9876543.21")), (7001, 5, datetime(1969, 12, 31, 23), Decimal(1))]
+    orders += [(7000, 3, datetime(2024, 1, 9), Decimal("9876543.21"))]
+    orders += [(7001, 5, datetime(1969, 12, 31, 23), Decimal(1))]
     delays = [timedelta(hours=-1), timedelta(0), timedelta(hours=72), timedelta(hours=72) + TICK, timedelta(days=50)]
-    dirty = _with_dirt(chance, orders, nullable=range(4))
-    return [(*order, (order[2] or datetime(2024, 1, 1)) + chance.choice(delays)) for order in dirty]
+    channels = ["app", " APP", "web ", "", None]
+    return [
+        (*order, (order[2] or datetime(2024, 1, 1)) + chance.choice(delays), chance.choice(channels))
+        for order in _with_dirt(chance, orders, nullable=range(4))
+    ]
 
 
 def _awkward_assignments(chance: random.Random, customers: list[int]) -> list[tuple]:
@@ -203,24 +215,28 @@ def _awkward_assignments(chance: random.Random, customers: list[int]) -> list[tu
     rows = []
     for customer in [*customers[:-20], *customers[-10:], *chance.sample(customers, 8), 950, 951]:
         arm = chance.choices(["test", "control", "Test", " control", ""], [25, 20, 1, 1, 1])[0]
-        segment = chance.choices(["budget", "prémium", "all", None, "staff" if arm == "test" else ""], [9, 4, 2, 2, 1])[0]
+        segments = ["budget", "prémium", "all", None, "staff" if arm == "test" else ""]
+        segment = chance.choices(segments, [9, 4, 2, 2, 1])[0]
         rows.append((customer, arm, segment, *(chance.choice(offers) if arm == "test" else (None, None))))
     return [(BUSY_CUSTOMER, "test", "budget", "fixed", "10"), *_with_dirt(chance, rows, nullable=range(5))]
 
 
 def _awkward_coupons(chance: random.Random, orders: list[tuple]) -> Tables:
     coupons, events = [], []
-    offsets = [timedelta(0), timedelta(minutes=15), timedelta(minutes=15) + TICK, timedelta(hours=72), timedelta(days=4)]
+    quarter_hour = timedelta(minutes=15)
+    offsets = [timedelta(0), quarter_hour, quarter_hour + TICK, timedelta(hours=72), timedelta(days=4)]
     for number, (order_id, buyer, time, *_) in enumerate(chance.choices(orders, k=120)):
         issued, expires = time - chance.choice(offsets), chance.choice([None, time, time + timedelta(days=9)])
-        coupons.append((number, buyer or 0, chance.choice(["fixed", None]), chance.choice(["10", None]), issued, expires))
+        offer = chance.choice(["fixed", None]), chance.choice(["10", None])
+        coupons.append((number, buyer or 0, *offer, issued, expires))
         for kind in chance.choices(["sent", "opened", "redeemed", "bounced", "Redeemed"], [3, 5, 4, 1, 1], k=6):
             happened = time + chance.choice([-1, 1]) * chance.choice(offsets)
             coupon_id = chance.choices([number, 0, 999], [6, 3, 1])[0]
             order = chance.choices([order_id, 7, -1], [6, 3, 1])[0]
             received = happened + timedelta(days=chance.choice([0, 45, -400]))
             events.append((coupon_id, buyer, kind, happened, order, chance.choice(["10", "4.55"]), received))
-    numbered = [(event_id, *event) for event_id, event in zip(chance.sample(range(9999), len(events)), events, strict=True)]
+    event_ids = chance.sample(range(9999), len(events))
+    numbered = [(event_id, *event) for event_id, event in zip(event_ids, events, strict=True)]
     return {"coupons": coupons, "coupon_events": _with_dirt(chance, numbered, nullable=(1, 2, 5, 6))}
 
 
@@ -237,7 +253,7 @@ def _awkward_changes(chance: random.Random, purchases: list[tuple]) -> list[tupl
 
 def _awkward_feed(chance: random.Random, orders: list[tuple]) -> list[tuple]:
     payloads = [None, "", "export interrupted"]
-    for order_id, buyer, time, amount, _ in chance.choices(orders[:60], k=120):
+    for order_id, buyer, time, amount, *_ in chance.choices(orders[:60], k=120):
         total = None if amount is None else f"{amount:.2f}"
         line = json.dumps({"id": order_id, "buyer": {"id": buyer}, "created_at": time.isoformat(), "total": total})
         payloads.append(chance.choices([line, line[:30], line.replace('"buyer"', '"seller"')], [8, 1, 1])[0])

@@ -58,9 +58,8 @@ def test_accumulate_equals_a_window(facts, slices, only_hot):
     rows = facts.dropna(subset="key")
     pieces = {"fine": F.shiftright("time", 3), "coarse": F.shiftright("time", 6)}
     sliced = slice_hot_keys(rows, ["key"], **pieces) if only_hot else rows.withColumns(pieces)
-    result = accumulate(
-        sliced, ["key"], ["time", "row"], slices, sums={"sum": "value"}, maxima={"last": "time"}, totals={"all": "value"}
-    )
+    wanted = {"sums": {"sum": "value"}, "maxima": {"last": "time"}, "totals": {"all": "value"}}
+    result = accumulate(sliced, ["key"], ["time", "row"], slices, **wanted)
     group = Window.partitionBy("key")
     earlier = group.orderBy("time", "row").rowsBetween(Window.unboundedPreceding, -1)
     expected = {

@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from campaign_lift.functions.segments import ARMS
 from campaign_lift.operators import resampling
 from campaign_lift.operators.distributions import QUARTILES, TICKET_LEVELS, chart_sample
 from campaign_lift.plans import charts, significance
@@ -15,7 +16,10 @@ from campaign_lift.plans.dataset import CAMPAIGN, Dataset
 from campaign_lift.sources.store import StoredTable
 from tests.support import assert_same_rows, sample_data, study_frame
 
-PANEL = "customer_id long, arm string, segment string, pre_orders long, post_orders long, pre_gmv decimal(28,2), post_gmv decimal(28,2)"
+PANEL = """
+    customer_id long, arm string, segment string,
+    pre_orders long, post_orders long, pre_gmv decimal(28,2), post_gmv decimal(28,2)
+"""
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])
@@ -43,7 +47,8 @@ def test_monthly_quantiles(spark, folder):
         FROM (SELECT customer_id, arm, month, avg(amount) AS ticket FROM arm_orders GROUP BY ALL) GROUP BY ALL
     """
     key = ["grain", "arm", "month"]
-    exact, estimated = by_key(study_frame(select, folder), key), by_key(charts.approx_ticket_quantiles(spark, folder).toPandas(), key)
+    exact = by_key(study_frame(select, folder), key)
+    estimated = by_key(charts.approx_ticket_quantiles(spark, folder).toPandas(), key)
     assert estimated.keys() == exact.keys()
     for group, row in estimated.items():
         assert_estimates(row, exact[group]["tickets"], TICKET_LEVELS)
@@ -52,19 +57,22 @@ def test_monthly_quantiles(spark, folder):
 def test_sketched_boxplots_have_exact_whiskers(spark, folder):
     select = "SELECT arm, segment, year(day) AS year, list(amount::DOUBLE) AS amounts FROM arm_orders GROUP BY ALL"
     key = ["arm", "segment", "year"]
-    exact, estimated = by_key(study_frame(select, folder), key), by_key(charts.approx_boxplot_stats(spark, folder).toPandas(), key)
+    exact = by_key(study_frame(select, folder), key)
+    estimated = by_key(charts.approx_boxplot_stats(spark, folder).toPandas(), key)
     assert estimated.keys() == exact.keys()
     for group, row in estimated.items():
         amounts, reach = exact[group]["amounts"], 1.5 * (row["q3"] - row["q1"]) + 1e-6
         assert_estimates(row, amounts, QUARTILES)
         inside = amounts[(amounts >= row["q1"] - reach) & (amounts <= row["q3"] + reach)]
-        figures = [float(row[name]) for name in ("min_amount", "max_amount", "whisker_low", "whisker_high", "outliers")]
-        assert figures == pytest.approx([amounts.min(), amounts.max(), inside.min(), inside.max(), amounts.size - inside.size])
+        figures = [float(row[name]) for name in ("min_amount", "max_amount", "whisker_low", "whisker_high")]
+        assert figures == pytest.approx([amounts.min(), amounts.max(), inside.min(), inside.max()])
+        assert row["outliers"] == amounts.size - inside.size
 
 
 def test_buyers_estimated_from_stored_daily_sketches(spark, folder, tmp_path):
     select = """
-        SELECT arm, grain, date_trunc(grain, day)::DATE AS bucket, count(*) AS orders, count(DISTINCT customer_id) AS buyers
+        SELECT arm, grain, date_trunc(grain, day)::DATE AS bucket,
+               count(*) AS orders, count(DISTINCT customer_id) AS buyers
         FROM (SELECT *, unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain FROM arm_orders) GROUP BY ALL
     """
     key = ["arm", "grain", "bucket"]
@@ -87,7 +95,8 @@ def test_chart_sample_resembles_its_groups_and_ignores_row_order(spark, folder):
         assert rows.customer_id.nunique() == len(rows) == min(200, len(buyers))
         assert rows.weight.sum() == pytest.approx(len(buyers))
         assert rows.ticket.tolist() == pytest.approx(buyers.set_index("customer_id").ticket[rows.customer_id].tolist())
-        assert all(abs((rows.ticket <= value).mean() - (buyers.ticket <= value).mean()) <= 0.18 for value in rows.ticket + 1e-9)
+        for value in rows.ticket + 1e-9:
+            assert (rows.ticket <= value).mean() == pytest.approx((buyers.ticket <= value).mean(), abs=0.18)
 
 
 def weighted_gaps(panel, weights):
@@ -98,8 +107,8 @@ def weighted_gaps(panel, weights):
         up, pre_orders, post_orders, pre_gmv, post_gmv = (own @ panel[panel.arm == arm][columns].to_numpy(float)).T
         figures.append(np.array([up / own.sum(axis=1), post_orders / pre_orders, post_gmv / pre_gmv, pre_gmv]))
     frequency, orders, gmv, _ = 100 * (figures[0] - figures[1])
-    added = gmv / 100 * figures[0][3]
-    return {"frequency_gap_pp": frequency, "order_growth_gap_pp": orders, "gmv_growth_gap_pp": gmv, "incremental_gmv": added}
+    gaps = {"frequency_gap_pp": frequency, "order_growth_gap_pp": orders, "gmv_growth_gap_pp": gmv}
+    return gaps | {"incremental_gmv": gmv / 100 * figures[0][3]}
 
 
 def test_bootstrap_bounds_lie_near_the_true_percentiles_and_repeat(spark):
@@ -125,9 +134,15 @@ def share_as_extreme(values, observed, relabellings):
 
 
 def test_p_values_of_tiny_segments_against_every_relabelling(spark):
-    changes = {None: [3, 1, 1, 0, 0, -1, 1], "pair": [1, 0], "flat": [0, 0, 0, 0], "clear": [9, 8, 7, 1, 0, 0], "solo": [1]}
+    changes = {
+        None: [3, 1, 1, 0, 0, -1, 1],
+        "pair": [1, 0],
+        "flat": [0, 0, 0, 0],
+        "clear": [9, 8, 7, 1, 0, 0],
+        "solo": [1],
+    }
     rows = [
-        (10 * number + place, "test" if place < len(values) // 2 else "control", segment, 1, 1 + value, Decimal(0), Decimal(value) / 10)
+        (10 * number + place, ARMS[place >= len(values) // 2], segment, 1, 1 + value, Decimal(0), Decimal(value) / 10)
         for number, (segment, values) in enumerate(changes.items())
         for place, value in enumerate(values)
     ]
@@ -159,7 +174,8 @@ def test_blocks_share_out_the_labels_exactly_and_uniformly():
     assert labels.shape == (size, 3000) and (labels.sum(axis=0) == tests).all()
     assert labels.mean(axis=1) == pytest.approx(tests / size, abs=0.05)
     share = tests / size
-    assert labels[:1000].sum(axis=0).var() == pytest.approx(1000 * share * (1 - share) * (size - 1000) / (size - 1), rel=0.1)
+    hypergeometric_variance = 1000 * share * (1 - share) * (size - 1000) / (size - 1)
+    assert labels[:1000].sum(axis=0).var() == pytest.approx(hypergeometric_variance, rel=0.1)
 
 
 def test_labels_of_a_group_beyond_a_billion_customers():

@@ -83,12 +83,13 @@ def test_loads_report_every_row_and_can_be_rerun(spark, folders, tmp_path):
     for _ in range(2):
         orders = ingestion.load_purchases(spark, folders["worked_example"], tmp_path)
         assignments = ingestion.load_assignments(spark, folders["worked_example"], tmp_path)
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/order_report").read(), [("kept", 22), ("copy", 1), ("null_field", 1)])
+    order_report = StoredTable(spark, f"{tmp_path}/order_report").read()
+    assert_same_rows(order_report, [("kept", 22), ("copy", 1), ("null_field", 1)])
     assert_same_rows(
         StoredTable(spark, f"{tmp_path}/assignment_report").read(),
         [("kept", 9), ("copy", 1), ("null_id", 0), ("conflict", 2), ("unknown_arm", 0)],
     )
-    assert_same_rows(cleaning.load_purchases(orders), StoredTable(spark, f"{tmp_path}/orders").read())
+    assert_same_rows(cleaning.load_purchases(orders), orders)
     assert_same_rows(cleaning.load_assignments(assignments), assignments)
 
 

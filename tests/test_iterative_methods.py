@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from campaign_lift.operators.caliper import caliper_matching
@@ -99,6 +100,15 @@ def test_raking_equals_the_row_by_row_version(spark, folders, folder):
     assert_same_rows(bias.raking_weights(spark, folders[folder]), raked(folders[folder], 20))
 
 
+def test_raked_effect_is_a_weighted_mean(spark, folders):
+    panel = study_frame("FROM panel", folders["awkward"]).set_index("customer_id")
+    weights = pd.Series({row[0]: row[-1] for row in raked(folders["awkward"], 20)})
+    for metric, *figures in bias.raked_effect(spark, folders["awkward"]).collect():
+        values = panel[metric].astype(float)
+        test, control = values[panel.arm == "test"].mean(), (values * weights).sum() / weights.sum()
+        assert figures == pytest.approx([weights.sum() ** 2 / (weights**2).sum(), test, control, test - control])
+
+
 def test_raking_of_a_cell_table_too_large_for_memory(spark, folders):
     data = Dataset(spark, folders["awkward"])
     weights = raking_weights(data.with_accounts(data.panel(CAMPAIGN)), DIMENSIONS, sweeps=2, max_cells_in_memory=3)
@@ -128,3 +138,14 @@ def test_long_chains_and_hubs_with_and_without_a_finishing_task(spark, folders,
     data = Dataset(spark, folders["awkward"])
     groups = linked_accounts(data.table(DEVICE_LOGINS), data.assignments, max_links_in_one_task)
     assert_same_rows(groups, linked_by_merging_sets(folders["awkward"]))
+
+
+def test_leakage_splits_customers_by_their_group(spark, folders):
+    panel = study_frame("FROM panel", folders["sample"])
+    mixed = panel.customer_id.isin([row[0] for row in linked_by_merging_sets(folders["sample"]) if row[-1]])
+    orders = panel.groupby([mixed, "arm"]).post_orders
+    sizes, means = orders.size().unstack(), orders.mean().unstack()
+    assert_same_rows(
+        bias.leakage_effect(spark, folders["sample"]).where("metric = 'post_orders'").drop("metric", "diff"),
+        zip(sizes.index, sizes.test, sizes.control, means.test, means.control, strict=True),
+    )

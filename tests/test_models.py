@@ -89,7 +89,8 @@ def test_doubly_robust_effect_equals_numpy(spark, folder):
         with_, without = (design @ np.linalg.lstsq(design[arm], outcome[arm])[0] for arm in (treated, ~treated))
         scores = with_ - without + np.where(treated, (outcome - with_) / chances, (without - outcome) / (1 - chances))
         naive = outcome[treated].mean() - outcome[~treated].mean()
-        assert figures == pytest.approx([len(panel), naive, scores.mean(), scores.std(ddof=1) / len(panel) ** 0.5], rel=1e-4)
+        error = scores.std(ddof=1) / len(panel) ** 0.5
+        assert figures == pytest.approx([len(panel), naive, scores.mean(), error], rel=1e-4)
 
 
 def test_uplift_is_calibrated_and_finds_who_responds(spark, large):
@@ -105,12 +106,22 @@ def test_uplift_is_calibrated_and_finds_who_responds(spark, large):
     assert gaps[True] > gaps[False] + 0.05
 
 
+def test_gains_table_keeps_equal_scores_together(spark):
+    rows = [("test", True, 0.9), ("control", False, 0.8), ("test", False, None)]
+    rows += [("test", True, 0.1), ("test", False, 0.1), *[("control", bought, 0.1) for bought in (True, *[False] * 3)]]
+    gains = uplift.uplift_gains(spark.createDataFrame(rows, "arm string, bought boolean, uplift double"), groups=4)
+    assert_same_rows(gains, [(1, 2, 0.85, 1.0, 2.0), (4, 6, 0.1, 0.25, 3.5)])
+
+
 def test_nobodys_own_outcome_moves_their_uplift(spark, folders):
     data = Dataset(spark, folders["sample"])
     buyer = data.panel(CAMPAIGN).where("post_orders > 0").agg(F.min("customer_id")).first()[0]
     is_buyer = F.col("customer_id") == buyer
     without = data.orders.where(~(is_buyer & CAMPAIGN.post.contains()))
-    before, after = (uplift.uplift_scores(orders, data.assignments, CAMPAIGN).where(is_buyer).first() for orders in (data.orders, without))
+    before, after = (
+        uplift.uplift_scores(orders, data.assignments, CAMPAIGN).where(is_buyer).first()
+        for orders in (data.orders, without)
+    )
     assert (before.bought, after.bought) == (True, False)
     assert before[3:] == pytest.approx(after[3:], abs=1e-9)
 
@@ -118,7 +129,8 @@ def test_nobodys_own_outcome_moves_their_uplift(spark, folders):
 def test_churn_risk_beats_recency_and_is_calibrated(spark, large):
     risks = predictions.churn_risk(spark, large).toPandas()
     select = """
-        SELECT customer_id, DATE '2024-10-01' - max(day) FILTER (month(day) BETWEEN 4 AND 9) AS days, max(month(day)) < 10
+        SELECT customer_id, DATE '2024-10-01' - max(day) FILTER (month(day) BETWEEN 4 AND 9) AS days,
+               max(month(day)) < 10
         FROM dated_orders WHERE year(day) = 2024 GROUP BY customer_id HAVING days IS NOT NULL
     """
     assert sorted(risks.drop(columns="risk").values.tolist()) == sorted(study_frame(select, large).values.tolist())
@@ -143,7 +155,8 @@ def test_spend_forecast_beats_repeating_the_past(spark, large):
 
 def test_daily_forecast_beats_the_recent_mean(spark, large):
     days = predictions.daily_order_forecast(spark, large).orderBy("day").toPandas()
-    counts = study_frame("SELECT count(*) AS orders FROM dated_orders WHERE day >= '2024-09-03' GROUP BY day ORDER BY day", large)
+    select = "SELECT count(*) AS orders FROM dated_orders WHERE day >= '2024-09-03' GROUP BY day ORDER BY day"
+    counts = study_frame(select, large)
     assert days.actual.tolist() == counts.orders[28:].tolist()
     assert days.naive.to_numpy() == pytest.approx(counts.orders[:28].mean())
     assert (days.forecast - days.actual).abs().sum() <= 0.6 * (days.naive - days.actual).abs().sum()
@@ -181,7 +194,8 @@ def test_budget_buys_what_an_exhaustive_search_buys(spark):
         for _ in range(6)
     ]
     customers = spark.createDataFrame([*enumerate(menus), (9, [])], f"customer_id long, options {targeting.OPTIONS}")
-    plans = np.array(list(itertools.product(*[[(0, 0), *[option[:2] for option in menu]] for menu in menus]))).sum(axis=1)
+    choices = [[(0, 0), *[option[:2] for option in menu]] for menu in menus]
+    plans = np.array(list(itertools.product(*choices))).sum(axis=1)
     for budget in (0, 7, 14, 1000):
         policy = targeting.allocate_budget(customers, budget).toPandas()
         spent, gained = policy.expected_discount.sum(), policy.expected_gain.sum()
@@ -202,7 +216,7 @@ def test_policy_learns_which_segment_answers_to_which_offer(spark):
     )
     wanted = campaign.segment.map({"budget": "fixed", "premium": "percent"})
     campaign["arm"] = np.where(campaign.coupon_type.isna(), "control", "test")
-    campaign["post_gmv"] = 50 + 30 * (campaign.coupon_type == wanted) + generator.normal(0, 40, size)
+    campaign["next_gmv"] = 50 + 30 * (campaign.coupon_type == wanted) + generator.normal(0, 40, size)
     campaign["discount_cost"] = 2.0 * campaign.coupon_type.notna()
     same = {"coupon_value": 10, "acquisition": "organic", "recency_days": 9, "tenure_days": 400, "usual_ticket": 50.0}
     customers = spark.createDataFrame(campaign.assign(**same, orders_1m=1, orders_3m=2, orders_12m=9))
@@ -217,7 +231,10 @@ def test_policy_covers_every_account_and_spends_its_budget(spark):
     folder = sample_data("sf0.01")
     policy = predictions.coupon_targeting_policy(spark, folder).toPandas()
     assert sorted(policy.customer_id) == sorted(study_frame("FROM shoppers", folder).customer_id)
-    select = "SELECT DISTINCT event_id, discount FROM coupon_events JOIN coupons USING (coupon_id) WHERE event_type = 'redeemed'"
+    select = """
+        SELECT DISTINCT event_id, discount
+        FROM coupon_events JOIN coupons USING (coupon_id) WHERE event_type = 'redeemed'
+    """
     budget = float(study_frame(select, folder).discount.sum()) / 2
     assert 0.98 * budget < policy.expected_discount.sum() <= budget
     assert (policy.expected_gain > 0).equals(policy.coupon_type.notna())

@@ -97,7 +97,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
     ],
     ids=lambda value: value if value in list(JOBS) else "",
 )
-def test_a_job_resumes_after_stops_and_a_rerun_changes_nothing(spark, folders, tmp_path, stop_at_write, job, statement, stops):
+def test_a_job_resumes_after_stops_and_a_rerun_changes_nothing(
+    spark, folders, tmp_path, stop_at_write, job, statement, stops
+):
     for write in stops:
         stop_at_write(write)
         with pytest.raises((InterruptedError, PySparkException), match="stopped by the test"):

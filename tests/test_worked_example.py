@@ -102,7 +102,11 @@ def test_more_customers_can_rise_while_total_orders_grow_alike(spark, tmp_path):
     panel = Dataset(spark, folder).panel(CAMPAIGN)
     assert_same_rows(
         headline.scorecard(panel, headline.GROWTH_RATES),
-        [("frequency_up_pct", 55.0, 48.0, 7.0), ("order_growth_pct", 96.0, 96.0, 0.0), ("gmv_growth_pct", 97.0, 96.0, 1.0)],
+        [
+            ("frequency_up_pct", 55.0, 48.0, 7.0),
+            ("order_growth_pct", 96.0, 96.0, 0.0),
+            ("gmv_growth_pct", 97.0, 96.0, 1.0),
+        ],
     )
     assert headline.gmv_growth(panel).first().incremental_gmv == pytest.approx(10)
 
@@ -117,6 +121,7 @@ def test_matching_removes_the_bias_of_a_split_that_favours_heavy_buyers(spark):
 
 
 def test_campaign_orders_change_neither_lifecycles_nor_pairs(spark, data):
-    extra = spark.createDataFrame([(90 + id_, id_, datetime(2024, 1, 1), Decimal(5)) for id_ in range(10)], data.orders.schema)
+    rows = [(90 + id_, id_, datetime(2024, 1, 1), Decimal(5)) for id_ in range(10)]
+    extra = spark.createDataFrame(rows, data.orders.schema)
     panels = [customer_panel(orders, data.assignments, CAMPAIGN) for orders in (data.orders, data.orders.union(extra))]
     assert_same_rows(*[matching.match_on_history(panel, 50) for panel in panels])
