@@ -18,9 +18,13 @@ GRAINS = ("day", "week", "month", "quarter", "year")
 EPOCH = datetime(1970, 1, 1)
 
 
+def moment_sql(value: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+
+
 def moment(value: datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal. ``F.lit`` would tie the value to this machine's time zone."""
+    return F.expr(moment_sql(value))
 
 
 def day_of(time: ColumnOrName = "order_ts") -> Column:

@@ -10,7 +10,7 @@ LIFECYCLES = ("active", "reactivated", "new", "lapsed", "never")
 
 
 def in_arm(arm: str) -> Column:
-    return F.col("arm") == arm
+    return F.expr(f"arm = '{arm}'")
 
 
 def lifecycle(bought_now: Column, bought_just_before: Column, bought_ever_before: Column) -> Column:

@@ -1,20 +1,32 @@
-"""Learn customer segments from behaviour instead of defining them by hand."""
+"""Learn customer segments from behaviour instead of defining them by hand.
+
+A single run of k-means often ends in a clearly worse optimum, and restarts over all customers would
+take hundreds of passes. So Spark first sums the customers into a grid of bounded size, the restarts
+run on that summary, and Lloyd's algorithm over all customers finishes the best of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import ratio
 from campaign_lift.functions.statistics import variance
 from campaign_lift.models.features import log_scale
-from campaign_lift.models.fitting import feature_vector
 from campaign_lift.operators.lifecycle import recency_frequency_spend
 from campaign_lift.periods import Span
 from campaign_lift.sources.workspace import materialize
 
 TRAITS = ("recency_days", "orders", "ticket")
+SETTLED_SHARE = 0.005
+"""The clusters are final once a further step would move at most this share of the customers."""
+
+_AXES = tuple(f"standard_{name}" for name in TRAITS)
+_CELLS_PER_DEVIATION = 5
+_OUTERMOST_CELL = 20
+_RESTARTS = 20
+_MAX_STEPS = 50
 
 
 def behaviour_clusters(orders: DataFrame, span: Span, clusters: int = 5, seed: int = 42) -> DataFrame:
@@ -23,17 +35,74 @@ def behaviour_clusters(orders: DataFrame, span: Span, clusters: int = 5, seed: i
     Clusters are numbered from the most to the least recently active.
     """
     buyers = recency_frequency_spend(orders, span).withColumn("ticket", ratio("gmv", "orders"))
-    buyers = materialize(buyers.select("customer_id", *TRAITS))
+    points = _standardized(materialize(buyers.select("customer_id", *TRAITS)))
+    cells, sizes = _grid_summary(points)
+    if not len(cells):
+        return points.drop(*_AXES).withColumn("cluster", F.lit(0))
+    generator = np.random.default_rng(seed)
+    starts = [_weighted_k_means(cells, sizes, min(clusters, len(cells)), generator) for _ in range(_RESTARTS)]
+    centres = _refine(points, min(starts, key=lambda start: sizes @ _squared_distances(cells, start).min(axis=1)))
+    return points.withColumn("cluster", _nearest(centres[centres[:, 0].argsort()])).drop(*_AXES)
+
+
+def _standardized(buyers: DataFrame) -> DataFrame:
+    """Add the ``_AXES``. A trait that does not vary becomes zero."""
     logs = [log_scale(F.col(name)) for name in TRAITS]
     means, variances = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(variance, logs))).first()
-    point = [(log - mean) / spread**0.5 for log, mean, spread in zip(logs, means, variances, strict=True) if spread]
-    if not point:
-        return buyers.withColumn("cluster", F.lit(0))
-    model = KMeans(k=clusters, seed=seed, maxIter=200, tol=0.005).fit(buyers.select(feature_vector(point)))
+    axes = [
+        (log - mean) / spread**0.5 if spread else F.lit(0.0)
+        for log, mean, spread in zip(logs, means, variances, strict=True)
+    ]
+    return buyers.withColumns(dict(zip(_AXES, axes, strict=True)))
+
+
+def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the size of each occupied cell; 41 cells per axis at most."""
+    low, high = F.lit(-_OUTERMOST_CELL), F.lit(_OUTERMOST_CELL)
+    cell = [F.greatest(low, F.least(high, F.floor(F.col(axis) * _CELLS_PER_DEVIATION))) for axis in _AXES]
+    rows = sorted(points.groupBy(*cell).agg(F.array(*map(F.avg, _AXES)), F.count("*")).collect())
+    return np.array([row[-2] for row in rows]), np.array([row[-1] for row in rows])
+
 
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm over all customers, one aggregation per step."""
+    previous = centres
+    for step in range(_MAX_STEPS):
+        assigned = points.withColumns({"cluster": _nearest(centres), "previous": _nearest(previous)})
+        moved = F.count_if(F.col("cluster") != F.col("previous"))
+        rows = assigned.groupBy("cluster").agg(F.array(*map(F.avg, _AXES)), moved, F.count("*")).collect()
+        numbers, means, moves, sizes = zip(*rows, strict=True)
+        if step and sum(moves) <= SETTLED_SHARE * sum(sizes):
+            break
+        previous, centres = centres, centres.copy()
+        centres[list(numbers)] = means
+    return previous
+
+
+def _nearest(centres: np.ndarray) -> Column:
     def squared_distance(centre: list[float]) -> Column:
-        return sum(F.pow(axis - position, 2) for axis, position in zip(point, centre, strict=True))
+        offsets = [F.col(axis) - position for axis, position in zip(_AXES, centre, strict=True)]
+        return sum(offset * offset for offset in offsets)
+
+    distances = F.array(*map(squared_distance, centres.tolist()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _weighted_k_means(cells: np.ndarray, sizes: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:
+    """One run on the grid summary, seeded by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    chosen, odds = [], sizes
+    for _ in range(count):
+        chosen.append(generator.choice(len(cells), p=odds / odds.sum()))
+        odds = sizes * _squared_distances(cells, cells[chosen]).min(axis=1)
+    centres = cells[chosen]
+    for _ in range(_MAX_STEPS):
+        weights = (_squared_distances(cells, centres).argmin(axis=1) == np.arange(count)[:, None]) * sizes
+        totals = weights.sum(axis=1, keepdims=True)
+        before, centres = centres, np.where(totals > 0, weights @ cells / np.maximum(totals, 1), centres)
+        if np.allclose(before, centres, atol=1e-3):
+            break
+    return centres
+
 
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = F.array(*map(squared_distance, centres))
-    return buyers.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum(np.subtract.outer(along, at) ** 2 for along, at in zip(cells.T, centres.T, strict=True))

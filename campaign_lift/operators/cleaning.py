@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import day_of
-from campaign_lift.functions.segments import ARMS
+from campaign_lift.functions.columns import named
 from campaign_lift.operators.skew import lookup
 from campaign_lift.periods import ORDER_DAY, Periods, Span, placed_in
 from campaign_lift.sources.schemas import (
@@ -21,8 +21,7 @@ from campaign_lift.sources.tables import ColumnMapping, conform
 
 def is_complete_order() -> Column:
     """Whether a raw row has all four values of an order."""
-    order_id, customer_id, order_ts, amount = (F.col(name).isNotNull() for name in ORDER_COLUMNS)
-    return order_id & customer_id & order_ts & amount
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ORDER_COLUMNS))
 
 
 def load_purchases(raw: DataFrame, columns: ColumnMapping | None = None) -> DataFrame:
@@ -69,16 +68,18 @@ def classify_assignments(raw: DataFrame, columns: ColumnMapping | None = None) -
     The outcome is null_id, conflict, unknown_arm or kept. An id's rows all agree exactly when the
     least equals the greatest, which takes one shuffle however often an id is listed.
     """
-    listed = conform(raw, ASSIGNMENTS, columns)
-    listing = F.struct(*[name for name in listed.columns if name != "customer_id"])
-    outcome = (
-        F.when(F.col("customer_id").isNull(), "null_id")
-        .when(F.min(listing) != F.max(listing), "conflict")
-        .when(F.min(listing)["arm"].isin(*ARMS), "kept")
-        .otherwise("unknown_arm")
-    )
-    return listed.groupBy("customer_id").agg(
-        F.count("*").alias("rows"), F.min(listing).alias("listing"), outcome.alias("outcome")
+    listing = F.expr("struct(arm, segment, coupon_type, coupon_value)")
+    outcome = """
+        CASE WHEN customer_id IS NULL THEN 'null_id'
+             WHEN listing <> greatest_listing THEN 'conflict'
+             WHEN listing.arm IN ('test', 'control') THEN 'kept'
+             ELSE 'unknown_arm' END AS outcome
+    """
+    return (
+        conform(raw, ASSIGNMENTS, columns)
+        .groupBy("customer_id")
+        .agg(*named(rows=F.count("*"), listing=F.min(listing), greatest_listing=F.max(listing)))
+        .selectExpr("customer_id", "rows", "listing", outcome)
     )
 
 
@@ -88,7 +89,7 @@ def load_assignments(raw: DataFrame, columns: ColumnMapping | None = None) -> Da
     Only the customer id and the arm are required. A customer whose rows differ in any column is
     left out altogether, since nobody can tell what they were really offered.
     """
-    kept = classify_assignments(raw, columns).where(F.col("outcome") == "kept")
+    kept = classify_assignments(raw, columns).where("customer_id IS NOT NULL AND outcome = 'kept'")
     return kept.select("customer_id", "listing.*")
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import growth_pct, indicator, money, ratio
+from campaign_lift.functions.arithmetic import growth_pct, money, ratio
 from campaign_lift.functions.columns import ColumnOrName, as_column, named, stacked
 from campaign_lift.functions.segments import ARMS
 from campaign_lift.operators.arms import arm_totals, contrast, overall_and_per_lifecycle, with_empty_groups
@@ -23,14 +23,13 @@ HEADLINE_RATES = (*GROWTH_RATES, "retention_pct")
 
 def headline_counts() -> dict[str, Column]:
     """What a panel row adds to the totals from which every headline rate follows."""
-    pre_orders, post_orders = F.col("pre_orders"), F.col("post_orders")
     return {
         "customers": F.lit(1),
-        "up": indicator(post_orders > pre_orders),
-        "buyers": indicator(pre_orders > 0),
-        "retained": indicator((pre_orders > 0) & (post_orders > 0)),
-        "pre_orders": pre_orders,
-        "post_orders": post_orders,
+        "up": F.expr("int(post_orders > pre_orders)"),
+        "buyers": F.expr("int(pre_orders > 0)"),
+        "retained": F.expr("int(pre_orders > 0 AND post_orders > 0)"),
+        "pre_orders": F.col("pre_orders"),
+        "post_orders": F.col("post_orders"),
         "pre_gmv": F.col("pre_gmv"),
         "post_gmv": F.col("post_gmv"),
     }

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import indicator, money, or_zero
+from campaign_lift.functions.arithmetic import money
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.functions.segments import lifecycle
 from campaign_lift.periods import Periods, Span, placed_in
@@ -37,8 +37,7 @@ def span_totals(orders: DataFrame, **spans: Span) -> DataFrame:
 def with_zero_filled(customers: DataFrame, figures: DataFrame) -> DataFrame:
     """Add per-customer counts and sums, with zeros for customers who have none."""
     added = [name for name in figures.columns if name != "customer_id"]
-    joined = customers.join(figures, "customer_id", "left")
-    return joined.select(*customers.columns, *[or_zero(name).alias(name) for name in added])
+    return customers.join(figures, "customer_id", "left").fillna(0, added)
 
 
 def with_totals(customers: DataFrame, orders: DataFrame, **spans: Span) -> DataFrame:
@@ -77,11 +76,11 @@ def customer_panel(orders: DataFrame, assignments: DataFrame, periods: Periods)
     return (
         with_totals(assignments, orders, pre=periods.pre, post=periods.post)
         .join(history, "customer_id", "left")
-        .select(
-            *assignments.columns,
-            *[or_zero(name).alias(name) for name in PANEL_FIGURES],
-            F.coalesce("bought_in_lookback", F.lit(False)).alias("bought_in_lookback"),
-            F.col("bought_in_lookback").isNotNull().alias("bought_before_pre"),
+        .selectExpr(
+            *[f"`{name}`" for name in assignments.columns],
+            *[f"coalesce({name}, 0) AS {name}" for name in PANEL_FIGURES],
+            "coalesce(bought_in_lookback, false) AS bought_in_lookback",
+            "bought_in_lookback IS NOT NULL AS bought_before_pre",
         )
     )
 
@@ -105,11 +104,11 @@ def frequency_change(panel: DataFrame) -> DataFrame:
 def outcome_metrics() -> dict[str, Column]:
     """The standard outcomes of a panel row. The two changes give differences-in-differences."""
     return {
-        "frequency_up": indicator(F.col("post_orders") > F.col("pre_orders")),
+        "frequency_up": F.expr("int(post_orders > pre_orders)"),
         "post_orders": F.col("post_orders"),
         "post_gmv": F.col("post_gmv"),
-        "order_change": F.col("post_orders") - F.col("pre_orders"),
-        "gmv_change": F.col("post_gmv") - F.col("pre_gmv"),
+        "order_change": F.expr("post_orders - pre_orders"),
+        "gmv_change": F.expr("post_gmv - pre_gmv"),
     }
 
 

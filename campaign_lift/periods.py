@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.clock import moment
+from campaign_lift.functions.clock import moment, moment_sql
 from campaign_lift.functions.columns import ColumnOrName, as_column, each_of
 
 ORDER_DAY = "order_day"
@@ -52,23 +52,15 @@ class Span:
     def months_from(cls, start: datetime, months: int) -> Span:
         return cls(start, add_months(start, months))
 
-    def contains(self, time: ColumnOrName = "order_ts") -> Column:
+    def contains(self, time: str = "order_ts") -> Column:
         """A comparison of the bare column with literals, so that it reaches the scan."""
-        inside = F.lit(True)
-        if self.start is not None:
-            inside &= as_column(time) >= moment(self.start)
-        if self.end is not None:
-            inside &= as_column(time) < moment(self.end)
-        return inside
-
-    def touches(self, day: ColumnOrName) -> Column:
+        bounds = [(">=", self.start), ("<", self.end)]
+        return F.expr(" AND ".join(f"{time} {test} {moment_sql(bound)}" for test, bound in bounds if bound) or "true")
+
+    def touches(self, day: str) -> Column:
         """Whether any part of a date lies in the range."""
-        touched = F.lit(True)
-        if self.start is not None:
-            touched &= as_column(day) >= self.start.date()
-        if self.end is not None:
-            touched &= as_column(day) <= self.last_day
-        return touched
+        bounds = [(">=", self.start and self.start.date()), ("<=", self.end and self.last_day)]
+        return F.expr(" AND ".join(f"{day} {test} DATE '{bound}'" for test, bound in bounds if bound) or "true")
 
     @property
     def last_day(self) -> date:
@@ -85,9 +77,15 @@ def placed_in(orders: DataFrame, *spans: Span) -> DataFrame:
     Spark's Parquet reader skips pages by date but not by ``timestamp_ntz``, so the filter is
     repeated on ``ORDER_DAY`` where the table has it.
     """
-    orders = orders.where(reduce(operator.or_, [span.contains() for span in spans]))
+    ranges = [spans[0]]
+    for span in spans[1:]:
+        if span.start is not None and span.start == ranges[-1].end:
+            ranges[-1] = Span(ranges[-1].start, span.end)
+        else:
+            ranges.append(span)
+    orders = orders.where(reduce(operator.or_, [span.contains() for span in ranges]))
     if ORDER_DAY in orders.columns:
-        orders = orders.where(reduce(operator.or_, [span.touches(ORDER_DAY) for span in spans]))
+        orders = orders.where(reduce(operator.or_, [span.touches(ORDER_DAY) for span in ranges]))
     return orders
 
 

@@ -44,7 +44,7 @@ ASSIGNMENTS = InputTable(
     _schema(customer_id=ID, arm=TEXT, segment=TEXT, coupon_type=TEXT, coupon_value=MONEY),
     optional=("segment", "coupon_type", "coupon_value"),
 )
-SHOPPERS = InputTable("shoppers", _schema(customer_id=ID, signup_ts=TIME, market=TEXT, acquisition=TEXT))
+SHOPPERS = InputTable("shoppers", _schema(customer_id=ID, market=TEXT, acquisition=TEXT))
 COUPONS = InputTable(
     "coupons",
     _schema(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaign_lift.sources.schemas import ID, TEXT, InputTable
 
@@ -45,16 +44,16 @@ def conform(df: DataFrame, table: InputTable, columns: ColumnMapping | None = No
     selected, missing = [], []
     for field in table.schema:
         source = columns.get(field.name, field.name)
-        if source.lower() in found:
-            value = F.col("`" + source.replace("`", "``") + "`")
-            is_token = field.dataType == ID and found[source.lower()] == TEXT
-            if found[source.lower()] != field.dataType and not is_token:
-                value = value.try_cast(field.dataType)
-            selected.append(value.alias(field.name))
+        stored_type, declared_type = found.get(source.lower()), field.dataType.simpleString()
+        quoted = "`" + source.replace("`", "``") + "`"
+        if stored_type == field.dataType or (field.dataType, stored_type) == (ID, TEXT):
+            selected.append(f"{quoted} AS {field.name}")
+        elif stored_type is not None:
+            selected.append(f"try_cast({quoted} AS {declared_type}) AS {field.name}")
         elif field.name in table.optional and field.name not in columns:
-            selected.append(F.lit(None).cast(field.dataType).alias(field.name))
+            selected.append(f"cast(NULL AS {declared_type}) AS {field.name}")
         else:
             missing.append(source)
     if missing:
         raise MissingColumnError(f"{table.name} lacks {', '.join(missing)}; it has {', '.join(df.columns)}")
-    return df.select(*selected)
+    return df.selectExpr(*selected)

@@ -26,7 +26,9 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """The results of the selected cases. Such small jobs leave cores idle, so several run at once."""
 
     def run(job: str, folder: str) -> pa.Table:
-        return JOBS[job](spark.newSession(), folders[folder]).toArrow()
+        # The scorecard's views have fixed names, so simultaneous runs need sessions of their own.
+        session = spark.newSession() if job == "sql_scorecard" else spark
+        return JOBS[job](session, folders[folder]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)

@@ -176,8 +176,9 @@ def test_later_orders_never_change_a_forecast(spark, forecast, columns):
     assert_same_rows(forecast(orders, as_of).select(columns), forecast(earlier, as_of).select(columns))
 
 
-def test_clusters_are_tight_and_settled(spark, large):
-    buyers = predictions.behaviour_clusters(spark, large).toPandas()
+@pytest.mark.parametrize(("scale", "seed"), [("sf0.1", 42), ("sf0.01", 42), ("sf0.01", 1)])
+def test_clusters_are_tight_and_settled(spark, scale, seed):
+    buyers = predictions.behaviour_clusters(spark, sample_data(scale), seed=seed).toPandas()
     logs = np.log1p(buyers[["recency_days", "orders", "ticket"]].clip(lower=0))
     points = (logs - logs.mean()) / logs.std()
     centres = points.groupby(buyers.cluster).mean()
