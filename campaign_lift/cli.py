@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -18,6 +19,8 @@ FORMATS = ("parquet", "csv", "json", "orc")
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Parse the arguments, run the job, and print or export its result."""
+    logging.basicConfig()
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options = vars(_parser().parse_args(argv))
     job, export, file_format, rows = (options.pop(name) for name in ("job", "export", "format", "show"))
     result = JOBS[job](spark or build_session(), **options)

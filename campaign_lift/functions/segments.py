@@ -13,6 +13,11 @@ def in_arm(arm: str) -> Column:
     return F.expr(f"arm = '{arm}'")
 
 
+def of_arm(arm: str, column: str) -> Column:
+    """An aggregate that picks a column's value from a group's only row of an arm."""
+    return F.max(F.when(in_arm(arm), F.col(column)))
+
+
 def lifecycle(bought_now: Column, bought_just_before: Column, bought_ever_before: Column) -> Column:
     """A customer's lifecycle segment in a period, from when they ordered."""
     return (

@@ -36,6 +36,9 @@ class OrderLedger:
             if self._table.exists():
                 orders = orders.join(self.around(orders), list(ORDER_COLUMNS), "left_anti")
             self._table.append(sorted_by_day(enrich(orders) if enrich else orders), batch)
+        return self.added_by(batch)
+
+    def added_by(self, batch: BatchId) -> DataFrame:
         return self._table.read_batch(batch).drop(ORDER_DAY)
 
     def batches(self) -> list[str]:

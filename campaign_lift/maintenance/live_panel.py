@@ -9,7 +9,7 @@ from campaign_lift.functions.arithmetic import MONEY_TOTAL
 from campaign_lift.maintenance.ledger import OrderLedger
 from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.panel import span_totals
-from campaign_lift.periods import Periods
+from campaign_lift.periods import Periods, placed_in
 from campaign_lift.sources.store import KeyedTable
 
 _FIGURES = {"pre_orders": "long", "post_orders": "long", "pre_gmv": MONEY_TOTAL, "post_gmv": MONEY_TOTAL}
@@ -19,7 +19,7 @@ class LivePanel:
     """A batch rewrites only the customers for whom it brought a new baseline or campaign order.
 
     The orders go into a ledger first and the panel second. After a stop between the two, the
-    ledger hands out the same new orders again, so none is lost and none counts twice.
+    panel catches up with the ledger, so no order is lost and none counts twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods) -> None:
@@ -34,17 +34,24 @@ class LivePanel:
             untouched = F.lit(None).cast("int").alias("last_batch")
             self._panel.replace(assignments.select("customer_id", "arm", *zeros, untouched), "start")
 
-    def add(self, purchases: DataFrame, batch: int) -> None:
-        """Count the orders in a batch of raw rows that no earlier batch held."""
-        if self._panel.has(batch):
-            return
-        periods = self._periods
-        new_orders = self._ledger.add(load_purchases(purchases).where(periods.compared.contains()), batch)
-        added = span_totals(new_orders, added_pre=periods.pre, added_post=periods.post)
-        sums = [(F.col(name) + F.col(f"added_{name}")).cast(kind).alias(name) for name, kind in _FIGURES.items()]
-        changed = self._panel.read().join(added, "customer_id")
-        self._panel.upsert(changed.select("customer_id", "arm", *sums, F.lit(batch).alias("last_batch")), batch)
+    def add(self, purchases: DataFrame, batch: int, revision: int = 0) -> None:
+        """Count the orders in a batch of raw rows that no earlier batch held.
+
+        A batch that is done is skipped, unless it comes under a new ``revision`` because it grew.
+        """
+        self._ledger.add(placed_in(load_purchases(purchases), self._periods.compared), f"{batch}.{revision}")
+        counted = set(self._panel.batches())
+        for entry in self._ledger.batches():
+            if entry not in counted:
+                self._count(entry)
 
     def read(self) -> DataFrame:
         """One row per customer; ``last_batch`` is the last one that added an order of theirs."""
         return self._panel.read()
+
+    def _count(self, entry: str) -> None:
+        added = span_totals(self._ledger.added_by(entry), added_pre=self._periods.pre, added_post=self._periods.post)
+        sums = [(F.col(name) + F.col(f"added_{name}")).cast(kind).alias(name) for name, kind in _FIGURES.items()]
+        last_batch = F.lit(int(entry.partition(".")[0])).alias("last_batch")
+        changed = self._panel.read().join(added, "customer_id")
+        self._panel.upsert(changed.select("customer_id", "arm", *sums, last_batch), entry)

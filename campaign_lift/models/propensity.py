@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import indicator, or_zero
 from campaign_lift.functions.columns import named
-from campaign_lift.functions.segments import ARMS, in_arm
+from campaign_lift.functions.segments import ARMS, in_arm, of_arm
 from campaign_lift.functions.statistics import mean
 from campaign_lift.models.features import log_scale
 from campaign_lift.models.fitting import LinearModel
@@ -57,7 +57,7 @@ def propensity_matching(scored: DataFrame, width: float = 0.001, seed: int = 42)
     ranked = draw_lots(customers, ["cell", "arm"], seed)
     seated = ranked.join(F.broadcast(_cell_quotas(customers)), "cell").withColumn("seat", F.coalesce(*seats))
     members = [
-        F.max(F.when(in_arm(arm), F.col(source))).alias(f"{arm}_{name}")
+        of_arm(arm, source).alias(f"{arm}_{name}")
         for arm in ARMS
         for name, source in (("id", "customer_id"), ("propensity", "propensity"))
     ]

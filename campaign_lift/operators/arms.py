@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import or_zero, ratio, total
-from campaign_lift.functions.columns import ColumnOrName, as_column, named
+from campaign_lift.functions.columns import ColumnOrName, as_column, named, stacked
 from campaign_lift.functions.segments import ARMS, in_arm
 from campaign_lift.functions.statistics import mean, variance
 from campaign_lift.operators.panel import lifecycle_segments, outcome_metrics
@@ -60,6 +60,24 @@ def contrast(figure: Callable[[str], Column]) -> dict[str, Column]:
     return {"test": test, "control": control, "diff": test - control}
 
 
+def weighted_comparison(
+    panel: DataFrame, metrics: Metrics | None, weight: Column, **values: ColumnOrName
+) -> DataFrame:
+    """Per ``metric``: the ``contrast`` of the arms' weighted means, by default of the standard outcomes.
+
+    Every row also carries the ``arm_totals`` of ``weight`` and of the other named values.
+    """
+    metrics = metrics or outcome_metrics()
+    values = {"weight": weight, **values}
+    sums = {f"sum_{position}": weight * as_column(value) for position, value in enumerate(metrics.values())}
+
+    def means(name: str) -> dict[str, Column]:
+        return contrast(lambda arm: ratio(f"{arm}_{name}", f"{arm}_weight"))
+
+    rows = stacked("metric", dict(zip(metrics, map(means, sums), strict=True)))
+    return arm_totals(panel, [], **values, **sums).select(rows, *[f"{arm}_{name}" for name in values for arm in ARMS])
+
+
 def summary(value: ColumnOrName, variances: bool = False) -> Column:
     """An aggregate struct of a metric's ``customers``, ``mean`` and, if asked, ``variance``."""
     spread = named(variance=variance(value)) if variances else []
@@ -79,13 +97,13 @@ def side_by_side(
     paired = per_arm.groupBy(*by).agg(
         *[F.any_value(F.when(in_arm(arm), F.col("_summaries")), True).alias(f"_{arm}") for arm in ARMS]
     )
-    of_arm = {arm: F.get(f"_{arm}", "_position") for arm in ARMS}
+    figures = {arm: F.get(f"_{arm}", "_position") for arm in ARMS}
     return paired.select("*", F.posexplode(F.lit(list(summaries))).alias("_position", "metric")).select(
         *by,
         "metric",
-        *[or_zero(of_arm[arm]["customers"]).alias(f"{arm}_customers") for arm in ARMS],
-        *named(**contrast(lambda arm: of_arm[arm]["mean"])),
-        *[of_arm[arm]["variance"].alias(f"{arm}_variance") for arm in ARMS if variances],
+        *[or_zero(figures[arm]["customers"]).alias(f"{arm}_customers") for arm in ARMS],
+        *named(**contrast(lambda arm: figures[arm]["mean"])),
+        *[figures[arm]["variance"].alias(f"{arm}_variance") for arm in ARMS if variances],
     )
 
 

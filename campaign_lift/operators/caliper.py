@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import itertools
 from bisect import bisect_left, insort
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -22,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from campaign_lift.functions.arithmetic import MONEY_TOTAL, money
 from campaign_lift.functions.columns import each_of, named
-from campaign_lift.functions.segments import ARMS, in_arm
+from campaign_lift.functions.segments import ARMS, in_arm, of_arm
 from campaign_lift.functions.shipping import ship_with_tasks
 from campaign_lift.operators.arms import arm_totals
 from campaign_lift.operators.running import accumulate
@@ -39,7 +41,10 @@ BLOCK_ROWS = 1_000_000
 
 _CALIPERS_PER_BLOCK = 16
 _POINT = ["lifecycle", "spend"]
-_OUTCOME = f"lifecycle string, spend {MONEY_TOTAL}, front long, back long, test_id long, control_id long, cents long"
+_OUTCOME = pa.schema(
+    {"lifecycle": pa.string(), "spend": pa.decimal128(28, 2)}
+    | dict.fromkeys(("front", "back", "test_id", "control_id", "cents"), pa.int64())
+)
 
 
 def caliper_matching(buyers: DataFrame, caliper: float = 25, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -55,7 +60,7 @@ def caliper_matching(buyers: DataFrame, caliper: float = 25, block_rows: int = B
     queued = materialize(_with_places(buyers.select("customer_id", "arm", "lifecycle", money("spend").alias("spend"))))
     level_pairs = (
         queued.groupBy(*_POINT, "place")
-        .agg(*[F.max(F.when(in_arm(arm), F.col("customer_id"))).alias(f"{arm}_id") for arm in ARMS])
+        .agg(*[of_arm(arm, "customer_id").alias(f"{arm}_id") for arm in ARMS])
         .withColumn("cents", F.lit(0))
     )
     sizes = ("test_size", "control_size")
@@ -100,15 +105,19 @@ def _match_blocks(
         .join(queued, [*_POINT, "place"])
         .select(*_POINT, "block", "offset", "place", "back", "customer_id", in_arm("test").alias("is_test"))
         .groupBy("lifecycle", "block")
-        .applyInArrow(settle, _OUTCOME)
+        .applyInArrow(settle, from_arrow_schema(_OUTCOME))
     )
 
 
 @dataclass(eq=False)
 class _Queue:
-    """The free customers at one spend, of whom ``ids`` holds the first few, the front one last."""
+    """The free customers at one spend: those from place ``front`` up to ``back``.
 
-    row: int
+    ``offset`` is the spend in cents from the start of the block. ``ids`` holds the customers that
+    this task was shown, with the front one last.
+    """
+
+    spend: Decimal
     offset: int
     is_test: bool
     front: int
@@ -118,57 +127,76 @@ class _Queue:
     above: _Queue | None = None
 
 
-def _settle_block(block: pa.Table, reach: int, width: int) -> pa.Table:
-    block = block.sort_by([("offset", "ascending"), ("place", "ascending")])
-    starts = np.unique(block["offset"].to_numpy(), return_index=True)[1]
-    fields = [block[name].take(starts).to_pylist() for name in ("offset", "is_test", "place", "back")]
-    ids = [part[::-1].tolist() for part in np.split(block["customer_id"].to_numpy(), starts[1:])]
-    pairs, undecided = _certain_pairs(list(map(_Queue, starts, *fields, ids)), reach, width)
-    rows = [(0, None, None, *pair) for pair in pairs]
-    rows += [(queue.row, queue.front, queue.back, None, None, None) for queue in undecided]
-    names = ["row", "front", "back", "test_id", "control_id", "cents"]
-    source_rows, *figures = (pa.array([row[index] for row in rows], pa.int64()) for index in range(len(names)))
-    return pa.table([*block.select(_POINT).take(source_rows).columns, *figures], [*_POINT, *names[1:]])
-
-
-def _certain_pairs(queues: list[_Queue], reach: int, width: int) -> tuple[list[tuple[int, int, int]], list[_Queue]]:
-    """Apply the greedy rule to a block's queues, given in order of spend, as far as it is certain.
+class _BlockMatcher:
+    """Applies the greedy rule to the queues of one block, as far as the outcome is certain.
 
     The best pair always joins two neighbouring queues. It is kept unless someone of unknown fate,
-    beyond the block or in an undecided queue, is as close to either customer. Then both of its
-    queues are undecided too.
+    beyond the block or in an undecided queue, is as close to either customer. In that case both of
+    its queues become undecided too.
     """
-    unknown = {True: [-1, width], False: [-1, width]}
-    candidates, pairs, tiebreak = [], [], itertools.count()
 
-    def contested(queue: _Queue, distance: int) -> bool:
-        rivals = unknown[not queue.is_test]
+    def __init__(self, queues: list[_Queue], reach: int, width: int) -> None:
+        self._queues = queues
+        self._reach = reach
+        self._unknown = {is_test: [-1, width] for is_test in (True, False)}
+        self._candidates: list[tuple[tuple[int, int, int], int, _Queue, _Queue]] = []
+        self._tiebreak = itertools.count()
+        self._link(queues)
+
+    def certain_pairs(self) -> Iterator[tuple[int, int, int]]:
+        """The test id, control id and distance in cents of each pair."""
+        while self._candidates:
+            (distance, test_id, control_id), _, low, high = heapq.heappop(self._candidates)
+            is_outdated = {*low.ids[-1:], *high.ids[-1:]} != {test_id, control_id}
+            if is_outdated:
+                continue
+            if self._is_contested(low, distance) or self._is_contested(high, distance):
+                self._give_up(low)
+                self._give_up(high)
+            else:
+                self._serve(low)
+                self._serve(high)
+                yield test_id, control_id, distance
+            self._link([low.below, *[queue for queue in (low, high) if queue.ids], high.above])
+
+    def undecided_queues(self) -> list[_Queue]:
+        """After ``certain_pairs``: the queues that may still find partners in a later pass."""
+        waiting = [queue for queue in self._queues if queue.front < queue.back]
+        return [queue for queue in waiting if not queue.ids or self._is_contested(queue, self._reach)]
+
+    def _serve(self, queue: _Queue) -> None:
+        queue.ids.pop()
+        queue.front += 1
+        if not queue.ids and queue.front < queue.back:
+            self._give_up(queue)
+
+    def _give_up(self, queue: _Queue) -> None:
+        queue.ids.clear()
+        insort(self._unknown[queue.is_test], queue.offset)
+
+    def _is_contested(self, queue: _Queue, distance: int) -> bool:
+        rivals = self._unknown[not queue.is_test]
         return rivals[bisect_left(rivals, queue.offset - distance)] <= queue.offset + distance
 
-    def link(neighbours: list[_Queue | None]) -> None:
+    def _link(self, neighbours: Sequence[_Queue | None]) -> None:
         for low, high in itertools.pairwise(neighbours):
             if low:
                 low.above = high
             if high:
                 high.below = low
-            if low and high and low.is_test != high.is_test and high.offset - low.offset <= reach:
+            if low and high and low.is_test != high.is_test and high.offset - low.offset <= self._reach:
                 test, control = (low, high) if low.is_test else (high, low)
                 merit = (high.offset - low.offset, test.ids[-1], control.ids[-1])
-                heapq.heappush(candidates, (merit, next(tiebreak), low, high))
-
-    link(queues)
-    while candidates:
-        (distance, test_id, control_id), _, low, high = heapq.heappop(candidates)
-        if {*low.ids[-1:], *high.ids[-1:]} != {test_id, control_id}:
-            continue
-        certain = not (contested(low, distance) or contested(high, distance))
-        if certain:
-            pairs.append((test_id, control_id, distance))
-        for queue in (low, high):
-            queue.front += certain
-            del queue.ids[-1 if certain else 0 :]
-            if not queue.ids and queue.front < queue.back:
-                insort(unknown[queue.is_test], queue.offset)
-        link([low.below, *[queue for queue in (low, high) if queue.ids], high.above])
-    waiting = [queue for queue in queues if queue.front < queue.back]
-    return pairs, [queue for queue in waiting if not queue.ids or contested(queue, reach)]
+                heapq.heappush(self._candidates, (merit, next(self._tiebreak), low, high))
+
+
+def _settle_block(block: pa.Table, reach: int, width: int) -> pa.Table:
+    block = block.sort_by([("offset", "ascending"), ("place", "ascending")])
+    starts = np.unique(block["offset"].to_numpy(), return_index=True)[1]
+    fields = [block[name].take(starts).to_pylist() for name in ("spend", "offset", "is_test", "place", "back")]
+    ids = [part[::-1].tolist() for part in np.split(block["customer_id"].to_numpy(), starts[1:])]
+    matcher = _BlockMatcher(list(map(_Queue, *fields, ids)), reach, width)
+    rows = [dict(zip(("test_id", "control_id", "cents"), pair, strict=True)) for pair in matcher.certain_pairs()]
+    rows += [{"spend": queue.spend, "front": queue.front, "back": queue.back} for queue in matcher.undecided_queues()]
+    lifecycle = block["lifecycle"][0].as_py()
+    return pa.Table.from_pylist([{"lifecycle": lifecycle, **row} for row in rows], _OUTCOME)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import MONEY_TOTAL, ratio, ticket_in_cents, total
 from campaign_lift.functions.clock import bucket_start, day_of
 from campaign_lift.functions.columns import ColumnOrName, named, stacked
-from campaign_lift.functions.segments import in_arm
+from campaign_lift.functions.segments import of_arm
 from campaign_lift.functions.statistics import variance
 from campaign_lift.operators.arms import contrast
 from campaign_lift.operators.cleaning import attach_arms
@@ -101,7 +101,7 @@ def quantile_effects(panel: DataFrame, percentiles: Sequence[int] = (50, 60, 70,
         quantiles(counts, ["arm", "period"], levels)
         .select("arm", "period", rows)
         .groupBy("period", "percentile")
-        .agg(*named(**contrast(lambda arm: F.max(F.when(in_arm(arm), F.col("gmv"))))))
+        .agg(*named(**contrast(lambda arm: of_arm(arm, "gmv"))))
     )
 
 

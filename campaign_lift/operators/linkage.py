@@ -98,10 +98,11 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _label_remainder(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.concatenate([links["low"].to_numpy(), links["high"].to_numpy()]), return_inverse=True)
-    parent = np.arange(len(nodes))
-    while np.not_equal(*(roots := parent[ends.reshape(2, -1)])).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-    return pa.table({"node": nodes, "component": nodes[parent]})
+    """Union-find over whole arrays: hook larger roots under smaller ones, then flatten the trees."""
+    nodes, ends = np.unique(np.stack([links["low"].to_numpy(), links["high"].to_numpy()]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.table({"node": nodes, "component": nodes[root]})

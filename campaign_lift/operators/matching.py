@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import indicator, ratio, total
-from campaign_lift.functions.columns import as_column, stacked
-from campaign_lift.functions.segments import ARMS, in_arm
-from campaign_lift.operators.arms import Metrics, arm_totals, contrast, rel_diff
+from campaign_lift.functions.columns import named, stacked
+from campaign_lift.functions.segments import ARMS, of_arm
+from campaign_lift.operators.arms import Metrics, arm_totals, contrast, rel_diff, weighted_comparison
 from campaign_lift.operators.panel import lifecycle_segments, outcome_metrics
 from campaign_lift.operators.running import draw_lots
 
@@ -44,7 +44,7 @@ def match_on_history(panel: DataFrame, gmv_band: float, seed: int = 42) -> DataF
     return (
         draw_lots(strata, [*STRATUM, "arm"], seed)
         .groupBy(*STRATUM, F.col("lot_rank").alias("pair_rank"))
-        .agg(*[F.max(F.when(in_arm(arm), F.col("customer_id"))).alias(f"{arm}_id") for arm in ARMS])
+        .agg(*[of_arm(arm, "customer_id").alias(f"{arm}_id") for arm in ARMS])
         .dropna(subset=["test_id", "control_id"])
         .select("test_id", "control_id", *STRATUM, "pair_rank")
     )
@@ -76,21 +76,10 @@ def with_matched_flag(panel: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def matched_effect(panel: DataFrame, pairs: DataFrame, metrics: Metrics | None = None) -> DataFrame:
     """Compare the arms on paired customers only, and say what share of the test arm they are."""
-    metrics = metrics or outcome_metrics()
-    matched = F.col("matched")
-    totals = arm_totals(
-        with_matched_flag(panel, pairs),
-        [],
-        customers=F.lit(1),
-        pairs=indicator(matched),
-        **{f"sum_{name}": F.when(matched, as_column(value)) for name, value in metrics.items()},
-    )
-    coverage = {"pairs": "test_pairs", "matched_share": ratio("test_pairs", "test_customers")}
-
-    def row(name: str) -> dict[str, Column | str]:
-        return coverage | contrast(lambda arm: ratio(f"{arm}_sum_{name}", f"{arm}_pairs"))
-
-    return totals.select(stacked("metric", {name: row(name) for name in metrics})).select("*", rel_diff())
+    flagged = with_matched_flag(panel, pairs)
+    coverage = named(pairs="test_weight", matched_share=ratio("test_weight", "test_customers"))
+    means = weighted_comparison(flagged, metrics, indicator(F.col("matched")), customers=F.lit(1))
+    return means.select("metric", *coverage, "test", "control", "diff", rel_diff())
 
 
 def stratified_effect(panel: DataFrame, gmv_band: float, metrics: Metrics | None = None) -> DataFrame:

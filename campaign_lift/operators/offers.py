@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import money, or_zero, ratio
-from campaign_lift.functions.columns import named, stacked
-from campaign_lift.functions.segments import ARMS, in_arm
+from campaign_lift.functions.columns import named
+from campaign_lift.functions.segments import in_arm, of_arm
 from campaign_lift.functions.statistics import mean
-from campaign_lift.operators.arms import Metrics, arm_totals, contrast
+from campaign_lift.operators.arms import Metrics, contrast, weighted_comparison
 from campaign_lift.operators.coupons import events_of_type
 from campaign_lift.operators.headline import incremental_gmv
 from campaign_lift.operators.panel import outcome_metrics, with_zero_filled
@@ -29,7 +29,7 @@ def variant_effects(panel: DataFrame, by: Sequence[str] = ("segment",)) -> DataF
     segment = Window.partitionBy(*by)
 
     def of_controls(name: str) -> Column:
-        return F.max(F.when(in_arm("control"), F.col(name))).over(segment)
+        return of_arm("control", name).over(segment)
 
     effects = variants.withColumns(
         {
@@ -89,19 +89,19 @@ def redeemer_effect(panel: DataFrame, events: DataFrame, span: Span, metrics: Me
     Redeemers choose themselves, so comparing them with others would be biased. The Wald estimator
     instead divides the effect of assignment by the uptake that assignment caused.
     """
-    metrics = metrics or outcome_metrics()
-    redeemers = events_of_type(events.where(span.contains("event_ts")), "redeemed", "customer_id")
-    customers = with_zero_filled(panel, redeemers.select("customer_id").distinct().withColumn("redeemed", F.lit(1)))
-    sums = {f"sum_{name}": value for name, value in metrics.items()}
-    totals = arm_totals(customers, [], customers=F.lit(1), redeemers="redeemed", **sums)
-    uptake = {f"{arm}_uptake": ratio(f"{arm}_redeemers", f"{arm}_customers") for arm in ARMS}
-
-    def row(name: str) -> dict[str, Column]:
-        assigned = contrast(lambda arm: ratio(f"{arm}_sum_{name}", f"{arm}_customers"))["diff"]
-        caused_uptake = uptake["test_uptake"] - uptake["control_uptake"]
-        return uptake | {"assigned_effect": assigned, "redeemer_effect": ratio(assigned, caused_uptake)}
-
-    return totals.select(stacked("metric", {name: row(name) for name in metrics}))
+    redemptions = events_of_type(events.where(span.contains("event_ts")), "redeemed", "customer_id")
+    redeemers = redemptions.select("customer_id").distinct().withColumn("redeemed", F.lit(1))
+    means = weighted_comparison(with_zero_filled(panel, redeemers), metrics, F.lit(1), redeemers="redeemed")
+    uptake = contrast(lambda arm: ratio(f"{arm}_redeemers", f"{arm}_weight"))
+    return means.select(
+        "metric",
+        *named(
+            test_uptake=uptake["test"],
+            control_uptake=uptake["control"],
+            assigned_effect="diff",
+            redeemer_effect=ratio("diff", uptake["diff"]),
+        ),
+    )
 
 
 def _offer_of_test_arm() -> list[Column]:

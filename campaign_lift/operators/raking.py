@@ -10,14 +10,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import or_zero, ratio
-from campaign_lift.functions.columns import as_column, stacked
 from campaign_lift.functions.segments import in_arm
-from campaign_lift.operators.arms import Metrics, arm_totals, contrast
-from campaign_lift.operators.panel import outcome_metrics
+from campaign_lift.operators.arms import Metrics, arm_totals, weighted_comparison
 from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.workspace import materialize
 
@@ -50,21 +48,10 @@ def raked_effect(panel: DataFrame, weights: DataFrame, metrics: Metrics | None =
     ``effective_controls`` is the number of unweighted controls that would be as precise (Kish,
     1965). If it is far below their real number, a few customers carry the comparison.
     """
-    metrics = metrics or outcome_metrics()
-    weight = F.coalesce("weight", F.lit(1.0))
-    totals = arm_totals(
-        panel.join(weights.select("customer_id", "weight"), "customer_id", "left"),
-        [],
-        weight=weight,
-        squares=weight * weight,
-        **{f"sum_{name}": weight * as_column(value) for name, value in metrics.items()},
-    )
-
-    def row(name: str) -> dict[str, Column]:
-        effective = ratio(F.pow("control_weight", 2), "control_squares")
-        return {"effective_controls": effective} | contrast(lambda arm: ratio(f"{arm}_sum_{name}", f"{arm}_weight"))
-
-    return totals.select(stacked("metric", {name: row(name) for name in metrics}))
+    weighted = panel.join(weights.select("customer_id", "weight"), "customer_id", "left").fillna({"weight": 1.0})
+    means = weighted_comparison(weighted, metrics, F.col("weight"), squares=F.pow("weight", 2))
+    effective = ratio(F.pow("control_weight", 2), "control_squares").alias("effective_controls")
+    return means.select("metric", effective, "test", "control", "diff")
 
 
 def _fit_in_memory(cells: pa.Table, dimensions: Sequence[str], sweeps: int) -> pa.Table:

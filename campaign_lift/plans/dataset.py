@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -40,11 +42,11 @@ class Dataset:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._stored(CLEAN_ORDERS) or load_purchases(self.table(PURCHASES))
+        return self._clean(CLEAN_ORDERS, PURCHASES, load_purchases)
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return self._stored(CLEAN_ASSIGNMENTS) or load_assignments(self.table(ASSIGNMENTS))
+        return self._clean(CLEAN_ASSIGNMENTS, ASSIGNMENTS, load_assignments)
 
     def panel(self, periods: Periods) -> DataFrame:
         """The customer panel with lifecycles. Columns that a job does not use cost nothing."""
@@ -54,11 +56,13 @@ class Dataset:
         """Add the account register's columns, which are null for a deleted account."""
         return customers.join(self.table(SHOPPERS), "customer_id", "left")
 
-    def _stored(self, name: str) -> DataFrame | None:
-        table = StoredTable(self.spark, f"{self.data_dir}/{name}")
-        return table.read() if table.exists() else None
+    def _clean(self, name: str, raw: InputTable, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = StoredTable(self.spark, f"{self.data_dir}/{name}")
+        return stored.read() if stored.exists() else load(self.table(raw))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder that a job keeps its tables in."""
-    return str(output_dir) if output_dir else new_folder(spark, job)
+    """The folder that a job keeps its tables in: the caller's, or else a new one, which is logged."""
+    folder = str(output_dir) if output_dir else new_folder(spark, job)
+    logging.getLogger(__name__).info("%s keeps its tables in %s", job, folder)
+    return folder

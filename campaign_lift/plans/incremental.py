@@ -1,12 +1,17 @@
-"""Jobs that update stored tables. Run again on the same folder, they resume where they stopped."""
+"""Jobs that update stored tables.
+
+Run again on the same folder, they resume where they stopped and take in what has arrived since.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaign_lift.maintenance.lifecycle_history import LifecycleHistory
 from campaign_lift.maintenance.live_panel import LivePanel
@@ -23,8 +28,8 @@ def merge_order_changes(
     data = Dataset(spark, data_dir)
     merged = MergedOrders(spark, f"{output_folder(spark, output_dir, 'merge_order_changes')}/merged_orders")
     merged.start_from(data.orders)
-    for batch, changes in _arrival_batches(data.table(ORDER_CHANGES), periods):
-        merged.merge(changes, batch)
+    for batch in _arrival_batches(data.table(ORDER_CHANGES), periods):
+        merged.merge(batch.rows, f"{batch.number}.{batch.size}")
     return merged.read()
 
 
@@ -35,8 +40,8 @@ def incremental_panel_refresh(
     data = Dataset(spark, data_dir)
     panel = LivePanel(spark, output_folder(spark, output_dir, "incremental_panel_refresh"), periods)
     panel.start_from(data.assignments)
-    for batch, purchases in _arrival_batches(data.table(ARRIVING_PURCHASES), periods):
-        panel.add(purchases, batch)
+    for batch in _arrival_batches(data.table(ARRIVING_PURCHASES).where(periods.compared.contains()), periods):
+        panel.add(batch.rows, batch.number, revision=batch.size)
     return panel.read()
 
 
@@ -51,8 +56,20 @@ def lifecycle_history(
     return history.read()
 
 
-def _arrival_batches(rows: DataFrame, periods: Periods) -> Iterator[tuple[int, DataFrame]]:
-    """Batches 1 to 4: what arrived before the baseline, in it, in the campaign, and afterwards."""
+class _Batch(NamedTuple):
+    number: int
+    size: int
+    rows: DataFrame
+
+
+def _arrival_batches(rows: DataFrame, periods: Periods) -> Iterator[_Batch]:
+    """Batches 1 to 4: what arrived before the baseline, in it, in the campaign, and afterwards.
+
+    An export only grows, so a batch that is done needs another look exactly when its size changes.
+    """
     bounds = (None, periods.pre_start, periods.post_start, periods.post_end, None)
-    for batch, (start, end) in enumerate(pairwise(bounds), start=1):
-        yield batch, rows.where(Span(start, end).contains("received_ts"))
+    arrived = [Span(start, end).contains("received_ts") for start, end in pairwise(bounds)]
+    sizes = rows.agg(*map(F.count_if, arrived)).first()
+    for number, (size, condition) in enumerate(zip(sizes, arrived, strict=True), start=1):
+        if size:
+            yield _Batch(number, size, rows.where(condition))

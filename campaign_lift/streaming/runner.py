@@ -2,7 +2,8 @@
 
 Orders can arrive weeks late and must still count exactly once, so no watermark can be set. Spark's
 state store would then grow without end. The jobs keep their memory in stored tables instead, whose
-writes are tied to the batch id: a batch that is replayed after a stop changes nothing.
+writes are tied to the batch id: a batch that is replayed after a stop changes nothing. Batch ids
+come from the checkpoint, so a checkpoint and its tables must be kept or discarded together.
 """
 
 from __future__ import annotations
@@ -38,17 +39,16 @@ def replay(spark: SparkSession, data_dir: str, table: InputTable, work_dir: str,
     """A stored table as a stream of about ``batches`` batches.
 
     A table of many files is streamed in place. One with too few is first split by ``received_ts``
-    into files under ``work_dir``, where a restarted job finds them again.
+    into files under ``work_dir``, where a restarted job finds them again. That copy is made once; to
+    follow a folder that is still filling up, use ``read_stream``.
     """
     folder = table_path(data_dir, table)
-    stored = spark.read.parquet(folder)
+    stored, landed = spark.read.parquet(folder), StoredTable(spark, f"{work_dir}/landed_{table.name}")
     rows, files = conform(stored, table), stored.inputFiles()
-    if len(files) < max(batches, 2):
-        landed = StoredTable(spark, f"{work_dir}/landed_{table.name}")
-        if not landed.exists():
-            landed.replace(_in_arrival_order(rows, batches))
-        files = landed.read().inputFiles()
-        folder = landed.folder()
+    if len(files) < max(batches, 2) and not landed.exists():
+        landed.replace(_in_arrival_order(rows, batches))
+    if landed.exists():
+        folder, files = landed.folder(), landed.read().inputFiles()
     return read_stream(spark, folder, table, math.ceil(len(files) / batches))
 
 

@@ -20,7 +20,7 @@ from campaign_lift.plans.dataset import Dataset
 from campaign_lift.sources.schemas import ORDER_CHANGES, ORDER_COLUMNS, ORDER_FEED
 from campaign_lift.sources.store import KeyedTable, StoredTable
 from campaign_lift.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.shops import write_shop
+from tests.shops import TABLES, awkward, write_shop
 from tests.support import assert_same_rows, run_sql
 
 
@@ -108,6 +108,23 @@ def test_a_job_resumes_after_stops_and_a_rerun_changes_nothing(
         assert_same_rows(JOBS[job](spark, folders["awkward"], tmp_path), run_sql(statement, folders["awkward"]))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        ("merge_order_changes", "order_changes", incremental_sql.MERGE_ORDER_CHANGES),
+        ("incremental_panel_refresh", "purchases", incremental_sql.INCREMENTAL_PANEL_REFRESH),
+    ],
+    ids=["changes", "panel"],
+)
+def test_a_rerun_takes_in_what_arrived_since(spark, tmp_path, job, table, statement):
+    tables = awkward()
+    received = list(TABLES[table]).index("received_ts")
+    early = tables | {table: [row for row in tables[table] if row[received] < datetime(2024, 2, 10)]}
+    for number, state in enumerate((early, tables)):
+        folder = write_shop(tmp_path / str(number), **state)
+        assert_same_rows(JOBS[job](spark, folder, tmp_path / "output"), run_sql(statement, folder))
+
+
 def test_a_rerun_of_the_study_replaces_all_its_tables(spark, folders, tmp_path, stop_at_write):
     stop_at_write(5)
     with pytest.raises(InterruptedError):

@@ -6,6 +6,7 @@ import itertools
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaign_lift.plans import live, live_sql
 from campaign_lift.plans.dataset import CAMPAIGN
@@ -94,9 +95,9 @@ def test_a_job_can_keep_running(spark, landing):
         query.stop()
 
 
-@pytest.mark.parametrize(("files", "batches"), [(1, 1), (4, 2)])
-def test_batching_and_arrival_order_do_not_matter(spark, folders, tmp_path, files, batches):
-    purchases = spark.read.parquet(f"{folders['awkward']}/purchases.parquet")
-    purchases.repartition(files).write.parquet(str(tmp_path / "purchases.parquet"))
+@pytest.mark.parametrize(("partitions", "batches"), [([], 1), (["year"], 2)])
+def test_batching_and_arrival_order_do_not_matter(spark, folders, tmp_path, partitions, batches):
+    purchases = spark.read.parquet(f"{folders['awkward']}/purchases.parquet").withColumn("year", F.year("order_ts"))
+    purchases.write.parquet(str(tmp_path / "purchases.parquet"), partitionBy=partitions)
     result = live.stream_reactivations(spark, str(tmp_path), batches=batches)
     assert_same_rows(result, run_sql(live_sql.STREAM_REACTIVATIONS, folders["awkward"]))
