@@ -50,6 +50,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         "output_dir": (str, "the folder for the job's stored tables"),
         "periods": (_periods, "a campaign month such as 2024-01, or the four bounds, separated by commas"),
         "columns": (_mapping, "the input's own column names, such as amount=total,order_ts=created_at"),
+        "budget": (float, "the most that the discounts are expected to cost"),
         "by": (_names, "extra grouping columns, separated by commas"),
     }
     readers = {int: int, float: float, datetime: datetime.fromisoformat}

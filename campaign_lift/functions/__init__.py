@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions and other small helpers that the operators share."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lift.maintenance.ledger import OrderLedger
+from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.sources.order_feed import parse_feed
 from campaign_lift.sources.schemas import ORDER_COLUMNS
@@ -17,7 +17,7 @@ class FeedImport:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.lines = StoredTable(spark, f"{folder}/lines")
-        self.orders = OrderLedger(spark, f"{folder}/orders")
+        self.orders = Ledger(spark, f"{folder}/orders")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def add(self, feed: DataFrame) -> None:

@@ -1,55 +1,64 @@
-"""A stored order table that takes each order once, however late or often it arrives."""
+"""A stored table that takes each order or event once, however late or often it arrives."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import day_of
-from campaign_lift.operators.cleaning import sorted_by_day
-from campaign_lift.periods import ORDER_DAY
+from campaign_lift.functions.columns import each_of
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 from campaign_lift.sources.store import BatchId, StoredTable
 
+_DAY = "day_number"
 
-class OrderLedger:
+
+class Ledger:
     """The table itself is the memory of what has been seen, so nothing has to expire.
 
-    Rows are stored sorted by day. A batch is checked only against the days it spans, and Parquet's
-    statistics skip the rest of the table.
+    Rows that agree in ``key`` are copies, and copies agree in ``time``. Rows are stored sorted by
+    day, a batch is checked only against the days it touches, and Parquet's statistics skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = ORDER_COLUMNS, time: str = "order_ts"
+    ) -> None:
         self._table = StoredTable(spark, path)
+        self._key = list(key)
+        self._time = time
 
-    def add(
-        self, orders: DataFrame, batch: BatchId, enrich: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Store those of the distinct ``orders`` that are new, and return them.
+    def add(self, rows: DataFrame, batch: BatchId, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store those of the distinct ``rows`` that are new, and return them.
 
         A batch that is already done returns what it added then, so later steps can be replayed.
-        ``enrich`` adds columns to the new orders before they are stored.
+        ``enrich`` adds columns to the new rows before they are stored.
         """
         if not self._table.has(batch):
             if self._table.exists():
-                orders = orders.join(self.around(orders), list(ORDER_COLUMNS), "left_anti")
-            self._table.append(sorted_by_day(enrich(orders) if enrich else orders), batch)
+                rows = rows.join(self.on_days_of(rows, self._time), self._key, "left_anti")
+            stored = enrich(rows) if enrich else rows
+            self._table.append(stored.withColumn(_DAY, _day_number(self._time)).sortWithinPartitions(_DAY), batch)
         return self.added_by(batch)
 
     def added_by(self, batch: BatchId) -> DataFrame:
-        return self._table.read_batch(batch).drop(ORDER_DAY)
+        return self._table.read_batch(batch).drop(_DAY)
 
     def batches(self) -> list[str]:
         return self._table.batches()
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(ORDER_DAY)
-
-    def around(self, rows: DataFrame, time: str = "order_ts", margin_days: int = 0) -> DataFrame:
-        """The stored orders from the first to the last day of ``rows``, give or take a margin."""
-        first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).first()
-        first, last = (F.lit(day).cast("date") for day in (first, last))
-        in_range = F.col(ORDER_DAY).between(F.date_sub(first, margin_days), F.date_add(last, margin_days))
-        return self._table.read().where(in_range).drop(ORDER_DAY)
+        return self._table.read().drop(_DAY)
+
+    def on_days_of(self, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
+        """The stored rows of the days on which some of ``rows`` fall, give or take a margin."""
+        days = rows.select(_day_number(time).alias("number")).distinct()
+        days = days.select(each_of(F.col("number") - margin_days, F.col("number") + margin_days))
+        # Only a list of literals reaches the Parquet reader. The calendar bounds its length.
+        listed = ", ".join(str(day) for (day,) in sorted(set(days.collect())))
+        return self._table.read().where(f"{_DAY} IN ({listed or 'NULL'})").drop(_DAY)
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(day_of(time))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import MONEY_TOTAL
-from campaign_lift.maintenance.ledger import OrderLedger
+from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.panel import span_totals
 from campaign_lift.periods import Periods, placed_in
@@ -24,7 +24,7 @@ class LivePanel:
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods) -> None:
         self._periods = periods
-        self._ledger = OrderLedger(spark, f"{folder}/orders")
+        self._ledger = Ledger(spark, f"{folder}/orders")
         self._panel = KeyedTable(spark, f"{folder}/panel", ["customer_id"])
 
     def start_from(self, assignments: DataFrame) -> None:

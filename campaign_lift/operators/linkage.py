@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +72,12 @@ def connected_components(links: DataFrame, max_links_in_one_task: int = MAX_LINK
     links, levels = materialize(_simplified(links)), []
     for level in itertools.count():
         levels.append(materialize(_leaders(links, level)))
-        links = materialize(_simplified(_relabel(_relabel(links, "low", levels[-1]), "high", levels[-1])))
+        links = materialize(_simplified(_relabel(links, ["low", "high"], levels[-1])))
         if links.count() <= max_links_in_one_task:
             break
     components = links.groupBy().applyInArrow(_label_remainder, levels[-1].schema)
     for leaders in reversed(levels):
-        components = _relabel(leaders, "component", components)
+        components = _relabel(leaders, ["component"], components)
     return components
 
 
@@ -91,10 +92,15 @@ def _leaders(links: DataFrame, level: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("leader")["node"].alias("component"))
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their ``component``, where they have one."""
-    found = lookup(df, labels.select(F.col("node").alias(column), F.col("component").alias("label")), [column], "left")
-    return found.withColumn(column, F.coalesce("label", column)).drop("label")
+def _relabel(df: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their ``component``, where they have one.
+
+    All labels are looked up before any is applied, because ``lookup`` can scatter only distinct rows.
+    """
+    found = df
+    for column in columns:
+        found = lookup(found, labels.toDF(column, f"{column}_label"), [column], "left")
+    return found.withColumns({column: F.coalesce(f"{column}_label", column) for column in columns}).select(df.columns)
 
 
 def _label_remainder(links: pa.Table) -> pa.Table:

@@ -1,41 +1,34 @@
 """Intervals and p-values by resampling customers, with no assumption of normality.
 
 A task turns its customers into one sum per replicate with a matrix product, and Spark adds those
-sums up. Customers are never copied once per replicate. All randomness derives from the seed and
-the customers' ids, and money is summed in whole cents, so reruns and retried tasks agree.
+sums up. Customers are never copied once per replicate. Figures are summed in whole hundredths, which
+doubles hold exactly, so the order of summing does not matter and reruns give the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from campaign_lift.functions.arithmetic import indicator, ratio
 from campaign_lift.functions.columns import named, stacked
+from campaign_lift.functions.random_draws import BLOCK_CUSTOMERS, poisson_weights, random_labels
 from campaign_lift.functions.segments import ARMS, in_arm
-from campaign_lift.functions.shipping import ship_with_tasks
 from campaign_lift.operators.arms import with_empty_groups
 from campaign_lift.operators.headline import headline_counts, headline_gaps, incremental_gmv
 from campaign_lift.operators.panel import outcome_metrics
 from campaign_lift.operators.running import draw_lots
 
-ship_with_tasks(__name__)
-
-BLOCK_CUSTOMERS = 512
-"""Customers relabelled at once. With the number of replicates it bounds a task's memory."""
-
-_WEIGHTED_AT_ONCE = 64
-"""Customers whose bootstrap weights are drawn together; few enough to stay in the CPU's cache."""
-
 _OBSERVED = 0
 """The replicate that holds the data as it is."""
 
-_LARGEST_EXACT_URN = 10**9 - 1
+_WEIGHTED_AT_ONCE = 64
+"""Customers whose bootstrap weights are drawn together; few enough to stay in the CPU's cache."""
 
 
 def bootstrap_intervals(
@@ -47,39 +40,19 @@ def bootstrap_intervals(
     weight. Replicates in which a metric is undefined are skipped.
     """
     counts = headline_counts()
-    values = {
-        f"{arm}_{name}": _in_hundredths(F.when(in_arm(arm), counts[name]).otherwise(0))
+    figures = {
+        f"{arm}_{name}": F.when(in_arm(arm), counts[name]).otherwise(0)
         for arm in ARMS
         for name in ("customers", "up", "pre_orders", "post_orders", "pre_gmv", "post_gmv")
     }
-    names = list(values)
-
-    def weighted_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, poisson = np.zeros((len(names), replicates + 1)), _poisson_table()
-        for batch in batches:
-            seeds, figures = batch["seed"].to_numpy(), np.stack([batch[name].to_numpy() for name in names])
-            for start in range(0, batch.num_rows, _WEIGHTED_AT_ONCE):
-                some = slice(start, start + _WEIGHTED_AT_ONCE)
-                weights = poisson.take(_random_bits(seeds[some], replicates + 1))
-                weights[:, _OBSERVED] = 1
-                sums += figures[:, some] @ weights
-        yield pa.record_batch([np.arange(replicates + 1), *sums], ["replicate", *names])
-
-    totals = (
-        panel.select(F.xxhash64("customer_id", F.lit(seed)).alias("seed"), *named(**values))
-        .repartition(_parallelism(panel), "seed")
-        .mapInArrow(weighted_sums, ", ".join(["replicate long", *[f"{name} double" for name in names]]))
-    )
-    totals = with_empty_groups(totals, "replicate", [_OBSERVED]).groupBy("replicate")
-    totals = totals.agg(*[(F.sum(name) / 100).alias(name) for name in names])
     added = incremental_gmv("test_pre_gmv", "test_post_gmv", "control_pre_gmv", "control_post_gmv")
     metrics = headline_gaps() | {"incremental_gmv": F.when(F.col("test_customers") > 0, added)}
-    is_observed = F.col("replicate") == _OBSERVED
-    estimate = F.max(F.when(is_observed, F.col("value")))
-    tail = (1 - confidence) / 2
-    bounds = F.when(estimate.isNotNull(), F.percentile(F.when(~is_observed, F.col("value")), [tail, 1 - tail]))
+    is_observed, value, tail = F.col("replicate") == _OBSERVED, F.col("value"), (1 - confidence) / 2
+    estimate = F.max(F.when(is_observed, value))
+    bounds = F.when(estimate.isNotNull(), F.percentile(F.when(~is_observed, value), [tail, 1 - tail]))
     return (
-        totals.select("replicate", stacked("metric", {name: {"value": value} for name, value in metrics.items()}))
+        _reweighted_totals(panel, figures, replicates + 1, seed)
+        .select("replicate", stacked("metric", {name: {"value": metric} for name, metric in metrics.items()}))
         .groupBy("metric")
         .agg(*named(estimate=estimate, ci_low=bounds[0], ci_high=bounds[1]))
     )
@@ -97,109 +70,88 @@ def permutation_test(
     Every relabelling keeps the sizes of both arms exactly, although no task sees a whole group: a
     group is cut into blocks, and each block works out for itself how many test labels it gets.
     """
-    outcomes, by, metrics = outcome_metrics(), list(by), list(metrics)
-    customers = panel.select(
-        "customer_id",
-        *by,
-        *named(group=F.struct(*by), seed=F.xxhash64(F.lit(seed), *by), is_test=indicator(in_arm("test"))),
-        *[_in_hundredths(outcomes[name]).alias(name) for name in metrics],
-    )
-    blocks = draw_lots(customers, ["group"], seed, totals={"tests": "is_test"})
-    blocks = blocks.drop("group").withColumn("block", F.floor((F.col("lot_rank") - 1) / BLOCK_CUSTOMERS))
-    summed = ["customers", *metrics]
-    names = [f"{arm}_{name}" for arm in ARMS for name in summed]
-
-    def relabelled_sums(block: pa.Table) -> pa.Table:
-        block = block.sort_by("lot_rank")
-        group_seed, size, tests, number = (block[name][0].as_py() for name in ("seed", "group_size", "tests", "block"))
-        labels = _random_labels(group_seed % 2**64, size, tests, number, replicates + 1)
-        labels[:, _OBSERVED] = block["is_test"].to_numpy()
-        values = np.stack([np.ones(block.num_rows), *[block[name].to_numpy() for name in metrics]])
-        in_test = np.einsum("fc,cr->fr", values, labels)
-        in_control = values.sum(axis=1, keepdims=True) - in_test
-        keys = [pa.repeat(block[name][0], replicates + 1) for name in by]
-        return pa.table([*keys, np.arange(replicates + 1), *in_test, *in_control], [*by, "replicate", *names])
-
-    schema = StructType([panel.schema[name] for name in by]).add("replicate", "long")
-    for name in names:
-        schema.add(name, "double")
-    totals = (
-        blocks.repartition(_parallelism(panel), *by, "block")
-        .groupBy(*by, "block")
-        .applyInArrow(relabelled_sums, schema)
-        .groupBy(*by, "replicate")
-        .agg(*[F.sum(name).alias(name) for name in names])
-        .where((F.col("test_customers") > 0) & (F.col("control_customers") > 0))
-    )
-
-    def scaled_gap(name: str) -> dict[str, Column]:
-        """The gap between the means times both sizes: a whole number, so that ties are exact."""
-        test, control = (F.col(f"{arm}_{name}") for arm in ARMS)
-        return {"gap": test * F.col("control_customers") - control * F.col("test_customers")}
-
-    sizes = [F.col(f"{arm}_customers").cast("long") for arm in ARMS]
+    outcomes = outcome_metrics()
+    tests, controls = (F.col(f"{arm}_customers").cast("long") for arm in ARMS)
+    # The gap between the means times both sizes is a whole number, so that ties are exact.
+    gaps = {name: {"gap": F.col(f"test_{name}") * controls - F.col(f"control_{name}") * tests} for name in metrics}
     observed = F.max(F.when(F.col("replicate") == _OBSERVED, F.col("gap"))).over(Window.partitionBy(*by, "metric"))
     return (
-        totals.select(*by, "replicate", *sizes, stacked("metric", {name: scaled_gap(name) for name in metrics}))
+        _relabelled_totals(panel, list(by), {name: outcomes[name] for name in metrics}, replicates + 1, seed)
+        .where((tests > 0) & (controls > 0))
+        .select(*by, "replicate", tests, controls, stacked("metric", gaps))
         .withColumn("observed", observed)
         .groupBy(*by, "metric", "test_customers", "control_customers")
         .agg(
-            (F.max("observed") / F.col("test_customers") / F.col("control_customers") / 100).alias("diff"),
+            (F.max("observed") / tests / controls / 100).alias("diff"),
             ratio(F.count_if(F.abs("gap") >= F.abs("observed")), F.count("*")).alias("p_value"),
         )
     )
 
 
-def _in_hundredths(value: Column) -> Column:
-    return (value * 100).cast("double")
+def _reweighted_totals(panel: DataFrame, figures: Mapping[str, Column], count: int, seed: int) -> DataFrame:
+    """Per ``replicate``, the weighted sum of each figure."""
+    names = list(figures)
 
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), count))
+        for batch in batches:
+            seeds, values = batch["seed"].to_numpy(), np.stack([batch[name].to_numpy() for name in names])
+            for start in range(0, batch.num_rows, _WEIGHTED_AT_ONCE):
+                some = slice(start, start + _WEIGHTED_AT_ONCE)
+                weights = poisson_weights(seeds[some], count)
+                weights[:, _OBSERVED] = 1
+                sums += values[:, some] @ weights
+        yield pa.record_batch([np.arange(count), *sums], ["replicate", *names])
 
-def _parallelism(df: DataFrame) -> int:
-    """A fixed number of tasks. Adaptive execution would size this work by its few bytes."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial_sums = (
+        panel.select(F.xxhash64("customer_id", F.lit(seed)).alias("seed"), *_in_hundredths(figures))
+        .repartition(_parallelism(panel), "seed")
+        .mapInArrow(sum_partition, _sums_schema([], names))
+    )
+    replicates = with_empty_groups(partial_sums, "replicate", [_OBSERVED]).groupBy("replicate")
+    return replicates.agg(*[(F.sum(name) / 100).alias(name) for name in names])
+
+
+def _relabelled_totals(
+    panel: DataFrame, by: list[str], figures: Mapping[str, Column], count: int, seed: int
+) -> DataFrame:
+    """Per group and ``replicate``, each arm's customers and its sum of each figure, in hundredths."""
+    summed = list(figures)
+    names = [f"{arm}_{name}" for arm in ARMS for name in ("customers", *summed)]
+
+    def sum_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("lot_rank")
+        labels = random_labels(*[block[name][0].as_py() for name in ("seed", "group_size", "tests", "block")], count)
+        labels[:, _OBSERVED] = block["is_test"].to_numpy()
+        values = np.stack([np.ones(block.num_rows), *[block[name].to_numpy() for name in summed]])
+        in_test = np.einsum("fc,cr->fr", values, labels)
+        in_control = values.sum(axis=1, keepdims=True) - in_test
+        keys = [pa.repeat(block[name][0], count) for name in by]
+        return pa.table([*keys, np.arange(count), *in_test, *in_control], [*by, "replicate", *names])
 
+    identity = named(group=F.struct(*by), seed=F.xxhash64(F.lit(seed), *by), is_test=indicator(in_arm("test")))
+    customers = panel.select("customer_id", *by, *identity, *_in_hundredths(figures))
+    return (
+        draw_lots(customers, ["group"], seed, totals={"tests": "is_test"})
+        .drop("group")
+        .withColumn("block", F.floor((F.col("lot_rank") - 1) / BLOCK_CUSTOMERS))
+        .repartition(_parallelism(panel), *by, "block")
+        .groupBy(*by, "block")
+        .applyInArrow(sum_block, _sums_schema([panel.schema[name] for name in by], names))
+        .groupBy(*by, "replicate")
+        .agg(*[F.sum(name).alias(name) for name in names])
+    )
 
-def _poisson_table() -> np.ndarray:
-    """The Poisson(1) draw that each 16-bit number stands for."""
-    cumulative = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 10)]))
-    return np.repeat(np.arange(10, dtype=np.uint8), np.diff(np.rint(cumulative * 2**16).astype(int), prepend=0))
 
+def _in_hundredths(figures: Mapping[str, Column]) -> list[Column]:
+    return [(figure * 100).cast("double").alias(name) for name, figure in figures.items()]
 
-def _random_bits(seeds: np.ndarray, count: int) -> np.ndarray:
-    """``count`` random 16-bit numbers for each seed, which depend on that seed alone."""
-    # The increment and the two multipliers of the SplitMix64 generator.
-    increment, first_mixer, second_mixer = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
-    bits = seeds.view(np.uint64)[:, None] + np.arange(1, count // 4 + 2, dtype=np.uint64) * np.uint64(increment)
-    bits = (bits ^ (bits >> 30)) * np.uint64(first_mixer)
-    bits = (bits ^ (bits >> 27)) * np.uint64(second_mixer)
-    return (bits ^ (bits >> 31)).view(np.uint16)[:, :count]
 
+def _sums_schema(keys: Sequence[StructField], names: Sequence[str]) -> StructType:
+    sums = [StructField(name, DoubleType()) for name in names]
+    return StructType([*keys, StructField("replicate", LongType()), *sums])
 
-def _random_labels(seed: int, size: int, tests: int, block: int, count: int) -> np.ndarray:
-    """One block's rows of ``count`` uniform choices of ``tests`` among ``size`` customers.
 
-    The group is halved until only the block is left. Each halving draws how many labels fall on
-    the left from a generator seeded by the range, so all blocks in that range draw the same.
-    """
-    start, stop, quota = 0, -(-size // BLOCK_CUSTOMERS), np.full(count, tests)
-    while stop - start > 1:
-        middle = (start + stop) // 2
-        left = (middle - start) * BLOCK_CUSTOMERS
-        right = min(stop * BLOCK_CUSTOMERS, size) - middle * BLOCK_CUSTOMERS
-        on_left = _hypergeometric(np.random.default_rng([start, stop, seed]), left, right, quota)
-        start, stop, quota = (start, middle, on_left) if block < middle else (middle, stop, quota - on_left)
-    rows = min(BLOCK_CUSTOMERS, size - block * BLOCK_CUSTOMERS)
-    generator, labels = np.random.default_rng([start, stop, seed]), np.empty((rows, count), dtype=bool)
-    for row in range(rows):
-        labels[row] = generator.random(count) * (rows - row) < quota
-        quota -= labels[row]
-    return labels
-
-
-def _hypergeometric(generator: np.random.Generator, left: int, right: int, drawn: np.ndarray) -> np.ndarray:
-    if max(left, right) <= _LARGEST_EXACT_URN:
-        return generator.hypergeometric(left, right, drawn)
-    # NumPy refuses larger urns. At that size the normal limit is indistinguishable.
-    share, undrawn = left / (left + right), 1 - drawn / (left + right)
-    estimate = generator.normal(drawn * share, np.sqrt(drawn * share * (1 - share) * undrawn))
-    return np.clip(np.rint(estimate).astype(np.int64), np.maximum(drawn - right, 0), np.minimum(drawn, left))
+def _parallelism(df: DataFrame) -> int:
+    """A fixed number of tasks. Adaptive execution would size this work by its few bytes."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

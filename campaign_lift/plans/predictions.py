@@ -61,12 +61,12 @@ def coupon_targeting_policy(
     data_dir: str,
     periods: Periods = CAMPAIGN,
     as_of: datetime = DATA_END,
-    budget_share: float = 0.5,
+    budget: float | None = None,
 ) -> DataFrame:
     """The coupon, or none, for each account in a campaign at ``as_of``, to add the most GMV.
 
-    Responses are learned from the campaign in ``periods``. The budget is ``budget_share`` of what
-    that campaign's discounts cost. A null ``coupon_type`` means no coupon.
+    Responses are learned from the campaign in ``periods``. The ``budget`` for expected discounts is by
+    default half of what that campaign's cost. A null ``coupon_type`` means no coupon.
     """
     data = Dataset(spark, data_dir)
     shoppers = data.table(SHOPPERS)
@@ -79,5 +79,6 @@ def coupon_targeting_policy(
     )
     model = targeting.learn_responses(with_zero_filled(then, discounts))
     accounts = now.where("registered").select("customer_id", "segment", model.options().alias("options"))
-    budget = budget_share * float(discounts.agg(total("discount_cost")).first()[0])
+    if budget is None:
+        budget = float(discounts.agg(total("discount_cost")).first()[0]) / 2
     return targeting.allocate_budget(accounts, budget)

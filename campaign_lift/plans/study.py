@@ -9,9 +9,10 @@ from campaign_lift.operators.balance import baseline_balance
 from campaign_lift.operators.distributions import study_boxplots
 from campaign_lift.operators.panel import PANEL_FIGURES
 from campaign_lift.operators.series import comparison_series
-from campaign_lift.periods import Periods
+from campaign_lift.periods import Periods, placed_in
 from campaign_lift.plans.dataset import CAMPAIGN, Dataset, output_folder
 from campaign_lift.sources.store import StoredTable
+from campaign_lift.sources.workspace import materialize
 
 
 def campaign_impact_study(
@@ -28,8 +29,9 @@ def campaign_impact_study(
         return StoredTable(spark, f"{folder}/{name}").replace(rows)
 
     panel = store("panel", data.panel(periods))
-    store("boxplots", study_boxplots(data.orders, panel, periods))
-    store("series", comparison_series(data.orders, panel, periods.compared))
+    charted = materialize(placed_in(data.orders, periods.compared))
+    store("boxplots", study_boxplots(charted, panel, periods))
+    store("series", comparison_series(charted, panel, periods.compared))
     store("balance", baseline_balance(panel))
     return store("findings", headline.findings(panel))
 

@@ -17,7 +17,7 @@ TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 AMOUNT_PATTERN = r"\A-?\d{1,16}\.\d\d\z"
 
 # Variants keep a value's JSON type, so that neither 45.90 passes for "45.90" nor "7" for 7.
-_FIELDS = "array<struct<id variant, buyer variant, created_at variant, total variant>>"
+_FIELDS = "id variant, buyer struct<id variant>, created_at variant, total variant"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,23 +27,15 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     The defect is 'malformed' unless the line is exactly one JSON object, 'invalid' if a field is
     missing or in another form, and otherwise null. A line with a defect has no order values.
     """
-    # Spark stops reading after the first JSON value and would overlook trailing text. So the line
-    # is put in an array ahead of its own digest, which a line cannot contain.
-    digest = F.sha1("payload")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"id":"'), digest, F.lit('"}]'))
-    record, closing = F.get("_records", 0), F.get("_records", 1)
-    is_one_object = (F.size("_records") == 2) & record.isNotNull() & (closing["id"].try_cast("string") == digest)
-    # A variant cannot hold an object that repeats a key; only such a buyer is parsed a second time.
-    reparsed = F.from_json("payload", "buyer struct<id variant>", _STRICT)["buyer"]["id"]
-    buyer_id = F.coalesce(F.try_variant_get(record["buyer"], "$.id", "variant"), reparsed)
+    record = F.col("_record")
     values = {
         "order_id": _integer(record["id"]),
-        "customer_id": _integer(buyer_id),
+        "customer_id": _integer(record["buyer"]["id"]),
         "order_ts": _text(record["created_at"], TIME_PATTERN).try_cast(TIME),
         "amount": _text(record["total"], AMOUNT_PATTERN).try_cast(MONEY),
     }
-    parsed = lines.withColumn("_records", F.from_json(wrapped, _FIELDS, _STRICT))
-    parsed = parsed.select(*lines.columns, *named(_is_one_object=is_one_object, **values))
+    parsed = lines.withColumn("_record", F.from_json("payload", _FIELDS, _STRICT))
+    parsed = parsed.select(*lines.columns, *named(_is_one_object=_is_one_object("payload"), **values))
     lacks_a_value = F.greatest(*[F.col(name).isNull() for name in ORDER_COLUMNS])
     defect = F.when(F.col("_is_one_object"), F.when(lacks_a_value, "invalid")).otherwise("malformed")
     return parsed.select(
@@ -53,6 +45,19 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_object(text: str) -> Column:
+    """Whether a text is one well-formed JSON object and nothing else.
+
+    Spark stops after the first value and would overlook trailing text, so the text is put in an array
+    ahead of its own digest, which it cannot contain. None of its fields is asked for, because Spark
+    forgives syntax errors inside the fields that it reads.
+    """
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    expected = F.array(*[F.struct(value.alias("_digest")) for value in (F.lit(None).cast("string"), digest)])
+    return F.from_json(wrapped, "array<struct<_digest string>>", _STRICT) == expected
+
+
 def _integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(ID))
 

@@ -67,7 +67,10 @@ class StoredTable:
             self._write(rows, "append", batch)
 
     def read(self) -> DataFrame:
-        return self._scan(self._current_writes())
+        writes = self._current_writes()
+        if any(write.kind == "upsert" for write in writes):
+            raise ValueError(f"{self.path} is updated by key; read it as a KeyedTable")
+        return self._scan(writes)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows that one batch wrote."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import ratio
-from campaign_lift.maintenance.ledger import OrderLedger
+from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.maintenance.live_panel import LivePanel
 from campaign_lift.operators.cleaning import attach_arms, load_purchases
 from campaign_lift.operators.panel import frequency_change
@@ -24,7 +24,7 @@ class LabelledOrders:
     def __init__(self, folder: str, assignments: DataFrame, periods: Periods) -> None:
         self._arms = assignments.select("customer_id", "arm")
         self._periods = periods
-        self._ledger = OrderLedger(assignments.sparkSession, f"{folder}/orders")
+        self._ledger = Ledger(assignments.sparkSession, f"{folder}/orders")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._ledger.add(load_purchases(rows), batch, enrich=self._label)
@@ -40,14 +40,14 @@ class DailyArmTotals:
     """Keeps orders, buyers and GMV per arm and day, and sets rows that come too late aside.
 
     Lateness follows from a row's own two times, so it does not depend on batching. Distinct
-    buyers cannot be added up, so the days that a batch spans are recounted from the ledger.
+    buyers cannot be added up, so the days that a batch touches are recounted from the ledger.
     """
 
     def __init__(self, folder: str, assignments: DataFrame, late_after: timedelta = LATE_AFTER) -> None:
         spark = assignments.sparkSession
         self._assignments = assignments
         self._late_after = late_after
-        self._ledger = OrderLedger(spark, f"{folder}/orders")
+        self._ledger = Ledger(spark, f"{folder}/orders")
         self._totals = KeyedTable(spark, f"{folder}/daily_totals", ["arm", "day"])
         self.late_rows = StoredTable(spark, f"{folder}/late_rows")
 
@@ -55,7 +55,8 @@ class DailyArmTotals:
         late = is_late(self._late_after)
         self.late_rows.append(rows.where(late), batch)
         new_orders = self._ledger.add(load_purchases(rows.where(~late)), batch)
-        self._totals.upsert(daily_totals(self._ledger.around(new_orders), self._assignments), batch)
+        touched_days = self._ledger.on_days_of(new_orders, "order_ts")
+        self._totals.upsert(daily_totals(touched_days, self._assignments), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import epoch_micros
-from campaign_lift.maintenance.ledger import OrderLedger
+from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.coupons import events_of_type
 from campaign_lift.sources.store import StoredTable
@@ -32,8 +32,8 @@ class RedemptionOrders:
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(minutes=15)) -> None:
         self._tolerance = tolerance
-        self._orders = OrderLedger(spark, f"{folder}/orders")
-        self._redemptions = StoredTable(spark, f"{folder}/redemptions")
+        self._orders = Ledger(spark, f"{folder}/orders")
+        self._redemptions = Ledger(spark, f"{folder}/redemptions", ["event_id"], "event_ts")
         self._confirmed = StoredTable(spark, f"{folder}/confirmed")
         self._unmatched = StoredTable(spark, f"{folder}/unmatched")
 
@@ -43,13 +43,11 @@ class RedemptionOrders:
             return
         new_orders = self._orders.add(load_purchases(rows.select("purchase.*")), batch)
         arrived = events_of_type(rows.select("event.*"), "redeemed", "order_id", "discount", "event_ts")
-        if self._redemptions.exists():
-            arrived = arrived.join(self._redemptions.read(), "event_id", "left_anti")
-        self._redemptions.append(arrived, batch)
+        new = self._redemptions.add(arrived, batch)
 
-        new = self._redemptions.read_batch(batch)
-        earlier = self._redemptions.read().join(new, "event_id", "left_anti")
-        nearby_orders = self._orders.around(new, "event_ts", margin_days=self._tolerance.days + 1)
+        margin_days = self._tolerance.days + 1
+        nearby_orders = self._orders.on_days_of(new, "event_ts", margin_days)
+        earlier = self._redemptions.on_days_of(new_orders, "order_ts", margin_days).join(new, "event_id", "left_anti")
         self._confirmed.append(self._matches(new, nearby_orders).union(self._matches(earlier, new_orders)), batch)
 
         waiting = new.unionByName(self._unmatched.read()) if self._unmatched.exists() else new

@@ -201,7 +201,7 @@ def _awkward_purchases(chance: random.Random, customers: list[int]) -> list[tupl
     orders = [(chance.randrange(6000), buyer, _awkward_time(chance), _awkward_amount(chance)) for buyer in buyers]
     orders += [(7, buyer, datetime(2024, 1, 2, 12), _awkward_amount(chance)) for buyer in chance.choices(buyers, k=40)]
     orders += [(7000, 3, datetime(2024, 1, 9), Decimal("9876543.21"))]
-    orders += [(7001, 5, datetime(1969, 12, 31, 23), Decimal(1))]
+    orders += [(7001, 5, time, Decimal(1)) for time in (datetime(1969, 12, 31, 23), datetime(202, 1, 5))]
     delays = [timedelta(hours=-1), timedelta(0), timedelta(hours=72), timedelta(hours=72) + TICK, timedelta(days=50)]
     channels = ["app", " APP", "web ", "", None]
     return [

@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from campaign_lift.functions.random_draws import BLOCK_CUSTOMERS, poisson_weights, random_labels
 from campaign_lift.functions.segments import ARMS
 from campaign_lift.operators import resampling
 from campaign_lift.operators.distributions import QUARTILES, TICKET_LEVELS, chart_sample
@@ -111,6 +112,13 @@ def weighted_gaps(panel, weights):
     return gaps | {"incremental_gmv": gmv / 100 * figures[0][3]}
 
 
+def test_bootstrap_weights_are_poisson_and_independent():
+    weights = poisson_weights(np.arange(-1000, 1000), 1001)
+    assert np.bincount(weights.ravel())[:4] / weights.size == pytest.approx(np.exp(-1) / [1, 1, 2, 6], abs=0.002)
+    for axis in (0, 1):
+        assert weights.sum(axis=axis).var() == pytest.approx(weights.shape[axis], rel=0.15)
+
+
 def test_bootstrap_bounds_lie_near_the_true_percentiles_and_repeat(spark):
     folder = sample_data("sf0.01")
     panel = study_frame("FROM panel ORDER BY customer_id", folder)
@@ -159,7 +167,7 @@ def test_p_values_of_tiny_segments_against_every_relabelling(spark):
 def test_p_values_of_segments_that_span_several_blocks(spark):
     folder = sample_data("sf0.01")
     panel = study_frame("FROM panel ORDER BY customer_id", folder).fillna({"segment": "?"})
-    assert panel.segment.value_counts().max() > resampling.BLOCK_CUSTOMERS
+    assert panel.segment.value_counts().max() > BLOCK_CUSTOMERS
     for row in significance.permutation_test(spark, folder).fillna("?").collect():
         segment = panel[panel.segment == row.segment]
         values, observed = segment[row.metric].to_numpy(float), (segment.arm == "test").to_numpy()
@@ -169,8 +177,8 @@ def test_p_values_of_segments_that_span_several_blocks(spark):
 
 
 def test_blocks_share_out_the_labels_exactly_and_uniformly():
-    size, tests = 4 * resampling.BLOCK_CUSTOMERS + 7, 700
-    labels = np.vstack([resampling._random_labels(1, size, tests, block, 3000) for block in range(5)])
+    size, tests = 4 * BLOCK_CUSTOMERS + 7, 700
+    labels = np.vstack([random_labels(1, size, tests, block, 3000) for block in range(5)])
     assert labels.shape == (size, 3000) and (labels.sum(axis=0) == tests).all()
     assert labels.mean(axis=1) == pytest.approx(tests / size, abs=0.05)
     share = tests / size
@@ -179,4 +187,4 @@ def test_blocks_share_out_the_labels_exactly_and_uniformly():
 
 
 def test_labels_of_a_group_beyond_a_billion_customers():
-    assert resampling._random_labels(1, 5 * 10**9, 3 * 10**9, 12_345, 500).mean() == pytest.approx(0.6, abs=0.01)
+    assert random_labels(1, 5 * 10**9, 3 * 10**9, 12_345, 500).mean() == pytest.approx(0.6, abs=0.01)

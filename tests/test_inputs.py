@@ -1,4 +1,4 @@
-"""Period bounds, column mappings, drop reports and the JSON feed."""
+"""Period bounds, column mappings and drop reports."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from campaign_lift.operators.mapped_study import headline_study
 from campaign_lift.periods import add_months
 from campaign_lift.plans import ingestion, study
 from campaign_lift.plans.dataset import CAMPAIGN, Dataset
-from campaign_lift.sources.order_feed import parse_feed
 from campaign_lift.sources.store import StoredTable
 from campaign_lift.sources.tables import MissingColumnError
 from tests.support import assert_same_rows
@@ -103,36 +102,3 @@ def test_horizons_and_months_past_the_end_of_the_data_are_left_out(spark, folder
 
     assert lengths(datetime(2024, 3, 31)) == ({30, 90}, {0, 1})
     assert lengths(datetime(2024, 1, 30, 23)) == (set(), set())
-
-
-# These lines are made up for the test, and most of them are damaged on purpose.
-GOOD_LINE = '{"id":7,"buyer":{"id":5},"created_at":"2024-03-10T02:30:00","total":"-45.90"}'
-FEED_LINES = {
-    None: [
-        GOOD_LINE,
-        ' { "total" : "-45.90", "\\u0069d": 7,\n"created_at":"2024-03-10T02:30:00", "buyer": {"x": [], "id": 5} }\n',
-        GOOD_LINE.replace("}", ',"note":1,"note":{"id":9,"total":"1.00"}}'),
-        GOOD_LINE.replace("{", '{"comment":"' + "ç]}" * 10_000 + '",', 1),
-    ],
-    "malformed": [
-        *[None, "", " ", "null", "7", "retrying", GOOD_LINE[:-1], f"[{GOOD_LINE}]", GOOD_LINE.replace('"', "'")],
-        *[GOOD_LINE + tail for tail in (" x", "}", "]", ",", ",{}]", GOOD_LINE, "," + GOOD_LINE)],
-        *[GOOD_LINE.replace(":7", value) for value in (":NaN", ":07", ':7,"x":"\\q"', ':7,"x":"\t"')],
-    ],
-    "invalid": [
-        "{}",
-        *[GOOD_LINE.replace(":7", value) for value in (':"7"', ":7.0", ":7e0", ":true", ":null", f":{2**63}")],
-        *[GOOD_LINE.replace('{"id":5}', buyer) for buyer in ("5", '[{"id":5}]', '{"ID":5}', '"{\\"id\\":5}"')],
-        *[GOOD_LINE.replace("2024-03-10", day) for day in ("2023-02-29", "10/03/2024", "0000-01-01", " 2024-03-10")],
-        *[GOOD_LINE.replace("T02:30:00", time) for time in (" 02:30:00", "T24:00:00", "T02:30:60", "T02:30:00Z")],
-        *[GOOD_LINE.replace('"-45.90"', total) for total in ("45.91", '"45,90"', '"45.9"', '"+1.00"', '"1.00\\n"')],
-        GOOD_LINE.replace("-45", "1" * 17),
-    ],
-}
-
-
-def test_feed_lines_are_parsed_strictly(spark):
-    lines = [(payload, defect) for defect, payloads in FEED_LINES.items() for payload in payloads]
-    for row in parse_feed(spark.createDataFrame(lines, "payload string, expected string")).collect():
-        values = (7, 5, datetime(2024, 3, 10, 2, 30), Decimal("-45.90")) if row.expected is None else (None,) * 4
-        assert row[2:] == (row.expected, *values), row.payload

@@ -69,6 +69,8 @@ def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, compact_after):
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert_same_rows(reopened.read(), [(1, "e"), (2, "i"), (3, "h")])
     assert_same_rows(reopened.read_batch(2), [(3, "h")])
+    with pytest.raises(ValueError, match="KeyedTable"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
