@@ -7,14 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import (
-    growth_pct,
-    indicator,
-    magnitude_band,
-    ratio,
-    ticket_in_cents,
-    total,
-)
+from campaign_lift.functions.arithmetic import growth_pct, magnitude_band, or_zero, ratio, ticket_in_cents, total
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.functions.segments import ARMS, in_arm
 from campaign_lift.functions.statistics import Z_95, mean, residual_variance, two_sided_p_value, variance
@@ -57,28 +50,7 @@ def variance_reduced_effect(customers: DataFrame, metrics: Mapping[str, tuple[st
     ``metrics`` maps a name to an outcome column and a covariate from before the campaign. This is
     the CUPED estimator (Deng, Xu, Kohavi and Walker, 2013), computed in one pass from moments.
     """
-
-    def row(outcome: str, covariate: str) -> Column:
-        spread = variance(covariate)
-        theta = F.when(spread > 0, F.covar_samp(outcome, covariate) / spread).otherwise(0.0)
-
-        def of_arm(arm: str) -> tuple[Column, ...]:
-            y, x = (F.when(in_arm(arm), F.col(name)) for name in (outcome, covariate))
-            adjusted = residual_variance(variance(y), variance(x), F.covar_samp(y, x), theta)
-            return mean(y), mean(y) - theta * mean(x), ratio(variance(y), F.count(y)), ratio(adjusted, F.count(y))
-
-        raw, adjusted, raw_error, adjusted_error = zip(*map(of_arm, ARMS), strict=True)
-        return F.struct(
-            *named(
-                theta=theta,
-                raw_diff=raw[0] - raw[1],
-                raw_se=F.sqrt(raw_error[0] + raw_error[1]),
-                adjusted_diff=adjusted[0] - adjusted[1],
-                adjusted_se=F.sqrt(adjusted_error[0] + adjusted_error[1]),
-            )
-        )
-
-    wide = customers.agg(*[row(*columns).alias(name) for name, columns in metrics.items()])
+    wide = customers.agg(*[_raw_and_adjusted(*columns).alias(name) for name, columns in metrics.items()])
     return wide.unpivot([], list(metrics), "metric", "figures").select("metric", "figures.*")
 
 
@@ -93,7 +65,7 @@ def winsorized_gmv_effect(panel: DataFrame, permilles: Sequence[int] = (950, 990
     cap_type = spends.schema["gmv"].dataType
 
     def row(name: str) -> Column:
-        cap = F.lit(caps and caps[name]).cast(cap_type)
+        cap = F.lit(caps[name] if caps else None).cast(cap_type)
 
         def spent(arm: str, period: str) -> Column:
             return total(F.when(in_arm(arm) & (F.col("period") == period), F.least("gmv", cap)))
@@ -164,7 +136,28 @@ def subgroup_effects(
     effects = materialize(groups.select("grouped_by", *dimensions, "test_customers", "control_customers", *gap))
     tested = F.col("z").isNotNull() & (F.least("test_customers", "control_customers") >= min_arm_size)
     weakest = _weakest_discovery(effects.where(tested), false_discovery_rate)
-    return effects.withColumn("discovery", F.when(tested, indicator(F.abs("z") >= weakest.scalar()) == 1))
+    discovery = F.coalesce(F.abs("z") >= weakest.scalar(), F.lit(False))
+    return effects.withColumn("discovery", F.when(tested, discovery))
+
+
+def _raw_and_adjusted(outcome: str, covariate: str) -> Column:
+    theta = or_zero(ratio(F.covar_samp(outcome, covariate), variance(covariate)))
+    y, x = ({arm: F.when(in_arm(arm), F.col(name)) for arm in ARMS} for name in (outcome, covariate))
+    raw = {arm: variance(y[arm]) for arm in ARMS}
+    adjusted = {arm: residual_variance(raw[arm], variance(x[arm]), F.covar_samp(y[arm], x[arm]), theta) for arm in ARMS}
+    raw_diff, head_start = (mean(values["test"]) - mean(values["control"]) for values in (y, x))
+
+    def error(variances: Mapping[str, Column]) -> Column:
+        return F.sqrt(sum(ratio(variances[arm], F.count(y[arm])) for arm in ARMS))
+
+    figures = named(
+        theta=theta,
+        raw_diff=raw_diff,
+        raw_se=error(raw),
+        adjusted_diff=raw_diff - theta * head_start,
+        adjusted_se=error(adjusted),
+    )
+    return F.struct(*figures)
 
 
 def _ratio_summary(numerator: str, denominator: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import total
 from campaign_lift.models import clusters, forecasts, targeting, uplift
 from campaign_lift.models.features import purchase_histories
+from campaign_lift.operators.budget import allocate_budget
 from campaign_lift.operators.offers import discounts_by_owner
 from campaign_lift.operators.panel import with_zero_filled
 from campaign_lift.periods import Periods, Span, add_months
@@ -81,4 +82,4 @@ def coupon_targeting_policy(
     accounts = now.where("registered").select("customer_id", "segment", model.options().alias("options"))
     if budget is None:
         budget = float(discounts.agg(total("discount_cost")).first()[0]) / 2
-    return targeting.allocate_budget(accounts, budget)
+    return allocate_budget(accounts, budget)

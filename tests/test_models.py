@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from campaign_lift import Span
 from campaign_lift.models import forecasts, propensity, targeting, uplift
 from campaign_lift.models.fitting import fit_linear
+from campaign_lift.operators.budget import OPTIONS, allocate_budget
 from campaign_lift.plans import bias, predictions
 from campaign_lift.plans.dataset import CAMPAIGN, Dataset
 from tests.support import assert_same_rows, sample_data, study_frame
@@ -194,11 +195,11 @@ def test_budget_buys_what_an_exhaustive_search_buys(spark):
         [(float(cost), chance.uniform(-2, 12), "fixed", Decimal(cost)) for cost in chance.choices(range(1, 7), k=3)]
         for _ in range(6)
     ]
-    customers = spark.createDataFrame([*enumerate(menus), (9, [])], f"customer_id long, options {targeting.OPTIONS}")
+    customers = spark.createDataFrame([*enumerate(menus), (9, [])], f"customer_id long, options {OPTIONS}")
     choices = [[(0, 0), *[option[:2] for option in menu]] for menu in menus]
     plans = np.array(list(itertools.product(*choices))).sum(axis=1)
     for budget in (0, 7, 14, 1000):
-        policy = targeting.allocate_budget(customers, budget).toPandas()
+        policy = allocate_budget(customers, budget).toPandas()
         spent, gained = policy.expected_discount.sum(), policy.expected_gain.sum()
         assert len(policy) == 7 and spent <= budget
         assert gained == pytest.approx(plans[plans[:, 0] <= spent, 1].max())
@@ -223,7 +224,7 @@ def test_policy_learns_which_segment_answers_to_which_offer(spark):
     customers = spark.createDataFrame(campaign.assign(**same, orders_1m=1, orders_3m=2, orders_12m=9))
     model = targeting.learn_responses(customers.where("customer_id < 9000"))
     held_out = customers.where("customer_id >= 9000").select("customer_id", model.options().alias("options"))
-    given = targeting.allocate_budget(held_out, 3000).toPandas().dropna()
+    given = allocate_budget(held_out, 3000).toPandas().dropna()
     assert len(given) == pytest.approx(1500, abs=2)
     assert given.coupon_type.tolist() == wanted[given.customer_id].tolist()
 
