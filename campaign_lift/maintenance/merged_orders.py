@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.operators.corrections import latest_changes
+from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.schemas import ID, ORDER_COLUMNS, TIME
 from campaign_lift.sources.store import BatchId, KeyedTable
 
 
+class _OrdersById(KeyedTable):
+    """Orders keyed by id. One id, such as a placeholder, may come in any number of versions."""
+
+    def _untouched(self, base: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        return lookup(base, changed_keys.distinct(), self.key, "left_anti")
+
+
 class MergedOrders:
     """Changed rows remember which change made them, and deleted ids stay as tombstones.
 
@@ -17,7 +25,7 @@ class MergedOrders:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["order_id"])
+        self._table = _OrdersById(spark, path, ["order_id"])
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the orders as the table to merge into, unless it exists already."""
@@ -29,7 +37,7 @@ class MergedOrders:
     def merge(self, changes: DataFrame, batch: BatchId) -> None:
         """Apply the changes that are newer than the stored state. A batch is applied only once."""
         version = F.struct("changed_ts", "change_id")
-        applied = self._table.read().where(F.col("change_id").isNotNull()).select("order_id", version.alias("applied"))
+        applied = self._changed_rows().select("order_id", version.alias("applied"))
         newer = (
             latest_changes(changes)
             .join(applied, "order_id", "left")
@@ -41,3 +49,8 @@ class MergedOrders:
         """The current orders; ``changed`` marks those that come from an upsert."""
         changed = F.col("change_id").isNotNull().alias("changed")
         return self._table.read().where(~F.col("deleted")).select(*ORDER_COLUMNS, changed)
+
+    def _changed_rows(self) -> DataFrame:
+        """These are one per id, so they are read without the scan that looks for hot ids."""
+        table = self._table
+        return KeyedTable(table.spark, table.path, table.key).read().where(F.col("change_id").isNotNull())

@@ -63,5 +63,6 @@ def uplift_gains(scores: DataFrame, groups: int = 10) -> DataFrame:
     table = scores.groupBy(position.alias("position")).agg(
         *named(customers=F.count("*"), predicted_uplift=F.avg("uplift"), observed_uplift=observed["diff"])
     )
+    # The table has at most ``groups`` rows.
     gained = F.sum(F.col("customers") * F.col("observed_uplift")).over(Window.orderBy("position"))
     return table.withColumn("buyers_gained", gained)

@@ -65,7 +65,8 @@ def weighted_comparison(
 ) -> DataFrame:
     """Per ``metric``: the ``contrast`` of the arms' weighted means, by default of the standard outcomes.
 
-    Every row also carries the ``arm_totals`` of ``weight`` and of the other named values.
+    Every row also carries the ``arm_totals`` of ``weight`` and of the other named values. A null
+    metric counts as zero.
     """
     metrics = metrics or outcome_metrics()
     values = {"weight": weight, **values}
@@ -85,7 +86,10 @@ def summary(value: ColumnOrName, variances: bool = False) -> Column:
 
 
 def arm_means(panel: DataFrame, metrics: Metrics, by: Sequence[str] = (), variances: bool = False) -> DataFrame:
-    """Per group and ``metric``: each arm's size and mean, their ``diff``, and variances if asked."""
+    """Per group and ``metric``: each arm's size and mean, their ``diff``, and variances if asked.
+
+    A customer whose metric is null counts towards neither its size nor its mean.
+    """
     return side_by_side(panel, {name: summary(value, variances) for name, value in metrics.items()}, by, variances)
 
 

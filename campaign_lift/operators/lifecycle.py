@@ -1,4 +1,7 @@
-"""How buyers come, stay and go, month by month."""
+"""How buyers come, stay and go, month by month.
+
+Windows here run over daily or monthly totals, so the calendar bounds every partition.
+"""
 
 from __future__ import annotations
 

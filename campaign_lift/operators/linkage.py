@@ -75,6 +75,7 @@ def connected_components(links: DataFrame, max_links_in_one_task: int = MAX_LINK
         links = materialize(_simplified(_relabel(links, ["low", "high"], levels[-1])))
         if links.count() <= max_links_in_one_task:
             break
+    # The loop has just checked that this single group is small.
     components = links.groupBy().applyInArrow(_label_remainder, levels[-1].schema)
     for leaders in reversed(levels):
         components = _relabel(leaders, ["component"], components)

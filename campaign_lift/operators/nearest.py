@@ -92,8 +92,7 @@ def _lines_in_reach(on_own_line: DataFrame, controls: DataFrame, order_weight: i
     The ends of every line are real controls, so they bound the least distance from above even for
     a point whose own line is empty, and they bound each line's distance from below.
     """
-    # It takes k * (k - 1) / 2 orders to fill k lines, so a trillion orders leave these lists,
-    # one per lifecycle, with a few million entries between them at the very most.
+    # These lists stay short: it takes k * (k - 1) / 2 orders for k different order counts to exist.
     lines = (
         controls.groupBy("lifecycle", "line")
         .agg(*named(low=F.min("history_gmv"), high=F.max("history_gmv")))
@@ -111,11 +110,13 @@ def _lines_in_reach(on_own_line: DataFrame, controls: DataFrame, order_weight: i
         at_least = _crossing(line["line"], order_weight) + to_the_range
         return (line["line"] != F.col("history_orders")) & (at_least <= F.col("bound"))
 
-    return (
+    unsettled = (
         on_own_line.groupBy(*_POINT)
         .agg(F.min("gap").alias("gap"))
         .where(F.col("gap").isNull() | (F.col("gap") >= order_weight))
-        .join(F.broadcast(lines), "lifecycle")
+    )
+    return (
+        lookup(unsettled, lines, ["lifecycle"])
         .withColumn("bound", F.least("gap", F.array_min(F.transform("lines", at_most))))
         .select(*_POINT, F.explode(F.filter("lines", may_be_closest)["line"]).alias("line"))
     )

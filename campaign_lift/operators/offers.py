@@ -26,6 +26,7 @@ def variant_effects(panel: DataFrame, by: Sequence[str] = ("segment",)) -> DataF
     variants = panel.groupBy(*by, "arm", *_offer_of_test_arm()).agg(
         *named(customers=F.count("*"), orders=mean(outcomes["order_change"]), gmv=mean(outcomes["gmv_change"]))
     )
+    # A segment is down to one row per offer by now.
     segment = Window.partitionBy(*by)
 
     def of_controls(name: str) -> Column:

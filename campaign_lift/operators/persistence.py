@@ -1,4 +1,7 @@
-"""Follow a campaign's effect through time: does it last, and what is it worth in the end?"""
+"""Follow a campaign's effect through time: does it last, and what is it worth in the end?
+
+Windows here run over weekly or monthly totals, so the calendar bounds every partition.
+"""
 
 from __future__ import annotations
 

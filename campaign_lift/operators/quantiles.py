@@ -70,6 +70,7 @@ def _select(
     """Narrow each group to the bands that hold ``ranks`` and aggregate ``result`` per position."""
     # Groups may be null, and a struct joins to an equal struct whatever its fields hold.
     banded = counts.select(F.struct(*by, magnitude_band("value").alias("_number")).alias("band"), "value", "rows")
+    # This window sees one row per band, so its size does not depend on the number of values.
     group = Window.partitionBy(*[F.col("band")[name] for name in by]).orderBy("band._number")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted_bands = (

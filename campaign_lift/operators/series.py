@@ -1,4 +1,7 @@
-"""Time series per arm: the numbers behind comparison charts."""
+"""Time series per arm: the numbers behind comparison charts.
+
+Joins and windows here run over daily totals, so the calendar bounds the rows of any customer or arm.
+"""
 
 from __future__ import annotations
 

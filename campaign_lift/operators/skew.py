@@ -30,7 +30,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The busiest keys, each with the number of ways to split it.
 
     Sizes are estimated from rows picked by a hash of their content. That needs almost no shuffle
-    and gives the same list every time, also after a task is retried.
+    and gives the same list every time, also after a task is retried. The estimate only chooses a
+    partitioning; every row still takes part in the join or window.
     """
     settings = df.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -165,7 +165,8 @@ class KeyedTable(StoredTable):
             .where((F.col("_write") == F.col("_latest")) & ~F.col(_CLEARED))
             .select(*base.columns)
         )
-        # The changed keys are not made distinct first: adaptive execution splits a hot key of the
-        # base only if both sides of the join come straight from a shuffle.
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        return latest.unionByName(untouched)
+        return latest.unionByName(self._untouched(base, changes.select(*self.key)))
+
+    def _untouched(self, base: DataFrame, changed_keys: DataFrame) -> DataFrame:
+        """The rows whose key did not change. A table with many rows per key should salt this join."""
+        return base.join(changed_keys, self.key, "left_anti")
