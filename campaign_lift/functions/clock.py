@@ -55,7 +55,3 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     return (seconds_between(moment(EPOCH), time) * 1_000_000).cast("long")
-
-
-def epoch_hour(time: ColumnOrName) -> Column:
-    return F.unix_date(day_of(time)) * 24 + F.hour(time)

@@ -31,7 +31,7 @@ from campaign_lift.functions.segments import ARMS, in_arm, of_arm
 from campaign_lift.functions.shipping import ship_with_tasks
 from campaign_lift.operators.arms import arm_totals
 from campaign_lift.operators.running import accumulate
-from campaign_lift.operators.skew import slice_hot_keys
+from campaign_lift.operators.skew import SLICE, slice_hot_keys
 from campaign_lift.sources.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -82,9 +82,8 @@ def caliper_matching(buyers: DataFrame, caliper: float = 25, block_rows: int = B
 def _with_places(buyers: DataFrame) -> DataFrame:
     """Number the buyers of one arm at one spend from 0, by id."""
     queue = [*_POINT, "arm"]
-    ranges = {"id_range": F.shiftright("customer_id", 18), "wide_id_range": F.shiftright("customer_id", 41)}
-    sliced = slice_hot_keys(materialize(buyers), queue, **ranges)
-    return accumulate(sliced, queue, ["customer_id"], list(ranges), sums={"place": F.lit(1)}).drop(*ranges)
+    sliced = slice_hot_keys(materialize(buyers), queue, ["customer_id"])
+    return accumulate(sliced, queue, ["customer_id"], SLICE, sums={"place": F.lit(1)}).drop(SLICE)
 
 
 def _match_blocks(

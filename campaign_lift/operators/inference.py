@@ -93,7 +93,7 @@ def ticket_distribution_test(panel: DataFrame) -> DataFrame:
         arm_totals(tickets, ["period", "ticket"], here=F.lit(1)).withColumn("band", magnitude_band("ticket")),
         ["period"],
         ["ticket"],
-        ["band"],
+        "band",
         sums={f"{arm}_below": f"{arm}_here" for arm in ARMS},
         maxima={"previous": "ticket"},
         totals={f"{arm}_all": f"{arm}_here" for arm in ARMS},
@@ -172,6 +172,6 @@ def _ratio_summary(numerator: str, denominator: str) -> Column:
 def _weakest_discovery(tests: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The smallest absolute ``z`` whose p-value lies within its rank's share of the rate."""
     strengths = tests.select(*named(strength=F.abs("z"), band=magnitude_band(F.abs("z"))))
-    ranked = accumulate(strengths, [], ["strength"], ["band"], sums={"weaker": F.lit(1)}, totals={"tests": F.lit(1)})
+    ranked = accumulate(strengths, [], ["strength"], "band", sums={"weaker": F.lit(1)}, totals={"tests": F.lit(1)})
     allowance = false_discovery_rate * (F.col("tests") - F.col("weaker")) / F.col("tests")
     return ranked.where(two_sided_p_value("strength") <= allowance).agg(F.min("strength"))

@@ -78,7 +78,7 @@ def _neighbours(probes: DataFrame, controls: DataFrame) -> DataFrame:
     )
     control = F.when(~F.col("is_probe"), F.struct("position", "tied", "control_id", "post_orders"))
     scanned = accumulate(
-        merged, ["lifecycle", "line", "side"], ["position", "sorts_last"], ["band"], maxima={"found": control}
+        merged, ["lifecycle", "line", "side"], ["position", "sorts_last"], "band", maxima={"found": control}
     )
     gap = (F.col("position") - F.col("found.position")).alias("gap")
     return scanned.where("is_probe").select(

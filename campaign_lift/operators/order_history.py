@@ -1,6 +1,6 @@
 """Questions about an order that depend on the same customer's earlier orders.
 
-Ordinary customers are windowed whole. The history of a hot one is cut into hours.
+Ordinary customers are windowed whole. The history of a hot one is cut into slices of equal size.
 """
 
 from __future__ import annotations
@@ -11,38 +11,48 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import money, or_zero
-from campaign_lift.functions.clock import epoch_hour, epoch_micros, seconds_between
+from campaign_lift.functions.arithmetic import money
+from campaign_lift.functions.clock import seconds_between
 from campaign_lift.functions.columns import named
 from campaign_lift.operators.running import accumulate
-from campaign_lift.operators.skew import slice_hot_keys
+from campaign_lift.operators.skew import SLICE, hot_keys, slice_hot_keys
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def order_gaps(orders: DataFrame, recent_days: int = 30) -> DataFrame:
     """Each order's number, the time since the one before, spend so far and recent frequency.
 
-    Orders at the same instant are sorted by id and amount, and are not recent to each other.
+    Orders at the same instant are sorted by id and amount, and are not recent to each other. Every
+    order puts two marks on its customer's timeline: +1 just after it is placed and -1 just after it
+    stops being recent. The sliding count is then a running sum like the other figures.
     """
-    recent = f"orders_prior_{recent_days}d"
-    placed = accumulate(
-        _with_recent_count(_sliced(orders, ["customer_id"]), recent, hours=24 * recent_days),
+    orders = orders.select(*ORDER_COLUMNS)
+    mark, placed = F.col("mark"), F.col("order_ts")
+    timeline = orders.withColumn("mark", F.explode(F.lit([0, 1, -1]))).select(
+        "customer_id",
+        "order_id",
+        "mark",
+        (mark != 0).alias("is_mark"),
+        F.when(mark == -1, placed + timedelta(days=recent_days)).otherwise(placed).alias("order_ts"),
+        F.when(mark == 0, F.col("amount")).alias("amount"),
+    )
+    sequence = ["order_ts", "is_mark", "order_id", "amount"]
+    counted = accumulate(
+        slice_hot_keys(timeline, ["customer_id"], sequence, hot_keys(orders, ["customer_id"])),
         ["customer_id"],
-        ["order_ts", "order_id", "amount"],
-        ["hour"],
-        sums={"earlier_orders": F.lit(1), "earlier_gmv": "amount"},
-        maxima={"previous_ts": "order_ts"},
+        sequence,
+        SLICE,
+        sums={"earlier_orders": 1 - F.abs(mark), "earlier_gmv": "amount", "recent": mark},
+        maxima={"previous_ts": F.when(mark == 0, placed)},
     )
-    return placed.select(
+    return counted.where(~F.col("is_mark")).select(
         *ORDER_COLUMNS,
         *named(
             order_number=F.col("earlier_orders") + 1,
-            gap_seconds=seconds_between("previous_ts", "order_ts").cast("double"),
+            gap_seconds=seconds_between("previous_ts", placed).cast("double"),
             running_gmv=money(F.col("earlier_gmv") + F.col("amount")),
         ),
-        recent,
+        F.col("recent").alias(f"orders_prior_{recent_days}d"),
     )
 
 
@@ -51,14 +61,14 @@ def double_submitted_orders(orders: DataFrame, within: timedelta = timedelta(sec
 
     Repeats can chain. ``first_order_id`` is the order that started the chain.
     """
-    same_amount = ["customer_id", "amount"]
-    sequence = (same_amount, ["order_ts", "order_id"], ["hour"])
-    this_order = F.struct("order_ts", "order_id")
+    same_amount, sequence = ["customer_id", "amount"], ["order_ts", "order_id"]
+    this_order = F.struct(*sequence)
     gap = F.col("order_ts") - F.col("previous.order_ts")
     suspect = F.coalesce(gap <= F.lit(within), F.lit(False))
-    candidates = _without_loners(_sliced(orders, same_amount), same_amount, within)
-    linked = accumulate(candidates, *sequence, maxima={"previous": this_order})
-    chained = accumulate(linked, *sequence, maxima={"first": F.when(~suspect, this_order)})
+    sliced = slice_hot_keys(orders.select(*ORDER_COLUMNS), same_amount, sequence)
+    candidates = _without_loners(sliced, same_amount, within)
+    linked = accumulate(candidates, same_amount, sequence, SLICE, maxima={"previous": this_order})
+    chained = accumulate(linked, same_amount, sequence, SLICE, maxima={"first": F.when(~suspect, this_order)})
     return chained.where(suspect).select(
         *ORDER_COLUMNS,
         *named(
@@ -69,42 +79,12 @@ def double_submitted_orders(orders: DataFrame, within: timedelta = timedelta(sec
     )
 
 
-def _sliced(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return slice_hot_keys(orders.select(*ORDER_COLUMNS), keys, hour=epoch_hour("order_ts"))
-
-
 def _without_loners(sliced: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
     """Leave out the many orders that have no close neighbour and so cannot be part of a chain."""
-    window = Window.partitionBy(*keys, "hour").orderBy("order_ts", "order_id")
-    may_continue = F.col("hour").isNotNull()
+    window = Window.partitionBy(*keys, SLICE).orderBy("order_ts", "order_id")
+    may_continue = F.col(SLICE).isNotNull()
     earlier, later = (
         F.coalesce(F.abs(neighbour.over(window) - F.col("order_ts")) <= F.lit(within), may_continue)
         for neighbour in (F.lag("order_ts"), F.lead("order_ts"))
     )
     return sliced.withColumn("has_neighbour", earlier | later).where("has_neighbour").drop("has_neighbour")
-
-
-def _with_recent_count(sliced: DataFrame, name: str, hours: int) -> DataFrame:
-    """Count a customer's orders from ``hours`` before each order up to just before it.
-
-    That range covers part of the order's own hour, part of the hour ``hours`` earlier, and whole
-    hours between. The two partial hours share a lane, where a window counts them; the whole hours
-    come from hourly totals. A customer who is not sliced has a single lane with everything in it.
-    """
-    lane = Window.partitionBy("customer_id", "lane").orderBy("micros")
-    # Two growing frames take linear time, where one sliding frame would recount for every row.
-    before_now = F.count("*").over(lane.rangeBetween(Window.unboundedPreceding, -1))
-    before_range = F.count("*").over(lane.rangeBetween(Window.unboundedPreceding, -hours * _MICROS_PER_HOUR - 1))
-    between = Window.partitionBy("customer_id").orderBy("hour").rangeBetween(1 - hours, -1)
-    whole_hours = (
-        sliced.where(F.col("hour").isNotNull())
-        .groupBy("customer_id", "hour")
-        .count()
-        .select("customer_id", "hour", F.sum("count").over(between).alias("in_whole_hours"))
-    )
-    return (
-        sliced.withColumns({"lane": F.pmod("hour", F.lit(hours)), "micros": epoch_micros("order_ts")})
-        .withColumn("in_lane", before_now - before_range)
-        .join(whole_hours, ["customer_id", "hour"], "left")
-        .select(*sliced.columns, (F.col("in_lane") + or_zero("in_whole_hours")).alias(name))
-    )

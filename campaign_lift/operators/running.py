@@ -1,7 +1,7 @@
 """Running totals and ranks over groups of any size.
 
 A window function sends a whole group to one task. Here a group is cut into ordered slices, such
-as hours or hash prefixes. Each slice is windowed on its own, and a one-row summary of every slice
+as ranges or hash prefixes. Each slice is windowed on its own, and a one-row summary of every slice
 carries the totals into the slices after it. The result equals that of the plain window.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import or_zero
@@ -22,7 +22,7 @@ def accumulate(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    slices: Sequence[str],
+    slice_column: str,
     *,
     sums: Mapping[str, ColumnOrName] | None = None,
     maxima: Mapping[str, ColumnOrName] | None = None,
@@ -33,49 +33,39 @@ def accumulate(
     Args:
         by: The columns of the group. They must not be null.
         order: The columns that sort a group, ascending.
-        slices: Columns that never fall along ``order``, finest first. A group whose slice is null
-            is left in one piece. A coarser column bounds the number of slices per task in turn.
+        slice_column: A column that never falls along ``order`` and has a bounded number of values.
+            A group for which it is null is left in one piece.
         sums: Values to sum over the earlier rows; zero for the first row.
         maxima: Values whose largest among the earlier rows is wanted; null for the first row. A
             struct that starts with the ``order`` columns yields the latest earlier row.
         totals: Values to sum over the whole group.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    window = Window.partitionBy(*by, *slices[:1]).orderBy(*order)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = df.withColumns(
-        {name: or_zero(F.sum(value).over(earlier)) for name, value in sums.items()}
-        | {name: F.max(value).over(earlier) for name, value in maxima.items()}
-        | {name: F.sum(value).over(whole) for name, value in totals.items()}
-    )
-    if not slices:
-        return local
 
-    finest, *coarser = slices
-    summaries = (
-        df.where(F.col(finest).isNotNull())
-        .groupBy(*by, *slices)
-        .agg(
-            *[F.sum(value).alias(name) for name, value in {**sums, **totals}.items()],
-            *[F.max(value).alias(name) for name, value in maxima.items()],
+    def windowed(window: WindowSpec, values: Mapping[str, ColumnOrName]) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            {name: F.sum(values[name]).over(earlier) for name in sums}
+            | {name: F.max(values[name]).over(earlier) for name in maxima}
+            | {name: F.sum(values[name]).over(whole) for name in totals}
         )
+
+    values, piece = {**sums, **maxima, **totals}, [*by, slice_column]
+    within_slices = df.withColumns(windowed(Window.partitionBy(*piece).orderBy(*order), values))
+    summaries = [(F.max if name in maxima else F.sum)(value).alias(name) for name, value in values.items()]
+    across = windowed(Window.partitionBy(*by).orderBy(slice_column), {name: name for name in values})
+    carried = (
+        df.where(F.col(slice_column).isNotNull())
+        .groupBy(*piece)
+        .agg(*summaries)
+        .select(*piece, *[column.alias(f"_carried_{name}") for name, column in across.items()])
     )
-    carry = {name: f"_carried_{name}" for name in (*sums, *maxima, *totals)}
-    carried = accumulate(
-        summaries,
-        by,
-        [finest],
-        coarser,
-        sums={carry[name]: name for name in sums},
-        maxima={carry[name]: name for name in maxima},
-        totals={carry[name]: name for name in totals},
-    )
-    return local.join(carried.select(*by, finest, *carry.values()), [*by, finest], "left").select(
+    return within_slices.join(carried, piece, "left").select(
         *df.columns,
-        *[(F.col(name) + or_zero(carry[name])).alias(name) for name in sums],
-        *[F.greatest(name, carry[name]).alias(name) for name in maxima],
-        *[F.coalesce(carry[name], name).alias(name) for name in totals],
+        *[(or_zero(name) + or_zero(f"_carried_{name}")).alias(name) for name in sums],
+        *[F.greatest(name, f"_carried_{name}").alias(name) for name in maxima],
+        *[F.coalesce(f"_carried_{name}", name).alias(name) for name in totals],
     )
 
 
@@ -91,5 +81,5 @@ def draw_lots(
     ticket = _lot(seed)
     totals = {"group_size": F.lit(1), **(totals or {})}
     drawn = customers.withColumns({"_lot": ticket, "_prefix": F.substring(ticket, 1, _LOT_PREFIX_DIGITS)})
-    ranked = accumulate(drawn, by, ["_lot", "customer_id"], ["_prefix"], sums={"_ahead": F.lit(1)}, totals=totals)
+    ranked = accumulate(drawn, by, ["_lot", "customer_id"], "_prefix", sums={"_ahead": F.lit(1)}, totals=totals)
     return ranked.select(*customers.columns, (F.col("_ahead") + 1).alias("lot_rank"), *totals)

@@ -14,12 +14,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaign_lift.sources.workspace import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.campaign_lift.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
 MAX_HOT_KEYS = 10_000
 """Bounds the broadcast list. A key that misses it holds under 0.01% of the rows and stays whole."""
 
+SLICE = "slice"
+
 _WAYS = "_ways"
 _SALT = "_salt"
 _PROBES_PER_HOT_KEY = 100
@@ -27,7 +31,7 @@ _WAYS_PER_PARTITION = 4
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The busiest keys, each with the number of ways to split it.
+    """The busiest non-null keys, each with the number of ways to split it.
 
     Sizes are estimated from rows picked by a hash of their content. That needs almost no shuffle
     and gives the same list every time, also after a task is retried. The estimate only chooses a
@@ -37,7 +41,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     most_ways = _WAYS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     stride = max(1, hot_rows // _PROBES_PER_HOT_KEY)
-    probes = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(stride)) == 0)
+    probes = df.where(~_has_null(keys) & (F.pmod(F.xxhash64(*df.columns), F.lit(stride)) == 0))
     ways = F.least(F.ceil(_WAYS_PER_PARTITION * F.col("_rows") / hot_rows), F.lit(most_ways))
     return (
         probes.groupBy(*keys)
@@ -67,9 +71,8 @@ def lookup(
         raise ValueError(f"a {how} join would return the repeated dimension rows")
     hot = hot_keys(facts, on) if hot is None else hot
     scatter = F.xxhash64(*facts.columns)
-    has_null = reduce(operator.or_, [F.col(key).isNull() for key in on])
     ways = F.coalesce(_WAYS, F.lit(1))
-    salt = F.when(has_null, scatter).otherwise(F.pmod(scatter, ways))
+    salt = F.when(_has_null(on), scatter).otherwise(F.pmod(scatter, ways))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     salted = _with_ways(facts, hot).select(*facts.columns, salt.alias(_SALT))
     repeated = _with_ways(dimension, hot).select(*dimension.columns, every_salt.alias(_SALT))
@@ -78,14 +81,28 @@ def lookup(
     return joined.select(*facts.columns, *added)
 
 
-def slice_hot_keys(df: DataFrame, keys: Sequence[str], **slices: Column) -> DataFrame:
-    """Add the given columns for rows of hot keys, and nulls for the others.
+def slice_evenly(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``SLICE``, which rises along ``order`` and cuts the rows into even pieces however they bunch up.
+
+    The bounds of range partitions differ from run to run, so the sliced rows are written out once.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def slice_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
+    """Like ``slice_evenly`` for the rows of hot keys. For all other rows ``SLICE`` is null.
 
-    A window partitioned by the key and such a column cuts only hot keys into pieces.
+    A window partitioned by the key and the slice then cuts only hot keys into pieces.
     """
-    is_hot = F.col(_WAYS).isNotNull()
-    pieces = [F.when(is_hot, value).alias(name) for name, value in slices.items()]
-    return _with_ways(df, hot_keys(df, keys)).select(*df.columns, *pieces)
+    keys = list(keys)
+    hot = hot_keys(df, keys) if hot is None else hot
+    sliced = slice_evenly(df.join(F.broadcast(hot), keys, "left_semi"), [*keys, *order])
+    whole = df.join(F.broadcast(hot), keys, "left_anti")
+    return whole.unionByName(sliced, allowMissingColumns=True).select(*df.columns, SLICE)
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(operator.or_, [F.col(key).isNull() for key in keys])
 
 
 def _with_ways(df: DataFrame, hot: DataFrame) -> DataFrame:

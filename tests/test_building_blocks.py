@@ -17,8 +17,9 @@ from campaign_lift.functions.statistics import two_sided_p_value
 from campaign_lift.operators.distributions import boxplot_stats
 from campaign_lift.operators.quantiles import cut_points, quantiles, value_counts
 from campaign_lift.operators.running import accumulate, draw_lots
-from campaign_lift.operators.skew import hot_keys, lookup, slice_hot_keys
-from tests.support import assert_same_rows, session_settings
+from campaign_lift.operators.skew import SLICE, hot_keys, lookup, slice_evenly, slice_hot_keys
+from campaign_lift.plans import coupon_use, coupon_use_sql, ingestion, ingestion_sql
+from tests.support import assert_same_rows, run_sql, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +35,16 @@ def dimension(spark):
     return spark.createDataFrame([(key, f"name {key}") for key in [None, *range(1, 500, 2)]], "key long, name string")
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keep Spark from merging the range partitions of a small table into one."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with session_settings(spark, settings):
+        yield
+
+
 def test_only_busy_keys_are_hot(facts):
-    assert {row.key for row in hot_keys(facts, ["key"]).collect()} - {None} == {1, 2}
+    assert {row.key for row in hot_keys(facts, ["key"]).collect()} == {1, 2}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -52,14 +61,18 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(spark, facts, dimension
     assert found[found.key == 1].task.nunique() > 4 < found[found.key.isna()].task.nunique()
 
 
-@pytest.mark.parametrize("slices", [[], ["fine"], ["fine", "coarse"]])
-@pytest.mark.parametrize("only_hot", [False, True])
-def test_accumulate_equals_a_window(facts, slices, only_hot):
+@pytest.mark.parametrize(
+    "cut",
+    [
+        pytest.param(lambda rows: rows.withColumn(SLICE, F.shiftright("time", 3)), id="bands"),
+        pytest.param(lambda rows: slice_evenly(rows, ["key", "time", "row"]), id="ranges"),
+        pytest.param(lambda rows: slice_hot_keys(rows, ["key"], ["time", "row"]), id="hot keys"),
+    ],
+)
+def test_accumulate_equals_a_window(facts, many_slices, cut):
     rows = facts.dropna(subset="key")
-    pieces = {"fine": F.shiftright("time", 3), "coarse": F.shiftright("time", 6)}
-    sliced = slice_hot_keys(rows, ["key"], **pieces) if only_hot else rows.withColumns(pieces)
     wanted = {"sums": {"sum": "value"}, "maxima": {"last": "time"}, "totals": {"all": "value"}}
-    result = accumulate(sliced, ["key"], ["time", "row"], slices, **wanted)
+    result = accumulate(cut(rows), ["key"], ["time", "row"], SLICE, **wanted)
     group = Window.partitionBy("key")
     earlier = group.orderBy("time", "row").rowsBetween(Window.unboundedPreceding, -1)
     expected = {
@@ -67,7 +80,27 @@ def test_accumulate_equals_a_window(facts, slices, only_hot):
         "last": F.max("time").over(earlier),
         "all": F.sum("value").over(group),
     }
-    assert_same_rows(result.drop(*pieces), rows.withColumns(expected))
+    assert_same_rows(result.drop(SLICE), rows.withColumns(expected))
+
+
+def test_a_hot_key_is_sliced_evenly_although_all_its_rows_share_one_instant(facts, many_slices):
+    burst = facts.where("key > 2 OR key = 1").withColumn("time", F.lit(0))
+    sliced = slice_hot_keys(burst, ["key"], ["time", "row"]).toPandas()
+    assert sliced[SLICE].notna().equals(sliced.key == 1)
+    assert sliced[SLICE].value_counts(normalize=True).max() < 0.2
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (ingestion.order_gaps, ingestion_sql.ORDER_GAPS),
+        (ingestion.double_submitted_orders, ingestion_sql.DOUBLE_SUBMITTED_ORDERS),
+        (coupon_use.order_attribution, coupon_use_sql.ORDER_ATTRIBUTION),
+    ],
+    ids=["gaps", "double submits", "attribution"],
+)
+def test_order_histories_carry_across_slices(spark, folders, many_slices, job, statement):
+    assert_same_rows(job(spark, folders["awkward"]), run_sql(statement, folders["awkward"]))
 
 
 def test_lots_do_not_depend_on_partitioning_but_on_the_seed(facts):
