@@ -13,7 +13,9 @@ import pytest
 from campaign_lift.catalog import JOBS
 from tests.support import assert_same_rows, run_sql
 
-FOLDERS = ("sample", "awkward", "lopsided", "controls_only", "empty")
+FOLDERS = ("sample", "awkward", "empty")
+OTHER_ARMS = ("lopsided", "controls_only")
+"""These differ from the awkward shop only in their assignments."""
 
 
 def _statement(job: str) -> str | None:
@@ -36,14 +38,20 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if _statement(job)])
-@pytest.mark.parametrize("folder", FOLDERS)
+def _cases() -> Iterator[tuple[str, str]]:
+    for job in filter(_statement, JOBS):
+        reads_assignments = "assignments" in _statement(job)
+        for folder in FOLDERS + OTHER_ARMS if reads_assignments else FOLDERS:
+            yield job, folder
+
+
+@pytest.mark.parametrize(("job", "folder"), list(_cases()))
 def test_job_matches_its_statement(results, folders, job, folder):
     assert_same_rows(results[job, folder].result(), run_sql(_statement(job), folders[folder]))
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if not _statement(job)])
-@pytest.mark.parametrize("folder", ["lopsided", "controls_only", "empty"])
+@pytest.mark.parametrize("folder", [*OTHER_ARMS, "empty"])
 def test_job_without_a_statement_copes_with_degenerate_input(results, job, folder):
     table = results[job, folder].result()
     figures = [column.drop_null().to_numpy() for column in table.columns if pa.types.is_floating(column.type)]
