@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+Value = TypeVar("Value")
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast a value of bounded size together with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the wrapped value. A plain broadcast would refer to its classes by name."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -12,6 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,9 +39,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def write_scratch(df: DataFrame) -> str:
-    """Write rows to a new Parquet folder that is removed when the application ends."""
-    path = new_folder(df.sparkSession, "scratch")
-    df.write.parquet(path)
+    """Write rows to a new Parquet folder that is removed when the application ends.
+
+    The shuffles behind the rows are not read again, so Spark is asked to release them at once
+    rather than at some later garbage collection.
+    """
+    path, settings = new_folder(df.sparkSession, "scratch"), df.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES_SETTING)
+    settings.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(_RELEASE_SHUFFLES_SETTING, before)
     file_system, location = locate(df.sparkSession, path)
     file_system.deleteOnExit(location)
     return path
