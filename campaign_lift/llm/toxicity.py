@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 WORDS = {
     Tag.INSULT: """asshole bastard cretin dumbass idiot idiots imbecile jerk moron morons scumbag
         arschloch dummkopf trottel vollidiot abruti connard crétin imbécile estúpido gilipollas idiota imbécil""",
+    Tag.RUDE: "dumb filthy fool garbage pig ugly useless blöd dumm schwein bête nul cerdo tonto",
     Tag.VIOLENCE: """beat hurt kill murder punch shoot stab strangle erschießen töten umbringen verprügeln
         frapper tabasser tuer apuñalar golpear matar matarte""",
     Tag.INTENT: "going gonna ll shall should wanna want will werde werden allons vais veux quiero vamos voy",
@@ -42,6 +43,7 @@ WORDS = {
 }
 DEFAULT_FACTORS = {
     Factor.INSULT: 0.7,
+    Factor.RUDE: 0.35,
     Factor.THREAT: 0.7,
     Factor.TARGETED: 4.0,
     Factor.NEGATED: 0.1,
@@ -49,6 +51,8 @@ DEFAULT_FACTORS = {
 }
 
 _STEM_LETTERS = 4
+_RUDE_PRECISION, _INSULT_PRECISION = 0.8, 0.98
+_MIN_SURPRISE = 9.0
 _CLAUSE_END = bytes(byte in b".!?;\n" for byte in range(256))
 _PATTERNS = 1 << len(Factor)
 _HAS_FACTOR = np.array([[pattern & factor > 0 for factor in Factor] for pattern in range(_PATTERNS)], float)
@@ -90,9 +94,9 @@ def train_toxicity_model(
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
     )
-    insults = _without_bystanders(examples, _suspect_terms(examples, max_terms))
-    model = ToxicityModel(dict.fromkeys(insults, Tag.INSULT.value) | _default_lexicon())
-    return _fit_factors(examples, model)
+    suspects = _suspect_terms(examples, max_terms)
+    learned = {term: suspects[term].value for term in _without_bystanders(examples, list(suspects))}
+    return _fit_factors(examples, ToxicityModel(learned | _default_lexicon()))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = 0.7) -> DataFrame:
@@ -126,7 +130,7 @@ def match_clauses(texts: pa.Array, lexicon: Mapping[str, int], grammar: Grammar)
     after_punctuation = np.searchsorted(words.starts, np.flatnonzero(classify(words.data, _CLAUSE_END)))
     bounds = np.union1d(words.offsets, after_punctuation)
     # Without one of these words no transducer can mark abuse.
-    triggers = np.flatnonzero(tags & (Tag.INSULT | Tag.VIOLENCE).value)
+    triggers = np.flatnonzero(tags & (Tag.INSULT | Tag.RUDE | Tag.VIOLENCE).value)
     clauses = np.unique(np.searchsorted(bounds, triggers, "right") - 1)
     patterns = np.array([grammar.factors(tags[bounds[at] : bounds[at + 1]].tolist()) for at in clauses], int)
     counts = np.zeros((len(texts), _PATTERNS), np.int64)
@@ -162,19 +166,21 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table(columns).to_batches()
 
 
-def _suspect_terms(
-    examples: DataFrame, max_terms: int, min_precision: float = 0.8, min_surprise: float = 9.0
-) -> list[str]:
-    """Terms that nearly only toxic texts use, too often for chance, with the best attested first."""
+def _suspect_terms(examples: DataFrame, max_terms: int) -> dict[str, Tag]:
+    """Terms that mostly toxic texts use, too often for chance, with the best attested first.
+
+    A term is an insult if next to no clean text uses it, and otherwise rude.
+    """
     base_rate = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
     precision = F.col("toxic") / F.col("uses")
     suspects = (
         examples.mapInArrow(_count_terms, "term string, uses long, toxic long")
         .groupBy("term")
         .agg(*named(uses=F.sum("uses"), toxic=F.sum("toxic")))
-        .where((precision >= min_precision) & (F.col("toxic") * F.log(precision / base_rate) >= min_surprise))
+        .where((precision >= _RUDE_PRECISION) & (F.col("toxic") * F.log(precision / base_rate) >= _MIN_SURPRISE))
     )
-    return [row.term for row in suspects.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()]
+    best = suspects.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
+    return {term: Tag.INSULT if toxic >= _INSULT_PRECISION * uses else Tag.RUDE for term, uses, toxic in best}
 
 
 def _without_bystanders(examples: DataFrame, suspects: list[str]) -> list[str]:

@@ -24,6 +24,7 @@ REACH = 4
 class Tag(IntFlag):
     PLAIN = 0
     INSULT = auto()
+    RUDE = auto()
     VIOLENCE = auto()
     INTENT = auto()
     TARGET = auto()
@@ -36,6 +37,7 @@ class Tag(IntFlag):
 class Factor(IntFlag):
     NONE = 0
     INSULT = auto()
+    RUDE = auto()
     THREAT = auto()
     TARGETED = auto()
     NEGATED = auto()
@@ -92,7 +94,7 @@ def tabulate(machine: Transducer) -> Grammar:
 
 def abuse_grammar() -> Grammar:
     machines = [
-        Transducer(False, _insult),
+        Transducer(Factor.NONE, _insult),
         Transducer((0, False), _threat),
         Transducer((0, 0), _target),
         Transducer((0, None), _negation),
@@ -109,11 +111,15 @@ def _weight(factor: Factor, applies: bool | None) -> Factor:
     return factor if applies else Factor.NONE
 
 
-def _insult(seen: bool, symbol: Tag) -> Arc:
-    """An insulting word is abuse."""
+def _insult(worst: Factor, symbol: Tag) -> Arc:
+    """Insults and rude words, which have harmless uses too, are abuse. A clause weighs as its worst."""
     if Tag.END in symbol:
-        return False, symbol, _weight(Factor.INSULT, seen)
-    return (True, symbol | Tag.ABUSE, Factor.NONE) if Tag.INSULT in symbol else (seen, symbol, Factor.NONE)
+        return Factor.NONE, symbol, worst
+    if Tag.INSULT in symbol:
+        return Factor.INSULT, symbol | Tag.ABUSE, Factor.NONE
+    if Tag.RUDE in symbol:
+        return worst or Factor.RUDE, symbol | Tag.ABUSE, Factor.NONE
+    return worst, symbol, Factor.NONE
 
 
 def _threat(state: tuple[int, bool], symbol: Tag) -> Arc:

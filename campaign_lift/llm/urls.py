@@ -78,7 +78,7 @@ def url_path(url: Column) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, penalty: float = 1e-4, steps: int = 150
+    labelled: DataFrame, max_examples: int = 20_000, penalty: float = 5e-4, steps: int = 150
 ) -> UrlModel:
     """Fit the model to at most ``max_examples`` distinct rows of (``url``, ``blocked``), with an L2 ``penalty``.
 
