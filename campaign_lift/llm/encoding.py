@@ -13,19 +13,21 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from campaign_lift.functions.shipping import ship_with_tasks
-from campaign_lift.llm.strings import Texts, classify, to_bytes, to_strings, unpack
+from campaign_lift.llm.strings import Texts, classify, to_bytes, to_strings
 
 ship_with_tasks(__name__)
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_WORD_LENGTH = 64
+_MAX_CACHE_BYTES = 48 << 20
+_CACHE = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.uint32())})
 _WORDS_PER_CALL = 5_000
 _SENTENCE_END = r"""[.!?。！？…]["'’”»)\]]*\s*$"""
 # Outside ASCII, white space begins with one of these four bytes.
 _NEVER_STARTS_SPACE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+_ASCII_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_STOP = bytes(byte in b".,;:!?" for byte in range(256))
 _PROBE = "It's 3.50,  isn't it?\n\nÉté (naïve) \t end.\nNext"
 
 
@@ -48,19 +50,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """A ``tokenizers`` file, applied word by word with a bounded cache.
 
-    Texts are cut before the last space or line break of a run. That gives the ids of the whole
-    text for every tokenizer that splits at white space before it merges; others are refused. The
-    file is read where the encoder is made, so executors do not need it.
+    Texts are cut before the last space or line break of a run, and between a letter and a stop.
+    That gives the ids of the whole text for every tokenizer that splits there before it merges;
+    others are refused. The file is read where the encoder is made, so executors do not need it.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cache: dict[str, bytes] = {}
+        self._cache = _CACHE.empty_table()
         if self.encode(pa.array([_PROBE])).ids.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"the tokens of {path} depend on neighbouring words")
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_cache": {}}
+        return {"_definition": self._definition, "_cache": _CACHE.empty_table()}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -76,25 +78,29 @@ class WordEncoder:
         data, text_offsets = to_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & classify(data, _NEVER_STARTS_SPACE)[1:]
+        cuts[1:-1] |= classify(data, _ASCII_LETTER)[:-1] & classify(data, _STOP)[1:]
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = to_strings(data, word_offsets).dictionary_encode()
-        known = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, positions = unpack(known.take(words.indices), ID_TYPE)
+        per_word = self._ids_of(words.dictionary).take(words.indices)
+        ids, positions = per_word.values.to_numpy().astype(ID_TYPE, copy=False), per_word.offsets.to_numpy()
         closes = pc.match_substring_regex(words.dictionary, _SENTENCE_END).take(words.indices)
         opens = closes.to_numpy(zero_copy_only=False)[:-1] | (data[word_offsets[1:-1]] == ord("\n"))
         return Tokens(ids, positions[np.searchsorted(word_offsets, text_offsets)], positions[1:-1][opens])
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(missing) > _MAX_CACHED_WORDS:
-            self._cache = {word: ids for word, ids in zip(words, found, strict=True) if ids is not None}
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([words[at] for at in places], add_special_tokens=False)
-            for at, encoding in zip(places, encodings, strict=True):
-                found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[at]) <= _MAX_CACHED_WORD_LENGTH:
-                    self._cache[words[at]] = found[at]
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        missing = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        parts = (missing.slice(first, _WORDS_PER_CALL) for first in range(0, len(missing), _WORDS_PER_CALL))
+        learned = pa.Table.from_batches(map(self._tokenize, parts), _CACHE).combine_chunks()
+        self._cache = pa.concat_tables([self._cache, learned])
+        if self._cache.nbytes > _MAX_CACHE_BYTES:
+            # The words that were met first tend to be the frequent ones.
+            self._cache = self._cache.take(np.arange(len(self._cache) // 2))
+        both = pa.concat_tables([known, learned])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _tokenize(self, words: pa.Array) -> pa.RecordBatch:
+        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.record_batch({"word": words, "ids": [encoding.ids for encoding in encodings]}, schema=_CACHE)

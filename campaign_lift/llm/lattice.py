@@ -47,7 +47,7 @@ class LatticeIndex:
     ``noise`` per coordinate; less noise finds more pairs but fills the cells with more strangers.
     """
 
-    tables: int = 10
+    tables: int = 8
     lattices: int = 2
     probes: int = 3
     noise: float = 0.13
