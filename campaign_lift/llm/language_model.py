@@ -55,8 +55,8 @@ class Training:
         common_words: How many of the most frequent words are broadcast. The others' counts are joined.
     """
 
-    classes: int = 64
-    hidden: int = 32
+    classes: int = 32
+    hidden: int = 16
     window: int = 16
     rounds: tuple[float, ...] = (1 / 32, 1 / 4, 1.0)
     shard_tokens: int = 600_000
