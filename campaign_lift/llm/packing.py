@@ -75,8 +75,8 @@ def pack_documents(
     ``padding`` is what follows the piece; a sequence whose length is a power of two needs none.
 
     A null or empty text is the closing id alone, and a long one spans several sequences. Rows that
-    share an id are each packed, in the order of their texts; rows without an id close the first
-    shard. Of equally good packings the one with the later cuts wins. Other columns are ignored.
+    share an id are each packed, in the order of their texts; rows without an id come first.
+    Of equally good packings the one with the later cuts wins. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     spark = documents.sparkSession
@@ -87,7 +87,7 @@ def pack_documents(
         return pa.array(np.searchsorted(starts.value, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right"))
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         pieces = _pieces(key[0].as_py(), shard["doc_id"], shared_encoder.value.encode(shard["text"]), rule)
         return pieces if with_ids else pieces.drop_columns("ids")
 

@@ -32,6 +32,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _STATES = len(ALPHABET) + 1
 _SMOOTHING = 0.1
+_UNIFORM_SHARE = 0.05
+"""The part of each model that is uniform, so that one pair that the samples lack is not proof by itself."""
 
 # Words that are common in the names of variables, settings and paths.
 CODE_WORDS = """
@@ -73,7 +75,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
         departures[is_secret, step // _STATES] += count
 
     def chance(is_secret: bool, step: int) -> float:
-        return (counts[is_secret, step] + _SMOOTHING) / (departures[is_secret, step // _STATES] + _SMOOTHING * _STATES)
+        seen = (counts[is_secret, step] + _SMOOTHING) / (departures[is_secret, step // _STATES] + _SMOOTHING * _STATES)
+        return (1 - _UNIFORM_SHARE) * seen + _UNIFORM_SHARE / _STATES
 
     return RandomnessModel(tuple(math.log(chance(True, step) / chance(False, step)) for step in range(_STATES**2)))
 

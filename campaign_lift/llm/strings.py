@@ -121,7 +121,7 @@ class Words(NamedTuple):
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
         long = np.flatnonzero(lengths > 8)
         offsets = offsets_of((lengths[long] - 1) // 8)
         owner = owners(offsets)
