@@ -12,22 +12,35 @@ from campaign_lift.functions.columns import each_of
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 from campaign_lift.sources.store import BatchId, StoredTable
 
-_DAY = "day_number"
+DAYS_PER_FOLDER_SETTING = "spark.campaign_lift.ledgerDaysPerFolder"
+DEFAULT_DAYS_PER_FOLDER = 32
+
+_DAY, _FIRST_DAY = "day_number", "first_day"
 
 
 class Ledger:
     """The table itself is the memory of what has been seen, so nothing has to expire.
 
-    Rows that agree in ``key`` are copies, and copies agree in ``time``. Rows are stored sorted by
-    day, a batch is checked only against the days it touches, and Parquet's statistics skip the rest.
+    Rows that agree in ``key`` are copies, and copies agree in ``time``. Rows are partitioned into
+    folders by ranges of days and sorted by day, so a batch opens only the folders that it touches
+    and Parquet's statistics skip their other days. After ``compact_after`` batches the many small
+    files are rewritten. A ledger keeps the range of days that it was started with.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = ORDER_COLUMNS, time: str = "order_ts"
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = ORDER_COLUMNS,
+        time: str = "order_ts",
+        compact_after: int = 64,
     ) -> None:
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, partition_by=_FIRST_DAY)
         self._key = list(key)
         self._time = time
+        self._compact_after = compact_after
+        days = spark.conf.get(DAYS_PER_FOLDER_SETTING, str(DEFAULT_DAYS_PER_FOLDER))
+        self._days_per_folder = self._table.note() or int(days)
 
     def add(self, rows: DataFrame, batch: BatchId, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Store those of the distinct ``rows`` that are new, and return them.
@@ -35,29 +48,39 @@ class Ledger:
         A batch that is already done returns what it added then, so later steps can be replayed.
         ``enrich`` adds columns to the new rows before they are stored.
         """
-        if not self._table.has(batch):
-            if self._table.exists():
-                rows = rows.join(self.on_days_of(rows, self._time), self._key, "left_anti")
-            stored = enrich(rows) if enrich else rows
-            self._table.append(stored.withColumn(_DAY, _day_number(self._time)).sortWithinPartitions(_DAY), batch)
+        done = self._table.batches()
+        if str(batch) not in done:
+            if done:
+                # Spark can broadcast a small batch for the semi-join, so that stored rows are not shuffled.
+                seen = self.on_days_of(rows, self._time).join(rows, self._key, "left_semi")
+                rows = rows.join(seen, self._key, "left_anti")
+            self._table.append(self._laid_out(enrich(rows) if enrich else rows), batch, self._days_per_folder)
+            if self._table.pieces() > self._compact_after:
+                self._table.replace(self._laid_out(self.read()), batch, self._days_per_folder)
         return self.added_by(batch)
 
     def added_by(self, batch: BatchId) -> DataFrame:
         return self._table.read_batch(batch).drop(_DAY)
 
     def batches(self) -> list[str]:
-        return self._table.batches()
+        return list(dict.fromkeys(self._table.batches()))
 
     def read(self) -> DataFrame:
         return self._table.read().drop(_DAY)
 
     def on_days_of(self, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
         """The stored rows of the days on which some of ``rows`` fall, give or take a margin."""
-        days = rows.select(_day_number(time).alias("number")).distinct()
-        days = days.select(each_of(F.col("number") - margin_days, F.col("number") + margin_days))
+        touched = rows.select(_day_number(time).alias("number")).distinct()
+        touched = touched.select(each_of(F.col("number") - margin_days, F.col("number") + margin_days))
         # Only a list of literals reaches the Parquet reader. The calendar bounds its length.
-        listed = ", ".join(str(day) for (day,) in sorted(set(days.collect())))
-        return self._table.read().where(f"{_DAY} IN ({listed or 'NULL'})").drop(_DAY)
+        days = sorted({day for (day,) in touched.collect()})
+        stored = self._table.read(partitions={day - day % self._days_per_folder for day in days})
+        return stored.where(f"{_DAY} IN ({', '.join(map(str, days)) or 'NULL'})").drop(_DAY)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        day = _day_number(self._time)
+        dated = rows.withColumns({_DAY: day, _FIRST_DAY: day - F.pmod(day, F.lit(self._days_per_folder))})
+        return dated.hint("rebalance", _FIRST_DAY).sortWithinPartitions(_FIRST_DAY, _DAY)
 
 
 def _day_number(time: str) -> Column:

@@ -5,16 +5,25 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from campaign_lift.functions.clock import epoch_micros
+from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.lifecycle import lifecycle_runs, runs_changed_by_month
-from campaign_lift.periods import add_months
-from campaign_lift.sources.store import KeyedTable
+from campaign_lift.operators.skew import lookup
+from campaign_lift.periods import Span, add_months, placed_in
+from campaign_lift.sources.provenance import InputsChangedError, checksum
+from campaign_lift.sources.store import KeyedTable, Note
+from campaign_lift.sources.workspace import materialize
 
 _MONTH_FORMAT = "%Y-%m"
 
 
 class LifecycleHistory:
-    """Built once from all orders, then advanced a month at a time from that month's orders alone."""
+    """Built once from all orders, then advanced a month at a time from that month's orders alone.
+
+    The table remembers the latest arrival that it has seen and a checksum of the rows up to then.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, ["customer_id", "valid_from"])
@@ -22,12 +31,33 @@ class LifecycleHistory:
     def last_month(self) -> datetime | None:
         """The start of the latest month that the table covers."""
         months = self._table.batches()
-        return datetime.strptime(months[-1], _MONTH_FORMAT) if months else None
+        return datetime.strptime(months[-1].partition(".")[0], _MONTH_FORMAT) if months else None
+
+    def update(self, purchases: DataFrame, last_month: datetime) -> None:
+        """Make the table equal a rebuild through ``last_month`` from raw rows with their ``received_ts``.
 
-    def build(self, orders: DataFrame, last_month: datetime) -> None:
-        """Store the history up to and including a month, unless the table exists already."""
-        if not self._table.exists():
-            self._table.replace(lifecycle_runs(orders, add_months(last_month, 1)), last_month.strftime(_MONTH_FORMAT))
+        Customers with new arrivals in stored months get their runs recomputed. If rows that had
+        arrived before were added, altered or removed, nothing says whose they are, and all do.
+        """
+        if self._table.exists() and last_month < self.last_month():
+            raise InputsChangedError(f"the history already covers {self.last_month():%Y-%m}; use a new folder")
+        known = self._table.note() or {"latest": None, "checksum": None}
+        received = epoch_micros("received_ts")
+        is_known = F.coalesce(received <= F.lit(known["latest"]), F.lit(False))
+        latest, of_all, of_known = purchases.agg(
+            F.max(received), checksum(purchases), checksum(purchases, is_known)
+        ).first()
+        orders, seen = load_purchases(purchases), {"latest": latest, "checksum": of_all}
+        if of_known != known["checksum"]:
+            self.build(orders, self.last_month() or add_months(last_month, -1), seen)
+        elif seen != known:
+            self._take_in_late_orders(orders, load_purchases(purchases.where(~is_known)), seen)
+        self.advance_to(orders, last_month)
+
+    def build(self, orders: DataFrame, last_month: datetime, seen: Note = None) -> None:
+        """Store the whole history up to and including a month."""
+        runs = lifecycle_runs(orders, add_months(last_month, 1))
+        self._table.replace(runs, last_month.strftime(_MONTH_FORMAT), seen)
 
     def advance_to(self, orders: DataFrame, last_month: datetime) -> None:
         """Add each month that is missing up to ``last_month`` by extending or closing open runs."""
@@ -36,3 +66,11 @@ class LifecycleHistory:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _take_in_late_orders(self, orders: DataFrame, arrivals: DataFrame, seen: Note) -> None:
+        month = self.last_month()
+        stored = Span(end=add_months(month, 1))
+        customers = materialize(placed_in(arrivals, stored).select("customer_id").distinct())
+        runs = lifecycle_runs(lookup(orders, customers, ["customer_id"], "left_semi"), stored.end)
+        batch = f"{month.strftime(_MONTH_FORMAT)}.{len(self._table.batches())}"
+        self._table.upsert(runs, batch, self.read().join(customers, "customer_id", "left_semi"), seen)

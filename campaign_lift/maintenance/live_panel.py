@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import MONEY_TOTAL
+from campaign_lift.functions.arithmetic import MONEY_TOTAL, or_zero
+from campaign_lift.functions.columns import named
 from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.operators.cleaning import load_purchases
-from campaign_lift.operators.panel import span_totals
+from campaign_lift.operators.panel import span_figures, span_totals
 from campaign_lift.periods import Periods, placed_in
+from campaign_lift.sources.provenance import InputsChangedError, checksum_of, pin_settings
+from campaign_lift.sources.schemas import ORDER_COLUMNS
 from campaign_lift.sources.store import KeyedTable
 
 _FIGURES = {"pre_orders": "long", "post_orders": "long", "pre_gmv": MONEY_TOTAL, "post_gmv": MONEY_TOTAL}
@@ -19,39 +22,65 @@ class LivePanel:
     """A batch rewrites only the customers for whom it brought a new baseline or campaign order.
 
     The orders go into a ledger first and the panel second. After a stop between the two, the
-    panel catches up with the ledger, so no order is lost and none counts twice.
+    panel catches up with the ledger, so no order is lost and none counts twice. A folder serves
+    one set of periods.
     """
 
     def __init__(self, spark: SparkSession, folder: str, periods: Periods) -> None:
+        pin_settings(spark, f"{folder}/panel", periods=periods)
         self._periods = periods
         self._ledger = Ledger(spark, f"{folder}/orders")
         self._panel = KeyedTable(spark, f"{folder}/panel", ["customer_id"])
 
-    def start_from(self, assignments: DataFrame) -> None:
-        """Store every assigned customer with zeros, unless the panel exists already."""
-        if not self._panel.exists():
-            zeros = [F.lit(0).cast(data_type).alias(name) for name, data_type in _FIGURES.items()]
-            untouched = F.lit(None).cast("int").alias("last_batch")
-            self._panel.replace(assignments.select("customer_id", "arm", *zeros, untouched), "start")
+    def enrol(self, assignments: DataFrame) -> None:
+        """Make these the panel's customers. If the list has changed, all get their figures from the ledger."""
+        customers = assignments.select("customer_id", "arm")
+        version = checksum_of(customers)
+        if self._panel.note() == version:
+            return
+        if self._ledger.batches():
+            self._catch_up()
+            figures = span_figures("pre", self._periods.pre) | span_figures("post", self._periods.post)
+            totals = self._ledger.read().groupBy("customer_id").agg(*named(**figures, last_batch=F.max("batch")))
+            customers = customers.join(totals, "customer_id", "left")
+        else:
+            customers = customers.withColumns(dict.fromkeys([*_FIGURES, "last_batch"], F.lit(None).cast("int")))
+        filled = [or_zero(name).cast(data_type).alias(name) for name, data_type in _FIGURES.items()]
+        self._panel.replace(customers.select("customer_id", "arm", *filled, "last_batch"), "enrolment", version)
 
-    def add(self, purchases: DataFrame, batch: int, revision: int = 0) -> None:
+    def add(self, purchases: DataFrame, batch: int, revision: str = "0") -> None:
         """Count the orders in a batch of raw rows that no earlier batch held.
 
-        A batch that is done is skipped, unless it comes under a new ``revision`` because it grew.
+        A batch that is done is skipped, unless it comes under a new ``revision`` because it changed.
         """
-        self._ledger.add(placed_in(load_purchases(purchases), self._periods.compared), f"{batch}.{revision}")
-        counted = set(self._panel.batches())
-        for entry in self._ledger.batches():
-            if entry not in counted:
-                self._count(entry)
+        orders = placed_in(load_purchases(purchases), self._periods.compared)
+        self._ledger.add(orders, f"{batch}.{revision}", lambda new: new.withColumn("batch", F.lit(batch)))
+        self._catch_up()
+
+    def require_orders_in(self, purchases: DataFrame) -> None:
+        """Fail if an order that was counted is no longer among the raw rows. A ledger cannot take it back."""
+        if self._ledger.batches():
+            gone = self._ledger.read().join(load_purchases(purchases), list(ORDER_COLUMNS), "left_anti").first()
+            if gone:
+                raise InputsChangedError(f"order {gone.order_id} was counted but has been altered or removed")
 
     def read(self) -> DataFrame:
         """One row per customer; ``last_batch`` is the last one that added an order of theirs."""
         return self._panel.read()
 
-    def _count(self, entry: str) -> None:
-        added = span_totals(self._ledger.added_by(entry), added_pre=self._periods.pre, added_post=self._periods.post)
+    def changed_by(self, batch: int, revision: str = "0") -> DataFrame:
+        """The rows that a batch rewrote, with the ``added_`` part of each figure."""
+        entry = f"{batch}.{revision}"
+        return self._panel.read_batch(entry).join(self._added_by(entry), "customer_id")
+
+    def _added_by(self, entry: str) -> DataFrame:
+        return span_totals(self._ledger.added_by(entry), added_pre=self._periods.pre, added_post=self._periods.post)
+
+    def _catch_up(self) -> None:
+        counted = set(self._panel.batches())
         sums = [(F.col(name) + F.col(f"added_{name}")).cast(kind).alias(name) for name, kind in _FIGURES.items()]
-        last_batch = F.lit(int(entry.partition(".")[0])).alias("last_batch")
-        changed = self._panel.read().join(added, "customer_id")
-        self._panel.upsert(changed.select("customer_id", "arm", *sums, last_batch), entry)
+        for entry in self._ledger.batches():
+            if entry not in counted:
+                last_batch = F.greatest("last_batch", F.lit(int(entry.partition(".")[0]))).alias("last_batch")
+                changed = self._panel.read().join(self._added_by(entry), "customer_id")
+                self._panel.upsert(changed.select("customer_id", "arm", *sums, last_batch), entry)

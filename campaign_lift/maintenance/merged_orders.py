@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lift.operators.corrections import latest_changes
+from campaign_lift.operators.corrections import effective_changes, latest_changes
 from campaign_lift.operators.skew import lookup
+from campaign_lift.sources.provenance import InputsChangedError, checksum_of
 from campaign_lift.sources.schemas import ID, ORDER_COLUMNS, TIME
 from campaign_lift.sources.store import BatchId, KeyedTable
 
@@ -28,11 +29,24 @@ class MergedOrders:
         self._table = _OrdersById(spark, path, ["order_id"])
 
     def start_from(self, orders: DataFrame) -> None:
-        """Store the orders as the table to merge into, unless it exists already."""
-        if not self._table.exists():
-            never = F.lit(None)
-            unchanged = {"deleted": F.lit(False), "changed_ts": never.cast(TIME), "change_id": never.cast(ID)}
-            self._table.replace(orders.select(*ORDER_COLUMNS).withColumns(unchanged), "start")
+        """Store the orders as the table to merge into. If they have changed, the merged changes carry over."""
+        orders = orders.select(*ORDER_COLUMNS)
+        version = checksum_of(orders)
+        if self._table.note() == version:
+            return
+        never = F.lit(None)
+        rows = orders.withColumns({"deleted": F.lit(False), "changed_ts": never.cast(TIME), "change_id": never.cast(ID)})
+        if self._table.exists():
+            changed = self._changed_rows()
+            rows = lookup(rows, changed.select("order_id"), ["order_id"], "left_anti").unionByName(changed)
+        self._table.replace(rows, "start", version)
+
+    def require_changes_in(self, changes: DataFrame) -> None:
+        """Fail if a change that was merged is no longer in the log as it was. A merge cannot be undone."""
+        change = F.struct("change_id", "changed_ts", *ORDER_COLUMNS, "deleted").alias("change")
+        logged = effective_changes(changes).select(change).distinct()
+        if gone := self._changed_rows().select(change).join(logged, "change", "left_anti").first():
+            raise InputsChangedError(f"change {gone.change.change_id} was merged but has been altered or removed")
 
     def merge(self, changes: DataFrame, batch: BatchId) -> None:
         """Apply the changes that are newer than the stored state. A batch is applied only once."""

@@ -10,16 +10,21 @@ from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 
 
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """The deletes and the complete upserts, told apart by ``deleted``."""
+    deleted = F.col("change_type") == "delete"
+    upserted = (F.col("change_type") == "upsert") & is_complete_order()
+    return changes.where(deleted | upserted).withColumn("deleted", deleted)
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per order id, the last word on it: the order's columns, ``deleted`` and the change's time and id.
 
-    Only deletes and complete upserts count. Changes compare by their time and then by their id, so
-    neither arrival order nor repeated delivery matters.
+    Only ``effective_changes`` count. They compare by their time and then by their id, so neither
+    arrival order nor repeated delivery matters.
     """
-    deleted = F.col("change_type") == "delete"
-    upserted = (F.col("change_type") == "upsert") & is_complete_order()
-    state = F.struct("changed_ts", "change_id", "customer_id", "order_ts", "amount", deleted.alias("deleted"))
-    latest = changes.where(deleted | upserted).groupBy("order_id").agg(F.max(state).alias("state"))
+    state = F.struct("changed_ts", "change_id", "customer_id", "order_ts", "amount", "deleted")
+    latest = effective_changes(changes).groupBy("order_id").agg(F.max(state).alias("state"))
     return latest.select("order_id", "state.*").select(*ORDER_COLUMNS, "deleted", "changed_ts", "change_id")
 
 

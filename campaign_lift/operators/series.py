@@ -51,12 +51,6 @@ def comparison_series(
     )
 
 
-def daily_totals(orders: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Orders, distinct buyers and GMV for each arm and day that has orders."""
-    figures = named(orders=F.sum("orders"), buyers=F.count("*"), gmv=money(F.sum("gmv")))
-    return _daily_activity(orders, assignments).groupBy("arm", "day").agg(*figures)
-
-
 def rolling_active_buyers(
     orders: DataFrame, assignments: DataFrame, span: Span, lengths: Sequence[int] = (1, 7, 28)
 ) -> DataFrame:

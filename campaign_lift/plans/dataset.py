@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_lift.operators.cleaning import load_assignments, load_purchases
 from campaign_lift.operators.panel import customer_panel, lifecycle_segments
+from campaign_lift.operators.randomised import participant_outcomes
 from campaign_lift.periods import Periods
-from campaign_lift.sources.schemas import ASSIGNMENTS, PURCHASES, SHOPPERS, InputTable
+from campaign_lift.sources.provenance import InputsChangedError, file_versions
+from campaign_lift.sources.schemas import ASSIGNMENTS, PURCHASES, RETEST_ASSIGNMENTS, RETEST_ORDERS, SHOPPERS, InputTable
 from campaign_lift.sources.store import StoredTable
-from campaign_lift.sources.tables import read_table
-from campaign_lift.sources.workspace import new_folder
+from campaign_lift.sources.tables import read_table, table_path
+from campaign_lift.sources.workspace import exists, new_folder
 
 CAMPAIGN = Periods.for_month(2024, 1)
+RETEST = Periods.for_month(2025, 5)
 DATA_START = datetime(2022, 1, 1)
 DATA_END = datetime(2025, 1, 1)
 
@@ -32,6 +36,7 @@ class Dataset:
 
     If the load jobs have stored their clean tables in the same folder, those are read in place of
     the raw ones. That saves every job the shuffle that removes copies, and lets it skip by day.
+    If the raw files have changed since, jobs fail rather than answer from the old rows.
     """
 
     spark: SparkSession
@@ -40,6 +45,14 @@ class Dataset:
     def table(self, table: InputTable) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
+    def has(self, table: InputTable) -> bool:
+        return exists(self.spark, table_path(self.data_dir, table))
+
+    def version(self, table: InputTable) -> str:
+        """A digest of the names, sizes and times of a table's files."""
+        files = file_versions(self.spark, table_path(self.data_dir, table))
+        return hashlib.sha256("\n".join(sorted(files.values())).encode()).hexdigest()
+
     @cached_property
     def orders(self) -> DataFrame:
         return self._clean(CLEAN_ORDERS, PURCHASES, load_purchases)
@@ -52,13 +65,21 @@ class Dataset:
         """The customer panel with lifecycles. Columns that a job does not use cost nothing."""
         return lifecycle_segments(customer_panel(self.orders, self.assignments, periods))
 
+    def retest_outcomes(self, periods: Periods) -> DataFrame:
+        """The participants of the randomised campaign, with what they bought."""
+        return participant_outcomes(self.table(RETEST_ASSIGNMENTS), self.table(RETEST_ORDERS), periods)
+
     def with_accounts(self, customers: DataFrame) -> DataFrame:
         """Add the account register's columns, which are null for a deleted account."""
         return customers.join(self.table(SHOPPERS), "customer_id", "left")
 
     def _clean(self, name: str, raw: InputTable, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
         stored = StoredTable(self.spark, f"{self.data_dir}/{name}")
-        return stored.read() if stored.exists() else load(self.table(raw))
+        if not stored.exists():
+            return load(self.table(raw))
+        if self.has(raw) and stored.note() != self.version(raw):
+            raise InputsChangedError(f"{raw.name} has changed since {name} was stored; run load_{raw.name} again")
+        return stored.read()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

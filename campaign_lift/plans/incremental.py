@@ -1,6 +1,8 @@
 """Jobs that update stored tables.
 
-Run again on the same folder, they resume where they stopped and take in what has arrived since.
+Run again on the same folder, they resume where they stopped and take in what has arrived since:
+new orders, changes and assignments. What they cannot take in, such as other periods or a counted
+row that was altered, raises ``InputsChangedError``.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from campaign_lift.maintenance.live_panel import LivePanel
 from campaign_lift.maintenance.merged_orders import MergedOrders
 from campaign_lift.periods import Periods, Span, add_months
 from campaign_lift.plans.dataset import CAMPAIGN, DATA_END, Dataset, output_folder
+from campaign_lift.sources.provenance import checksum
 from campaign_lift.sources.schemas import ARRIVING_PURCHASES, ORDER_CHANGES
 
 
@@ -28,8 +31,10 @@ def merge_order_changes(
     data = Dataset(spark, data_dir)
     merged = MergedOrders(spark, f"{output_folder(spark, output_dir, 'merge_order_changes')}/merged_orders")
     merged.start_from(data.orders)
-    for batch in _arrival_batches(data.table(ORDER_CHANGES), periods):
-        merged.merge(batch.rows, f"{batch.number}.{batch.size}")
+    changes = data.table(ORDER_CHANGES)
+    merged.require_changes_in(changes)
+    for batch in _arrival_batches(changes, periods):
+        merged.merge(batch.rows, f"{batch.number}.{batch.checksum}")
     return merged.read()
 
 
@@ -39,37 +44,37 @@ def incremental_panel_refresh(
     """Keep the customer panel current batch by batch, counting late and repeated rows once."""
     data = Dataset(spark, data_dir)
     panel = LivePanel(spark, output_folder(spark, output_dir, "incremental_panel_refresh"), periods)
-    panel.start_from(data.assignments)
-    for batch in _arrival_batches(data.table(ARRIVING_PURCHASES).where(periods.compared.contains()), periods):
-        panel.add(batch.rows, batch.number, revision=batch.size)
+    purchases = data.table(ARRIVING_PURCHASES).where(periods.compared.contains())
+    panel.require_orders_in(purchases)
+    panel.enrol(data.assignments)
+    for batch in _arrival_batches(purchases, periods):
+        panel.add(batch.rows, batch.number, revision=batch.checksum)
     return panel.read()
 
 
 def lifecycle_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, data_end: datetime = DATA_END
 ) -> DataFrame:
-    """Add the latest month to the history of buyers' lifecycles, building it first if need be."""
-    orders = Dataset(spark, data_dir).orders
+    """Add the latest month to the history of buyers' lifecycles, and correct it for orders that came late."""
     history = LifecycleHistory(spark, f"{output_folder(spark, output_dir, 'lifecycle_history')}/lifecycle_history")
-    history.build(orders, add_months(data_end, -2))
-    history.advance_to(orders, add_months(data_end, -1))
+    history.update(Dataset(spark, data_dir).table(ARRIVING_PURCHASES), add_months(data_end, -1))
     return history.read()
 
 
 class _Batch(NamedTuple):
     number: int
-    size: int
+    checksum: str
     rows: DataFrame
 
 
 def _arrival_batches(rows: DataFrame, periods: Periods) -> Iterator[_Batch]:
     """Batches 1 to 4: what arrived before the baseline, in it, in the campaign, and afterwards.
 
-    An export only grows, so a batch that is done needs another look exactly when its size changes.
+    A batch that is done needs another look exactly when its checksum changes.
     """
     bounds = (None, periods.pre_start, periods.post_start, periods.post_end, None)
     arrived = [Span(start, end).contains("received_ts") for start, end in pairwise(bounds)]
-    sizes = rows.agg(*map(F.count_if, arrived)).first()
-    for number, (size, condition) in enumerate(zip(sizes, arrived, strict=True), start=1):
-        if size:
-            yield _Batch(number, size, rows.where(condition))
+    contents = rows.agg(*[checksum(rows, condition) for condition in arrived]).first()
+    for number, (content, condition) in enumerate(zip(contents, arrived, strict=True), start=1):
+        if content:
+            yield _Batch(number, content, rows.where(condition))

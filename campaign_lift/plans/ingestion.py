@@ -17,10 +17,10 @@ def load_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: ColumnMapping | None = None
 ) -> DataFrame:
     """Store ``clean_orders``, and in ``order_report`` how many rows were dropped and why."""
-    raw = read_table(spark, data_dir, PURCHASES, columns)
+    version, raw = Dataset(spark, data_dir).version(PURCHASES), read_table(spark, data_dir, PURCHASES, columns)
     folder = output_folder(spark, output_dir, "load_purchases")
     clean = cleaning.sorted_by_day(cleaning.load_purchases(raw))
-    orders = StoredTable(spark, f"{folder}/{CLEAN_ORDERS}").replace(clean).select(*ORDER_COLUMNS)
+    orders = StoredTable(spark, f"{folder}/{CLEAN_ORDERS}").replace(clean, note=version).select(*ORDER_COLUMNS)
     StoredTable(spark, f"{folder}/order_report").replace(quality.order_drop_report(raw, orders))
     return orders
 
@@ -29,9 +29,10 @@ def load_assignments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: ColumnMapping | None = None
 ) -> DataFrame:
     """Store ``clean_assignments``, and in ``assignment_report`` what was dropped and why."""
-    raw = read_table(spark, data_dir, ASSIGNMENTS, columns)
+    version, raw = Dataset(spark, data_dir).version(ASSIGNMENTS), read_table(spark, data_dir, ASSIGNMENTS, columns)
     folder = output_folder(spark, output_dir, "load_assignments")
-    assignments = StoredTable(spark, f"{folder}/{CLEAN_ASSIGNMENTS}").replace(cleaning.load_assignments(raw))
+    clean = cleaning.load_assignments(raw)
+    assignments = StoredTable(spark, f"{folder}/{CLEAN_ASSIGNMENTS}").replace(clean, note=version)
     StoredTable(spark, f"{folder}/assignment_report").replace(quality.assignment_drop_report(raw))
     return assignments
 

@@ -1,6 +1,7 @@
 """Streaming jobs, run over a data folder until they have caught up.
 
-Run again on the same ``output_dir``, a job continues from its checkpoint. To keep one running on a
+Run again on the same ``output_dir``, a job continues from its checkpoint with the files that are
+new or changed. Other assignments or settings need a new folder. To keep a job running on a
 landing folder, pass its class to ``campaign_lift.streaming.runner.start``.
 """
 
@@ -51,7 +52,7 @@ def stream_frequency_lift(
 ) -> DataFrame:
     """Keep each arm's share of customers with rising frequency current, late orders included."""
     folder = output_folder(spark, output_dir, "stream_frequency_lift")
-    job = FrequencyLift(folder, Dataset(spark, data_dir).assignments, periods)
+    job = FrequencyLift(folder, materialize(Dataset(spark, data_dir).assignments), periods)
     return catch_up(replay(spark, data_dir, ARRIVING_PURCHASES, folder, batches), job, folder)
 
 

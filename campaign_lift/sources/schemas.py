@@ -73,3 +73,8 @@ STUDY_WINDOWS = InputTable(
     "study_windows",
     _schema(window_id=ID, lookback_start=TIME, pre_start=TIME, post_start=TIME, post_end=TIME),
 )
+RETEST_ASSIGNMENTS = InputTable(
+    "retest_assignments",
+    _schema(customer_id=ID, segment=TEXT, coupon_type=TEXT, coupon_value=MONEY, probability=DecimalType(24, 8)),
+)
+RETEST_ORDERS = InputTable("retest_orders", _schema(**_ORDER, discount=MONEY, margin=MONEY))

@@ -4,12 +4,15 @@ Every write goes to a new numbered folder and counts only once a marker file fol
 that stops halfway therefore leaves the table as it was, and readers never see half a write.
 Nothing is ever deleted here: folders before the latest ``full`` one are no longer read and can be
 left to the storage's retention rules.
+
+A write can carry a note, such as what it was made from. The note is part of the marker, so the two
+count together, and a write without one passes on that of the write before it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from campaign_lift.sources.workspace import locate
+from campaign_lift.sources.workspace import locate, read_note, write_note
 
 BatchId = int | str
+Note = dict | list | str | int | None
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|upsert)-([\w.-]+)")
@@ -40,10 +44,10 @@ class _Write(NamedTuple):
 class StoredTable:
     """A table that is replaced as a whole or grows by appended batches."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self.partition_by = partition_by
 
     def batches(self) -> list[str]:
         """The batches that are done, oldest first."""
@@ -55,22 +59,34 @@ class StoredTable:
     def has(self, batch: BatchId) -> bool:
         return str(batch) in self.batches()
 
-    def replace(self, rows: DataFrame, batch: BatchId = "all") -> DataFrame:
+    def pieces(self) -> int:
+        """How many writes a read has to combine."""
+        return len(self._current_writes())
+
+    def note(self) -> Note:
+        """The note of the latest write."""
+        writes = self._writes()
+        return self._marker(writes[-1]).get("note") if writes else None
+
+    def notes(self) -> dict[str, Note]:
+        """The note of every write that is still read, by the name of its folder."""
+        return {write.folder: self._marker(write).get("note") for write in self._current_writes()}
+
+    def replace(self, rows: DataFrame, batch: BatchId = "all", note: Note = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._schema = rows.schema
-        return self._scan([self._write(rows, "full", batch)])
+        return self._scan([self._write(rows, "full", batch, note)])
 
-    def append(self, rows: DataFrame, batch: BatchId) -> None:
+    def append(self, rows: DataFrame, batch: BatchId, note: Note = None) -> None:
         """Add a batch of rows, unless that batch is already done."""
         if not self.has(batch):
-            self._schema = rows.schema
-            self._write(rows, "append", batch)
+            self._write(rows, "append", batch, note)
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some values of ``partition_by``, a column that is not read back."""
         writes = self._current_writes()
         if any(write.kind == "upsert" for write in writes):
             raise ValueError(f"{self.path} is updated by key; read it as a KeyedTable")
-        return self._scan(writes)
+        return self._scan(writes, partitions=partitions)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows that one batch wrote."""
@@ -80,11 +96,16 @@ class StoredTable:
         """Where the latest write lies, for tools that read plain Parquet."""
         return f"{self.path}/{self._current_writes()[-1].folder}"
 
-    def _folders(self, pattern: str) -> list[_Write]:
+    def _paths(self, pattern: str) -> list[str]:
         file_system, location = locate(self.spark, f"{self.path}/{pattern}")
-        paths = [status.getPath().toString() for status in file_system.globStatus(location) or []]
-        names = [_FOLDER_NAME.fullmatch(path.removesuffix(f"/{_MARKER}").split("/")[-1]) for path in paths]
-        return sorted(_Write(int(name[1]), name[2], name[3]) for name in names if name)
+        return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+    def _folders(self, pattern: str) -> list[_Write]:
+        folders = [path.removesuffix(f"/{_MARKER}").split("/")[-1] for path in self._paths(pattern)]
+        return sorted(_Write(int(name[1]), name[2], name[3]) for name in map(_FOLDER_NAME.fullmatch, folders) if name)
+
+    def _marker(self, write: _Write) -> dict:
+        return read_note(self.spark, f"{self.path}/{write.folder}/{_MARKER}")
 
     def _writes(self) -> list[_Write]:
         return self._folders(f"*/{_MARKER}")
@@ -100,20 +121,27 @@ class StoredTable:
         start = max((write.number for write in writes if write.kind == "full"), default=0)
         return [write for write in writes if write.number >= start]
 
-    def _write(self, rows: DataFrame, kind: str, batch: BatchId) -> _Write:
+    def _write(self, rows: DataFrame, kind: str, batch: BatchId, note: Note) -> _Write:
         write = _Write(max((used.number for used in self._folders("*")), default=0) + 1, kind, str(batch))
         if not _FOLDER_NAME.fullmatch(write.folder):
             raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        rows.write.parquet(f"{self.path}/{write.folder}")
-        file_system, marker = locate(self.spark, f"{self.path}/{write.folder}/{_MARKER}")
-        file_system.create(marker).close()
+        partitioning = [self.partition_by] if self.partition_by else []
+        rows.write.partitionBy(partitioning).parquet(f"{self.path}/{write.folder}")
+        schema = rows.drop(_CLEARED, *partitioning).schema.jsonValue()
+        marker = {"schema": schema, "note": self.note() if note is None else note}
+        write_note(self.spark, f"{self.path}/{write.folder}/{_MARKER}", marker)
         return write
 
-    def _scan(self, writes: Sequence[_Write], *extra: StructField) -> DataFrame:
+    def _scan(
+        self, writes: Sequence[_Write], *extra: StructField, partitions: Collection[int] | None = None
+    ) -> DataFrame:
         folders = [f"{self.path}/{write.folder}" for write in writes]
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(folders[0]).drop(_CLEARED).schema
-        return self.spark.read.schema(StructType([*self._schema, *extra])).parquet(*folders)
+        recorded = self._marker(writes[0]).get("schema")
+        schema = StructType.fromJson(recorded) if recorded else self.spark.read.parquet(folders[0]).drop(_CLEARED).schema
+        if self.partition_by and recorded:
+            values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+            folders = [path for write in writes for path in self._paths(f"{write.folder}/{self.partition_by}={values}")]
+        return self.spark.read.schema(StructType([*schema, *extra])).parquet(*folders)
 
 
 class KeyedTable(StoredTable):
@@ -128,7 +156,7 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: BatchId, clear: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: BatchId, clear: DataFrame | None = None, note: Note = None) -> None:
         """Replace all stored rows of the keys in ``rows``, unless that batch is already done.
 
         Keys in ``clear`` lose their stored rows even if ``rows`` brings no new ones. Keys must
@@ -137,14 +165,14 @@ class KeyedTable(StoredTable):
         if self.has(batch):
             return
         if not self.exists():
-            self.replace(rows, batch)
+            self.replace(rows, batch, note)
             return
         changes = rows.withColumn(_CLEARED, F.lit(False))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias(_CLEARED))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._write(changes, "upsert", batch)
-        if len(self._current_writes()) > self.compact_after:
+        self._write(changes, "upsert", batch, note)
+        if self.pieces() > self.compact_after:
             self.replace(self.read(), batch)
 
     def read_batch(self, batch: BatchId) -> DataFrame:

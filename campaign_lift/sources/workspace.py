@@ -5,6 +5,7 @@ Intermediate tables are written under ``spark.checkpoint.dir``, so they outlive
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -38,6 +39,35 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Create a small JSON file. It appears whole or not at all."""
+    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"{path} could not be created")
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What ``write_note`` wrote; nothing if the file is missing or empty."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return {}
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes() or "{}")
+    finally:
+        stream.close()
+
+
 def write_scratch(df: DataFrame) -> str:
     """Write rows to a new Parquet folder that is removed when the application ends.
 

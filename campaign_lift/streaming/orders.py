@@ -7,22 +7,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import ratio
+from campaign_lift.functions.arithmetic import money, ratio, total
+from campaign_lift.functions.clock import day_of
+from campaign_lift.functions.columns import named, stacked
 from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.maintenance.live_panel import LivePanel
 from campaign_lift.operators.cleaning import attach_arms, load_purchases
-from campaign_lift.operators.panel import frequency_change
+from campaign_lift.operators.panel import activity, frequency_change
 from campaign_lift.operators.quality import LATE_AFTER, is_late
-from campaign_lift.operators.series import daily_totals
 from campaign_lift.periods import Periods
-from campaign_lift.sources.store import KeyedTable, StoredTable
+from campaign_lift.sources.provenance import checksum_of, pin_settings
+from campaign_lift.sources.store import BatchId, StoredTable
+
+_DIRECTIONS = ("up", "flat", "down")
 
 
 class LabelledOrders:
     """Appends each order once, with its ``arm`` (null if unassigned) and its ``period``."""
 
     def __init__(self, folder: str, assignments: DataFrame, periods: Periods) -> None:
-        self._arms = assignments.select("customer_id", "arm")
+        self._arms = _pinned_arms(folder, assignments, periods=periods)
         self._periods = periods
         self._ledger = Ledger(assignments.sparkSession, f"{folder}/orders")
 
@@ -39,44 +43,73 @@ class LabelledOrders:
 class DailyArmTotals:
     """Keeps orders, buyers and GMV per arm and day, and sets rows that come too late aside.
 
-    Lateness follows from a row's own two times, so it does not depend on batching. Distinct
-    buyers cannot be added up, so the days that a batch touches are recounted from the ledger.
+    Lateness follows from a row's own two times, so it does not depend on batching. The totals move
+    by what a batch adds. A second ledger of who bought on which day tells which buyers are new.
     """
 
     def __init__(self, folder: str, assignments: DataFrame, late_after: timedelta = LATE_AFTER) -> None:
         spark = assignments.sparkSession
-        self._assignments = assignments
+        self._arms = _pinned_arms(folder, assignments, lateness=late_after)
         self._late_after = late_after
-        self._ledger = Ledger(spark, f"{folder}/orders")
-        self._totals = KeyedTable(spark, f"{folder}/daily_totals", ["arm", "day"])
+        self._orders = Ledger(spark, f"{folder}/orders")
+        self._buyers = Ledger(spark, f"{folder}/buyers", ["customer_id", "day"], "day")
+        self._totals = StoredTable(spark, f"{folder}/daily_totals")
         self.late_rows = StoredTable(spark, f"{folder}/late_rows")
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        if self._totals.has(batch):
+            return
         late = is_late(self._late_after)
         self.late_rows.append(rows.where(late), batch)
-        new_orders = self._ledger.add(load_purchases(rows.where(~late)), batch)
-        touched_days = self._ledger.on_days_of(new_orders, "order_ts")
-        self._totals.upsert(daily_totals(touched_days, self._assignments), batch)
+        added = activity(self._orders.add(load_purchases(rows.where(~late)), batch), day=day_of())
+        new_buyers = self._buyers.add(added.select("customer_id", "day"), batch).withColumn("buyers", F.lit(1))
+        changes = added.unionByName(new_buyers, allowMissingColumns=True).join(self._arms, "customer_id")
+        # The calendar bounds the stored totals.
+        if self._totals.exists():
+            changes = changes.drop("customer_id").unionByName(self._totals.read())
+        sums = named(orders=total("orders"), buyers=total("buyers"), gmv=money(F.sum("gmv")))
+        self._totals.replace(changes.groupBy("arm", "day").agg(*sums), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
 
 class FrequencyLift:
-    """Publishes after each batch how many of each arm's customers are up, flat and down."""
+    """Publishes after each batch how many of each arm's customers are up, flat and down.
+
+    The counts move by the customers that a batch touched: out of their old direction and into the new.
+    """
 
     def __init__(self, folder: str, assignments: DataFrame, periods: Periods) -> None:
+        arms = _pinned_arms(folder, assignments)
         self._panel = LivePanel(assignments.sparkSession, folder, periods)
-        self._panel.start_from(assignments)
         self.published = StoredTable(assignments.sparkSession, f"{folder}/frequency_lift")
+        if not self.published.exists():
+            self._panel.enrol(arms)
+            self._publish(arms.select("arm", *named(direction=F.lit("flat"), moved=F.lit(1))), "start")
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        if self.published.has(batch):
+            return
         self._panel.add(rows, batch)
-        counts = frequency_change(self._panel.read()).groupBy("arm").agg(
-            F.count("*").alias("customers"),
-            *[F.count_if(F.col("direction") == way).alias(f"customers_{way}") for way in ("up", "flat", "down")],
-        )
-        self.published.replace(counts.withColumn("up_share", ratio("customers_up", "customers")), batch)
+        counts = ("pre_orders", "post_orders")
+        before = {name: F.col(name) - F.col(f"added_{name}") for name in counts}
+        states = stacked("moved", {-1: before, 1: {name: name for name in counts}})
+        moves = frequency_change(self._panel.changed_by(batch).select("arm", states))
+        standing = stacked("direction", {way: {"moved": f"customers_{way}"} for way in _DIRECTIONS})
+        self._publish(moves.select("arm", "direction", "moved").union(self.result().select("arm", standing)), batch)
 
     def result(self) -> DataFrame:
         return self.published.read()
+
+    def _publish(self, moves: DataFrame, batch: BatchId) -> None:
+        ways = {f"customers_{way}": total(F.when(F.col("direction") == way, F.col("moved"))) for way in _DIRECTIONS}
+        counts = moves.groupBy("arm").agg(*named(customers=total("moved"), **ways))
+        self.published.replace(counts.withColumn("up_share", ratio("customers_up", "customers")), batch)
+
+
+def _pinned_arms(folder: str, assignments: DataFrame, **settings: object) -> DataFrame:
+    """Each customer's arm. Stored rows are not labelled again, so a restart must bring the same list."""
+    arms = assignments.select("customer_id", "arm")
+    pin_settings(arms.sparkSession, folder, assignments=checksum_of(arms), **settings)
+    return arms

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.clock import day_of
 from campaign_lift.functions.columns import named
 from campaign_lift.operators.cleaning import is_complete_order
+from campaign_lift.sources.provenance import pin_settings
 from campaign_lift.sources.store import KeyedTable
 
 
@@ -22,6 +23,7 @@ class Reactivations:
     """
 
     def __init__(self, spark: SparkSession, folder: str, silent_days: int = 60) -> None:
+        pin_settings(spark, folder, silent_days=silent_days)
         self._silent_days = silent_days
         self._stretches = KeyedTable(spark, f"{folder}/stretches", ["customer_id"])
         self._entries = KeyedTable(spark, f"{folder}/reactivations", ["customer_id"])

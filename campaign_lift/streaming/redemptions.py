@@ -11,7 +11,9 @@ from campaign_lift.functions.clock import epoch_micros
 from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.coupons import events_of_type
-from campaign_lift.sources.store import StoredTable
+from campaign_lift.operators.skew import lookup
+from campaign_lift.sources.provenance import pin_settings
+from campaign_lift.sources.store import KeyedTable, StoredTable
 
 _ORDER_VALUES = ("customer_id", "order_ts", "amount")
 
@@ -31,11 +33,12 @@ class RedemptionOrders:
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(minutes=15)) -> None:
+        pin_settings(spark, folder, tolerance=tolerance)
         self._tolerance = tolerance
         self._orders = Ledger(spark, f"{folder}/orders")
         self._redemptions = Ledger(spark, f"{folder}/redemptions", ["event_id"], "event_ts")
         self._confirmed = StoredTable(spark, f"{folder}/confirmed")
-        self._unmatched = StoredTable(spark, f"{folder}/unmatched")
+        self._unmatched = KeyedTable(spark, f"{folder}/unmatched", ["event_id"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         """Take a batch of the ``interleave`` stream."""
@@ -50,9 +53,8 @@ class RedemptionOrders:
         earlier = self._redemptions.on_days_of(new_orders, "order_ts", margin_days).join(new, "event_id", "left_anti")
         self._confirmed.append(self._matches(new, nearby_orders).union(self._matches(earlier, new_orders)), batch)
 
-        waiting = new.unionByName(self._unmatched.read()) if self._unmatched.exists() else new
         confirmed_now = self._confirmed.read_batch(batch).select("event_id").distinct()
-        self._unmatched.replace(waiting.join(confirmed_now, "event_id", "left_anti"), batch)
+        self._unmatched.upsert(new.join(confirmed_now, "event_id", "left_anti"), batch, clear=confirmed_now)
 
     def result(self) -> DataFrame:
         """One row per match, and one with ``matched`` false per redemption that has none."""
@@ -62,7 +64,10 @@ class RedemptionOrders:
         return both.select("event_id", "order_id", "discount", "matched", *_ORDER_VALUES)
 
     def _matches(self, redemptions: DataFrame, orders: DataFrame) -> DataFrame:
-        """Join on the id and a slot of time, so that a much reused id pairs only rows close in time."""
+        """Join on the id and a slot of time, so that a much reused id pairs only rows close in time.
+
+        The orders of an id that is hot even within one slot are spread over several tasks.
+        """
         slot_micros = max(self._tolerance // timedelta.resolution, 1)
 
         def slot(time: str) -> Column:
@@ -70,7 +75,7 @@ class RedemptionOrders:
 
         near = redemptions.withColumn("slot", F.explode(F.sequence(slot("event_ts") - 1, slot("event_ts") + 1)))
         return (
-            near.join(orders.withColumn("slot", slot("order_ts")), ["order_id", "slot"])
+            lookup(orders.withColumn("slot", slot("order_ts")), near, ["order_id", "slot"])
             .where(F.abs(F.col("order_ts") - F.col("event_ts")) <= F.lit(self._tolerance))
             .select("event_id", "order_id", "discount", *_ORDER_VALUES)
         )

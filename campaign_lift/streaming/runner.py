@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from campaign_lift.sources.provenance import file_versions
 from campaign_lift.sources.schemas import InputTable
 from campaign_lift.sources.store import StoredTable
 from campaign_lift.sources.tables import conform, table_path
@@ -36,20 +37,24 @@ def read_stream(spark: SparkSession, folder: str, table: InputTable, files_per_b
 
 
 def replay(spark: SparkSession, data_dir: str, table: InputTable, work_dir: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+    """A stored table as a stream in which what is new since the last run makes ``batches`` batches.
 
-    A table of many files is streamed in place. One with too few is first split by ``received_ts``
-    into files under ``work_dir``, where a restarted job finds them again. That copy is made once; to
-    follow a folder that is still filling up, use ``read_stream``.
+    Spark's file source can neither split a file nor see that one was rewritten. So every new or
+    changed file is first landed under ``work_dir``, in the order of ``received_ts``, together with
+    its name, size and time. The old rows of a changed file arrive again, as any row may.
     """
-    folder = table_path(data_dir, table)
-    stored, landed = spark.read.parquet(folder), StoredTable(spark, f"{work_dir}/landed_{table.name}")
-    rows, files = conform(stored, table), stored.inputFiles()
-    if len(files) < max(batches, 2) and not landed.exists():
-        landed.replace(_in_arrival_order(rows, batches))
-    if landed.exists():
-        folder, files = landed.folder(), landed.read().inputFiles()
-    return read_stream(spark, folder, table, math.ceil(len(files) / batches))
+    source, landed = table_path(data_dir, table), StoredTable(spark, f"{work_dir}/landed_{table.name}")
+    deliveries = landed.notes() if landed.exists() else {}
+    known = {version for delivery in deliveries.values() for version in delivery["versions"]}
+    new = {file: version for file, version in file_versions(spark, source).items() if version not in known}
+    if new:
+        # The base path keeps the columns by which a folder is partitioned.
+        rows = conform(spark.read.option("basePath", data_dir).parquet(*new), table)
+        per_batch = max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
+        note = {"versions": list(new.values()), "files_per_batch": per_batch}
+        landed.append(_in_arrival_order(rows, batches * per_batch), len(deliveries), note)
+    committed = f"{landed.path}/{{{','.join(landed.notes())}}}"
+    return read_stream(spark, committed, table, landed.note()["files_per_batch"])
 
 
 def start(stream: DataFrame, job: StreamJob, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -65,8 +70,7 @@ def catch_up(stream: DataFrame, job: StreamJob, folder: str) -> DataFrame:
     return job.result()
 
 
-def _in_arrival_order(rows: DataFrame, batches: int) -> DataFrame:
-    """Partitions of equal size, a whole number per batch, even if many rows arrived at one instant."""
-    files = batches * max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
+def _in_arrival_order(rows: DataFrame, files: int) -> DataFrame:
+    """Partitions of equal size, even if many rows arrived at one instant."""
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     return numbered.repartitionByRange(files, "received_ts", "_row").drop("_row")

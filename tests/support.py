@@ -18,6 +18,8 @@ from campaign_lift.plans.dataset_sql import PANEL
 
 def sample_data(scale: str) -> str:
     """One of the generated data folders: sf0.001, sf0.01 or sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -14,10 +14,13 @@ from campaign_lift.catalog import JOBS
 from campaign_lift.maintenance.feed_import import FeedImport
 from campaign_lift.maintenance.lifecycle_history import LifecycleHistory
 from campaign_lift.maintenance.merged_orders import MergedOrders
+from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.lifecycle import lifecycle_runs
+from campaign_lift.periods import Periods, Span, add_months
 from campaign_lift.plans import incremental_sql, ingestion_sql, live_sql, study
 from campaign_lift.plans.dataset import Dataset
-from campaign_lift.sources.schemas import ORDER_CHANGES, ORDER_COLUMNS, ORDER_FEED
+from campaign_lift.sources.provenance import InputsChangedError
+from campaign_lift.sources.schemas import ARRIVING_PURCHASES, ORDER_CHANGES, ORDER_COLUMNS, ORDER_FEED
 from campaign_lift.sources.store import KeyedTable, StoredTable
 from campaign_lift.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.shops import TABLES, awkward, write_shop
@@ -168,3 +171,55 @@ def test_advancing_the_lifecycle_history_month_by_month_equals_a_rebuild(spark,
     history.build(orders, datetime(2023, 10, 1))
     history.advance_to(orders, datetime(2024, 2, 1))
     assert_same_rows(history.read(), lifecycle_runs(orders, datetime(2024, 3, 1)))
+
+
+def test_a_lifecycle_history_fed_by_arrival_equals_a_rebuild(spark, folders, tmp_path):
+    purchases = Dataset(spark, folders["awkward"]).table(ARRIVING_PURCHASES)
+    history = LifecycleHistory(spark, str(tmp_path))
+    for month in (datetime(2023, 11, 1), datetime(2023, 12, 1), datetime(2024, 1, 1)):
+        arrived = purchases.where(Span(end=add_months(month, 1)).contains("received_ts"))
+        history.update(arrived, month)
+        assert_same_rows(history.read(), lifecycle_runs(load_purchases(arrived), add_months(month, 1)))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+
+    corrected = arrived.where("customer_id <> 3")
+    history.update(corrected, month)
+    assert_same_rows(history.read(), lifecycle_runs(load_purchases(corrected), add_months(month, 1)))
+    with pytest.raises(InputsChangedError, match="2024-01"):
+        history.update(corrected, datetime(2023, 12, 1))
+
+
+def test_a_rerun_takes_in_new_customers_and_new_orders(spark, tmp_path):
+    tables = awkward()
+    early = tables | {"assignments": tables["assignments"][::2], "purchases": tables["purchases"][::2]}
+    before, after = (write_shop(tmp_path / name, **state) for name, state in [("before", early), ("after", tables)])
+    for job in ("incremental_panel_refresh", "merge_order_changes"):
+        JOBS[job](spark, before, tmp_path / job)
+        # A copy that is added to an earlier batch does not move the batch in which its order was counted.
+        result = JOBS[job](spark, after, tmp_path / job).drop("last_batch")
+        assert_same_rows(result, run_sql(getattr(incremental_sql, job.upper()), after).select(result.columns))
+
+
+def test_what_a_rerun_cannot_take_in_is_refused(spark, tmp_path):
+    def shop(amount):
+        change = (1, 5, "upsert", 1, "2024-01-01", amount, "2024-01-02", "2024-01-02")
+        order = (5, 1, "2024-01-01", amount, "2024-01-01")
+        return write_shop(tmp_path / amount, purchases=[order], order_changes=[change], assignments=[(1, "test")])
+
+    for job in ("incremental_panel_refresh", "merge_order_changes"):
+        JOBS[job](spark, shop("10"), tmp_path / job)
+        with pytest.raises(InputsChangedError, match="altered or removed"):
+            JOBS[job](spark, shop("11"), tmp_path / job)
+    with pytest.raises(InputsChangedError, match="periods"):
+        JOBS[job := "incremental_panel_refresh"](spark, shop("10"), tmp_path / job, Periods.for_month(2024, 6))
+
+
+def test_stale_clean_tables_are_refused_until_they_are_loaded_again(spark, tmp_path):
+    orders = [(1, 1, "2024-01-01", "10"), (2, 1, "2024-01-02", "10")]
+    folder = write_shop(tmp_path, purchases=orders[:1])
+    JOBS["load_purchases"](spark, folder, folder)
+    write_shop(tmp_path, purchases=orders)
+    with pytest.raises(InputsChangedError, match="load_purchases"):
+        JOBS["tag_periods"](spark, folder)
+    JOBS["load_purchases"](spark, folder, folder)
+    assert JOBS["tag_periods"](spark, folder).count() == 2

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from campaign_lift.catalog import JOBS
+from campaign_lift.maintenance.ledger import Ledger
 from campaign_lift.plans import live, live_sql
 from campaign_lift.plans.dataset import CAMPAIGN
+from campaign_lift.sources.provenance import InputsChangedError
 from campaign_lift.sources.schemas import ARRIVING_PURCHASES, COUPON_EVENTS
 from campaign_lift.streaming.orders import DailyArmTotals, FrequencyLift
 from campaign_lift.streaming.reactivations import Reactivations
@@ -101,3 +106,62 @@ def test_batching_and_arrival_order_do_not_matter(spark, folders, tmp_path, part
     purchases.write.parquet(str(tmp_path / "purchases.parquet"), partitionBy=partitions)
     result = live.stream_reactivations(spark, str(tmp_path), batches=batches)
     assert_same_rows(result, run_sql(live_sql.STREAM_REACTIVATIONS, folders["awkward"]))
+
+
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_restart_takes_in_new_and_rewritten_files(spark, tmp_path, files):
+    orders = [(id_, 1 + id_ % 2, time, "5", time) for id_, time in enumerate(["2023-09-01", "2023-12-05"] * 2)]
+    late = [(id_, 1, time, "7", time) for id_, time in [(8, "2024-01-05"), (9, "2024-01-05 12:00")]]
+    event = (1, 5, 1, "redeemed", "2024-01-05", 8, "1", "2024-01-05")
+    others = {"assignments": [(1, "test"), (2, "control")], "coupon_events": [event]}
+    data = tmp_path / "data"
+    for name, rows in others.items():
+        write_table(data / f"{name}.parquet", name, rows)
+    paths = [data / "purchases.parquet" / f"{number}.parquet" for number in range(files + 1)]
+    for number in range(files):
+        write_table(paths[number], "purchases", orders[number::files])
+
+    def run_all():
+        with ThreadPoolExecutor(len(STREAMS)) as pool:
+            return list(pool.map(lambda job: JOBS[job](spark, str(data), tmp_path / job, batches=1), STREAMS))
+
+    run_all()
+    write_table(paths[0], "purchases", [*orders[::files], late[0]])
+    write_table(paths[-1], "purchases", late[1:])
+    for job, result in zip(STREAMS, run_all(), strict=True):
+        assert_same_rows(result, run_sql(getattr(live_sql, job.upper()), str(data)))
+
+
+def test_a_restart_with_other_assignments_or_settings_is_refused(spark, landing, assignments):
+    DailyArmTotals(f"{landing.output}/daily", assignments)
+    with pytest.raises(InputsChangedError, match="assignments"):
+        DailyArmTotals(f"{landing.output}/daily", assignments.where("customer_id = 1"))
+    Reactivations(spark, f"{landing.output}/returns")
+    with pytest.raises(InputsChangedError, match="silent_days"):
+        Reactivations(spark, f"{landing.output}/returns", silent_days=30)
+
+
+def test_a_small_batch_does_not_read_the_state_of_other_days(landing, assignments):
+    def after(*rows):
+        return catch_up(landing.purchases(*rows), DailyArmTotals(landing.output, assignments), landing.output)
+
+    after((1, 1, "2022-03-01", "5", "2022-03-01"))
+    # The ledgers' files are spoilt on purpose: opening one would fail the job.
+    old_files = list(Path(landing.output).glob("*/*/first_day=*/*.parquet"))
+    assert len(old_files) == 2
+    for file in old_files:
+        file.write_bytes(b"spoilt")
+    totals = after((2, 1, "2024-01-05", "7", "2024-01-05"))
+    assert_same_rows(totals, [("test", date(2022, 3, 1), 1, 1, 5), ("test", date(2024, 1, 5), 1, 1, 7)])
+
+
+def test_a_compacted_ledger_still_knows_its_rows_and_batches(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), ["id"], "day", compact_after=2)
+    for batch in range(4):
+        ledger.add(spark.range(batch + 1).withColumn("day", F.lit(date(2024, 1, 1))), batch)
+    assert sorted(row.id for row in ledger.read().collect()) == [0, 1, 2, 3]
+    assert len(ledger.read().inputFiles()) == 2
+    assert [row.id for row in ledger.added_by(2).collect()] == [2]
