@@ -5,16 +5,18 @@ whose customers are both still free. A pair is certain to be kept once no better
 either customer, and that can be decided from the neighbourhood alone.
 
 Customers with the same spend pair up in id order first. What remains at each spend is a queue of
-a single arm. Each pass cuts the spend axis into blocks, lets a task settle what is certain inside
-its block, and carries the undecided queues into the next pass, whose blocks are shifted by half.
+a single arm. Each pass cuts the queues into blocks of equally many customers, lets a task settle
+what is certain inside its block, and carries the undecided queues into the next pass, whose blocks
+are shifted by half. Tasks settle runs of places in two queues; a join then finds who stands there.
 """
 
 from __future__ import annotations
 
 import heapq
 import itertools
+import math
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -25,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from campaign_lift.functions.arithmetic import MONEY_TOTAL, money
-from campaign_lift.functions.columns import each_of, named
+from campaign_lift.functions.arithmetic import magnitude_band, money
+from campaign_lift.functions.columns import each_of, named, stacked
 from campaign_lift.functions.segments import ARMS, in_arm, of_arm
 from campaign_lift.functions.shipping import ship_with_tasks
 from campaign_lift.operators.arms import arm_totals
@@ -36,14 +38,16 @@ from campaign_lift.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-BLOCK_ROWS = 1_000_000
-"""How many customers a task sees. The back of a longer queue waits for a later pass."""
+BLOCK_ROWS = 20_000
+"""About how many customers a task sees."""
 
-_CALIPERS_PER_BLOCK = 16
+_MIN_QUEUES_PER_BLOCK = 8
 _POINT = ["lifecycle", "spend"]
+_QUEUE = [*_POINT, "arm"]
 _OUTCOME = pa.schema(
-    {"lifecycle": pa.string(), "spend": pa.decimal128(28, 2)}
-    | dict.fromkeys(("front", "back", "test_id", "control_id", "cents"), pa.int64())
+    dict.fromkeys(("lifecycle", "arm"), pa.string())
+    | dict.fromkeys(("spend", "test_spend", "control_spend"), pa.decimal128(28, 2))
+    | dict.fromkeys(("front", "back", "test_front", "control_front", "pairs"), pa.int64())
 )
 
 
@@ -55,95 +59,126 @@ def caliper_matching(buyers: DataFrame, caliper: float = 25, block_rows: int = B
     """
     if caliper < 0:
         raise ValueError(f"the caliper must not be negative: {caliper}")
-    reach = int(Decimal(str(caliper)) * 100)
-    width = _CALIPERS_PER_BLOCK * max(reach, 1)
+    reach, block_rows = _cents(Decimal(str(caliper))), max(block_rows, _MIN_QUEUES_PER_BLOCK)
     queued = materialize(_with_places(buyers.select("customer_id", "arm", "lifecycle", money("spend").alias("spend"))))
-    level_pairs = (
-        queued.groupBy(*_POINT, "place")
-        .agg(*[of_arm(arm, "customer_id").alias(f"{arm}_id") for arm in ARMS])
-        .withColumn("cents", F.lit(0))
-    )
     sizes = ("test_size", "control_size")
+    longer = F.when(F.col("test_size") > F.col("control_size"), "test").otherwise("control")
     queues = arm_totals(queued, _POINT, size=F.lit(1))
-    queues = queues.select(*_POINT, *named(front=F.least(*sizes), back=F.greatest(*sizes)))
+    queues = materialize(queues.select(*_POINT, *named(arm=longer, front=F.least(*sizes), back=F.greatest(*sizes))))
 
-    outcomes = [level_pairs]
+    outcomes = []
     # The best pair left lies well inside a block under one of the two shifts, so the loop ends.
-    for shift in itertools.cycle([width // 2, 0]):
-        outcomes.append(materialize(_match_blocks(queues, queued, reach, width, shift, block_rows)))
-        queues = outcomes[-1].where(F.col("front").isNotNull()).select(*queues.columns)
+    for shift in itertools.cycle([0, block_rows // 2]):
+        blocks = _cut_into_blocks(queues.where(F.col("front") < F.col("back")), block_rows, shift)
+        outcomes.append(materialize(_match_blocks(materialize(blocks), queued, reach)))
+        queues = outcomes[-1].dropna(subset="front").select(*queues.columns)
         if queues.isEmpty():
             break
-    distance = (F.col("cents") * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL).alias("distance")
-    pairs = [outcome.select("test_id", "control_id", "lifecycle", distance) for outcome in outcomes]
-    return reduce(DataFrame.union, pairs).dropna(subset=["test_id", "control_id"])
+
+    level = queued.withColumn("pair", F.struct("spend", "place"))
+    seated = _seats(reduce(DataFrame.union, outcomes), block_rows).join(queued, [*_QUEUE, "place"])
+    members = [of_arm(arm, "customer_id").alias(f"{arm}_id") for arm in ARMS]
+    return (
+        level.unionByName(seated)
+        .groupBy("lifecycle", "pair")
+        .agg(*members, money(F.max("spend") - F.min("spend")).alias("distance"))
+        .select("test_id", "control_id", "lifecycle", "distance")
+        .dropna(subset=["test_id", "control_id"])
+    )
+
+
+def _cut_into_blocks(queues: DataFrame, block_rows: int, shift: int) -> DataFrame:
+    """Add each queue's ``block`` and how many of its customers are ``shown`` to the task.
+
+    Ids matter only between equally distant queues, so a task needs just the front of a long queue.
+    """
+    shown = F.least(F.col("back") - F.col("front"), F.lit(block_rows // _MIN_QUEUES_PER_BLOCK))
+    banded = queues.withColumns({"shown": shown, "band": magnitude_band("spend")})
+    counted = accumulate(banded, ["lifecycle"], ["spend"], "band", sums={"before": "shown"})
+    return counted.select(*queues.columns, "shown", F.expr(f"(before + {shift}) div {block_rows}").alias("block"))
 
 
 def _with_places(buyers: DataFrame) -> DataFrame:
     """Number the buyers of one arm at one spend from 0, by id."""
-    queue = [*_POINT, "arm"]
-    sliced = slice_hot_keys(materialize(buyers), queue, ["customer_id"])
-    return accumulate(sliced, queue, ["customer_id"], SLICE, sums={"place": F.lit(1)}).drop(SLICE)
+    sliced = slice_hot_keys(materialize(buyers), _QUEUE, ["customer_id"])
+    return accumulate(sliced, _QUEUE, ["customer_id"], SLICE, sums={"place": F.lit(1)}).drop(SLICE)
+
+
+def _match_blocks(queues: DataFrame, queued: DataFrame, reach: int) -> DataFrame:
+    """One pass. A row of the result is either a run of pairs or a queue that is still undecided."""
+    return (
+        queues.join(_nearest_outside(queues), ["lifecycle", "block"])
+        .withColumn("place", each_of("front", F.col("front") + F.col("shown") - 1))
+        .join(queued, [*_QUEUE, "place"])
+        .groupBy("lifecycle", "block")
+        .applyInArrow(lambda block: _settle_block(block, reach), from_arrow_schema(_OUTCOME))
+    )
 
 
-def _match_blocks(
-    queues: DataFrame, queued: DataFrame, reach: int, width: int, shift: int, block_rows: int
-) -> DataFrame:
-    """One pass. A row of the result is either a pair or a queue that is still undecided."""
-    cents = F.col("spend") * 100 + shift
-    offset = F.pmod(cents, F.lit(width))
-    share = F.ceil(block_rows / F.count("*").over(Window.partitionBy("lifecycle", "block")))
+def _nearest_outside(queues: DataFrame) -> DataFrame:
+    """Per block and arm, the closest spend below and above it. The windows see one row per block."""
+    sides = {"below": (F.max, F.asc("block")), "above": (F.min, F.desc("block"))}
+    inside, outside = {}, {}
+    for arm, (side, (extreme, order)) in itertools.product(ARMS, sides.items()):
+        name = f"{arm}_{side}"
+        beyond = Window.partitionBy("lifecycle").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        inside[name], outside[name] = extreme(F.when(in_arm(arm), F.col("spend"))), extreme(name).over(beyond)
+    return queues.groupBy("lifecycle", "block").agg(*named(**inside)).withColumns(outside)
 
-    def settle(block: pa.Table) -> pa.Table:
-        return _settle_block(block, reach, width)
 
+def _seats(runs: DataFrame, block_rows: int) -> DataFrame:
+    """Both places of every pair, which is named after its test customer's. Long runs are spread over tasks."""
+    first = F.col("part") * block_rows
+    places = {arm: {"spend": f"{arm}_spend", "place": F.col(f"{arm}_front") + F.col("step")} for arm in ARMS}
     return (
-        queues.withColumns({"block": cents - offset, "offset": offset.cast("long")})
-        .withColumn("last_shown", F.least("back", F.col("front") + share) - 1)
-        .withColumn("place", each_of("front", "last_shown"))
-        .join(queued, [*_POINT, "place"])
-        .select(*_POINT, "block", "offset", "place", "back", "customer_id", in_arm("test").alias("is_test"))
-        .groupBy("lifecycle", "block")
-        .applyInArrow(settle, from_arrow_schema(_OUTCOME))
+        runs.withColumn("part", each_of(F.lit(0), F.expr(f"(pairs - 1) div {block_rows}")))
+        .repartition("test_spend", "test_front", "part")
+        .withColumn("step", each_of(first, F.least(first + block_rows, "pairs") - 1))
+        .select("lifecycle", F.struct(*named(**places["test"])).alias("pair"), stacked("arm", places))
     )
 
 
+def _cents(spend: Decimal) -> int:
+    return int(spend * 100)
+
+
 @dataclass(eq=False)
 class _Queue:
     """The free customers at one spend: those from place ``front`` up to ``back``.
 
-    ``offset`` is the spend in cents from the start of the block. ``ids`` holds the customers that
-    this task was shown, with the front one last.
+    ``ids`` holds the customers that this task was shown, with the front one last.
     """
 
     spend: Decimal
-    offset: int
-    is_test: bool
+    arm: str
     front: int
     back: int
     ids: list[int]
     below: _Queue | None = None
     above: _Queue | None = None
 
+    def __post_init__(self) -> None:
+        self.cents = _cents(self.spend)
+
 
 class _BlockMatcher:
     """Applies the greedy rule to the queues of one block, as far as the outcome is certain.
 
     The best pair always joins two neighbouring queues. It is kept unless someone of unknown fate,
     beyond the block or in an undecided queue, is as close to either customer. In that case both of
-    its queues become undecided too.
+    its queues become undecided too. If no third queue is as close, the two pair off to the end.
     """
 
-    def __init__(self, queues: list[_Queue], reach: int, width: int) -> None:
+    def __init__(self, queues: list[_Queue], reach: int, outside: Mapping[str, list[float]]) -> None:
         self._queues = queues
         self._reach = reach
-        self._unknown = {is_test: [-1, width] for is_test in (True, False)}
+        self._unknown = outside
         self._candidates: list[tuple[tuple[int, int, int], int, _Queue, _Queue]] = []
         self._tiebreak = itertools.count()
         self._link(queues)
 
-    def certain_pairs(self) -> Iterator[tuple[int, int, int]]:
-        """The test id, control id and distance in cents of each pair."""
+    def certain_runs(self) -> Iterator[dict]:
+        """Each run's number of ``pairs``, and the spend and first place of both arms."""
         while self._candidates:
             (distance, test_id, control_id), _, low, high = heapq.heappop(self._candidates)
             is_outdated = {*low.ids[-1:], *high.ids[-1:]} != {test_id, control_id}
@@ -153,29 +188,36 @@ class _BlockMatcher:
                 self._give_up(low)
                 self._give_up(high)
             else:
-                self._serve(low)
-                self._serve(high)
-                yield test_id, control_id, distance
+                is_tied = distance in (self._distance(low.below, low), self._distance(high, high.above))
+                pairs = 1 if is_tied else min(low.back - low.front, high.back - high.front)
+                yield {"pairs": pairs} | self._serve(low, pairs) | self._serve(high, pairs)
             self._link([low.below, *[queue for queue in (low, high) if queue.ids], high.above])
 
     def undecided_queues(self) -> list[_Queue]:
-        """After ``certain_pairs``: the queues that may still find partners in a later pass."""
+        """After ``certain_runs``: the queues that may still find partners in a later pass."""
         waiting = [queue for queue in self._queues if queue.front < queue.back]
         return [queue for queue in waiting if not queue.ids or self._is_contested(queue, self._reach)]
 
-    def _serve(self, queue: _Queue) -> None:
-        queue.ids.pop()
-        queue.front += 1
+    def _serve(self, queue: _Queue, customers: int) -> dict:
+        served = {f"{queue.arm}_spend": queue.spend, f"{queue.arm}_front": queue.front}
+        del queue.ids[-customers:]
+        queue.front += customers
         if not queue.ids and queue.front < queue.back:
             self._give_up(queue)
+        return served
 
     def _give_up(self, queue: _Queue) -> None:
         queue.ids.clear()
-        insort(self._unknown[queue.is_test], queue.offset)
+        insort(self._unknown[queue.arm], queue.cents)
 
     def _is_contested(self, queue: _Queue, distance: int) -> bool:
-        rivals = self._unknown[not queue.is_test]
-        return rivals[bisect_left(rivals, queue.offset - distance)] <= queue.offset + distance
+        rivals = self._unknown["control" if queue.arm == "test" else "test"]
+        return rivals[bisect_left(rivals, queue.cents - distance)] <= queue.cents + distance
+
+    @staticmethod
+    def _distance(low: _Queue | None, high: _Queue | None) -> float:
+        """Infinite unless the two are queues of different arms."""
+        return high.cents - low.cents if low and high and low.arm != high.arm else math.inf
 
     def _link(self, neighbours: Sequence[_Queue | None]) -> None:
         for low, high in itertools.pairwise(neighbours):
@@ -183,19 +225,25 @@ class _BlockMatcher:
                 low.above = high
             if high:
                 high.below = low
-            if low and high and low.is_test != high.is_test and high.offset - low.offset <= self._reach:
-                test, control = (low, high) if low.is_test else (high, low)
-                merit = (high.offset - low.offset, test.ids[-1], control.ids[-1])
+            if (distance := self._distance(low, high)) <= self._reach:
+                test, control = (low, high) if low.arm == "test" else (high, low)
+                merit = (distance, test.ids[-1], control.ids[-1])
                 heapq.heappush(self._candidates, (merit, next(self._tiebreak), low, high))
 
 
-def _settle_block(block: pa.Table, reach: int, width: int) -> pa.Table:
-    block = block.sort_by([("offset", "ascending"), ("place", "ascending")])
-    starts = np.unique(block["offset"].to_numpy(), return_index=True)[1]
-    fields = [block[name].take(starts).to_pylist() for name in ("spend", "offset", "is_test", "place", "back")]
+def _settle_block(block: pa.Table, reach: int) -> pa.Table:
+    block = block.sort_by([("spend", "ascending"), ("place", "ascending")])
+    starts = np.flatnonzero(block["place"].to_numpy() == block["front"].to_numpy())
+    state = ("spend", "arm", "front", "back")
+    fields = [block[name].take(starts).to_pylist() for name in state]
     ids = [part[::-1].tolist() for part in np.split(block["customer_id"].to_numpy(), starts[1:])]
-    matcher = _BlockMatcher(list(map(_Queue, *fields, ids)), reach, width)
-    rows = [dict(zip(("test_id", "control_id", "cents"), pair, strict=True)) for pair in matcher.certain_pairs()]
-    rows += [{"spend": queue.spend, "front": queue.front, "back": queue.back} for queue in matcher.undecided_queues()]
-    lifecycle = block["lifecycle"][0].as_py()
-    return pa.Table.from_pylist([{"lifecycle": lifecycle, **row} for row in rows], _OUTCOME)
+    first = block.slice(0, 1).to_pylist()[0]
+
+    def bound(name: str, otherwise: float) -> float:
+        return otherwise if first[name] is None else _cents(first[name])
+
+    outside = {arm: [bound(f"{arm}_below", -math.inf), bound(f"{arm}_above", math.inf)] for arm in ARMS}
+    matcher = _BlockMatcher(list(map(_Queue, *fields, ids)), reach, outside)
+    rows = list(matcher.certain_runs())
+    rows += [{name: getattr(queue, name) for name in state} for queue in matcher.undecided_queues()]
+    return pa.Table.from_pylist([{"lifecycle": first["lifecycle"], **row} for row in rows], _OUTCOME)

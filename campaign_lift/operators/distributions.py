@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import MONEY_TOTAL, ratio, ticket_in_cents, total
@@ -16,7 +16,7 @@ from campaign_lift.operators.arms import contrast
 from campaign_lift.operators.cleaning import attach_arms
 from campaign_lift.operators.panel import activity, buyers_by_period, by_period
 from campaign_lift.operators.quantiles import quantiles, value_counts
-from campaign_lift.operators.running import draw_lots
+from campaign_lift.operators.running import lot
 from campaign_lift.operators.skew import lookup
 from campaign_lift.periods import Periods, placed_in
 from campaign_lift.sources.workspace import materialize
@@ -29,14 +29,17 @@ SKETCH_ACCURACY = 10_000
 _FLOAT_FENCE_SLACK = 1e-6
 
 
-def boxplot_stats(df: DataFrame, value: ColumnOrName, by: Sequence[str], whisker: float = 1.5) -> DataFrame:
+def boxplot_stats(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str], whisker: float = 1.5, fixed_groups: bool = False
+) -> DataFrame:
     """Tukey's boxplot of each group, exactly: ``n``, quartiles, whiskers and ``outliers``.
 
     The whiskers end at the most extreme values within ``whisker`` box lengths of the box, a value
-    on the fence included. Null values are ignored.
+    on the fence included. Null values are ignored. ``fixed_groups`` promises that the groups do not
+    grow with the data, so that their boxes can be broadcast.
     """
     counts = materialize(value_counts(df, value, by))
-    drawn = _with_whiskers(quantiles(counts, by, QUARTILES), counts, by, whisker)
+    drawn = _with_whiskers(quantiles(counts, by, QUARTILES), counts, by, whisker, fixed_groups=fixed_groups)
     lengths = [*QUARTILES, "whisker_low", "whisker_high"]
     return drawn.select(*by, "n", *[F.col(name).cast("double") for name in lengths], "outliers")
 
@@ -67,7 +70,7 @@ def study_boxplots(orders: DataFrame, panel: DataFrame, periods: Periods) -> Dat
         "ticket": {"value": ticket_in_cents("gmv", "orders")},
     }
     per_buyer = buyers_by_period(panel, ["arm"]).select("arm", "period", stacked("measure", measures))
-    return boxplot_stats(per_buyer.unionByName(amounts), "value", ["arm", "period", "measure"])
+    return boxplot_stats(per_buyer.unionByName(amounts), "value", ["arm", "period", "measure"], fixed_groups=True)
 
 
 def ticket_distribution(
@@ -127,11 +130,14 @@ def monthly_ticket_quantiles(
 def chart_sample(panel: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
     """Up to ``size`` buyers per arm and period, drawn uniformly and repeatably.
 
-    ``weight`` is the number of buyers that each drawn one stands for.
+    ``weight`` is the number of buyers that each drawn one stands for. Spark applies the limit on
+    the rank before the shuffle too, so each task sends at most ``size`` rows per group.
     """
-    drawn = draw_lots(buyers_by_period(panel, ["customer_id", "arm"]), ["arm", "period"], seed)
-    weight = ratio("group_size", F.least("group_size", F.lit(size)))
-    return drawn.where(F.col("lot_rank") <= size).select(
+    group, buyers = ["arm", "period"], materialize(buyers_by_period(panel, ["customer_id", "arm"]))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(lot(seed), "customer_id"))
+    drawn = buyers.withColumn("rank", rank).where(F.col("rank") <= size)
+    weight = ratio("count", F.least("count", F.lit(size)))
+    return drawn.join(buyers.groupBy(*group).count(), group).select(
         "period", "customer_id", "arm", "orders", *named(ticket=ratio("gmv", "orders"), weight=weight)
     )
 
@@ -147,17 +153,15 @@ def _estimates(value: str, levels: Mapping[str, float], accuracy: int) -> list[C
 
 
 def _with_whiskers(
-    boxes: DataFrame, counts: DataFrame, by: Sequence[str], whisker: float, slack: float = 0
+    boxes: DataFrame, counts: DataFrame, by: Sequence[str], whisker: float, slack: float = 0, fixed_groups: bool = False
 ) -> DataFrame:
     reach = F.lit(whisker).cast("decimal(4,2)") * (F.col("q3") - F.col("q1")) + slack
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     group = F.struct(*by).alias("_group")
-    return (
-        lookup(counts.select(group, "value", "rows"), boxes.select(group, "*"), ["_group"])
-        .groupBy(*boxes.columns)
-        .agg(
-            F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
-            F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-            total(F.when(~inside, F.col("rows"))).alias("outliers"),
-        )
+    values, keyed = counts.select(group, "value", "rows"), boxes.select(group, "*")
+    joined = values.join(F.broadcast(keyed), "_group") if fixed_groups else lookup(values, keyed, ["_group"])
+    return joined.groupBy(*boxes.columns).agg(
+        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+        total(F.when(~inside, F.col("rows"))).alias("outliers"),
     )

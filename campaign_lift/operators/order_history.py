@@ -11,46 +11,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import money
-from campaign_lift.functions.clock import seconds_between
+from campaign_lift.functions.arithmetic import money, or_zero
+from campaign_lift.functions.clock import epoch_micros, seconds_between
 from campaign_lift.functions.columns import named
 from campaign_lift.operators.running import accumulate
-from campaign_lift.operators.skew import SLICE, hot_keys, slice_hot_keys
+from campaign_lift.operators.skew import SLICE, hot_keys, slice_evenly, slice_hot_keys
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 
 
 def order_gaps(orders: DataFrame, recent_days: int = 30) -> DataFrame:
     """Each order's number, the time since the one before, spend so far and recent frequency.
 
-    Orders at the same instant are sorted by id and amount, and are not recent to each other. Every
-    order puts two marks on its customer's timeline: +1 just after it is placed and -1 just after it
-    stops being recent. The sliding count is then a running sum like the other figures.
+    Orders at the same instant are sorted by id and amount, and are not recent to each other.
     """
     orders = orders.select(*ORDER_COLUMNS)
-    mark, placed = F.col("mark"), F.col("order_ts")
-    timeline = orders.withColumn("mark", F.explode(F.lit([0, 1, -1]))).select(
-        "customer_id",
-        "order_id",
-        "mark",
-        (mark != 0).alias("is_mark"),
-        F.when(mark == -1, placed + timedelta(days=recent_days)).otherwise(placed).alias("order_ts"),
-        F.when(mark == 0, F.col("amount")).alias("amount"),
-    )
-    sequence = ["order_ts", "is_mark", "order_id", "amount"]
-    counted = accumulate(
-        slice_hot_keys(timeline, ["customer_id"], sequence, hot_keys(orders, ["customer_id"])),
-        ["customer_id"],
-        sequence,
-        SLICE,
-        sums={"earlier_orders": 1 - F.abs(mark), "earlier_gmv": "amount", "recent": mark},
-        maxima={"previous_ts": F.when(mark == 0, placed)},
-    )
-    return counted.where(~F.col("is_mark")).select(
+    hot = F.broadcast(hot_keys(orders, ["customer_id"]))
+    ordinary, busy = (orders.join(hot, "customer_id", how) for how in ("left_anti", "left_semi"))
+    reach = timedelta(days=recent_days)
+    histories = _whole_histories(ordinary, reach).unionByName(_sliced_histories(busy, reach))
+    return histories.select(
         *ORDER_COLUMNS,
         *named(
             order_number=F.col("earlier_orders") + 1,
-            gap_seconds=seconds_between("previous_ts", placed).cast("double"),
-            running_gmv=money(F.col("earlier_gmv") + F.col("amount")),
+            gap_seconds=seconds_between("previous_ts", "order_ts").cast("double"),
+            running_gmv=money(or_zero("earlier_gmv") + F.col("amount")),
         ),
         F.col("recent").alias(f"orders_prior_{recent_days}d"),
     )
@@ -79,6 +63,54 @@ def double_submitted_orders(orders: DataFrame, within: timedelta = timedelta(sec
     )
 
 
+def _whole_histories(orders: DataFrame, reach: timedelta) -> DataFrame:
+    """What came before each order, from one shuffled row per order and one sort.
+
+    The recent orders are all earlier ones less the old ones. Two growing frames cost one step per
+    row, where a sliding frame would be counted anew for each.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("micros")
+    earlier = by_time.orderBy("micros", "order_id", "amount").rowsBetween(Window.unboundedPreceding, -1)
+    before, long_before = (
+        F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -1 - micros))
+        for micros in (0, reach // timedelta.resolution)
+    )
+    figures = named(
+        earlier_orders=F.count("*").over(earlier),
+        earlier_gmv=F.sum("amount").over(earlier),
+        previous_ts=F.max("order_ts").over(earlier),
+        recent=before - long_before,
+    )
+    return orders.withColumn("micros", epoch_micros("order_ts")).select(*ORDER_COLUMNS, *figures)
+
+
+def _sliced_histories(orders: DataFrame, reach: timedelta) -> DataFrame:
+    """The same for histories too long for one task.
+
+    Every order puts two marks on its customer's timeline: +1 just after it is placed and -1 just
+    after it stops being recent. The sliding count is then a running sum like the other figures.
+    """
+    mark, placed = F.col("mark"), F.col("order_ts")
+    timeline = orders.withColumn("mark", F.explode(F.lit([0, 1, -1]))).select(
+        "customer_id",
+        "order_id",
+        "mark",
+        (mark != 0).alias("is_mark"),
+        F.when(mark == -1, placed + reach).otherwise(placed).alias("order_ts"),
+        F.when(mark == 0, F.col("amount")).alias("amount"),
+    )
+    sequence = ["order_ts", "is_mark", "order_id", "amount"]
+    counted = accumulate(
+        slice_evenly(timeline, ["customer_id", *sequence]),
+        ["customer_id"],
+        sequence,
+        SLICE,
+        sums={"earlier_orders": 1 - F.abs(mark), "earlier_gmv": "amount", "recent": mark},
+        maxima={"previous_ts": F.when(mark == 0, placed)},
+    )
+    return counted.where(~F.col("is_mark")).drop("mark", "is_mark", SLICE)
+
+
 def _without_loners(sliced: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
     """Leave out the many orders that have no close neighbour and so cannot be part of a chain."""
     window = Window.partitionBy(*keys, SLICE).orderBy("order_ts", "order_id")

@@ -105,7 +105,8 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
 
     Time is cut into pieces at every month start and every bound. A piece lies wholly inside or
     outside any period, so orders are summed per piece before they are repeated for each window.
-    The repeats are made and summed inside a customer's partition and are never shuffled.
+    The repeats are made and summed inside a customer's partition and are never shuffled. Windows
+    are typed by hand and do not grow with the orders, so they are broadcast.
     """
     cuts = (
         windows.select(F.explode(F.array(*_BOUNDS)).alias("cut"))
@@ -114,7 +115,7 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
     )
     last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("order_ts")))
     piece = F.coalesce(last_cut, month_at(EPOCH, "month").cast("timestamp_ntz"))
-    placed = orders.withColumn("month", month_offset("order_ts", EPOCH)).join(cuts, "month", "left")
+    placed = orders.withColumn("month", month_offset("order_ts", EPOCH)).join(F.broadcast(cuts), "month", "left")
     window_months = windows.withColumn(
         "month", each_of(month_offset("lookback_start", EPOCH), month_offset("post_end", EPOCH))
     )
@@ -127,7 +128,7 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
         activity(placed, month=F.col("month"), piece=piece)
         .repartition("customer_id")
         .join(assignments.select("customer_id", "arm"), "customer_id")
-        .join(window_months, "month")
+        .join(F.broadcast(window_months), "month")
         .where(between("lookback_start", "post_end"))
         .groupBy("customer_id", "arm", "window_id")
         .agg(

@@ -69,7 +69,7 @@ def accumulate(
     )
 
 
-def _lot(seed: int) -> Column:
+def lot(seed: int) -> Column:
     """A customer's lottery ticket. Unlike ``rand`` it is the same on any run and any engine."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id").cast("string")))
 
@@ -78,7 +78,7 @@ def draw_lots(
     customers: DataFrame, by: Sequence[str], seed: int, totals: Mapping[str, ColumnOrName] | None = None
 ) -> DataFrame:
     """Shuffle each group repeatably: add ``lot_rank``, from 1, ``group_size`` and other ``totals``."""
-    ticket = _lot(seed)
+    ticket = lot(seed)
     totals = {"group_size": F.lit(1), **(totals or {})}
     drawn = customers.withColumns({"_lot": ticket, "_prefix": F.substring(ticket, 1, _LOT_PREFIX_DIGITS)})
     ranked = accumulate(drawn, by, ["_lot", "customer_id"], "_prefix", sums={"_ahead": F.lit(1)}, totals=totals)

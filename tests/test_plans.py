@@ -51,7 +51,6 @@ def test_lifecycles_do_not_shuffle_the_long_history_order_by_order(spark, folder
         "order_gaps",
         "double_submitted_orders",
         "order_attribution",
-        "window_backtest",
         "comparison_series",
         "rolling_active_buyers",
         "weekly_event_study",
@@ -67,6 +66,21 @@ def test_joins_have_keys_and_only_the_list_of_hot_keys_is_broadcast(spark, folde
     assert set(broadcast_inputs) <= {"TakeOrderedAndProject"}
 
 
+def test_the_backtest_broadcasts_its_windows_instead_of_shuffling_by_month(spark, folders, plan_of):
+    plan = plan_of(JOBS["window_backtest"](spark, folders["sample"]))
+    assert not UNSCALABLE_NODES.search(plan)
+    assert len(re.findall(r"- BroadcastExchange", plan)) == 2
+    assert ["month"] not in shuffle_keys(plan)
+
+
+def test_the_chart_sample_is_cut_before_the_shuffle(spark, folders, plan_of):
+    assert re.search(r"row_number\(\), 200, Partial", plan_of(JOBS["chart_sample"](spark, folders["sample"])))
+
+
+def test_the_orders_of_ordinary_customers_are_not_multiplied(spark, folders, plan_of):
+    assert "Generate" not in plan_of(JOBS["order_gaps"](spark, folders["sample"]))
+
+
 def test_jobs_read_stored_clean_tables_without_cleaning_again(spark, folders, tmp_path, plan_of):
     folder = shops.write_shop(tmp_path, **shops.awkward())
     ingestion.load_purchases(spark, folder, folder)
