@@ -18,6 +18,7 @@ from campaign_lift.plans import (
     live,
     next_test,
     predictions,
+    retest,
     significance,
     study,
 )
@@ -35,6 +36,7 @@ JOB_MODULES = (
     lifetime,
     next_test,
     predictions,
+    retest,
     incremental,
     live,
 )

@@ -24,8 +24,6 @@ _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
 _POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _POISSON_OF_16_BITS = np.searchsorted(_POISSON_CUMULATIVE, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
-_LARGEST_EXACT_URN = 10**9 - 1
-
 
 def poisson_weights(seeds: np.ndarray, count: int) -> np.ndarray:
     """A row of ``count`` Poisson(1) draws for each seed. Every 64 random bits give four draws."""
@@ -61,9 +59,18 @@ def _generator(seed: int, start: int, stop: int) -> np.random.Generator:
 
 
 def _hypergeometric(generator: np.random.Generator, left: int, right: int, drawn: np.ndarray) -> np.ndarray:
-    if max(left, right) <= _LARGEST_EXACT_URN:
-        return generator.hypergeometric(left, right, drawn)
-    # NumPy refuses larger urns. At that size the normal limit is indistinguishable.
-    share, undrawn = left / (left + right), 1 - drawn / (left + right)
-    estimate = generator.normal(drawn * share, np.sqrt(drawn * share * (1 - share) * undrawn))
-    return np.clip(np.rint(estimate).astype(np.int64), np.maximum(drawn - right, 0), np.minimum(drawn, left))
+    """How many of the ``drawn`` balls are from the left, exactly, for urns of any size.
+
+    Think of the draw as the balls with the smallest of independent uniform numbers. Two binomials
+    tell how many on each side lie under a guessed cut. If those are too many the search goes on
+    among them, and otherwise they are all taken and it goes on among the rest.
+    """
+    urns, wanted = np.tile([[left], [right]], len(drawn)), drawn.copy()
+    on_left, open_ = np.zeros_like(drawn), np.arange(len(drawn))
+    while len(open_):
+        under = generator.binomial(urns, wanted / urns.sum(axis=0))
+        fits = under.sum(axis=0) <= wanted
+        on_left[open_] += under[0] * fits
+        urns, wanted = np.where(fits, urns - under, under), wanted - under.sum(axis=0) * fits
+        open_, urns, wanted = open_[wanted > 0], urns[:, wanted > 0], wanted[wanted > 0]
+    return on_left

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import ratio
 from campaign_lift.functions.columns import ColumnOrName, as_column
 
-# Standard normal quantiles for a two-sided 5% level and for 80% power.
+# Standard normal quantiles for a two-sided and a one-sided 5% level and for 80% power.
 Z_95 = 1.959964
+Z_ONE_SIDED_95 = 1.644854
 Z_POWER_80 = 0.841621
 
 _TAIL_TERMS = 80

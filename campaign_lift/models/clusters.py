@@ -73,10 +73,10 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         rows = assigned.groupBy("cluster").agg(F.array(*map(F.avg, _AXES)), moved, F.count("*")).collect()
         numbers, means, moves, sizes = zip(*rows, strict=True)
         if step and sum(moves) <= SETTLED_SHARE * sum(sizes):
-            break
+            return previous
         previous, centres = centres, centres.copy()
         centres[list(numbers)] = means
-    return previous
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
 def _nearest(centres: np.ndarray) -> Column:

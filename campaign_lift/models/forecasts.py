@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import indicator, or_zero, total
 from campaign_lift.functions.clock import day_of
-from campaign_lift.functions.columns import named
+from campaign_lift.functions.columns import each_of, named
 from campaign_lift.models.features import daily_order_rate, history_features, orders_overdue, purchase_histories
 from campaign_lift.models.fitting import fit_linear, fit_logistic
 from campaign_lift.periods import Span, add_months, placed_in
@@ -55,14 +55,18 @@ def ltv_forecast(orders: DataFrame, as_of: datetime, horizon_months: int = 6) ->
     return current.select("customer_id", "past_gmv", *named(actual_gmv="next_gmv", predicted_gmv=predicted))
 
 
-def daily_order_forecast(orders: DataFrame, horizon: Span, history_months: int = 36) -> DataFrame:
+def daily_order_forecast(orders: DataFrame, horizon: Span) -> DataFrame:
     """Orders per day over ``horizon``: ``actual``, the ``naive`` recent mean, and a ``forecast``.
 
-    The forecast multiplies a steady trend by a factor for the weekday and one for the month.
+    The forecast multiplies a steady trend by a factor for the weekday and one for the month. It
+    learns from every order since the first. A month without any order counts as closed.
     """
-    span = Span(add_months(horizon.start, -history_months), horizon.end)
-    counts = placed_in(orders, span).groupBy(day_of().alias("day")).agg(F.count("*").alias("actual"))
-    calendar = orders.sparkSession.range(1, numPartitions=1).select(span.each_day().alias("day"))
+    counts = materialize(
+        placed_in(orders, Span(end=horizon.end)).groupBy(day_of().alias("day")).agg(F.count("*").alias("actual"))
+    )
+    open_days = counts.select(each_of(F.trunc("day", "month"), F.least(F.last_day("day"), F.lit(horizon.last_day))))
+    calendar = orders.sparkSession.range(1, numPartitions=1).select(horizon.each_day().alias("day"))
+    calendar = calendar.union(open_days).distinct()
     days = materialize(calendar.join(counts, "day", "left").withColumn("actual", or_zero("actual")))
 
     day, start = F.col("day"), horizon.start.date()

@@ -74,15 +74,13 @@ def doubly_robust_effect(
     """
     regressors = [F.col(name).cast("double") for name in HISTORY]
     models = _least_squares_per_arm(scored, regressors, outcomes)
-    chance = F.least(F.greatest("propensity", F.lit(clip)), F.lit(1 - clip))
 
     def figures(outcome: str) -> Column:
         observed = F.col(outcome)
         treated, untreated = (
             models[arm][outcome].predict(regressors) if arm in models else F.lit(None).cast("double") for arm in ARMS
         )
-        if_test, if_control = (observed - treated) / chance, (untreated - observed) / (1 - chance)
-        score = treated - untreated + F.when(in_arm("test"), if_test).otherwise(if_control)
+        score = doubly_robust_score(observed, treated, untreated, clip)
         return F.struct(
             *named(
                 customers=F.count("*"),
@@ -96,6 +94,13 @@ def doubly_robust_effect(
     return wide.unpivot([], list(outcomes), "metric", "figures").select("metric", "figures.*")
 
 
+def doubly_robust_score(observed: Column, treated: Column, untreated: Column, clip: float = 0.01) -> Column:
+    """A customer's predicted effect, corrected by their residual over the clipped ``propensity`` of their arm."""
+    chance = F.least(F.greatest("propensity", F.lit(clip)), F.lit(1 - clip))
+    if_test, if_control = (observed - treated) / chance, (untreated - observed) / (1 - chance)
+    return treated - untreated + F.when(in_arm("test"), if_test).otherwise(if_control)
+
+
 def _fit_assignment_model(panel: DataFrame, features: Sequence[Column]) -> LinearModel | None:
     """Maximize the log-likelihood less half the squared slopes by Newton's method.
 

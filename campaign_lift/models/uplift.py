@@ -10,7 +10,8 @@ from campaign_lift.functions.columns import named
 from campaign_lift.functions.segments import ARMS, in_arm
 from campaign_lift.models.features import category_indicators, history_features, purchase_histories
 from campaign_lift.models.fitting import fit_logistic, interacted
-from campaign_lift.operators.arms import arm_sizes, contrast
+from campaign_lift.models.propensity import doubly_robust_score
+from campaign_lift.operators.arms import arm_sizes
 from campaign_lift.operators.quantiles import cut_points, value_counts
 from campaign_lift.periods import Periods
 from campaign_lift.sources.workspace import materialize
@@ -54,15 +55,28 @@ def uplift_gains(scores: DataFrame, groups: int = 10) -> DataFrame:
 
     Customers fall into about equal groups by exact quantiles; equal scores share a group. For each
     ``position``, ``buyers_gained`` is what targeting it and all better groups would have added.
+
+    The split between the arms is biased inside every group too. The observed uplift is therefore
+    the mean doubly robust score, for which each row needs its ``propensity``.
     """
     scores = scores.where(F.col("uplift").isNotNull())
     levels = {f"cut_{step}": round(step / groups, 6) for step in range(1, groups)}
     cuts = cut_points(value_counts(scores, "uplift", []), [], levels).drop("n").first() or ()
     position = sum([indicator(F.col("uplift") <= cut) for cut in cuts], F.lit(1))
-    observed = contrast(lambda arm: F.avg(F.when(in_arm(arm), indicator(F.col("bought")))))
+    score = doubly_robust_score(indicator(F.col("bought")), F.col("p_test"), F.col("p_control"))
     table = scores.groupBy(position.alias("position")).agg(
-        *named(customers=F.count("*"), predicted_uplift=F.avg("uplift"), observed_uplift=observed["diff"])
+        *named(
+            customers=F.count("*"),
+            predicted_uplift=F.avg("uplift"),
+            observed_uplift=F.avg(score),
+            std_error=F.sqrt(F.var_samp(score) / F.count("*")),
+        )
     )
     # The table has at most ``groups`` rows.
-    gained = F.sum(F.col("customers") * F.col("observed_uplift")).over(Window.orderBy("position"))
-    return table.withColumn("buyers_gained", gained)
+    so_far, customers = Window.orderBy("position"), F.col("customers")
+    return table.withColumns(
+        {
+            "buyers_gained": F.sum(customers * F.col("observed_uplift")).over(so_far),
+            "gained_std_error": F.sqrt(F.sum((customers * F.col("std_error")) ** 2).over(so_far)),
+        }
+    )

@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.columns import named
 from campaign_lift.functions.segments import in_arm
-from campaign_lift.functions.shipping import ship_with_tasks
 from campaign_lift.operators.arms import arm_means
+from campaign_lift.operators.components import connected_components
+from campaign_lift.operators.matching import habit, pooled_over_strata
 from campaign_lift.operators.panel import outcome_metrics
 from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.workspace import materialize
 
-ship_with_tasks(__name__)
-
-MAX_LINKS_IN_ONE_TASK = 500_000
-
 
-def linked_accounts(
-    logins: DataFrame, assignments: DataFrame, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK
-) -> DataFrame:
+def linked_accounts(logins: DataFrame, assignments: DataFrame) -> DataFrame:
     """Group accounts through chains of shared devices, and flag groups that hold both arms.
 
     In such a group a coupon can leak into control, which shrinks the measured effect. A group is
@@ -36,7 +26,7 @@ def linked_accounts(
     uses = logins.where(F.col("device_id").isNotNull()).select("device_id", *named(high="customer_id")).distinct()
     shared = uses.groupBy("device_id").agg(*named(low=F.min("high"), highest=F.max("high")))
     shared = shared.where(F.col("low") != F.col("highest")).drop("highest")
-    components = connected_components(lookup(uses, shared, ["device_id"]), max_links_in_one_task)
+    components = connected_components(lookup(uses, shared, ["device_id"]))
     accounts = materialize(
         logins.select("customer_id")
         .distinct()
@@ -51,65 +41,19 @@ def linked_accounts(
     return lookup(accounts, groups, ["component"]).select("customer_id", "group_id", "accounts", "arm", "mixed_arms")
 
 
-def leakage_effect(panel: DataFrame, groups: DataFrame) -> DataFrame:
-    """Compare the arms apart for customers whose ``linked_accounts`` group holds both arms, and the rest.
+def leakage_effect(panel: DataFrame, logins: DataFrame) -> DataFrame:
+    """The effect, with its standard error, among customers who are ``exposed`` to the other arm and among the rest.
 
-    If coupons leak into control through shared devices, the gap is smaller where ``mixed_arms`` is
-    true, and the other rows are the better estimate of the effect.
+    A customer is exposed if one of their own devices is also used by someone in the other arm. A
+    chain through third accounts, such as a guest checkout, does not count. The arms are compared
+    among customers with the same ``habit``. If coupons leak into control, the gap is smaller for
+    the exposed, and the other rows are the better estimate of the effect.
     """
-    exposed = panel.join(groups.select("customer_id", "mixed_arms"), "customer_id", "left")
-    return arm_means(exposed.fillna({"mixed_arms": False}), outcome_metrics(), ["mixed_arms"])
-
-
-def connected_components(links: DataFrame, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
-    """A ``component`` label for every ``node`` that a (``low``, ``high``) link joins to another.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into the neighbour with the smallest hash, which removes a constant share of the nodes, so even
-    long chains take a logarithmic number of passes. Once few enough links are left, one task
-    finishes them instead of Spark running many nearly empty passes.
-    """
-    links, levels = materialize(_simplified(links)), []
-    for level in itertools.count():
-        levels.append(materialize(_leaders(links, level)))
-        links = materialize(_simplified(_relabel(links, ["low", "high"], levels[-1])))
-        if links.count() <= max_links_in_one_task:
-            break
-    # The loop has just checked that this single group is small.
-    components = links.groupBy().applyInArrow(_label_remainder, levels[-1].schema)
-    for leaders in reversed(levels):
-        components = _relabel(leaders, ["component"], components)
-    return components
-
-
-def _simplified(links: DataFrame) -> DataFrame:
-    ordered = links.select(*named(low=F.least("low", "high"), high=F.greatest("low", "high")))
-    return ordered.where(F.col("low") != F.col("high")).distinct()
-
-
-def _leaders(links: DataFrame, level: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(level)), F.col(end).alias("node")) for end in ("low", "high")]
-    offers = links.select(F.explode(F.array("low", "high")).alias("node"), F.least(*ends).alias("leader"))
-    return offers.groupBy("node").agg(F.min("leader")["node"].alias("component"))
-
-
-def _relabel(df: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
-    """Replace the nodes in some columns by their ``component``, where they have one.
-
-    All labels are looked up before any is applied, because ``lookup`` can scatter only distinct rows.
-    """
-    found = df
-    for column in columns:
-        found = lookup(found, labels.toDF(column, f"{column}_label"), [column], "left")
-    return found.withColumns({column: F.coalesce(f"{column}_label", column) for column in columns}).select(df.columns)
-
-
-def _label_remainder(links: pa.Table) -> pa.Table:
-    """Union-find over whole arrays: hook larger roots under smaller ones, then flatten the trees."""
-    nodes, ends = np.unique(np.stack([links["low"].to_numpy(), links["high"].to_numpy()]), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    panel = materialize(panel)
+    uses = logins.select("device_id", "customer_id").dropna().distinct()
+    uses = materialize(uses.join(panel.select("customer_id", "arm"), "customer_id"))
+    mixed = uses.groupBy("device_id").agg((F.min("arm") != F.max("arm")).alias("exposed")).where("exposed")
+    exposed = lookup(uses, mixed, ["device_id"]).select("customer_id", "exposed").distinct()
+    customers = panel.join(exposed, "customer_id", "left").fillna({"exposed": False}).select("*", habit())
+    strata = arm_means(customers, outcome_metrics(), ["exposed", "habit"], variances=True)
+    return pooled_over_strata(strata, ["exposed", "metric"])

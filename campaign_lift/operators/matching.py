@@ -7,6 +7,7 @@ which never gathers a stratum in one task and loses no pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from campaign_lift.functions.arithmetic import indicator, ratio, total
 from campaign_lift.functions.columns import named, stacked
 from campaign_lift.functions.segments import ARMS, of_arm
-from campaign_lift.operators.arms import Metrics, arm_totals, contrast, rel_diff, weighted_comparison
+from campaign_lift.operators.arms import Metrics, arm_totals, contrast, rel_diff, std_error, weighted_comparison
 from campaign_lift.operators.panel import lifecycle_segments, outcome_metrics
 from campaign_lift.operators.running import draw_lots
+from campaign_lift.sources.workspace import materialize
 
 STRATUM = ("lifecycle", "order_band", "gmv_band")
 TOP_ORDER_BAND = 5
@@ -40,7 +42,7 @@ def match_on_history(panel: DataFrame, gmv_band: float, seed: int = 42) -> DataF
 
     The surplus of the larger arm stays unpaired.
     """
-    strata = history_strata(panel, gmv_band).select("customer_id", "arm", *STRATUM)
+    strata = materialize(history_strata(panel, gmv_band).select("customer_id", "arm", *STRATUM))
     return (
         draw_lots(strata, [*STRATUM, "arm"], seed)
         .groupBy(*STRATUM, F.col("lot_rank").alias("pair_rank"))
@@ -55,7 +57,7 @@ def paired_assignment(panel: DataFrame, gmv_band: float, seed: int = 42) -> Data
 
     The last customer of a stratum of odd size gets no arm, so the arms are equal in every stratum.
     """
-    strata = history_strata(panel, gmv_band).select("customer_id", *STRATUM)
+    strata = materialize(history_strata(panel, gmv_band).select("customer_id", *STRATUM))
     rank = F.col("lot_rank")
     has_partner = rank + rank % 2 <= F.col("group_size")
     return draw_lots(strata, STRATUM, seed).select(
@@ -103,3 +105,27 @@ def stratified_effect(panel: DataFrame, gmv_band: float, metrics: Metrics | None
         return sizes | contrast(lambda arm: ratio(f"{arm}_sum_{name}", "test_customers"))
 
     return pooled.select(stacked("metric", {name: row(name) for name in metrics}))
+
+
+def habit() -> Column:
+    """A coarse stratum of a panel row with its lifecycle: how often the customer ordered in the last two periods."""
+    bands = {name: F.least(name, F.lit(TOP_ORDER_BAND)) for name in ("pre_orders", "lookback_orders")}
+    return F.struct("lifecycle", *named(**bands)).alias("habit")
+
+
+def pooled_over_strata(strata: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Average rows of ``arm_means`` with variances, weighted by their test customers, and add ``std_error``.
+
+    Strata that lack an arm are left out, and a lone customer adds no variance.
+    """
+    size = F.col("test_customers")
+    return (
+        strata.where((size > 0) & (F.col("control_customers") > 0))
+        .fillna(0, [f"{arm}_variance" for arm in ARMS])
+        .groupBy(*by)
+        .agg(
+            *[F.sum(f"{arm}_customers").alias(f"{arm}_customers") for arm in ARMS],
+            *named(**contrast(lambda arm: F.sum(size * F.col(arm)) / F.sum(size))),
+            (F.sqrt(F.sum((size * std_error()) ** 2)) / F.sum(size)).alias("std_error"),
+        )
+    )

@@ -7,19 +7,23 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaign_lift.functions.arithmetic import or_zero, ratio
+from campaign_lift.functions.arithmetic import indicator, ratio
 from campaign_lift.functions.clock import day_of
-from campaign_lift.functions.columns import each_of, named
+from campaign_lift.functions.columns import named
 from campaign_lift.functions.segments import ARMS
-from campaign_lift.operators.arms import arm_totals, contrast, share_std_error
+from campaign_lift.operators.arms import arm_totals, contrast
+from campaign_lift.operators.matching import habit, pooled_over_strata
 from campaign_lift.periods import Span, placed_in
 
 
 def daily_conversion_monitor(
-    orders: DataFrame, assignments: DataFrame, span: Span, false_alarm_rate: float = 0.05
+    orders: DataFrame, panel: DataFrame, span: Span, false_alarm_rate: float = 0.05
 ) -> DataFrame:
     """For each day of ``span``, each arm's share of customers who have ordered so far, and the gap.
 
+    The arms are compared among customers with the same ``habit``, and the controls are weighted to
+    the test arm's mix. Otherwise a split that favours heavy buyers would win on the first day.
+
     Checking an ordinary 95% interval every day soon finds an effect that is not there. The error
     rate is therefore shared out over the days (Bonferroni): all intervals hold together, so the test
     may stop on the first day that is ``decided``.
@@ -27,16 +31,17 @@ def daily_conversion_monitor(
     days = (span.last_day - span.start.date()).days + 1
     critical = NormalDist().inv_cdf(1 - false_alarm_rate / days / 2)
     first_orders = placed_in(orders, span).groupBy("customer_id").agg(day_of(F.min("order_ts")).alias("since"))
-    converted = (
-        arm_totals(first_orders.join(assignments, "customer_id"), ["since"], buyers=F.lit(1))
-        .withColumn("day", each_of("since", F.lit(span.last_day)))
-        .groupBy("day")
-        .agg(*[F.sum(f"{arm}_buyers").alias(f"{arm}_buyers") for arm in ARMS])
+    cohorts = panel.join(first_orders, "customer_id", "left").groupBy("arm", habit(), "since").count()
+    converted = indicator(F.col("since") <= F.col("day"))
+    strata = arm_totals(
+        cohorts.withColumn("day", span.each_day()), ["day", "habit"], customers="count", buyers=converted * F.col("count")
     )
-    calendar = arm_totals(assignments, [], customers=F.lit(1)).withColumn("day", span.each_day())
-    shares = contrast(lambda arm: ratio(or_zero(f"{arm}_buyers"), f"{arm}_customers"))
-    margin = critical * share_std_error(shares)
-    low, high = shares["diff"] - margin, shares["diff"] + margin
-    return calendar.join(converted, "day", "left").select(
-        "day", *named(**shares, ci_low=low, ci_high=high, decided=(low > 0) | (high < 0))
+    shares = contrast(lambda arm: ratio(f"{arm}_buyers", f"{arm}_customers"))
+    variances = {f"{arm}_variance": shares[arm] * (1 - shares[arm]) for arm in ARMS}
+    pooled = pooled_over_strata(strata.withColumns(shares | variances), ["day"])
+
+    calendar = orders.sparkSession.range(1, numPartitions=1).select(span.each_day().alias("day"))
+    low, high = (F.col("diff") + side * critical * F.col("std_error") for side in (-1, 1))
+    return calendar.join(pooled, "day", "left").select(
+        "day", *shares, *named(ci_low=low, ci_high=high, decided=(low > 0) | (high < 0))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import money, or_zero, ratio
@@ -46,6 +46,11 @@ def variant_effects(panel: DataFrame, by: Sequence[str] = ("segment",)) -> DataF
     )
 
 
+def offers_made(assignments: DataFrame) -> list[Row]:
+    """Every complete offer that some test customer was given. A campaign designs a handful."""
+    return sorted(assignments.where(in_arm("test")).select(*OFFER).dropna().distinct().collect())
+
+
 def discounts_by_owner(coupons: DataFrame, events: DataFrame) -> DataFrame:
     """Per customer: the ``redemptions`` of their coupons, by anyone, and the ``discount_cost``."""
     return (

@@ -8,9 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import or_zero, ratio
@@ -19,24 +17,25 @@ from campaign_lift.operators.arms import Metrics, arm_totals, weighted_compariso
 from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.workspace import materialize
 
-MAX_CELLS_IN_MEMORY = 200_000
+_SWEEPS_PER_WRITE = 4
 
 
-def raking_weights(
-    customers: DataFrame, dimensions: Sequence[str], sweeps: int = 20, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY
-) -> DataFrame:
+def raking_weights(customers: DataFrame, dimensions: Sequence[str], sweeps: int = 20) -> DataFrame:
     """A ``weight`` for each control customer, so that each dimension's totals match the test arm's.
 
     A sweep adjusts the dimensions in the given order. Null is a value like any other, and a value
-    without test customers gets weight zero. A cell table too large for memory is fitted in Spark.
+    without test customers gets weight zero. The dimensions are categories, so the windows over the
+    cells do not grow with the customers.
     """
     customers = materialize(customers.select("customer_id", "arm", *dimensions))
-    cells = arm_totals(customers, dimensions, customers=F.lit(1))
-    first_cells = cells.limit(max_cells_in_memory + 1).toArrow()
-    if first_cells.num_rows <= max_cells_in_memory:
-        weighted = customers.sparkSession.createDataFrame(_fit_in_memory(first_cells, dimensions, sweeps))
-    else:
-        weighted = _fit_in_spark(cells, dimensions, sweeps)
+    weighted = arm_totals(customers, dimensions, customers=F.lit(1)).withColumn("weight", F.lit(1.0))
+    for sweep in range(1, sweeps + 1):
+        for alike in map(Window.partitionBy, dimensions):
+            present = F.sum(F.col("control_customers") * F.col("weight")).over(alike)
+            factor = or_zero(ratio(F.sum("test_customers").over(alike), present))
+            weighted = weighted.withColumn("weight", F.col("weight") * factor)
+        if sweep % _SWEEPS_PER_WRITE == 0:
+            weighted = materialize(weighted)
     cell = F.struct(*dimensions).alias("cell")
     controls = customers.where(in_arm("control")).select("customer_id", cell)
     return lookup(controls, weighted.select(cell, "weight"), ["cell"]).select("customer_id", "cell.*", "weight")
@@ -52,23 +51,3 @@ def raked_effect(panel: DataFrame, weights: DataFrame, metrics: Metrics | None =
     means = weighted_comparison(weighted, metrics, F.col("weight"), squares=F.pow("weight", 2))
     effective = ratio(F.pow("control_weight", 2), "control_squares").alias("effective_controls")
     return means.select("metric", effective, "test", "control", "diff")
-
-
-def _fit_in_memory(cells: pa.Table, dimensions: Sequence[str], sweeps: int) -> pa.Table:
-    tests, controls = (cells[name].to_numpy() for name in ("test_customers", "control_customers"))
-    codes = [cells[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in dimensions]
-    weights = np.ones(cells.num_rows)
-    for code in codes * sweeps:
-        wanted, present = (np.bincount(code, values)[code] for values in (tests, controls * weights))
-        weights *= np.divide(wanted, present, out=np.zeros_like(weights), where=present > 0)
-    return cells.append_column("weight", pa.array(weights))
-
-
-def _fit_in_spark(cells: DataFrame, dimensions: Sequence[str], sweeps: int) -> DataFrame:
-    weighted = materialize(cells.withColumn("weight", F.lit(1.0)))
-    factor = or_zero(ratio(F.sum("test_customers"), F.sum(F.col("control_customers") * F.col("weight"))))
-    for name in list(dimensions) * sweeps:
-        keyed = weighted.withColumn("margin", F.struct(name))
-        adjusted = lookup(keyed, keyed.groupBy("margin").agg(factor.alias("factor")), ["margin"])
-        weighted = materialize(adjusted.select(*cells.columns, (F.col("weight") * F.col("factor")).alias("weight")))
-    return weighted

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.models import propensity
-from campaign_lift.operators import balance, caliper, linkage, matching, nearest, raking
+from campaign_lift.operators import balance, caliper, linkage, matching, nearest, raking, sensitivity
 from campaign_lift.operators.panel import with_totals
 from campaign_lift.periods import Periods
 from campaign_lift.plans.dataset import CAMPAIGN, Dataset
@@ -53,6 +53,14 @@ def matched_balance(
     return balance.matched_balance(panel, matching.match_on_history(panel, gmv_band, seed))
 
 
+def hidden_bias_sensitivity(
+    spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN, gmv_band: float = 50.0, seed: int = 42
+) -> DataFrame:
+    """How strong an unobserved bias would have to be to explain away the lift among matched pairs."""
+    panel = materialize(Dataset(spark, data_dir).panel(periods).drop(*_LONG_HISTORY))
+    return sensitivity.hidden_bias_sensitivity(panel, matching.match_on_history(panel, gmv_band, seed))
+
+
 def stratified_effect(
     spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN, gmv_band: float = 50.0
 ) -> DataFrame:
@@ -115,7 +123,8 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_effect(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """The effect among customers who share devices with the other arm, and among those who do not."""
-    return linkage.leakage_effect(Dataset(spark, data_dir).panel(periods), linked_accounts(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return linkage.leakage_effect(data.panel(periods), data.table(DEVICE_LOGINS))
 
 
 def _scored_panel(spark: SparkSession, data_dir: str, periods: Periods) -> DataFrame:

@@ -74,6 +74,25 @@ SELECT stage, covariate, test, control, smd, test_variance / nullif(control_vari
 FROM (SELECT stage, covariate, {ARM_MOMENTS} FROM covariates GROUP BY stage, covariate)
 """
 
+HIDDEN_BIAS_SENSITIVITY = f"""
+WITH {_PAIRS},
+differences AS (
+    SELECT test.metric, test.value - control.value AS difference
+    FROM paired JOIN outcomes AS test ON test.customer_id = test_id
+    JOIN outcomes AS control ON control.customer_id = control_id AND control.metric = test.metric
+),
+signed_ranks AS (
+    SELECT *, rank() OVER (PARTITION BY metric ORDER BY abs(difference))
+              + (count(*) OVER (PARTITION BY metric, abs(difference)) - 1) / 2 AS mean_rank
+    FROM differences WHERE difference <> 0
+),
+gammas AS (SELECT unnest([100, 110, 125, 150, 200, 300]) AS gamma_pct, gamma_pct / (100 + gamma_pct) AS p)
+SELECT metric, gamma_pct, count(difference) AS pairs, coalesce(sum(mean_rank) FILTER (difference > 0), 0) AS rank_sum,
+       (rank_sum - p * sum(mean_rank)) / sqrt(p * (1 - p) * sum(mean_rank * mean_rank)) AS z, z > 1.644854 AS holds
+FROM gammas, metrics LEFT JOIN signed_ranks USING (metric)
+WHERE metric IN ('frequency_up', 'post_orders', 'post_gmv') GROUP BY metric, gamma_pct, p
+"""
+
 STRATIFIED_EFFECT = f"""
 WITH {OUTCOMES},
 per_stratum AS (

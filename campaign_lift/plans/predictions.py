@@ -5,17 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from campaign_lift.functions.arithmetic import total
-from campaign_lift.models import clusters, forecasts, targeting, uplift
-from campaign_lift.models.features import purchase_histories
-from campaign_lift.operators.budget import allocate_budget
-from campaign_lift.operators.offers import discounts_by_owner
-from campaign_lift.operators.panel import with_zero_filled
+
+from campaign_lift.models import clusters, forecasts, uplift
+from campaign_lift.models.propensity import propensity_scores
+from campaign_lift.operators.randomised import held_out_scores
 from campaign_lift.periods import Periods, Span, add_months
-from campaign_lift.plans.dataset import CAMPAIGN, DATA_END, Dataset
-from campaign_lift.sources.schemas import COUPON_EVENTS, COUPONS, SHOPPERS
+from campaign_lift.plans.dataset import CAMPAIGN, DATA_END, RETEST, Dataset
+from campaign_lift.plans.policy import choose_coupons, default_budget
+from campaign_lift.sources.schemas import RETEST_ASSIGNMENTS
 from campaign_lift.sources.workspace import materialize
 
 LAST_QUARTER = add_months(DATA_END, -3)
@@ -30,7 +27,8 @@ def uplift_scores(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIG
 
 def uplift_gains(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """Predicted against observed uplift per decile, and the buyers gained by targeting the best ones."""
-    return uplift.uplift_gains(materialize(uplift_scores(spark, data_dir, periods)))
+    chances = propensity_scores(Dataset(spark, data_dir).panel(periods)).select("customer_id", "propensity")
+    return uplift.uplift_gains(materialize(uplift_scores(spark, data_dir, periods).join(chances, "customer_id")))
 
 
 def churn_risk(spark: SparkSession, data_dir: str, as_of: datetime = LAST_QUARTER) -> DataFrame:
@@ -67,19 +65,11 @@ def coupon_targeting_policy(
     """The coupon, or none, for each account in a campaign at ``as_of``, to add the most GMV.
 
     Responses are learned from the campaign in ``periods``. The ``budget`` for expected discounts is by
-    default half of what that campaign's cost. A null ``coupon_type`` means no coupon.
+    default half of what that campaign's cost. A null ``coupon_type`` means no coupon. If the folder
+    holds the second, randomised campaign, each account also gets its held-out scores from that.
     """
     data = Dataset(spark, data_dir)
-    shoppers = data.table(SHOPPERS)
-    discounts = discounts_by_owner(data.table(COUPONS), data.table(COUPON_EVENTS))
-    horizons = {"past": periods.post, "next": Span(as_of, as_of)}
-    histories = materialize(purchase_histories(data.orders, horizons))
-    then, now = (
-        targeting.customer_profiles(shoppers, data.assignments, histories.where(F.col("horizon") == name))
-        for name in horizons
-    )
-    model = targeting.learn_responses(with_zero_filled(then, discounts))
-    accounts = now.where("registered").select("customer_id", "segment", model.options().alias("options"))
-    if budget is None:
-        budget = float(discounts.agg(total("discount_cost")).first()[0]) / 2
-    return allocate_budget(accounts, budget)
+    choices = choose_coupons(data, periods, as_of, default_budget(data) if budget is None else budget)
+    if not data.has(RETEST_ASSIGNMENTS):
+        return choices
+    return held_out_scores(materialize(choices), data.retest_outcomes(RETEST))

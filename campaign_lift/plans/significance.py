@@ -20,7 +20,7 @@ def effect_significance(spark: SparkSession, data_dir: str, periods: Periods = C
 def daily_conversion_monitor(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:
     """The gap in customers who have ordered so far, day by day, with intervals that allow stopping early."""
     data = Dataset(spark, data_dir)
-    return monitoring.daily_conversion_monitor(data.orders, data.assignments, periods.post)
+    return monitoring.daily_conversion_monitor(data.orders, data.panel(periods), periods.post)
 
 
 def variance_reduced_effect(spark: SparkSession, data_dir: str, periods: Periods = CAMPAIGN) -> DataFrame:

@@ -24,18 +24,22 @@ FROM gaps
 
 DAILY_CONVERSION_MONITOR = f"""
 WITH {PANEL},
-first_orders AS (
-    SELECT arm, min(day) FILTER (period = 'post') AS since
-    FROM assigned LEFT JOIN dated_orders USING (customer_id) GROUP BY customer_id, arm
+first_orders AS (SELECT customer_id, min(day) AS since FROM dated_orders WHERE period = 'post' GROUP BY customer_id),
+days AS (SELECT day::DATE AS day FROM range(DATE '2024-01-01', DATE '2024-02-01', INTERVAL 1 DAY) AS days(day)),
+strata AS (
+    SELECT day, count(*) FILTER (arm = 'test') AS tests, count(*) FILTER (arm = 'control') AS controls,
+           avg(coalesce(since <= day, false)::INT) FILTER (arm = 'test') AS of_test,
+           avg(coalesce(since <= day, false)::INT) FILTER (arm = 'control') AS of_control
+    FROM days, panel LEFT JOIN first_orders USING (customer_id)
+    GROUP BY day, lifecycle, least(pre_orders, 5), least(lookback_orders, 5) HAVING tests > 0 AND controls > 0
 ),
 shares AS (
-    SELECT day::DATE AS day, avg(coalesce(since <= day, false)::INT) FILTER (arm = 'test') AS test,
-           avg(coalesce(since <= day, false)::INT) FILTER (arm = 'control') AS control,
+    SELECT day, sum(tests * of_test) / sum(tests) AS test, sum(tests * of_control) / sum(tests) AS control,
            -- The normal quantile that leaves 5% / 31 days in its two tails.
-           3.1535631591215103 * sqrt(test * (1 - test) / count(*) FILTER (arm = 'test')
-               + control * (1 - control) / count(*) FILTER (arm = 'control')) AS margin
-    FROM range(DATE '2024-01-01', DATE '2024-02-01', INTERVAL 1 DAY) AS days(day) LEFT JOIN first_orders ON true
-    GROUP BY days.day
+           3.1535631591215103::DOUBLE / sum(tests) * sqrt(
+               sum(tests * tests * (of_test * (1 - of_test) / tests + of_control * (1 - of_control) / controls))
+           ) AS margin
+    FROM days LEFT JOIN strata USING (day) GROUP BY day
 )
 SELECT day, test, control, test - control AS diff, diff - margin AS ci_low, diff + margin AS ci_high,
        abs(diff) > margin AS decided

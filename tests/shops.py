@@ -56,6 +56,21 @@ TABLES = {
     "order_feed": {"line_id": ID, "file_name": TEXT, "payload": TEXT},
     "device_logins": {"device_id": TEXT, "customer_id": ID},
     "study_windows": {"window_id": ID, "lookback_start": TIME, "pre_start": TIME, "post_start": TIME, "post_end": TIME},
+    "retest_assignments": {
+        "customer_id": ID,
+        "segment": TEXT,
+        "coupon_type": TEXT,
+        "coupon_value": MONEY,
+        "probability": MONEY,
+    },
+    "retest_orders": {
+        "order_id": ID,
+        "customer_id": ID,
+        "order_ts": TIME,
+        "amount": MONEY,
+        "discount": MONEY,
+        "margin": MONEY,
+    },
 }
 
 Tables = dict[str, list[tuple]]
@@ -135,6 +150,7 @@ def awkward() -> Tables:
         "order_changes": _awkward_changes(chance, purchases),
         "order_feed": _awkward_feed(chance, january),
         "device_logins": _awkward_logins(chance, customers),
+        **_awkward_retest(chance, customers),
         "study_windows": [
             (1, "2023-11-01", "2023-12-01", "2024-01-01", "2024-02-01"),
             (2, "2023-11-01", "2023-12-01", "2024-01-01", "2024-02-01"),
@@ -267,3 +283,19 @@ def _awkward_logins(chance: random.Random, customers: list[int]) -> list[tuple]:
     rows += [(f"home-{owner}", account) for owner in customers[130:160] for account in (owner, BUSY_CUSTOMER)]
     rows += [(chance.choice([None, "tv", "TV", f"own-{account}"]), account) for account in customers[160:]]
     return _with_dirt(chance, rows, nullable=(0, 1))
+
+
+def _awkward_retest(chance: random.Random, customers: list[int]) -> Tables:
+    offers = [(None, None), (None, None), ("fixed", "10"), ("fixed", "20"), ("percent", "10")]
+    listed = [
+        (id_, chance.choice(["budget", "all", None]), *chance.choice(offers), chance.choice(["0.15", "0.4", "0.4", "0"]))
+        for id_ in [*customers, *customers[:9]]
+    ]
+    orders = []
+    for order_id, buyer in enumerate(chance.choices([*customers, *[BUSY_CUSTOMER] * 50], k=900)):
+        placed = datetime(2025, chance.randrange(4, 9), 1) + chance.choice([-TICK, timedelta(0), timedelta(days=9)])
+        orders.append((order_id, buyer, placed, _awkward_amount(chance), chance.choice(["0", "10"]), "3.10"))
+    return {
+        "retest_assignments": [(900, "no controls", "fixed", "10", "1"), *_with_dirt(chance, listed, range(5))],
+        "retest_orders": _with_dirt(chance, orders, nullable=range(1, 6)),
+    }

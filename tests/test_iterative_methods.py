@@ -12,14 +12,12 @@ import pytest
 from campaign_lift.operators.caliper import caliper_matching
 from campaign_lift.operators.linkage import linked_accounts
 from campaign_lift.operators.nearest import nearest_history_match
-from campaign_lift.operators.raking import raking_weights
 from campaign_lift.plans import bias
-from campaign_lift.plans.dataset import CAMPAIGN, Dataset
+from campaign_lift.plans.dataset import Dataset
 from campaign_lift.sources.schemas import DEVICE_LOGINS
-from tests.support import assert_same_rows, sample_data, study_frame
+from tests.support import assert_same_rows, sample_data, session_settings, study_frame
 
 BUYERS = "customer_id long, arm string, lifecycle string, spend decimal(28,2)"
-DIMENSIONS = ["lifecycle", "segment", "market"]
 
 
 def greedy_pairs(buyers, caliper):
@@ -46,7 +44,7 @@ def test_caliper_job_equals_the_sequential_rule(spark, folders):
 @pytest.mark.parametrize(
     ("spends", "caliper", "block_rows"),
     [
-        pytest.param(range(-150, 150), "0.03", 1000, id="equal distances across block bounds"),
+        pytest.param(range(-150, 150), "0.03", 100, id="equal distances across block bounds"),
         pytest.param(range(0, 24, 2), "0.05", 150, id="queues longer than a task may see"),
         pytest.param(range(20), "0", 1000, id="exact matches only"),
     ],
@@ -63,6 +61,15 @@ def test_caliper_ties_and_long_queues(spark, spends, caliper, block_rows):
     assert_same_rows(pairs, greedy_pairs(buyers, Decimal(caliper)))
 
 
+def test_caliper_pairs_off_long_neighbouring_queues_at_once(spark):
+    spends = {"test": Decimal("10.00"), "control": Decimal("10.07")}
+    buyers = [(id_, arm, "new", spends[arm]) for id_, arm in enumerate(["test", "control", "test"] * 200)]
+    pairs = caliper_matching(spark.createDataFrame(buyers, BUYERS), block_rows=16)
+    assert_same_rows(pairs, greedy_pairs(buyers, 25))
+    tables_read = {path.rpartition("/")[0] for path in pairs.inputFiles()}
+    assert len(tables_read) <= 3
+
+
 def test_nearest_controls_tie_across_order_counts_and_on_both_sides(spark):
     histories = [
         (1, "test", "active", 2, 100, 0),
@@ -109,10 +116,8 @@ def test_raked_effect_is_a_weighted_mean(spark, folders):
         assert figures == pytest.approx([weights.sum() ** 2 / (weights**2).sum(), test, control, test - control])
 
 
-def test_raking_of_a_cell_table_too_large_for_memory(spark, folders):
-    data = Dataset(spark, folders["awkward"])
-    weights = raking_weights(data.with_accounts(data.panel(CAMPAIGN)), DIMENSIONS, sweeps=2, max_cells_in_memory=3)
-    assert_same_rows(weights, raked(folders["awkward"], 2))
+def test_raking_stops_after_the_given_sweeps(spark, folders):
+    assert_same_rows(bias.raking_weights(spark, folders["awkward"], sweeps=2), raked(folders["awkward"], 2))
 
 
 def linked_by_merging_sets(folder):
@@ -133,19 +138,30 @@ def test_linked_accounts_job(spark):
     assert_same_rows(bias.linked_accounts(spark, folder), linked_by_merging_sets(folder))
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [0, 1000])
-def test_long_chains_and_hubs_with_and_without_a_finishing_task(spark, folders, max_links_in_one_task):
+@pytest.mark.parametrize("links_per_batch", ["3", "10000"])
+def test_long_chains_and_hubs_however_few_links_a_task_sees(spark, folders, links_per_batch):
     data = Dataset(spark, folders["awkward"])
-    groups = linked_accounts(data.table(DEVICE_LOGINS), data.assignments, max_links_in_one_task)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        groups = linked_accounts(data.table(DEVICE_LOGINS), data.assignments)
     assert_same_rows(groups, linked_by_merging_sets(folders["awkward"]))
 
 
-def test_leakage_splits_customers_by_their_group(spark, folders):
-    panel = study_frame("FROM panel", folders["sample"])
-    mixed = panel.customer_id.isin([row[0] for row in linked_by_merging_sets(folders["sample"]) if row[-1]])
-    orders = panel.groupby([mixed, "arm"]).post_orders
-    sizes, means = orders.size().unstack(), orders.mean().unstack()
+def test_leakage_compares_like_with_like_on_both_sides_of_exposure(spark, folders):
+    select = """
+        , uses AS (FROM device_logins JOIN assigned USING (customer_id)),
+        strata AS (
+            SELECT customer_id IN (
+                       SELECT own.customer_id FROM uses own JOIN uses other USING (device_id) WHERE own.arm <> other.arm
+                   ) AS exposed,
+                   count(*) FILTER (arm = 'test') AS tests, count(*) FILTER (arm = 'control') AS controls,
+                   avg(post_orders) FILTER (arm = 'test') - avg(post_orders) FILTER (arm = 'control') AS gap
+            FROM panel GROUP BY exposed, lifecycle, least(pre_orders, 5), least(lookback_orders, 5)
+        )
+        SELECT exposed, sum(tests)::INT, sum(controls)::INT, sum(tests * gap) / sum(tests)
+        FROM strata WHERE gap IS NOT NULL GROUP BY exposed
+    """
+    effects = bias.leakage_effect(spark, folders["awkward"]).where("metric = 'post_orders'")
     assert_same_rows(
-        bias.leakage_effect(spark, folders["sample"]).where("metric = 'post_orders'").drop("metric", "diff"),
-        zip(sizes.index, sizes.test, sizes.control, means.test, means.control, strict=True),
+        effects.select("exposed", "test_customers", "control_customers", "diff"),
+        study_frame(select, folders["awkward"]).values.tolist(),
     )

@@ -40,7 +40,7 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 
 def _cases() -> Iterator[tuple[str, str]]:
     for job in filter(_statement, JOBS):
-        reads_assignments = "assignments" in _statement(job)
+        reads_assignments = " assignments" in _statement(job)
         for folder in FOLDERS + OTHER_ARMS if reads_assignments else FOLDERS:
             yield job, folder
 

@@ -110,7 +110,10 @@ def test_uplift_is_calibrated_and_finds_who_responds(spark, large):
 def test_gains_table_keeps_equal_scores_together(spark):
     rows = [("test", True, 0.9), ("control", False, 0.8), ("test", False, None)]
     rows += [("test", True, 0.1), ("test", False, 0.1), *[("control", bought, 0.1) for bought in (True, *[False] * 3)]]
-    gains = uplift.uplift_gains(spark.createDataFrame(rows, "arm string, bought boolean, uplift double"), groups=4)
+    scores = spark.createDataFrame(rows, "arm string, bought boolean, uplift double").withColumns(
+        {"p_test": F.lit(0.5), "p_control": F.lit(0.2), "propensity": F.expr("IF(uplift > 0.5, 1 / 2, 1 / 3)")}
+    )
+    gains = uplift.uplift_gains(scores, groups=4).drop("std_error", "gained_std_error")
     assert_same_rows(gains, [(1, 2, 0.85, 1.0, 2.0), (4, 6, 0.1, 0.25, 3.5)])
 
 
@@ -229,6 +232,27 @@ def test_policy_learns_which_segment_answers_to_which_offer(spark):
     assert given.coupon_type.tolist() == wanted[given.customer_id].tolist()
 
 
+def test_a_rare_offer_with_a_large_effect_is_chosen(spark):
+    generator, size = np.random.default_rng(3), 16_000
+    kinds = np.array([None, "fixed"] * (size // 2))
+    kinds[1:80:2] = "percent"
+    campaign = pd.DataFrame({"customer_id": range(size), "coupon_type": kinds})
+    campaign["arm"] = np.where(campaign.coupon_type.isna(), "control", "test")
+    campaign["next_gmv"] = 50 + 5 * (kinds == "fixed") + 90 * (kinds == "percent") + generator.normal(0, 20, size)
+    campaign["discount_cost"] = 2.0 * campaign.coupon_type.notna()
+    same = {"coupon_value": 10, "segment": "regular", "acquisition": "organic", "recency_days": 9, "tenure_days": 400}
+    customers = spark.createDataFrame(campaign.assign(**same, usual_ticket=50.0, orders_1m=1, orders_3m=2, orders_12m=9))
+    options = targeting.learn_responses(customers).options().alias("options")
+    given = allocate_budget(customers.where("customer_id < 10").select("customer_id", options), 100)
+    assert {row.coupon_type for row in given.collect()} == {"percent"}
+
+
+def test_the_daily_forecast_learns_from_orders_of_any_age(spark):
+    days = spark.sql("SELECT explode(sequence(TIMESTAMP_NTZ '2015-01-01', TIMESTAMP_NTZ '2016-12-31')) AS order_ts")
+    forecast = forecasts.daily_order_forecast(days, Span.months_from(predictions.LAST_QUARTER, 1)).toPandas()
+    assert forecast.forecast.tolist() == pytest.approx([1.0] * 31)
+
+
 def test_policy_covers_every_account_and_spends_its_budget(spark):
     folder = sample_data("sf0.01")
     policy = predictions.coupon_targeting_policy(spark, folder).toPandas()
