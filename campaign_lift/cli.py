@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -17,23 +17,23 @@ from campaign_lift.session import build_session
 FORMATS = ("parquet", "csv", "json", "orc")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the arguments, run the job, and print or export its result."""
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(jobs).parse_args(argv))
     job, export, file_format, rows = (options.pop(name) for name in ("job", "export", "format", "show"))
-    result = JOBS[job](spark or build_session(), **options)
+    result = jobs[job](spark or build_session(), **options)
     if export:
         result.write.format(file_format).option("header", True).save(export)
     else:
         result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="campaign-lift", description="Measure a campaign's effect on purchasing.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="campaign-lift", description="Run a Spark job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
