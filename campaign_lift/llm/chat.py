@@ -38,7 +38,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     A null text or role counts as empty. Turns are ordered by ``turn``, null last, and ties by role
     and text. Repeated rows stay, as turns of their own. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored.
+    conversation. No rows give no rows, and other columns are ignored.
     """
     turn = F.struct(F.col("turn").isNull(), "turn", *named(role=or_empty("role"), text=or_empty("text")))
     collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

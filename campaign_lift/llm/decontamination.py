@@ -73,7 +73,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     case, so changed spacing or punctuation hides nothing.
 
     Null and empty texts overlap with nothing, and long ones are searched whole. Rows that share an
-    id, null included, are searched one by one and reported together. Other columns are ignored.
+    id, null included, are searched one by one and reported together. An empty table on either side
+    gives no rows, and other columns are ignored.
     """
     item_seeds = materialize(_item_seeds(benchmark, rule))
     bloom = item_seeds.groupBy(_slot().alias("slot")).agg(F.bit_or(_bits()).alias("bits"))

@@ -5,7 +5,8 @@ neighbouring ones. Only cell keys are shuffled at that point; vectors follow for
 two of them meet. There, visitors and residents are compared by exact cosine in bounded tiles.
 
 A pair counts in the first table in which its smaller id visits the cell of the larger. Tiles can
-therefore return counts and a spanning forest, and pairs never become rows.
+therefore return counts and a spanning forest, and pairs never become rows. Exact counts have a
+price: a crowd of distinct near copies takes time in the square of its size, spread over its tiles.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def embedding_duplicates(
 
     A vector links with nothing if it or its label is null, or if it is empty, zero, or holds a null
     or non-finite component. Rows that share an id count once, with their smallest label and vector;
-    rows without an id cannot be named and are left out. Other columns are ignored.
+    rows without an id cannot be named and are left out. A cosine equal to the threshold links, no
+    rows give no rows, and other columns are ignored.
     """
     rows = embeddings.select(
         "label", *named(node=F.col("vec_id").cast("long"), vector=F.col("embedding").cast("array<double>"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campaign_lift.functions.columns import named
 from campaign_lift.llm import language, secret_scan, urls
+from campaign_lift.llm.chat import format_conversations
 from campaign_lift.llm.decontamination import flag_contaminated
 from campaign_lift.llm.embedding_duplicates import embedding_duplicates
 from campaign_lift.llm.encoding import WordEncoder, tokenizer_file
@@ -16,7 +17,7 @@ from campaign_lift.llm.frames import fold
 from campaign_lift.llm.language_model import score_documents, train_language_model
 from campaign_lift.llm.near_duplicates import near_duplicate_classes
 from campaign_lift.llm.packing import pack_documents
-from campaign_lift.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from campaign_lift.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from campaign_lift.llm.toxicity import score_toxicity, train_toxicity_model
 from campaign_lift.sources.tables import read_table
 
@@ -93,5 +94,10 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, DOCUMENTS))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that the loss covers."""
+    return format_conversations(read_table(spark, data_dir, CONVERSATIONS))
+
+
 def _with_held_out(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)

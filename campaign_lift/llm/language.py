@@ -41,6 +41,9 @@ SUFFIX_LANGUAGES = {
     "nl": "nl", "nz": "en", "pl": "pl", "pt": "pt", "ru": "ru", "se": "sv", "tr": "tr", "uk": "en", "us": "en",
 }
 
+MAX_LANGUAGES = 256
+"""Bounds the broadcast model, which takes half a megabyte per language."""
+
 _BUCKET_BITS = 16
 _NGRAM = 3
 _UNSEEN_SHARE = 0.02
@@ -69,10 +72,12 @@ class TextModel:
 def train_text_model(labelled: DataFrame, max_examples: int = 20_000) -> TextModel:
     """Count trigrams per ``lang`` in at most ``max_examples`` rows of (``doc_id``, ``text``, ``lang``).
 
-    Rows whose label is not a language tag are ignored. The model holds 65,536 numbers per language.
+    Rows whose label is not a language tag are ignored. Without examples the model knows no language.
     """
     examples = labelled.select("doc_id", "text", _primary_tag(F.col("lang")).alias("lang"))
     examples = examples.where(F.col("lang") != UNDETERMINED)
+    if examples.select("lang").distinct().count() > MAX_LANGUAGES:
+        raise ValueError(f"the examples name over {MAX_LANGUAGES} languages; filter out the wrong labels")
     chosen = IdSet(bounded_sample(examples.select("doc_id"), max_examples, "doc_id"), "doc_id")
     counts = (
         chosen.keep(examples)
@@ -112,7 +117,7 @@ def identify_language(
     A null or unusable declaration is no evidence, and all null or empty hosts count as one host. A
     text without letters, null included, is undetermined with confidence 1. Long texts are read
     whole. Ties go to undetermined, then to the first language by name. Repeated rows and null ids
-    each get their result, and other columns are ignored.
+    each get their result, no rows give no rows, and other columns are ignored.
     """
     languages = [UNDETERMINED, *model.languages]
     rows = materialize(_text_evidence(evidence, id_column, model))

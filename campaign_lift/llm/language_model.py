@@ -112,7 +112,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null or empty text is the end alone. A long one is scored whole, with the state carried
     throughout. Repeated rows and null ids each get their result, and other columns are ignored.
-    Equally frequent words are ranked by their bytes. A model without training data still scores.
+    Equally frequent words are ranked by their bytes. No rows give no rows, and a model without
+    training data still scores.
     """
     common, network = model.common, share(documents.sparkSession, model.network)
 

@@ -76,7 +76,8 @@ def near_duplicate_classes(
     Words are lower-cased runs of letters and digits. A text shorter than a shingle is one shingle,
     one without words matches only its exact copies, and null equals empty. Long texts are read
     whole. A similarity equal to the threshold links. Rows that share an id count once, with their
-    smallest text; rows without an id cannot be named and are left out. Other columns are ignored.
+    smallest text; rows without an id cannot be named and are left out. No rows give no rows, and
+    other columns are ignored.
 
     ``block_bytes`` and ``tile_shingles`` size the work of a task and do not affect the result.
     """
@@ -140,7 +141,8 @@ def _shared_totals(cells: pa.Table) -> pa.Table:
     shared = np.flatnonzero(holders > 1)
     offsets = np.searchsorted(shared, offsets)
     answers = {"hashes": pack(hashes[shared], offsets), "holders": pack(holders[shared], offsets)}
-    return pa.table({"block": cells["block"], "hash_range": cells["hash_range"], **answers}).filter(np.diff(offsets) > 0)
+    addresses = {name: cells[name] for name in ("block", "hash_range")}
+    return pa.table(addresses | answers).filter(np.diff(offsets) > 0)
 
 
 def _sign(block: pa.Table, totals: pa.Table, count: int, similarity: Similarity) -> pa.Table:

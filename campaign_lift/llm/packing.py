@@ -76,7 +76,8 @@ def pack_documents(
 
     A null or empty text is the closing id alone, and a long one spans several sequences. Rows that
     share an id are each packed, in the order of their texts; rows without an id come first.
-    Of equally good packings the one with the later cuts wins. Other columns are ignored.
+    Of equally good packings the one with the later cuts wins. No rows give no rows, and other
+    columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     spark = documents.sparkSession

@@ -114,7 +114,8 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
     Positions count code points and ``end`` is exclusive. An assignment's span is its value. Spans
     of different patterns may overlap; a ``random`` span is added unless one of theirs covers it.
     Rows are judged one by one, so repeated rows and null ids each get their result. A null or
-    empty text has no secrets, a long one is scanned whole, and other columns are ignored.
+    empty text has no secrets, a long one is scanned whole, no rows give no rows, and other columns
+    are ignored. Spans with the same start come in the order of ``PATTERNS``.
     """
     return documents.select("doc_id", secret_spans(F.col("text"), model).alias("secrets"))
 

@@ -19,7 +19,8 @@ def tiles(members: DataFrame, payloads: DataFrame, block_load: int) -> GroupedDa
     """Group payloads so that every left member of a bucket meets every right member in exactly one group.
 
     Args:
-        members: Stored rows of (``bucket``, ``node``, ``is_left``, ``load``). A node may be on both sides.
+        members: Rows of (``bucket``, ``node``, ``is_left``, ``load``), which are read several times.
+            A node may be on both sides.
         payloads: One row per ``node``, with what a task needs to compare it.
         block_load: About how much ``load`` one side of a tile holds.
     """

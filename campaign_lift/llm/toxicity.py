@@ -104,7 +104,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel(),
 
     Clauses end at ``.``, ``!``, ``?``, ``;`` and line breaks. A score equal to the threshold is
     toxic. A null or empty text gets the score of one without abuse, and a long one is read whole.
-    Repeated rows and null ids each get their result, and other columns are ignored.
+    Repeated rows and null ids each get their result, no rows give no rows, and other columns are
+    ignored.
     """
     shared = share(documents.sparkSession, (model, abuse_grammar()))
 

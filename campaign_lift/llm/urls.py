@@ -82,9 +82,10 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the model to at most ``max_examples`` distinct rows of (``url``, ``blocked``), with an L2 ``penalty``.
 
-    Rows with a null are ignored. Without examples every address gets a chance of one half.
+    Both labels weigh the same in all, since their shares in a hand-made table say nothing about the
+    web. Rows with a null are ignored. Without examples every address gets a chance of one half.
     """
-    examples = labelled.select("url", F.col("blocked").cast("double")).dropna().distinct()
+    examples = labelled.select("url", F.col("blocked").cast("boolean").cast("int")).dropna().distinct()
     url = F.col("url")
     table = (
         bounded_sample(examples, max_examples, "url")
@@ -95,9 +96,10 @@ def train_url_model(
     used, columns = np.unique(features.buckets, return_inverse=True)
     features = features._replace(buckets=columns)
     fitted, intercept = np.zeros(len(used)), np.zeros(1)
+    importance = 0.5 / np.bincount(blocked)[blocked]
     optimizer = Adam([fitted, intercept], rate=0.1)
     for _ in range(steps):
-        errors = (sigmoid(features.times(fitted) + intercept) - blocked) / max(len(blocked), 1)
+        errors = (sigmoid(features.times(fitted) + intercept) - blocked) * importance
         slopes = np.bincount(columns, errors[features.rows] * features.values, len(used))
         optimizer.step([slopes + penalty * fitted, errors.sum(keepdims=True)])
     weights = np.zeros(1 << _BUCKET_BITS)
@@ -111,7 +113,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     The longest rule wins; of equally long ones, the first listed. Without a rule an address is
     blocked if its chance exceeds the threshold, so a tie is allowed. A null address, or one without
     ``://``, has an empty host and path and is left to the model. Long addresses are read whole,
-    repeated rows and null ids each get their result, and other columns are ignored.
+    repeated rows and null ids each get their result, no rows give no rows, and other columns are
+    ignored.
     """
     shared = share(pages.sparkSession, model)
 
@@ -128,11 +131,11 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     longest = F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
-    learned = F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce("fit.verdict", F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW))
     return (
         pages.select("page_id", *named(host=url_host(F.col("url")), path=url_path(F.col("url"))))
         .withColumns({"fit": longest, "block_chance": block_chance(host, path)})
-        .select("page_id", host, path, *named(rule="fit.name", verdict=F.coalesce("fit.verdict", learned)), "block_chance")
+        .select("page_id", host, path, *named(rule="fit.name", verdict=verdict), "block_chance")
     )
 
 

@@ -18,7 +18,8 @@ def from_all_pairs(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     components = smallest_connected(ids, linked)
-    return list(zip(ids.tolist(), (linked.sum(axis=1) - 1).tolist(), components, (ids == components).tolist(), strict=True))
+    links, kept = linked.sum(axis=1) - 1, ids == components
+    return list(zip(ids.tolist(), links.tolist(), components, kept.tolist(), strict=True))
 
 
 def test_decoding_finds_a_lattice_point_that_no_neighbour_beats():

@@ -79,7 +79,8 @@ def test_only_the_wanted_languages_are_kept(spark, model):
 
 def test_pages_give_their_visible_text_declaration_and_host(spark):
     html = "<HTML xml:lang='de-AT'><script>var a='</p>';</script><!-- x --><p>Guten&nbsp;Tag</p>"
-    pages = frame(spark, [(1, "http://me@WWW.Example.at:80/x", html), (2, None, None)], "page_id long, url string, html string")
+    rows = [(1, "http://me@WWW.Example.at:80/x", html), (2, None, None)]
+    pages = frame(spark, rows, "page_id long, url string, html string")
     found = page_evidence(pages).withColumn("text", F.trim("text"))
     assert_same_rows(found, [(1, "Guten Tag", "de-AT", "www.example.at"), (2, None, None, "")])
 

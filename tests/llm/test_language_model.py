@@ -82,7 +82,8 @@ def test_shards_learn_a_distant_dependency_whatever_the_partitioning(spark):
     probes = by_id(score_documents(frame(spark, enumerate(["red and so on rose", "red and so on sky"])), model))
     assert probes[0].base_score == pytest.approx(probes[1].base_score)
     assert probes[0].score > probes[1].score + 0.5
-    assert model.network.flatten() == pytest.approx(train_language_model(rows.repartition(7), training).network.flatten())
+    again = train_language_model(rows.repartition(7), training)
+    assert model.network.flatten() == pytest.approx(again.network.flatten())
 
 
 def test_odd_rows_and_words_beyond_the_broadcast_ones(spark):

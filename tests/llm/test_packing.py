@@ -64,7 +64,8 @@ def test_the_cuts_are_the_cheapest_of_all(steps):
     penalties = dict(zip(positions, [0, *(penalty for _, penalty in steps)], strict=True))
 
     def cost(cuts):
-        return sum(10 - (end - start) + penalties[end] if end - start <= 10 else np.inf for start, end in pairwise(cuts))
+        padding = 10 - np.diff(cuts)
+        return padding.sum() + sum(map(penalties.get, cuts)) if padding.min() >= 0 else np.inf
 
     inner = positions[1:-1]
     choices = [(0, *chosen, positions[-1]) for size in range(len(steps)) for chosen in combinations(inner, size)]
@@ -80,7 +81,7 @@ def test_long_documents_are_cut_after_sentences(spark, tokenizers):
 
 def test_odd_rows_in_any_order(spark, tokenizers):
     encoder, encode = tokenizers
-    rows = [(None, "no id"), (-(2**62), None), (2, ""), (3, "again"), (3, "again"), (4, "endless " * 30_000), (2**62, "é")]
+    rows = [(None, "no id"), (-(2**62), None), (2, ""), *[(3, "again")] * 2, (4, "endless " * 30_000), (2**62, "é")]
     pieces = pack_documents(frame(spark, rows), encoder, shard_bytes=40)
     assert_round_trip(pieces.collect(), rows, encode, 2048)
     assert pieces.where("crc32(ids) <> ids_crc32").isEmpty()
