@@ -35,7 +35,8 @@ class MergedOrders:
         if self._table.note() == version:
             return
         never = F.lit(None)
-        rows = orders.withColumns({"deleted": F.lit(False), "changed_ts": never.cast(TIME), "change_id": never.cast(ID)})
+        unchanged = {"deleted": F.lit(False), "changed_ts": never.cast(TIME), "change_id": never.cast(ID)}
+        rows = orders.withColumns(unchanged)
         if self._table.exists():
             changed = self._changed_rows()
             rows = lookup(rows, changed.select("order_id"), ["order_id"], "left_anti").unionByName(changed)

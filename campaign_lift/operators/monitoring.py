@@ -32,10 +32,8 @@ def daily_conversion_monitor(
     critical = NormalDist().inv_cdf(1 - false_alarm_rate / days / 2)
     first_orders = placed_in(orders, span).groupBy("customer_id").agg(day_of(F.min("order_ts")).alias("since"))
     cohorts = panel.join(first_orders, "customer_id", "left").groupBy("arm", habit(), "since").count()
-    converted = indicator(F.col("since") <= F.col("day"))
-    strata = arm_totals(
-        cohorts.withColumn("day", span.each_day()), ["day", "habit"], customers="count", buyers=converted * F.col("count")
-    )
+    buyers = indicator(F.col("since") <= F.col("day")) * F.col("count")
+    strata = arm_totals(cohorts.withColumn("day", span.each_day()), ["day", "habit"], customers="count", buyers=buyers)
     shares = contrast(lambda arm: ratio(f"{arm}_buyers", f"{arm}_customers"))
     variances = {f"{arm}_variance": shares[arm] * (1 - shares[arm]) for arm in ARMS}
     pooled = pooled_over_strata(strata.withColumns(shares | variances), ["day"])

@@ -16,7 +16,14 @@ from campaign_lift.operators.panel import customer_panel, lifecycle_segments
 from campaign_lift.operators.randomised import participant_outcomes
 from campaign_lift.periods import Periods
 from campaign_lift.sources.provenance import InputsChangedError, file_versions
-from campaign_lift.sources.schemas import ASSIGNMENTS, PURCHASES, RETEST_ASSIGNMENTS, RETEST_ORDERS, SHOPPERS, InputTable
+from campaign_lift.sources.schemas import (
+    ASSIGNMENTS,
+    PURCHASES,
+    RETEST_ASSIGNMENTS,
+    RETEST_ORDERS,
+    SHOPPERS,
+    InputTable,
+)
 from campaign_lift.sources.store import StoredTable
 from campaign_lift.sources.tables import read_table, table_path
 from campaign_lift.sources.workspace import exists, new_folder

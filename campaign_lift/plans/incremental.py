@@ -13,7 +13,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaign_lift.maintenance.lifecycle_history import LifecycleHistory
 from campaign_lift.maintenance.live_panel import LivePanel

@@ -137,7 +137,11 @@ class StoredTable:
     ) -> DataFrame:
         folders = [f"{self.path}/{write.folder}" for write in writes]
         recorded = self._marker(writes[0]).get("schema")
-        schema = StructType.fromJson(recorded) if recorded else self.spark.read.parquet(folders[0]).drop(_CLEARED).schema
+        if recorded:
+            schema = StructType.fromJson(recorded)
+        else:
+            # Earlier versions left an empty marker and did not partition.
+            schema = self.spark.read.parquet(folders[0]).drop(_CLEARED).schema
         if self.partition_by and recorded:
             values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
             folders = [path for write in writes for path in self._paths(f"{write.folder}/{self.partition_by}={values}")]

@@ -287,8 +287,9 @@ def _awkward_logins(chance: random.Random, customers: list[int]) -> list[tuple]:
 
 def _awkward_retest(chance: random.Random, customers: list[int]) -> Tables:
     offers = [(None, None), (None, None), ("fixed", "10"), ("fixed", "20"), ("percent", "10")]
+    segments, probabilities = ["budget", "all", None], ["0.15", "0.4", "0.4", "0"]
     listed = [
-        (id_, chance.choice(["budget", "all", None]), *chance.choice(offers), chance.choice(["0.15", "0.4", "0.4", "0"]))
+        (id_, chance.choice(segments), *chance.choice(offers), chance.choice(probabilities))
         for id_ in [*customers, *customers[:9]]
     ]
     orders = []

@@ -241,7 +241,8 @@ def test_a_rare_offer_with_a_large_effect_is_chosen(spark):
     campaign["next_gmv"] = 50 + 5 * (kinds == "fixed") + 90 * (kinds == "percent") + generator.normal(0, 20, size)
     campaign["discount_cost"] = 2.0 * campaign.coupon_type.notna()
     same = {"coupon_value": 10, "segment": "regular", "acquisition": "organic", "recency_days": 9, "tenure_days": 400}
-    customers = spark.createDataFrame(campaign.assign(**same, usual_ticket=50.0, orders_1m=1, orders_3m=2, orders_12m=9))
+    campaign = campaign.assign(**same, usual_ticket=50.0, orders_1m=1, orders_3m=2, orders_12m=9)
+    customers = spark.createDataFrame(campaign)
     options = targeting.learn_responses(customers).options().alias("options")
     given = allocate_budget(customers.where("customer_id < 10").select("customer_id", options), 100)
     assert {row.coupon_type for row in given.collect()} == {"percent"}
