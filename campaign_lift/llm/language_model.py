@@ -34,7 +34,7 @@ ship_with_tasks(__name__)
 
 RARE, FIRST_WORD = 1, 2
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 16 << 20
 _MAX_COMMON_WORD_BYTES = 64
 _MODELS_PER_MERGE = 16
 _TICKETS = 1 << 20
@@ -166,7 +166,7 @@ def _ranks(texts: Texts, known: Texts) -> tuple[np.ndarray, np.ndarray, pa.Array
 def _tokens(ranks: np.ndarray, offsets: np.ndarray, network: Network) -> tuple[np.ndarray, np.ndarray]:
     """The network's tokens with an end after each text, and which of the words are rare to it."""
     rare = (ranks < 0) | (ranks >= len(network.embeddings) - FIRST_WORD)
-    return np.insert(np.where(rare, RARE, ranks + FIRST_WORD).astype(np.intp), offsets[1:], END), rare
+    return np.insert(np.where(rare, RARE, ranks + FIRST_WORD), offsets[1:], END), rare
 
 
 def _train_round(texts: DataFrame, network: Network, shortlist: pa.Array, shards: int, training: Training) -> Network:

@@ -13,14 +13,14 @@ from typing import NamedTuple
 import numpy as np
 
 from campaign_lift.functions.shipping import ship_with_tasks
-from campaign_lift.llm.optimizer import Adam, sigmoid
+from campaign_lift.llm.optimizer import Adam
 from campaign_lift.llm.strings import offsets_of, owners
 
 ship_with_tasks(__name__)
 
 END = 0
 
-_TOKENS_PER_WINDOW = 4096
+_TOKENS_PER_WINDOW = 8192
 
 
 class Network(NamedTuple):
@@ -70,8 +70,8 @@ def log_likelihoods(network: Network, tokens: np.ndarray, offsets: np.ndarray) -
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
     steps = offsets_of(np.searchsorted(-lengths[order], -np.arange(lengths.max()), "left"))
-    inputs, drives = np.roll(tokens, 1), network.embeddings @ network.input_weights + network.gate_biases
-    state = np.zeros((len(lengths), drives.shape[2]), drives.dtype)
+    layers = _Layers(network)
+    state = np.zeros((layers.hidden, len(lengths)), network.embeddings.dtype)
     totals = np.zeros(len(lengths))
     windows = np.flatnonzero(np.diff(steps[:-1] // _TOKENS_PER_WINDOW, prepend=-1))
     for first, end in pairwise([*windows, len(steps) - 1]):
@@ -79,11 +79,12 @@ def log_likelihoods(network: Network, tokens: np.ndarray, offsets: np.ndarray) -
         step = owners(bounds)
         documents = order[np.arange(len(step)) - bounds[step]]
         places = offsets[documents] + first + step
-        drive, states = drives.take(inputs[places], axis=1), []
+        embedded = layers.embeddings.take(tokens[places - 1], axis=0)
+        states = np.ones_like(embedded)
         for low, high in pairwise(bounds.tolist()):
-            state = _advance(network, drive[:, low:high], state[: high - low])[0]
-            states.append(state)
-        prediction = _Prediction(network, np.concatenate(states), tokens[places])
+            state = layers.advance(embedded[low:high], state[:, : high - low])[0]
+            states[low:high, :-1] = state.T
+        prediction = _Prediction(layers, states, tokens[places])
         totals += np.bincount(documents[prediction.order], prediction.log_chances, len(totals))
     return totals
 
@@ -112,84 +113,116 @@ def gradients(
     network: Network, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, Network, np.ndarray]:
     """The mean loss of a window of (steps, lanes) tokens, its gradient, and the states after the window."""
-    slopes = Network(*map(np.zeros_like, network))
-    embedded, continues = network.embeddings[inputs], (inputs != END)[..., None].astype(state.dtype)
-    states, history = np.empty_like(embedded), []
+    layers, slopes = _Layers(network), Network(*map(np.zeros_like, network))
+    embedded, continues = layers.embeddings.take(inputs, axis=0), (inputs != END).astype(state.dtype)
+    state, states, history = state.T.copy(), np.ones_like(embedded), []
     for step in range(len(inputs)):
         before = state * continues[step]
-        state, *inner = _advance(network, embedded[step] @ network.input_weights + network.gate_biases, before)
-        states[step] = state
+        state, *inner = layers.advance(embedded[step], before)
+        states[step, :, :-1] = state.T
         history.append((before, *inner))
 
-    prediction = _Prediction(network, states.reshape(inputs.size, -1), targets.ravel())
-    from_output = prediction.backward(slopes).reshape(states.shape)
-    to_input, to_state = (np.ascontiguousarray(w.mT) for w in (network.input_weights, network.state_weights))
-    carried, to_embedded = np.zeros_like(state), np.empty_like(embedded)
-    ones = np.ones((1, len(state)), state.dtype)
+    prediction = _Prediction(layers, states.reshape(inputs.size, -1), targets.ravel())
+    from_output = prediction.backward(slopes).reshape(*inputs.shape, -1)
+    input_slopes, state_slopes = np.zeros_like(layers.from_input), np.zeros_like(layers.from_state)
+    carried, to_embedded = np.zeros_like(state), np.empty_like(from_output)
+    to_gates = np.empty((3 * layers.hidden, inputs.shape[1]), state.dtype)
+    to_update, to_reset, to_proposal = np.split(to_gates, 3)
     for step in reversed(range(len(inputs))):
-        before, (update, reset), recalled, proposal = history[step]
-        total = from_output[step] + carried
+        before, update, reset, proposal, recalled, change = history[step]
+        total = carried + from_output[step].T
         replaced = total * update
-        to_proposal = replaced * (1 - proposal * proposal)
+        retained = total - replaced
+        np.multiply(replaced, 1 - proposal * proposal, out=to_proposal)
         to_recalled = to_proposal * reset
-        to_update = replaced * (proposal - before) * (1 - update)
-        to_gates = np.stack([to_update, to_recalled * recalled * (1 - reset), to_proposal])
-        slopes.input_weights[:] += embedded[step].T @ to_gates
-        slopes.gate_biases[:] += ones @ to_gates
-        to_embedded[step] = (to_gates @ to_input).sum(axis=0)
-        to_gates[2] = to_recalled
-        slopes.state_weights[:] += before.T @ to_gates
-        carried = (total - replaced + (to_gates @ to_state).sum(axis=0)) * continues[step]
-
-    cells = inputs.reshape(-1, 1) * state.shape[1] + np.arange(state.shape[1])
+        np.multiply(retained, change, out=to_update)
+        np.multiply(to_proposal - to_recalled, recalled, out=to_reset)
+        input_slopes += to_gates @ embedded[step]
+        np.matmul(to_gates.T, layers.from_input[:, :-1], out=to_embedded[step])
+        to_proposal[:] = to_recalled
+        state_slopes += to_gates @ before.T
+        carried = (retained + layers.from_state.T @ to_gates) * continues[step]
+
+    per_gate = input_slopes.reshape(3, layers.hidden, -1).mT
+    slopes.input_weights[:], slopes.gate_biases[:] = per_gate[:, :-1], per_gate[:, -1:]
+    slopes.state_weights[:] = state_slopes.reshape(3, layers.hidden, -1).mT
+    cells = inputs.reshape(-1, 1) * layers.hidden + np.arange(layers.hidden)
     np.add.at(slopes.embeddings.ravel(), cells.ravel(), to_embedded.ravel())
-    return -float(prediction.log_chances.mean()), slopes, state
+    return -float(prediction.log_chances.mean()), slopes, state.T
 
 
-def _advance(network: Network, drive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, followed by the values that backpropagation needs."""
-    recurrent = state @ network.state_weights
-    gates = sigmoid(drive[:2] + recurrent[:2])
-    proposal = np.tanh(drive[2] + gates[1] * recurrent[2])
-    return state + gates[0] * (proposal - state), gates, recurrent[2], proposal
+class _Layers:
+    """A network rearranged so that each layer is one matrix product.
+
+    The three gates are stacked, and so are the two softmax layers of each class. Biases are a last
+    column, which meets a column of ones in the embeddings and the states.
+    """
+
+    def __init__(self, network: Network) -> None:
+        self.classes, self.class_size, self.hidden = network.token_weights.shape
+        self.embeddings = np.hstack([network.embeddings, np.ones_like(network.embeddings[:, :1])])
+        self.from_input = np.hstack([network.input_weights, network.gate_biases]).mT.reshape(3 * self.hidden, -1)
+        self.from_state = network.state_weights.mT.reshape(3 * self.hidden, -1)
+        to_class = np.tile(np.hstack([network.class_weights, network.class_biases]), (self.classes, 1, 1))
+        self.output = np.hstack([to_class, np.dstack([network.token_weights, network.token_biases])])
+        # The logistic function is (tanh(x / 2) + 1) / 2, so the weights of the two gates are halved in advance.
+        halves = np.repeat(np.float32([0.5, 0.5, 1]), self.hidden)[:, None]
+        self._from_input, self._from_state = halves * self.from_input, halves * self.from_state
+
+    def advance(self, embedded: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, one column per lane, followed by the values that backpropagation needs."""
+        hidden = self.hidden
+        drive, recurrent = np.dot(self._from_input, embedded.T), np.dot(self._from_state, state)
+        gates, proposal, recalled = drive[:-hidden], drive[-hidden:], recurrent[-hidden:]
+        gates += recurrent[:-hidden]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        update, reset = gates[:hidden], gates[hidden:]
+        recalled *= reset
+        proposal += recalled
+        change = np.tanh(proposal, out=proposal) - state
+        change *= update
+        return state + change, update, reset, proposal, recalled, change
 
 
 class _Prediction:
     """Both softmax layers for some states and their next tokens, taken in ``order`` of the tokens' classes."""
 
-    def __init__(self, network: Network, states: np.ndarray, targets: np.ndarray) -> None:
-        count, size, _ = network.token_weights.shape
-        self.network, self.order = network, np.argsort((targets // size).astype(np.int16), kind="stable")
-        self.states = states.take(self.order, axis=0)
-        self.answers = np.divmod(targets[self.order], size)
-        bounds = np.searchsorted(self.answers[0], np.arange(count + 1)).tolist()
+    def __init__(self, layers: _Layers, states: np.ndarray, targets: np.ndarray) -> None:
+        count, classes = len(targets), targets // layers.class_size
+        self.layers, self.order = layers, np.argsort(classes.astype(np.int16), kind="stable")
+        self.states, classes = states.take(self.order, axis=0), classes[self.order]
+        bounds = np.searchsorted(classes, np.arange(layers.classes + 1)).tolist()
         self.groups = [(group, slice(low, high)) for group, (low, high) in enumerate(pairwise(bounds)) if low < high]
 
-        within = np.empty((size, len(targets)), states.dtype)
+        self.odds = np.empty((layers.classes + layers.class_size, count), states.dtype)
         for group, members in self.groups:
-            within[:, members] = network.token_weights[group] @ self.states[members].T + network.token_biases[group]
-        self.odds = [network.class_weights @ self.states.T + network.class_biases, within]
-        self.log_chances = np.zeros(len(targets))
-        for logits, answers in zip(self.odds, self.answers, strict=True):
+            np.matmul(layers.output[group], self.states[members].T, out=self.odds[:, members])
+        answers = classes, targets[self.order] - classes * layers.class_size
+        self.log_chances, self.softmaxes = np.zeros(count), []
+        for logits, answer in zip(np.split(self.odds, [layers.classes]), answers, strict=True):
+            cells = answer * count + np.arange(count)
             logits -= logits.max(axis=0)
-            self.log_chances += logits[answers, np.arange(len(targets))]
-            self.log_chances -= np.log(np.exp(logits, out=logits).sum(axis=0))
+            self.log_chances += logits.take(cells)
+            totals = np.exp(logits, out=logits).sum(axis=0)
+            self.log_chances -= np.log(totals)
+            self.softmaxes.append((logits, totals, cells))
 
     def backward(self, slopes: Network) -> np.ndarray:
         """Fill in the output layers' gradients of the mean loss, and return that of the states."""
-        count = len(self.order)
-        for odds, answers in zip(self.odds, self.answers, strict=True):
-            odds *= 1 / (odds.sum(axis=0) * count)
-            odds[answers, np.arange(count)] -= 1 / count
-        class_errors, token_errors = self.odds
-        slopes.class_weights[:] = class_errors @ self.states
-        slopes.class_biases[:, 0] = class_errors.sum(axis=1)
-        to_states = class_errors.T @ self.network.class_weights
+        count, layers = len(self.order), self.layers
+        for odds, totals, cells in self.softmaxes:
+            odds *= 1 / (totals * count)
+            odds.ravel()[cells] -= 1 / count
+        to_output, to_states = np.zeros_like(layers.output), np.empty((count, layers.hidden), self.states.dtype)
         for group, members in self.groups:
-            errors = token_errors[:, members]
-            slopes.token_weights[group] = errors @ self.states[members]
-            slopes.token_biases[group, :, 0] = errors.sum(axis=1)
-            to_states[members] += errors.T @ self.network.token_weights[group]
-        unsorted = np.empty_like(to_states)
-        unsorted[self.order] = to_states
-        return unsorted
+            errors = self.odds[:, members]
+            np.matmul(errors, self.states[members], out=to_output[group])
+            np.matmul(errors.T, layers.output[group, :, :-1], out=to_states[members])
+        to_class, to_token = to_output[:, : layers.classes].sum(axis=0), to_output[:, layers.classes :]
+        slopes.class_weights[:], slopes.class_biases[:] = to_class[:, :-1], to_class[:, -1:]
+        slopes.token_weights[:], slopes.token_biases[:] = to_token[..., :-1], to_token[..., -1:]
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(count)
+        return to_states.take(places, axis=0)

@@ -59,7 +59,7 @@ def unigram_figures(rows, training):
 
 def test_documents_scored_together_across_windows_equal_each_scored_alone(network):
     random = np.random.default_rng(1)
-    documents = [[*random.integers(1, 9, length), END] for length in (0, 3, 5000, 3, 1700)]
+    documents = [[*random.integers(1, 9, length), END] for length in (0, 3, 15_000, 3, 5000)]
     together = log_likelihoods(network, np.concatenate(documents), offsets_of(list(map(len, documents))))
     assert together == pytest.approx([token_by_token(network, tokens) for tokens in documents])
 
