@@ -32,8 +32,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, counted by kind and listed as ``kind:start:end``.
 
-    ``base_sha256`` digests the list without the Markov models' finds, so it stays the same when the
-    models are trained anew.
+    A pattern's span is its whole match, so that of an assignment begins at its name. ``base_sha256``
+    digests the list without the Markov models' finds, so it stays the same when the models are
+    trained anew.
     """
     documents = read_table(spark, data_dir, DOCUMENTS)
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(documents))
@@ -46,7 +47,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     by_pattern = F.filter("secrets", lambda span: span["kind"] != secret_scan.RANDOM)
-    return secret_scan.scan_secrets(documents, model).select(
+    return secret_scan.scan_secrets(documents, model, whole_matches=True).select(
         "doc_id",
         *map(count, secret_scan.PATTERNS),
         *named(base_sha256=F.sha2(listed(by_pattern), 256), spans=listed(F.col("secrets"))),

@@ -108,16 +108,17 @@ def labelled_samples(documents: DataFrame, max_documents: int = 200, random_draw
     return secrets.union(identifiers)
 
 
-def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
+def scan_secrets(documents: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """For every row, its ``doc_id`` and its ``secrets``: (``kind``, ``start``, ``end``) in order of start.
 
-    Positions count code points and ``end`` is exclusive. An assignment's span is its value. Spans
+    Positions count code points and ``end`` is exclusive. An assignment's span is its value, or with
+    ``whole_matches`` runs from its name; either way the value alone has to be long enough. Spans
     of different patterns may overlap; a ``random`` span is added unless one of theirs covers it.
     Rows are judged one by one, so repeated rows and null ids each get their result. A null or
     empty text has no secrets, a long one is scanned whole, no rows give no rows, and other columns
     are ignored. Spans with the same start come in the order of ``PATTERNS``.
     """
-    return documents.select("doc_id", secret_spans(F.col("text"), model).alias("secrets"))
+    return documents.select("doc_id", secret_spans(F.col("text"), model, whole_matches).alias("secrets"))
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel, placeholder: str = "[SECRET]") -> DataFrame:
@@ -136,7 +137,7 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, placeholder: st
     return documents.withColumn("text", let(secret_spans(text, model), redacted))
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """The spans that ``scan_secrets`` describes, for any text column."""
     text = or_empty(text)
 
@@ -146,7 +147,8 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
     def by_pattern(kind: str) -> Column:
         pattern, group, min_length = PATTERNS[kind]
-        return as_spans(F.filter(_locate(text, pattern, group), lambda hit: F.length(hit["value"]) >= min_length), kind)
+        hits = _locate(text, pattern, group, whole_matches)
+        return as_spans(F.filter(hits, lambda hit: F.length(hit["value"]) >= min_length), kind)
 
     def without_covered_guesses(spans: Column) -> Column:
         def keep(span: Column, reach: Column) -> Column:
@@ -160,17 +162,21 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return let(F.sort_array(F.concat(*map(by_pattern, PATTERNS), guesses)), without_covered_guesses)
 
 
-def _locate(text: Column, pattern: str, group: int) -> Column:
-    """``start``, ``end`` and ``value`` of a group that closes each leftmost, non-overlapping match."""
+def _locate(text: Column, pattern: str, group: int, whole_matches: bool = False) -> Column:
+    """``start``, ``end`` and ``value`` of a group that closes each leftmost, non-overlapping match.
+
+    With ``whole_matches``, ``start`` is that of the match instead of the group.
+    """
+
+    def hit(found: Column, end: Column) -> Column:
+        return F.struct(*named(start=end - F.length(found["spanned"]), end=end, value=found["value"]))
 
     def with_positions(values: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        located = F.zip_with(
-            values, ends, lambda value, end: F.struct(*named(start=end - F.length(value), end=end, value=value))
-        )
-        return F.when(F.size(values) > 0, located).otherwise(F.array())
+        found = F.arrays_zip(*named(value=values, spanned=matches if whole_matches else values))
+        return F.when(F.size(values) > 0, F.zip_with(found, ends, hit)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), with_positions)
 
