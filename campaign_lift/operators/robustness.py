@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -16,8 +17,12 @@ from campaign_lift.operators.arms import arm_totals
 from campaign_lift.operators.corrections import restate_orders
 from campaign_lift.operators.headline import GROWTH_RATES, headline_counts, headline_gaps, headline_rate
 from campaign_lift.operators.panel import activity, with_totals, with_zero_filled
+from campaign_lift.operators.skew import hot_keys
 from campaign_lift.periods import Periods, placed_in
 
+PANEL_ROWS_PER_TASK = 500_000
+"""About the most pairs of a customer and a window that one task of the backtest sums."""
+
 _BOUNDS = ("lookback_start", "pre_start", "post_start", "post_end")
 
 
@@ -74,7 +79,7 @@ def scorecard_as_known(
 
 
 def window_backtest(orders: DataFrame, assignments: DataFrame, windows: DataFrame) -> DataFrame:
-    """The headline gaps for every period definition in ``windows``, in one pass over the orders.
+    """The headline gaps for every period definition in ``windows``, all computed together.
 
     A lift that also shows in months without a campaign is an artefact. Windows whose bounds do not
     strictly increase are reported as not ``valid``, without figures.
@@ -107,6 +112,10 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
     outside any period, so orders are summed per piece before they are repeated for each window.
     The repeats are made and summed inside a customer's partition and are never shuffled. Windows
     are typed by hand and do not grow with the orders, so they are broadcast.
+
+    Both sums get a set number of tasks. Adaptive execution would size them by their few shuffled
+    bytes, not by the groups that they keep in memory. The assignments are cut the same way, or the
+    join would impose their partitioning. The first sum salts the busiest accounts.
     """
     cuts = (
         windows.select(F.explode(F.array(*_BOUNDS)).alias("cut"))
@@ -124,10 +133,15 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
         return (F.col("piece") >= F.col(start)) & (F.col("piece") < F.col(end))
 
     periods = dict(zip(("lookback", "pre", "post"), map(between, _BOUNDS, _BOUNDS[1:]), strict=True))
+    tasks = _panel_tasks(assignments, windows)
+    busiest = dict(hot_keys(orders, ["customer_id"]).collect())
+    ways = min(max(busiest.values(), default=1), tasks)
+    salt = F.when(F.col("customer_id").isin(list(busiest)), F.pmod(F.hash(*orders.columns), F.lit(ways)))
+    spread = placed.withColumns({"piece": piece, "salt": salt}).repartition(tasks, "customer_id", "piece", "salt")
     return (
-        activity(placed, month=F.col("month"), piece=piece)
-        .repartition("customer_id")
-        .join(assignments.select("customer_id", "arm"), "customer_id")
+        activity(spread, month=F.col("month"), piece=F.col("piece"), salt=F.col("salt"))
+        .repartition(tasks, "customer_id")
+        .join(assignments.select("customer_id", "arm").repartition(tasks, "customer_id"), "customer_id")
         .join(F.broadcast(window_months), "month")
         .where(between("lookback_start", "post_end"))
         .groupBy("customer_id", "arm", "window_id")
@@ -139,3 +153,9 @@ def _window_panels(orders: DataFrame, assignments: DataFrame, windows: DataFrame
             ]
         )
     )
+
+
+def _panel_tasks(assignments: DataFrame, windows: DataFrame) -> int:
+    """Enough tasks to keep to ``PANEL_ROWS_PER_TASK`` even if every customer orders in every window."""
+    needed = math.ceil(assignments.count() * windows.count() / PANEL_ROWS_PER_TASK)
+    return max(needed, int(assignments.sparkSession.conf.get("spark.sql.shuffle.partitions")))

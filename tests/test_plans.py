@@ -7,6 +7,8 @@ import re
 import pytest
 
 from campaign_lift.catalog import JOBS
+from campaign_lift.operators.cleaning import load_assignments
+from campaign_lift.operators.robustness import window_backtest
 from campaign_lift.plans import comparisons, ingestion
 from tests import shops
 from tests.support import assert_same_rows, session_settings
@@ -73,6 +75,26 @@ def test_the_backtest_broadcasts_its_windows_instead_of_shuffling_by_month(spark
     assert ["month"] not in shuffle_keys(plan)
 
 
+@pytest.mark.parametrize(("customers", "windows", "tasks"), [(100, 2, 8), (100_000, 50, 10), (200_000, 100, 40)])
+def test_the_backtest_gets_more_tasks_as_customers_and_windows_grow(spark, plan_of, customers, windows, tasks):
+    assignments = spark.range(customers).selectExpr("id AS customer_id", "if(id % 2 = 0, 'test', 'control') AS arm")
+    # Ten customers of each arm order once before the campaign, and those of the test arm twice during it.
+    orders = spark.range(20).selectExpr("id AS customer_id", "explode(if(id % 2 = 0, array(2, 3, 3), array(2))) AS m")
+    orders = orders.selectExpr("customer_id", "make_timestamp_ntz(2024, m, 9, 0, 0, 0) AS order_ts", "5.00 AS amount")
+    bounds = enumerate(("lookback_start", "pre_start", "post_start", "post_end"), 1)
+    definitions = spark.range(windows).selectExpr(
+        "id AS window_id", *[f"make_timestamp_ntz(2024, {month}, 1, 0, 0, 0) AS {name}" for month, name in bounds]
+    )
+    backtest = window_backtest(orders, load_assignments(assignments), definitions)
+    set_counts = re.findall(r"hashpartitioning\(customer_id#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(backtest))
+    assert set_counts == [str(tasks)] * 3
+    assert_same_rows(backtest, [(window, True, 2000 / customers, 200.0, 200.0, 0.0) for window in range(windows)])
+
+
+def test_the_backtest_spreads_the_orders_of_busy_accounts(spark, folders, plan_of):
+    assert ["customer_id", "piece", "salt"] in shuffle_keys(plan_of(JOBS["window_backtest"](spark, folders["awkward"])))
+
+
 def test_the_chart_sample_is_cut_before_the_shuffle(spark, folders, plan_of):
     assert re.search(r"row_number\(\), 200, Partial", plan_of(JOBS["chart_sample"](spark, folders["sample"])))
 
