@@ -80,7 +80,9 @@ def daily_order_forecast(orders: DataFrame, horizon: Span) -> DataFrame:
         *[indicator(F.weekday(day) == weekday) for weekday in range(7)],
         *[indicator(F.month(day) == month) for month in range(1, 13)],
     ]
-    model = fit_linear(past.where(day >= (opened or start)), features, F.log1p("actual"))
+    # PySpark cannot make a literal of a date before the year 1000, so the day is passed as text.
+    first_day = F.lit((opened or start).isoformat()).cast("date")
+    model = fit_linear(past.where(day >= first_day), features, F.log1p("actual"))
     forecast = F.greatest(F.expm1(model.predict(features)), F.lit(0.0)) if model else F.lit(0.0)
     return days.where(day >= start).select(
         "day", "actual", *named(naive=F.lit(recent_orders / NAIVE_DAYS), forecast=forecast)
