Read each batch of stream_redemption_orders twice, not five times

Symptom: stream_redemption_orders read 43.0 million rows for 4.4 million rows of input.
Evidence: Every use of a batch scans both streams in full, and each batch after the first was used five times, twice only to list its days. All new orders were then read up to three more times and shuffled to meet the few stored redemptions.
Fix: Stop rereading the batch. One pass sets its redeemed events aside in a small inbox table and notes the days of both sides, and stored redemptions meet only the new orders of days near them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 647 -> 607 s, shuffle 3.25 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 2715 -> 2255 s, shuffle 24.81 -> 20.68 GB, spill 0.00 -> 0.00 GB, read 44.52 -> 24.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 719 -> 669 s, shuffle 3.20 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 4.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import day_of
-from campaign_lift.functions.columns import each_of
+from campaign_lift.functions.columns import ColumnOrName, each_of
 from campaign_lift.sources.schemas import ORDER_COLUMNS
 from campaign_lift.sources.store import BatchId, StoredTable
 
@@ -42,17 +42,23 @@ class Ledger:
         days = spark.conf.get(DAYS_PER_FOLDER_SETTING, str(DEFAULT_DAYS_PER_FOLDER))
         self._days_per_folder = self._table.note() or int(days)
 
-    def add(self, rows: DataFrame, batch: BatchId, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def add(
+        self,
+        rows: DataFrame,
+        batch: BatchId,
+        enrich: Callable[[DataFrame], DataFrame] | None = None,
+        days: Collection[int] | None = None,
+    ) -> DataFrame:
         """Store those of the distinct ``rows`` that are new, and return them.
 
         A batch that is already done returns what it added then, so later steps can be replayed.
-        ``enrich`` adds columns to the new rows before they are stored.
+        ``enrich`` adds columns to the new rows before they are stored. ``days`` is as in ``on_days_of``.
         """
         done = self._table.batches()
         if str(batch) not in done:
             if done:
                 # Spark can broadcast a small batch for the semi-join, so that stored rows are not shuffled.
-                seen = self.on_days_of(rows, self._time).join(rows, self._key, "left_semi")
+                seen = self.on_days_of(rows, self._time, days=days).join(rows, self._key, "left_semi")
                 rows = rows.join(seen, self._key, "left_anti")
             self._table.append(self._laid_out(enrich(rows) if enrich else rows), batch, self._days_per_folder)
             if self._table.pieces() > self._compact_after:
@@ -68,14 +74,31 @@ class Ledger:
     def read(self) -> DataFrame:
         return self._table.read().drop(_DAY)
 
-    def on_days_of(self, rows: DataFrame, time: str, margin_days: int = 0) -> DataFrame:
-        """The stored rows of the days on which some of ``rows`` fall, give or take a margin."""
-        touched = rows.select(_day_number(time).alias("number")).distinct()
-        touched = touched.select(each_of(F.col("number") - margin_days, F.col("number") + margin_days))
+    def on_days_of(
+        self,
+        rows: DataFrame,
+        time: str,
+        margin_days: int = 0,
+        days: Collection[int] | None = None,
+        added_by: BatchId | None = None,
+    ) -> DataFrame:
+        """The stored rows of the days on which some of ``rows`` fall, give or take a margin.
+
+        A caller that has the ``touched_days`` of the rows already passes them as ``days``, and the
+        rows are not read. ``added_by`` narrows the result to what one batch stored.
+        """
+        if days is None:
+            touched = rows.select(_day_number(time).alias("number")).distinct()
+            touched = touched.select(each_of(F.col("number") - margin_days, F.col("number") + margin_days))
+            wanted = {day for (day,) in touched.collect()}
+        else:
+            wanted = {day + offset for day in days for offset in range(-margin_days, margin_days + 1)}
+        if added_by is None:
+            stored = self._table.read(partitions={day - day % self._days_per_folder for day in wanted})
+        else:
+            stored = self._table.read_batch(added_by)
         # Only a list of literals reaches the Parquet reader. The calendar bounds its length.
-        days = sorted({day for (day,) in touched.collect()})
-        stored = self._table.read(partitions={day - day % self._days_per_folder for day in days})
-        return stored.where(f"{_DAY} IN ({', '.join(map(str, days)) or 'NULL'})").drop(_DAY)
+        return stored.where(f"{_DAY} IN ({', '.join(map(str, sorted(wanted))) or 'NULL'})").drop(_DAY)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         day = _day_number(self._time)
@@ -83,5 +106,10 @@ class Ledger:
         return dated.hint("rebalance", _FIRST_DAY).sortWithinPartitions(_FIRST_DAY, _DAY)
 
 
-def _day_number(time: str) -> Column:
+def touched_days(time: ColumnOrName) -> Column:
+    """An aggregate: the days on which the non-null times fall, numbered as a ledger numbers them."""
+    return F.collect_set(_day_number(time))
+
+
+def _day_number(time: ColumnOrName) -> Column:
     return F.unix_date(day_of(time))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.clock import epoch_micros
-from campaign_lift.maintenance.ledger import Ledger
+from campaign_lift.functions.columns import named
+from campaign_lift.maintenance.ledger import Ledger, touched_days
 from campaign_lift.operators.cleaning import load_purchases
 from campaign_lift.operators.coupons import events_of_type
 from campaign_lift.operators.skew import lookup
 from campaign_lift.sources.provenance import pin_settings
 from campaign_lift.sources.store import KeyedTable, StoredTable
+from campaign_lift.streaming.batches import order_days
 
 _ORDER_VALUES = ("customer_id", "order_ts", "amount")
 
@@ -35,6 +37,7 @@ class RedemptionOrders:
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(minutes=15)) -> None:
         pin_settings(spark, folder, tolerance=tolerance)
         self._tolerance = tolerance
+        self._inbox = StoredTable(spark, f"{folder}/inbox")
         self._orders = Ledger(spark, f"{folder}/orders")
         self._redemptions = Ledger(spark, f"{folder}/redemptions", ["event_id"], "event_ts")
         self._confirmed = StoredTable(spark, f"{folder}/confirmed")
@@ -44,14 +47,17 @@ class RedemptionOrders:
         """Take a batch of the ``interleave`` stream."""
         if self._unmatched.has(batch):
             return
-        new_orders = self._orders.add(load_purchases(rows.select("purchase.*")), batch)
-        arrived = events_of_type(rows.select("event.*"), "redeemed", "order_id", "discount", "event_ts")
-        new = self._redemptions.add(arrived, batch)
+        events, days = self._set_redemptions_aside(rows, batch)
+        new_orders = self._orders.add(load_purchases(rows.select("purchase.*")), batch, days=days["orders"])
+        arrived = events_of_type(events, "redeemed", "order_id", "discount", "event_ts")
+        new = self._redemptions.add(arrived, batch, days=days["redemptions"])
 
         margin_days = self._tolerance.days + 1
         nearby_orders = self._orders.on_days_of(new, "event_ts", margin_days)
-        earlier = self._redemptions.on_days_of(new_orders, "order_ts", margin_days).join(new, "event_id", "left_anti")
-        self._confirmed.append(self._matches(new, nearby_orders).union(self._matches(earlier, new_orders)), batch)
+        nearby_redemptions = self._redemptions.on_days_of(new_orders, "order_ts", margin_days, days["orders"])
+        earlier = nearby_redemptions.join(new, "event_id", "left_anti")
+        awaited_orders = self._orders.on_days_of(earlier, "event_ts", margin_days, added_by=batch)
+        self._confirmed.append(self._matches(new, nearby_orders).union(self._matches(earlier, awaited_orders)), batch)
 
         confirmed_now = self._confirmed.read_batch(batch).select("event_id").distinct()
         self._unmatched.upsert(new.join(confirmed_now, "event_id", "left_anti"), batch, clear=confirmed_now)
@@ -63,6 +69,14 @@ class RedemptionOrders:
         both = confirmed.unionByName(unmatched, allowMissingColumns=True)
         return both.select("event_id", "order_id", "discount", "matched", *_ORDER_VALUES)
 
+    def _set_redemptions_aside(self, rows: DataFrame, batch: int) -> tuple[DataFrame, dict[str, list[int]]]:
+        """One pass that gives a stored copy of the batch's redeemed events, and the days of both sides."""
+        redeemed, seen = F.col("event.event_type") == "redeemed", Observation()
+        days = named(orders=order_days(), redemptions=touched_days(F.when(redeemed, F.col("event.event_ts"))))
+        events = rows.select("event", "purchase.*").observe(seen, *days).where(redeemed).select("event.*")
+        stored = self._inbox.replace(events, batch)
+        return stored, seen.get
+
     def _matches(self, redemptions: DataFrame, orders: DataFrame) -> DataFrame:
         """Join on the id and a slot of time, so that a much reused id pairs only rows close in time.
 

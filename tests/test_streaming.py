@@ -6,8 +6,10 @@ import itertools
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from campaign_lift.catalog import JOBS
@@ -16,6 +18,7 @@ from campaign_lift.plans import live, live_sql
 from campaign_lift.plans.dataset import CAMPAIGN
 from campaign_lift.sources.provenance import InputsChangedError
 from campaign_lift.sources.schemas import ARRIVING_PURCHASES, COUPON_EVENTS
+from campaign_lift.sources.store import KeyedTable
 from campaign_lift.streaming.orders import DailyArmTotals, FrequencyLift
 from campaign_lift.streaming.reactivations import Reactivations
 from campaign_lift.streaming.redemptions import RedemptionOrders, interleave
@@ -38,6 +41,18 @@ class Landing:
     def purchases(self, *rows):
         return self.deliver(ARRIVING_PURCHASES, *rows)
 
+    def rows_read(self, stream, job):
+        """Catch up and tell how many rows were read from the stream. A row counts each time it is read."""
+        query = start(stream, job, f"{self.output}/checkpoint")
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    def stop_at(self, owner, step, stream, job):
+        """Run a job until it reaches a step, so that its batch is left half done."""
+        with patch.object(owner, step, side_effect=OSError("stopped")):
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                catch_up(stream, job, self.output)
+
 
 @pytest.fixture
 def landing(spark, tmp_path):
@@ -89,6 +104,39 @@ def test_a_redemption_is_confirmed_whichever_side_comes_first(spark, landing):
     assert_same_rows(second, [(1, True), (2, True)])
 
 
+def test_redemptions_read_a_batch_twice_and_join_only_orders_near_one(spark, landing):
+    def deliver(events, orders):
+        return interleave(landing.deliver(COUPON_EVENTS, *events), landing.purchases(*orders))
+
+    job = RedemptionOrders(spark, landing.output)
+    catch_up(deliver([(1, 5, 7, "redeemed", "2024-01-05 23:50", 100)], []), job, landing.output)
+    events = [(2, 6, 7, "redeemed", "2024-01-05", 200)]
+    orders = [(100, 7, "2024-01-06 00:05", "5"), (300, 7, "2024-01-20", "5")]
+    with patch.object(job, "_matches", wraps=job._matches) as matches:
+        assert landing.rows_read(deliver(events, orders), job) == 2 * len(events + orders)
+    assert {order.order_id for call in matches.call_args_list for order in call.args[1].collect()} == {100}
+    assert_same_rows(job.result().select("event_id", "matched"), [(1, True), (2, False)])
+
+
+def test_redemptions_take_odd_rows_and_a_stop_in_mid_batch(spark, landing):
+    time = "2024-01-05 12:00"
+    orders = [(100, 7, time, "5"), (100, 7, time, "5"), (None, 7, time, "5"), (200, None, time, "5"), (200, 7, None)]
+    events = [(1, 5, 7, "redeemed", time, 100), (2, 5, 7, "redeemed", time), (3, 5, None, "redeemed", time, 200)]
+    job = RedemptionOrders(spark, landing.output)
+
+    stream = interleave(landing.deliver(COUPON_EVENTS, (4, 5, 7, "Redeemed", time, 100)), landing.purchases(*orders))
+    assert_same_rows(catch_up(stream, job, landing.output), [])
+    landing.deliver(COUPON_EVENTS, *events, *events)
+    catch_up(stream, job, landing.output)
+    landing.deliver(COUPON_EVENTS, *events)
+    landing.purchases(*orders, (100, 7, time, "6"))
+    landing.stop_at(KeyedTable, "upsert", stream, job)
+
+    result = catch_up(stream, RedemptionOrders(spark, landing.output), landing.output)
+    expected = [(1, True, 5), (1, True, 6), (2, False, None), (3, False, None)]
+    assert_same_rows(result.select("event_id", "matched", "amount"), expected)
+
+
 def test_a_job_can_keep_running(spark, landing):
     job = Reactivations(spark, landing.output)
     query = start(landing.purchases((1, 7, "2023-01-01", "5")), job, f"{landing.output}/checkpoint", "1 second")
