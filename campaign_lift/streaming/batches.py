@@ -17,6 +17,7 @@ from campaign_lift.operators.cleaning import is_complete_order
 from campaign_lift.sources.schemas import TIME
 
 
-def order_days() -> Column:
-    """An aggregate over raw purchases: the ``touched_days`` of their orders."""
-    return touched_days(F.when(is_complete_order(), F.col("order_ts").try_cast(TIME)))
+def order_days(condition: Column | None = None) -> Column:
+    """An aggregate over raw purchases: the ``touched_days`` of the orders whose rows meet the condition."""
+    counted = is_complete_order() if condition is None else is_complete_order() & condition
+    return touched_days(F.when(counted, F.col("order_ts").try_cast(TIME)))

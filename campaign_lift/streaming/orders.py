@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from campaign_lift.functions.arithmetic import money, ratio, total
@@ -18,6 +18,7 @@ from campaign_lift.operators.quality import LATE_AFTER, is_late
 from campaign_lift.periods import Periods
 from campaign_lift.sources.provenance import checksum_of, pin_settings
 from campaign_lift.sources.store import BatchId, StoredTable
+from campaign_lift.streaming.batches import order_days
 
 _DIRECTIONS = ("up", "flat", "down")
 
@@ -60,9 +61,11 @@ class DailyArmTotals:
         if self._totals.has(batch):
             return
         late = is_late(self._late_after)
-        self.late_rows.append(rows.where(late), batch)
-        added = activity(self._orders.add(load_purchases(rows.where(~late)), batch), day=day_of())
-        new_buyers = self._buyers.add(added.select("customer_id", "day"), batch).withColumn("buyers", F.lit(1))
+        days = self._set_aside(rows, late, batch)
+        added = activity(self._orders.add(load_purchases(rows.where(~late)), batch, days=days), day=day_of())
+        # Spark infers this filter for only one of the ledger's two joins. Stated here, it lets both share one shuffle.
+        bought = added.select("customer_id", "day").where("customer_id IS NOT NULL AND day IS NOT NULL")
+        new_buyers = self._buyers.add(bought, batch, days=days).withColumn("buyers", F.lit(1))
         changes = added.unionByName(new_buyers, allowMissingColumns=True).join(self._arms, "customer_id")
         # The calendar bounds the stored totals.
         if self._totals.exists():
@@ -73,6 +76,14 @@ class DailyArmTotals:
     def result(self) -> DataFrame:
         return self._totals.read()
 
+    def _set_aside(self, rows: DataFrame, late: Column, batch: int) -> list[int] | None:
+        """Store the late rows and tell the days of the other orders, unless that pass ran before a stop."""
+        if self.late_rows.has(batch):
+            return None
+        seen = Observation()
+        self.late_rows.append(rows.observe(seen, order_days(~late).alias("days")).where(late), batch)
+        return seen.get["days"]
+
 
 class FrequencyLift:
     """Publishes after each batch how many of each arm's customers are up, flat and down.

@@ -18,13 +18,13 @@ from campaign_lift.plans import live, live_sql
 from campaign_lift.plans.dataset import CAMPAIGN
 from campaign_lift.sources.provenance import InputsChangedError
 from campaign_lift.sources.schemas import ARRIVING_PURCHASES, COUPON_EVENTS
-from campaign_lift.sources.store import KeyedTable
+from campaign_lift.sources.store import KeyedTable, StoredTable
 from campaign_lift.streaming.orders import DailyArmTotals, FrequencyLift
 from campaign_lift.streaming.reactivations import Reactivations
 from campaign_lift.streaming.redemptions import RedemptionOrders, interleave
 from campaign_lift.streaming.runner import catch_up, read_stream, start
 from tests.shops import write_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_settings
 
 
 class Landing:
@@ -64,6 +64,21 @@ def assignments(spark):
     return spark.createDataFrame([(1, "test"), (2, "test")], "customer_id long, arm string")
 
 
+@pytest.fixture
+def last_append_plan(capsys):
+    """The plan of the rows last appended to a stored table, when nothing is small enough to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+    def explain():
+        rows = append.call_args.args[1]
+        with session_settings(rows.sparkSession, settings):
+            rows.explain()
+        return capsys.readouterr().out
+
+    with patch.object(StoredTable, "append", autospec=True, side_effect=StoredTable.append) as append:
+        yield explain
+
+
 def test_a_late_baseline_order_takes_a_customer_out_of_the_risers(landing, assignments):
     def after(*rows):
         return catch_up(landing.purchases(*rows), FrequencyLift(landing.output, assignments, CAMPAIGN), landing.output)
@@ -83,6 +98,29 @@ def test_late_rows_are_set_aside_and_a_buyer_counts_once_a_day(landing, assignme
     assert_same_rows(job.late_rows.read().select("order_id"), [(13,)])
 
 
+def test_daily_totals_read_a_batch_twice_and_list_its_buyers_once(landing, assignments, last_append_plan):
+    time, job = "2024-01-05", DailyArmTotals(landing.output, assignments)
+    catch_up(landing.purchases((10, 1, time, "5", time)), job, landing.output)
+    orders = [(11, 1, time, "7", time), (12, 2, time, "1", time)]
+    assert landing.rows_read(landing.purchases(*orders), job) == 2 * len(orders)
+    assert "ReusedExchange" in last_append_plan()
+    assert_same_rows(job.result(), [("test", date(2024, 1, 5), 3, 2, 13)])
+
+
+def test_daily_totals_take_odd_rows_and_a_stop_in_mid_batch(landing, assignments):
+    time, job = "2024-01-05", DailyArmTotals(landing.output, assignments)
+    order, late_copy = (10, 1, time, "5", time), (10, 1, time, "5", "2024-02-01")
+    incomplete = [(*order[:index], None, *order[index + 1 :]) for index in range(len(order))]
+    for rows in ([], [order, order, *incomplete]):
+        catch_up(landing.purchases(*rows), job, landing.output)
+    stream = landing.purchases(order, late_copy, (10, 1, time, "6", time))
+    landing.stop_at(Ledger, "add", stream, job)
+
+    totals = catch_up(stream, DailyArmTotals(landing.output, assignments), landing.output)
+    assert_same_rows(totals, [("test", date(2024, 1, 5), 2, 1, 11)])
+    assert_same_rows(job.late_rows.read().select("order_id"), [(10,)])
+
+
 def test_late_orders_correct_and_then_withdraw_a_reactivation(spark, landing):
     def after(*rows):
         return catch_up(landing.purchases(*rows), Reactivations(spark, landing.output), landing.output)
