@@ -3,17 +3,19 @@
 Spark hands a batch over as a finished scan. Every use of it reads all its rows and columns again,
 whatever is selected or filtered afterwards, so a job should use it as seldom as it can.
 
-An ``Observation`` gathers aggregates along the way. It must ride on a write that really runs and
-has no shuffle: Spark drops the figures if a shuffle after them turns out empty.
+An ``Observation`` gathers aggregates along the way. It must ride on an action that really runs, and
+Spark drops its figures if a shuffle after them turns out empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from campaign_lift.maintenance.ledger import touched_days
-from campaign_lift.operators.cleaning import is_complete_order
+from campaign_lift.operators.cleaning import is_complete_order, load_purchases
+from campaign_lift.operators.skew import hot_keys
 from campaign_lift.sources.schemas import TIME
 
 
@@ -21,3 +23,18 @@ def order_days(condition: Column | None = None) -> Column:
     """An aggregate over raw purchases: the ``touched_days`` of the orders whose rows meet the condition."""
     counted = is_complete_order() if condition is None else is_complete_order() & condition
     return touched_days(F.when(counted, F.col("order_ts").try_cast(TIME)))
+
+
+def hot_customers_and_days(purchases: DataFrame) -> tuple[DataFrame, list[int] | None]:
+    """The customers' ``hot_keys`` and, if Spark reports them, the ``order_days``, from one pass.
+
+    Both are collected: ``MAX_HOT_KEYS`` bounds the one and the calendar the other.
+    """
+    seen = Observation()
+    orders = load_purchases(purchases.observe(seen, order_days().alias("days")))
+    hot = purchases.sparkSession.createDataFrame(hot_keys(orders, ["customer_id"]).toArrow())
+    try:
+        return hot, seen.get["days"] or None
+    except (Py4JJavaError, KeyError):
+        # The batch has so few orders that none was picked for the estimate, and the figures were dropped.
+        return hot, None

@@ -18,7 +18,7 @@ from campaign_lift.operators.quality import LATE_AFTER, is_late
 from campaign_lift.periods import Periods
 from campaign_lift.sources.provenance import checksum_of, pin_settings
 from campaign_lift.sources.store import BatchId, StoredTable
-from campaign_lift.streaming.batches import order_days
+from campaign_lift.streaming.batches import hot_customers_and_days, order_days
 
 _DIRECTIONS = ("up", "flat", "down")
 
@@ -32,13 +32,17 @@ class LabelledOrders:
         self._ledger = Ledger(assignments.sparkSession, f"{folder}/orders")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._ledger.add(load_purchases(rows), batch, enrich=self._label)
+        if str(batch) in self._ledger.batches():
+            return
+        hot, days = hot_customers_and_days(rows)
+        self._ledger.add(load_purchases(rows), batch, enrich=lambda new: self._label(new, hot), days=days)
 
     def result(self) -> DataFrame:
         return self._ledger.read()
 
-    def _label(self, orders: DataFrame) -> DataFrame:
-        return attach_arms(orders, self._arms, keep_unassigned=True).withColumn("period", self._periods.label())
+    def _label(self, orders: DataFrame, hot: DataFrame) -> DataFrame:
+        with_arms = attach_arms(orders, self._arms, keep_unassigned=True, hot=hot)
+        return with_arms.withColumn("period", self._periods.label())
 
 
 class DailyArmTotals:

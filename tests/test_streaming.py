@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from campaign_lift.catalog import JOBS
 from campaign_lift.maintenance.ledger import Ledger
+from campaign_lift.operators.skew import HOT_KEY_ROWS_SETTING
 from campaign_lift.plans import live, live_sql
 from campaign_lift.plans.dataset import CAMPAIGN
 from campaign_lift.sources.provenance import InputsChangedError
 from campaign_lift.sources.schemas import ARRIVING_PURCHASES, COUPON_EVENTS
 from campaign_lift.sources.store import KeyedTable, StoredTable
-from campaign_lift.streaming.orders import DailyArmTotals, FrequencyLift
+from campaign_lift.streaming.batches import hot_customers_and_days
+from campaign_lift.streaming.orders import DailyArmTotals, FrequencyLift, LabelledOrders
 from campaign_lift.streaming.reactivations import Reactivations
 from campaign_lift.streaming.redemptions import RedemptionOrders, interleave
 from campaign_lift.streaming.runner import catch_up, read_stream, start
@@ -79,6 +81,39 @@ def last_append_plan(capsys):
         yield explain
 
 
+# While the stored orders are few enough to broadcast, Spark reads the batch for each of the ledger's two joins.
+@pytest.mark.parametrize(("broadcast_limit", "passes"), [("-1", 2), ("10MB", 3)])
+def test_labelling_removes_a_batchs_repeats_once(landing, assignments, last_append_plan, broadcast_limit, passes):
+    job = LabelledOrders(landing.output, assignments, CAMPAIGN)
+    orders = [(id_, 1 if id_ < 40 else 3, "2024-01-05", "5") for id_ in range(42)]
+    catch_up(landing.purchases(orders[0]), job, landing.output)
+    with session_settings(landing.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert landing.rows_read(landing.purchases(*orders), job) == passes * len(orders)
+    assert last_append_plan().count("LeftAnti") == 1
+    assert_same_rows(job.result().groupBy("arm", "period").count(), [("test", "post", 40), (None, "post", 2)])
+
+
+def test_one_pass_finds_hot_customers_and_the_days_of_complete_orders(spark, tmp_path):
+    busy = [(id_, 1, "1970-01-03", "5") for id_ in range(40)]
+    others = [(40, 2, "1969-12-31 23:59", "5")] * 40 + [(41, None, "1970-02-01", "5")]
+    write_table(tmp_path / "purchases.parquet", "purchases", busy + others)
+    hot, days = hot_customers_and_days(spark.read.parquet(str(tmp_path)))
+    assert [row.customer_id for row in hot.collect()] == [1]
+    assert sorted(days) == [-1, 2]
+
+
+# With the higher threshold, no row of these batches is picked to estimate hot keys.
+@pytest.mark.parametrize("hot_key_rows", ["25", "1000000000"])
+def test_labelling_takes_empty_batches_nulls_and_repeats(spark, landing, assignments, hot_key_rows):
+    order = (10, 1, "2024-01-05", "5")
+    incomplete = [(*order[:index], None, *order[index + 1 :]) for index in range(len(order))]
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        job = LabelledOrders(landing.output, assignments, CAMPAIGN)
+        for rows in ([], [order, order, *incomplete], [order, (10, 9, "2023-12-05", "5")]):
+            result = catch_up(landing.purchases(*rows), job, landing.output)
+    assert_same_rows(result.select("order_id", "arm", "period"), [(10, "test", "post"), (10, None, "pre")])
+
+
 def test_a_late_baseline_order_takes_a_customer_out_of_the_risers(landing, assignments):
     def after(*rows):
         return catch_up(landing.purchases(*rows), FrequencyLift(landing.output, assignments, CAMPAIGN), landing.output)
